@@ -33,11 +33,17 @@ def venue_form(events: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
     return pair_sides(as_integers(form, ["form_matches"]), [], list(columns))
 
 
+def form_sums(matches: int = FORM_MATCHES) -> dict[str, Sliding]:
+    """Window columns that total results and goals over a side and the few before it."""
+    steps = increments()
+    return {name: Sliding(F.sum(steps[name.removeprefix("form_")]), 1 - matches, 0) for name in FORM_COUNTERS}
+
+
 def totals_and_form(
     sides: DataFrame, order: Sequence[str] = PLAYED_ORDER, matches: int = FORM_MATCHES
 ) -> DataFrame:
     """Give each side its team's counters and form sums, both including that side."""
-    columns = {**running_counters(), **_sums_through(matches)}
+    columns = {**running_counters(), **form_sums(matches)}
     return as_integers(with_windows(sides, TEAM, order, columns), COUNTERS + FORM_COUNTERS)
 
 
@@ -49,7 +55,7 @@ def head_to_head(events: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
     """
     pair = ["team_name", "opponent"]
     sides = team_sides(events).where(F.col("team_name") < F.col("opponent"))
-    record = {"meetings": Sliding(F.count("*"), 1 - matches, 0), **_sums_through(matches)}
+    record = {"meetings": Sliding(F.count("*"), 1 - matches, 0), **form_sums(matches)}
     history = with_windows(sides.where(is_decided()), pair, ["match_date", "seq"], record)
     known = as_of_join(
         sides.select("seq", "is_home", *pair, F.date_sub("match_date", 1).alias("match_date")),
@@ -77,8 +83,3 @@ def head_to_head(events: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
 
 def _means_before(prefix: str, matches: int) -> dict[str, Sliding]:
     return {f"{prefix}_{short}": Sliding(F.avg(name), -matches, -1) for short, name in MEASURES.items()}
-
-
-def _sums_through(matches: int) -> dict[str, Sliding]:
-    steps = increments()
-    return {name: Sliding(F.sum(steps[name.removeprefix("form_")]), 1 - matches, 0) for name in FORM_COUNTERS}

@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from fractions import Fraction
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.ranges import KeyRanges
@@ -12,14 +12,16 @@ from formbook.operators.windows import numbered
 
 SPLIT = "data_split"
 TRAIN, TEST = "train", "test"
+TRAIN_SHARE = 0.8
 
 # The most rows that are sorted in one task to find the cut; more are ranked in blocks.
 SORTABLE_ROWS = 100_000
 _LOTTERY_BITS = 10
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def time_split(
-    rows: DataFrame, train_share: float = 0.8, order: Sequence[str] = ("match_date", "seq")
+    rows: DataFrame, train_share: float = TRAIN_SHARE, order: Sequence[str] = ("match_date", "seq")
 ) -> DataFrame:
     """Mark the first ``floor(train_share * n)`` rows as train and the others as test.
 
@@ -33,14 +35,13 @@ def time_split(
     for value, size in sizes:
         if skip < size:
             first_test = _row_at(rows.where(F.col(coarse) == value).select(*order), size, skip)
-            cut = F.struct(*(F.lit(first_test[n]).cast(rows.schema[n].dataType).alias(n) for n in order))
-            return rows.withColumn(SPLIT, _split_name(F.struct(*order) < cut))
+            return rows.withColumn(SPLIT, _split_name(F.struct(*order) < first_test))
         skip -= size
     return rows.withColumn(SPLIT, F.lit(TRAIN))
 
 
 def numbered_time_split(
-    rows: DataFrame, train_share: float = 0.8, order: Sequence[str] = ("match_date", "seq")
+    rows: DataFrame, train_share: float = TRAIN_SHARE, order: Sequence[str] = ("match_date", "seq")
 ) -> DataFrame:
     """The same split together with each row's zero-based ``row_no``, which takes a shuffle."""
     total = rows.count()
@@ -48,7 +49,7 @@ def numbered_time_split(
     return ranked.withColumn(SPLIT, _split_name(F.col("row_no") < _train_size(total, train_share)))
 
 
-def random_split(rows: DataFrame, key: str, train_share: float = 0.8, seed: int = 42) -> DataFrame:
+def random_split(rows: DataFrame, key: str, train_share: float = TRAIN_SHARE, seed: int = 42) -> DataFrame:
     """Draw exactly ``floor(train_share * n)`` train rows by a seeded hash of their unique ``key``.
 
     The draw depends on the keys and the seed alone, not on how the rows are laid out.
@@ -58,18 +59,27 @@ def random_split(rows: DataFrame, key: str, train_share: float = 0.8, seed: int
     return time_split(drawn, train_share, ("_lot", "_ticket", key)).drop("_lot", "_ticket")
 
 
+def train_size_of(total: Column, train_share: float = TRAIN_SHARE) -> Column:
+    """How many of ``total`` rows a split gives to training."""
+    return F.floor(total * F.lit(Decimal(str(train_share)))).cast("long")
+
+
 def _train_size(total: int, train_share: float) -> int:
     if not 0 <= train_share <= 1:
         raise ValueError(f"train_share must lie between 0 and 1, not {train_share}")
-    return math.floor(Fraction(str(train_share)) * total)
+    return math.floor(Decimal(str(train_share)) * total)
 
 
 def _split_name(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(TEST)
 
 
-def _row_at(rows: DataFrame, size: int, place: int) -> Row:
+def _row_at(rows: DataFrame, size: int, place: int) -> Column:
+    """The row at a zero-based place in sorted order, as a literal struct."""
     if size <= SORTABLE_ROWS:
-        return rows.orderBy(*rows.columns).offset(place).first()
-    ranked = numbered(rows, KeyRanges.sample(rows, [], rows.columns, size), "_place", first=0)
-    return ranked.where(F.col("_place") == place).first()
+        found = rows.orderBy(*rows.columns).offset(place).limit(1)
+    else:
+        ranked = numbered(rows, KeyRanges.sample(rows, [], rows.columns, size), "_place", first=0)
+        found = ranked.where(F.col("_place") == place)
+    [(text,)] = found.select(F.to_json(F.struct(*rows.columns), _EXACT_JSON)).collect()
+    return F.from_json(F.lit(text), rows.schema, _EXACT_JSON)

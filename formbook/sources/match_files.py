@@ -13,7 +13,7 @@ from formbook.operators.ranges import KeyRanges
 from formbook.operators.windows import numbered
 from formbook.schemas import ALL_ODDS, MATCH_EVENTS
 from formbook.sources.folders import Folder
-from formbook.sources.tables import stage
+from formbook.sources.tables import spread, stage
 
 # The header under which the download site lists each event column.
 HEADERS = {
@@ -39,6 +39,8 @@ HEADERS = {
 }
 
 INCOMPLETE, BAD_DATE = "incomplete", "bad_date"
+# The record columns that audits and the quarantine use.
+AUDIT_COLUMNS = ("file_id", "file_name", "missing_columns", "record_no", "match_date", "reason", "line")
 
 # Files up to this size are read whole, which takes no shuffle. Larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -47,6 +49,13 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 _CELL = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 
 
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """The records of a folder of CSV files, or of a ``.parquet`` archive with one file per row."""
+    if location.rstrip("/").endswith(".parquet"):
+        return parse_files(spread(spark.read.parquet(location), "file_id"))
+    return read_folder(spark, location)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all UTF-8 files in and below a folder, as from :func:`parse_files`.
 

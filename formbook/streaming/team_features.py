@@ -1,0 +1,189 @@
+"""Keeping team features current as matches arrive.
+
+A team's state is its row in the online table. Each batch continues from the stored rows of the teams in
+it, using the same operators as the batch jobs, so even one team's matches are spread over many tasks.
+The upsert comes last and marks the batch as done.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegerType, LongType, StringType
+
+from formbook.features.form import FORM_MATCHES, form_sums
+from formbook.features.sides import ARRIVAL_ORDER, TEAM, team_sides
+from formbook.features.totals import add_stored_totals, as_integers, counter_sums, running_totals
+from formbook.features.views import TEAM_TOTALS
+from formbook.operators.latest import last_row
+from formbook.operators.windows import Sliding, running_max, running_sum, with_windows
+from formbook.schemas import COUNTERS, FORM_COUNTERS, MATCH_EVENTS, TEAM_STATS, schema_of
+from formbook.session import in_parallel
+from formbook.sources.folders import Folder
+from formbook.sources.keyed_table import online_table
+from formbook.sources.message_log import stream_log
+from formbook.sources.messages import dead_letters, decode_messages, valid_events
+from formbook.sources.tables import read_stream
+from formbook.streaming.batches import LIVE_INTERVAL, append_batch, start_batches
+from formbook.streaming.dedup import first_seen, with_seen_counts
+
+TIMELY_TOTALS = schema_of(
+    team_name=StringType(), **dict.fromkeys(COUNTERS, IntegerType()), late_sides=LongType(), newest_date=DateType()
+)
+
+_SIDE = schema_of(
+    seq=LongType(),
+    is_away=BooleanType(),
+    outcome=StringType(),
+    goals_for=IntegerType(),
+    goals_against=IntegerType(),
+)
+CURRENT_FORM = schema_of(
+    team_name=StringType(),
+    **dict.fromkeys(("matches_played", *FORM_COUNTERS), IntegerType()),
+    last_seq=LongType(),
+    recent_sides=ArrayType(_SIDE),
+)
+
+
+def live_totals(
+    spark: SparkSession,
+    log: str,
+    history: str,
+    online: str,
+    rejects: str,
+    checkpoint: str,
+    every: str | None = LIVE_INTERVAL,
+) -> StreamingQuery:
+    """Count every event of the message log on arrival, and push each update to both stores.
+
+    No event is too late. A late one yields higher counters under its own, older timestamp, so train on
+    the backfilled history rather than on this one.
+    """
+    table = online_table(spark, online)
+
+    def push(decoded: DataFrame, label: str) -> None:
+        sides = team_sides(valid_events(decoded))
+
+        def write_history() -> DataFrame:
+            updates = add_stored_totals(running_totals(sides, order=ARRIVAL_ORDER), table.rows_for(sides))
+            return append_batch(updates.select(*TEAM_STATS.names), history, label)
+
+        pushed, _ = in_parallel(spark, write_history, lambda: append_batch(dead_letters(decoded), rejects, label))
+        table.upsert(last_row(pushed, TEAM, ["matches_played"]), label)
+
+    return start_batches(decode_messages(stream_log(spark, log)), push, checkpoint, every, table)
+
+
+def deduplicated_totals(
+    spark: SparkSession, events: str, online: str, checkpoint: str, every: str | None = LIVE_INTERVAL
+) -> StreamingQuery:
+    """Keep totals that count each event id once, however often and however late it is delivered."""
+    table = online_table(spark, online)
+
+    def count(batch: DataFrame, label: str) -> None:
+        sides = team_sides(first_seen(batch, "event_id", ["seq"]))
+        gains = sides.groupBy(*TEAM).agg(*counter_sums(), F.max("event_timestamp").alias("event_timestamp"))
+        both = gains.unionByName(table.rows_for(team_sides(batch)))
+        sums = [F.sum(name).cast("int").alias(name) for name in COUNTERS]
+        table.upsert(both.groupBy(*TEAM).agg(*sums, F.max("event_timestamp").alias("event_timestamp")), label)
+
+    played = ["match_date", "home_team", "away_team", "home_goals", "away_goals", "result"]
+    stream = read_stream(spark, events, MATCH_EVENTS).select("event_id", "seq", *played)
+    return start_batches(with_seen_counts(stream, "event_id"), count, checkpoint, every, table)
+
+
+def timely_totals(
+    spark: SparkSession,
+    events: str,
+    online: str,
+    late: str,
+    checkpoint: str,
+    grace_days: int = 30,
+    every: str | None = LIVE_INTERVAL,
+) -> StreamingQuery:
+    """Keep totals that leave out sides dated over ``grace_days`` before their team's newest match.
+
+    Those sides go to the ``late`` table. Unlike a watermark, the rule is per team and does not depend on
+    where batches are cut.
+    """
+    table = online_table(spark, online, TIMELY_TOTALS)
+
+    def count(batch: DataFrame, label: str) -> None:
+        sides = team_sides(batch)
+        stored = table.rows_for(sides)
+        is_late = F.datediff("newest_date", "match_date") > grace_days
+        judged = (
+            with_windows(sides, TEAM, ARRIVAL_ORDER, {"newest_date": running_max(F.col("match_date"))})
+            .join(stored.select(*TEAM, F.col("newest_date").alias("_before")), list(TEAM), "left")
+            .withColumn("newest_date", F.greatest("newest_date", "_before"))
+        )
+        diverted = judged.where(is_late).select(*TEAM, "event_id", "match_date", "newest_date", *_SIDE.names)
+        append_batch(diverted, late, label)
+        gains = judged.groupBy(*TEAM).agg(
+            *counter_sums(where=~is_late),
+            F.count_if(is_late).alias("late_sides"),
+            F.max("newest_date").alias("newest_date"),
+        )
+        table.upsert(add_stored_totals(gains, stored, [*COUNTERS, "late_sides"]), label)
+
+    return start_batches(read_stream(spark, events, MATCH_EVENTS), count, checkpoint, every, table)
+
+
+def live_form(
+    spark: SparkSession,
+    events: str,
+    history: str,
+    online: str,
+    checkpoint: str,
+    every: str | None = LIVE_INTERVAL,
+) -> StreamingQuery:
+    """Keep each team's form over its last five arrivals, and append one history row per side.
+
+    The online row holds those five sides, which the next batch's window starts from.
+    """
+    table = online_table(spark, online, CURRENT_FORM)
+
+    def push(batch: DataFrame, label: str) -> None:
+        sides = team_sides(batch).select(*TEAM, "event_timestamp", *_SIDE.names, F.lit(1).alias("_is_new"))
+        stored = table.rows_for(sides)
+        lead_in = stored.select(*TEAM, F.inline("recent_sides"))
+        columns = {
+            "matches_played": running_sum(F.col("_is_new")),
+            **form_sums(),
+            "recent_sides": Sliding(F.collect_list(F.struct(*_SIDE.names)), 1 - FORM_MATCHES, 0),
+            "_followers": Sliding(F.count("*"), 1, 1),
+        }
+        windowed = with_windows(sides.unionByName(lead_in, allowMissingColumns=True), TEAM, ARRIVAL_ORDER, columns)
+        counters = ["matches_played", *FORM_COUNTERS]
+        updates = add_stored_totals(as_integers(windowed.where("_is_new = 1"), counters), stored, counters[:1])
+        append_batch(updates.select(*TEAM, *ARRIVAL_ORDER, "event_timestamp", *counters), history, label)
+        table.upsert(updates.where("_followers = 0").withColumnRenamed("seq", "last_seq"), label)
+
+    return start_batches(read_stream(spark, events, MATCH_EVENTS), push, checkpoint, every, table)
+
+
+def receive_pushes(
+    spark: SparkSession,
+    pushes: str,
+    history: str,
+    online: str,
+    checkpoint: str,
+    every: str | None = LIVE_INTERVAL,
+) -> StreamingQuery:
+    """Take pushed feature updates into both stores.
+
+    Online, the row that has counted the most matches wins, so repeated and late pushes do no harm.
+    """
+    table = online_table(spark, online)
+
+    def store(batch: DataFrame, label: str) -> None:
+        rows = batch.select(*TEAM_STATS.names)
+        append_batch(rows, history, label)
+        contenders = rows.unionByName(table.rows_for(rows))
+        table.upsert(last_row(contenders, TEAM, ["matches_played", "event_timestamp"]), label)
+
+    # A stream would read an absent column as nulls, so the files already delivered are checked first.
+    if any(name.endswith(".parquet") for name in Folder(spark, pushes).names()):
+        TEAM_TOTALS.check(spark.read.parquet(pushes).schema)
+    stream = TEAM_TOTALS.scan(read_stream(spark, pushes, TEAM_STATS))
+    return start_batches(stream, store, checkpoint, every, table)
