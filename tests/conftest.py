@@ -3,6 +3,7 @@ import os
 import pytest
 
 from formbook.session import build_session
+from tests.builders import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +26,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
