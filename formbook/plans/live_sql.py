@@ -34,6 +34,12 @@ STREAM_LAST_FIVE_FORM = f"""
     FROM (SELECT *, row_number() OVER (PARTITION BY team_name ORDER BY seq DESC, is_home) AS age FROM {SIDES})
     GROUP BY team_name"""
 
+FORM_BY_ARRIVAL = f"""
+    SELECT team_name, seq, NOT is_home AS is_away, event_timestamp,
+        (row_number() OVER recent)::INT AS matches_played,
+        {each("(sum(@) OVER recent)::INT AS form_@", COUNTERS[1:])}
+    FROM {SIDES} WINDOW recent AS (PARTITION BY team_name ORDER BY seq, NOT is_home ROWS 4 PRECEDING)"""
+
 STREAM_PUSH_UPSERT = f"""
     SELECT * FROM (FROM team_stats UNION ALL FROM online_stats) QUALIFY row_number() OVER (
         PARTITION BY team_name ORDER BY matches_played DESC NULLS LAST, {NEWEST_FIRST}) = 1"""

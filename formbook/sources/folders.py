@@ -17,9 +17,9 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
-    def uri(self) -> str:
-        """The full, percent-encoded address."""
-        return self._files.makeQualified(self._path).toUri().toString()
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -45,6 +45,7 @@ AUDIT_COLUMNS = ("file_id", "file_name", "missing_columns", "record_no", "match_
 # Files up to this size are read whole, which takes no shuffle. Larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
 # A comma, then a cell: either quoted, with "" for a quote, or plain.
 _CELL = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 
@@ -62,8 +63,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file's id is the number of the ``file_id=<n>`` folder it lies in, or else a hash of its name.
     Either way it stays the same when other files are added.
     """
-    root = Folder(spark, folder).uri.rstrip("/")
-    name = F.col("_metadata.file_path").substr(F.lit(len(root) + 2), F.length("_metadata.file_path"))
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    name = F.substr(path, F.lit(len(Folder(spark, folder).absolute_path.rstrip("/")) + 2))
     declared_id = F.regexp_extract(name, r"file_id=(-?[0-9]+)/", 1).try_cast("long")
     identity = [F.coalesce(declared_id, F.xxhash64(name)).alias("file_id"), name.alias("file_name")]
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
