@@ -36,18 +36,18 @@ def implied_features() -> list[Column]:
     return [column.alias(name) for name, column in zip(IMPLIED_FEATURES, columns, strict=True)]
 
 
-def pre_match_requests(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def pre_match_requests(matches: DataFrame) -> DataFrame:
     """Per side, the lookup that fetches its team's features as of just before match day."""
     just_before = F.timestamp_micros(F.unix_micros("event_timestamp") - LEAK_GUARD // timedelta.resolution)
-    return team_sides(matches).select("seq", "is_home", *TEAM, just_before.alias("event_timestamp"), *keep)
+    return team_sides(matches).select("seq", "is_home", *TEAM, just_before.alias("event_timestamp"))
 
 
 def pre_match_features(
     matches: DataFrame, history: DataFrame, keep: Sequence[str], view: FeatureView = TEAM_TOTALS
 ) -> DataFrame:
     """Exactly one row per match: ``seq``, the kept columns, and both teams' features before match day."""
-    sides = historical_features(pre_match_requests(matches, keep), history, view, ["seq"])
-    return pair_sides(sides, keep, view.feature_names)
+    sides = historical_features(pre_match_requests(matches), history, view, ["seq"])
+    return matches.select("seq", *keep).join(pair_sides(sides, view.feature_names), "seq")
 
 
 def match_dataset(matches: DataFrame, history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,8 +64,8 @@ def no_odds_dataset(matches: DataFrame, events: DataFrame, keep: Sequence[str] =
 
 def form_dataset(events: DataFrame) -> DataFrame:
     """The form model's features with ``match_date`` and ``result``, for the matches that have them all."""
-    priced = events.select("*", *implied_features())
-    matches = pair_sides(rolling_form(priced), ["match_date", "result", *IMPLIED_FEATURES], ROLLING_MEANS)
+    priced = events.select("seq", "match_date", "result", *implied_features())
+    matches = priced.join(pair_sides(rolling_form(events), ROLLING_MEANS), "seq")
     differences = {
         difference: F.col(f"home_{mean}") - F.col(f"away_{mean}")
         for difference, mean in zip(FORM_DIFFERENCES, ROLLING_MEANS, strict=True)

@@ -5,11 +5,14 @@ one runs in order. A competition too long for one task is replayed in stretches
 ratings saved in between.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formbook.features.sides import with_team_keys
 from formbook.functions.records import record
@@ -73,19 +76,25 @@ def _ratings_after(replayed: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
 
 def _replay(matches: DataFrame, k_factor: float) -> DataFrame:
-    def one_competition(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in _ORDER])
-        inputs = ("home_team", "away_team", "home_rating", "away_rating", "score")
-        current, rated = {}, []
-        for home, away, home_start, away_start, score in zip(*(table[n].to_pylist() for n in inputs)):
-            hosts, visitors = current.get(home, home_start), current.get(away, away_start)
-            expected = 1 / (1 + 10 ** ((visitors - hosts) / 400))
-            change = k_factor * (score - expected)
-            current[home], current[away] = hosts + change, visitors - change
-            rated.append((hosts, visitors, expected, change))
-        for name, values in zip(_RESULT[1:], zip(*rated)):
-            table = table.set_column(table.column_names.index(name), name, pa.array(values))
-        return table
-
-    unrated = matches.withColumns(dict.fromkeys(["expected_home", "rating_change"], F.lit(None).cast("double")))
-    return unrated.groupBy(*_COMPETITION).applyInArrow(one_competition, unrated.schema.toNullable())
+    """Stream the sorted matches through, holding only the current competition's ratings."""
+    inputs = [*_COMPETITION, "home_team", "away_team", "home_rating", "away_rating", "score"]
+    kept = [*_COMPETITION, *_ORDER, "home_team", "away_team"]
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        competition, ratings = None, {}
+        for batch in batches:
+            rated = []
+            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
+            for country, league, home, away, home_start, away_start, score in zip(*columns, strict=True):
+                if (country, league) != competition:
+                    competition, ratings = (country, league), {}
+                hosts, visitors = ratings.get(home, home_start), ratings.get(away, away_start)
+                expected = 1 / (1 + 10 ** ((visitors - hosts) / 400))
+                change = k_factor * (score - expected)
+                ratings[home], ratings[away] = hosts + change, visitors - change
+                rated.append((hosts, visitors, expected, change))
+            yield pa.record_batch([*batch.select(kept).columns, *np.array(rated).T], names=[*kept, *_RESULT[1:]])
+
+    fields = [*matches.select(*kept).schema.toNullable(), *(StructField(name, DoubleType()) for name in _RESULT[1:])]
+    ordered = matches.repartition(*_COMPETITION).sortWithinPartitions(*_COMPETITION, *_ORDER)
+    return ordered.mapInArrow(rate, StructType(fields))

@@ -30,7 +30,7 @@ def venue_form(events: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
     columns = {"form_matches": Sliding(F.count("*"), -matches, -1), **_means_before("form", matches)}
     sides = team_sides(events.where(is_decided()))
     form = with_windows(sides, [*TEAM, "is_home"], ["match_date", "seq"], columns)
-    return pair_sides(as_integers(form, ["form_matches"]), [], list(columns))
+    return pair_sides(as_integers(form, ["form_matches"]), list(columns))
 
 
 def form_sums(matches: int = FORM_MATCHES) -> dict[str, Sliding]:

@@ -40,5 +40,5 @@ def rest_days(events: DataFrame, recent_days: int = 14) -> DataFrame:
             F.count("*").over(calendar.rangeBetween(-recent_days, -1)).cast("int").alias("recent_days"),
         )
     )
-    matches = pair_sides(sides.join(per_day, _TEAM_DAY, "left"), [], ["rest_days", "recent_days"])
+    matches = pair_sides(sides.join(per_day, _TEAM_DAY, "left"), ["rest_days", "recent_days"])
     return matches.select("seq", "home_rest_days", "away_rest_days", "home_recent_days", "away_recent_days")

@@ -66,11 +66,12 @@ def team_sides(events: DataFrame) -> DataFrame:
     return spelled_sides(with_team_keys(events))
 
 
-def pair_sides(sides: DataFrame, shared: Sequence[str], own: Sequence[str]) -> DataFrame:
-    """Back to one row per ``seq``: the ``shared`` columns, then each side's ``own`` under its prefix."""
+def pair_sides(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Back to one row per ``seq``, with each side's columns under the prefix ``home_`` or ``away_``."""
     prefixed = [
-        F.first(F.when(F.col("is_home") == (side == "home"), F.col(name)), True).alias(f"{side}_{name}")
+        F.max(F.when(F.col("is_home") == (side == "home"), F.col(name))).alias(f"{side}_{name}")
         for side in SIDES
-        for name in own
+        for name in columns
     ]
-    return sides.groupBy("seq", *shared).agg(*prefixed)
+    # A match's sides seldom share a task, so aggregating ahead of the shuffle would be wasted work.
+    return sides.select("seq", "is_home", *columns).repartition("seq").groupBy("seq").agg(*prefixed)

@@ -7,6 +7,7 @@ from formbook.functions.numbers import finite_or_null
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PLAIN_DECIMAL = r"\A[0-9]{1,9}+(?:\.[0-9]++)?\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -22,7 +23,7 @@ def is_blank(text: Column) -> Column:
 
 def trimmed_or_null(text: Column) -> Column:
     """The text without surrounding white space of any kind, or null if nothing is left."""
-    return F.nullif(F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0), F.lit(""))
+    return F.when(~is_blank(text), F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0))
 
 
 def parse_integer(text: Column) -> Column:
@@ -32,7 +33,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A padded finite decimal; ``NaN``, ``2,10``, ``5/2`` and ``1.5d`` are not numbers."""
-    return finite_or_null(_padded(text, _DECIMAL).try_cast("double"))
+    unusual = finite_or_null(_padded(text, _DECIMAL).cast("double"))
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(unusual)
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -47,4 +49,6 @@ def parse_day_first_date(text: Column) -> Column:
 
 
 def _padded(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
+    """The trimmed text if it matches, else null, since a cast that fails is slow."""
+    whole = rf"(?U)\A\s*+({pattern})\s*+\z"
+    return F.when(text.rlike(whole), F.regexp_extract(text, whole, 1))

@@ -10,7 +10,7 @@ from formbook.models.explanation import ATTRIBUTIONS, reasons, with_attributions
 from formbook.schemas import PROBABILITIES
 from formbook.session import in_parallel
 from formbook.sources.keyed_table import read_online
-from formbook.sources.tables import write_table
+from formbook.sources.tables import spread, write_table
 
 
 def validate(spark: SparkSession, requests: str, output: str, quarantine: str) -> DataFrame:
@@ -43,7 +43,7 @@ def score_fixtures(spark: SparkSession, requests: str, online: str, model: str,
 def log_attributions(spark: SparkSession, requests: str, online: str, model: str, store: str) -> DataFrame:
     """Write the features, prediction and attributions of each answerable request to a prediction store."""
     features, _ = read_online(spark, online)
-    fixtures = answerable_fixtures(spark.read.parquet(requests), features)
+    fixtures = answerable_fixtures(spread(spark.read.parquet(requests), "request_id"), features)
     explained = with_attributions(fixtures, load_model(spark, model, MATCH_MODEL))
     logged = explained.select("request_id", "features", *PROBABILITIES, "prediction", *ATTRIBUTIONS)
     return write_table(logged, f"{store}/predictions")

@@ -69,18 +69,21 @@ class KeyRanges:
         """Whether the row's key has been cut."""
         return self._key_hash().isin(list(self.split_keys))
 
-    def block(self) -> Column:
-        """The row's block. It never decreases along a key's order, and is 0 for whole keys."""
+    def with_block(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's block, which never decreases along a key's order and is fixed for whole keys.
+
+        The block is the number of cuts up to the row. It is found by bisection, one projection per step,
+        which unlike a loop over an array compiles to generated code.
+        """
         if not self.cuts:
-            return F.lit(0)
+            return rows.withColumn(name, F.lit(0))
         cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), self.cut_type))
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            beyond = F.get(cuts, passed + stride - 1) <= self._position()
-            return F.when(beyond, passed + stride).otherwise(passed)
-
-        return F.when(self.is_split(), F.aggregate(F.lit(strides), F.lit(0), bisect)).otherwise(0)
+        passed, position = F.col(name), F.col("_position")
+        rows = rows.withColumns({name: F.lit(0), "_position": F.when(self.is_split(), self._position())})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = passed + (1 << bit)
+            rows = rows.withColumn(name, F.when(position >= F.get(cuts, further - 1), further).otherwise(passed))
+        return rows.drop("_position")
 
     def condense(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Pre-aggregate the rows of the cut keys only, since no cut can part rows that tie."""

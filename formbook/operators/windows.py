@@ -76,7 +76,7 @@ def numbered(rows: DataFrame, ranges: KeyRanges, name: str, first: int = 1) -> D
 
 def windows_over(rows: DataFrame, ranges: KeyRanges, columns: Mapping[str, Running | Sliding]) -> DataFrame:
     """Like :func:`with_windows`, for ranges that have been chosen already."""
-    blocked = rows.withColumns({_BLOCK: ranges.block(), _BORROWED: F.lit(False)})
+    blocked = ranges.with_block(rows, _BLOCK).withColumn(_BORROWED, F.lit(False))
     window = Window.partitionBy(*ranges.keys, _BLOCK).orderBy(*ranges.order)
     within_block = {name: column.over(window) for name, column in columns.items()}
     if not ranges.cuts:

@@ -40,8 +40,9 @@ def reason_codes(spark: SparkSession, sf_dir: str, map_version: int = 2) -> Data
 
 def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every fixture's predicted class, broken down into ranked contributions that add up to its margin."""
-    requests, online = read_table(spark, sf_dir, "fixture_requests"), read_table(spark, sf_dir, "online_stats")
-    return explanation.waterfalls(answerable_fixtures(requests, online), _match_model(spark, sf_dir), "request_id")
+    requests = spread(read_table(spark, sf_dir, "fixture_requests"), "request_id")
+    fixtures = answerable_fixtures(requests, read_table(spark, sf_dir, "online_stats"))
+    return explanation.waterfalls(fixtures, _match_model(spark, sf_dir), "request_id")
 
 
 def explain_recent_matches(spark: SparkSession, sf_dir: str, count: int = 250) -> DataFrame:

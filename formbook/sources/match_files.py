@@ -45,6 +45,7 @@ AUDIT_COLUMNS = ("file_id", "file_name", "missing_columns", "record_no", "match_
 # Files up to this size are read whole, which takes no shuffle. Larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_INTEGERS = ("season", "home_goals", "away_goals")
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
 # A comma, then a cell: either quoted, with "" for a quote, or plain.
 _CELL = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
@@ -70,8 +71,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     identity = [F.coalesce(declared_id, F.xxhash64(name)).alias("file_id"), name.alias("file_name")]
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
 
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    lines = _lines_of_texts(files.where(is_small).select(*identity, F.col("value").alias("csv_text")))
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    lines = _lines_of_texts(files.where(is_small).select(*identity, text.alias("csv_text")))
     if not files.where(~is_small).select("_metadata.file_size").isEmpty():
         splits = spark.read.text(folder, recursiveFileLookup=True).where(~is_small)
         lines = lines.unionByName(_lines_of_splits(splits, identity))
@@ -179,18 +181,21 @@ def _records(lines: DataFrame) -> DataFrame:
         is_complete.alias("is_complete"),
         *(F.get(cells, places[number] - 1).alias(name) for number, name in enumerate(HEADERS)),
     )
-    typed = texts.withColumns(
-        {
-            "event_id": F.md5(F.concat_ws(":", "file_id", "record_no", "line")),
-            "match_date": F.when(F.col("is_complete"), parse_day_first_date(F.col("match_date"))),
-            "season": F.coalesce(parse_integer(F.col("season")), F.lit(0)),
-            "home_goals": parse_integer(F.col("home_goals")),
-            "away_goals": parse_integer(F.col("away_goals")),
-            "result": trimmed_or_null(F.col("result")),
-            **{odd: parse_number(F.col(odd)) for odd in ALL_ODDS},
-        }
+    # Parsing each kind of number in one loop keeps the generated code small enough to be compiled.
+    parsed = {
+        "integers": F.transform(F.array(*_INTEGERS), parse_integer),
+        "odds": F.transform(F.array(*ALL_ODDS), parse_number),
+        "event_id": F.md5(F.concat_ws(":", "file_id", "record_no", "line")),
+        "match_date": F.when(F.col("is_complete"), parse_day_first_date(F.col("match_date"))),
+        "result": trimmed_or_null(F.col("result")),
+    }
+    typed = (
+        texts.withColumns(parsed)
+        .withColumns({name: F.col("integers")[number] for number, name in enumerate(_INTEGERS)})
+        .withColumns({name: F.col("odds")[number] for number, name in enumerate(ALL_ODDS)})
+        .fillna(0, ["season"])
     )
     is_rejected = F.col("record_no").isNotNull() & F.col("match_date").isNull()
     reason = F.when(F.col("is_complete"), BAD_DATE).otherwise(INCOMPLETE)
     verdict = {"reason": F.when(is_rejected, reason), "line": F.when(is_rejected, F.col("line"))}
-    return typed.withColumns(verdict).drop("is_complete")
+    return typed.withColumns(verdict).drop("is_complete", "integers", "odds")

@@ -1,6 +1,7 @@
 """Match events as JSON messages: encoding, and strict decoding that never fails a job."""
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,19 @@ INTEGERS = ("season", "home_goals", "away_goals")
 _WIRE_TYPES = {**dict.fromkeys(INTEGERS, LongType()), **dict.fromkeys(ALL_ODDS, DoubleType())}
 _PAYLOAD = schema_of(**{field: _WIRE_TYPES.get(name, StringType()) for name, field in FIELDS.items()})
 
+# Nearly all payloads are a flat object of known fields with fitting types. This pattern recognizes them
+# several times faster than their types could be worked out, and leaves that to the few others.
+_SPACE = r"[ \t\n\r]*+"
+_INTEGER = r"-?(?:0|[1-9][0-9]{0,8}+)"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]{{1,20}}+)?"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_PATTERNS = {**dict.fromkeys(INTEGERS, _INTEGER), **dict.fromkeys(ALL_ODDS, _NUMBER)}
+_MEMBER = "|".join(
+    f'(?:{"|".join(FIELDS[n] for n in FIELDS if _PATTERNS.get(n, _STRING) == value)})":{_SPACE}(?:{value}|null)'
+    for value in (_NUMBER, _STRING, _INTEGER)
+)
+_ORDINARY = rf'\A\{{(?:{_SPACE}"(?:{_MEMBER})(?:,(?={_SPACE}")|(?={_SPACE}\}})))++{_SPACE}\}}\z'
+
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Log messages keyed by home team, with null fields left out.
@@ -43,9 +57,8 @@ def encode_events(events: DataFrame) -> DataFrame:
 
 def with_event(messages: DataFrame) -> DataFrame:
     """Add the payload's fields as typed event columns, without judging the payload."""
-    return messages.withColumn("_fields", once(F.from_json("payload", _PAYLOAD))).select(
-        *messages.columns, *(_typed(name).alias(name) for name in FIELDS)
-    )
+    parsed = messages.withColumn("_fields", once(F.from_json("payload", _PAYLOAD)))
+    return parsed.withColumns({name: _typed(name) for name in FIELDS})
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -54,16 +67,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Split the result with :func:`valid_events` and :func:`dead_letters`. The reason is the first of
     ``empty``, ``malformed``, ``unknown_field``, ``missing_field``, ``wrong_type`` and ``bad_date``.
     """
-    parsed = (
-        messages.withColumn("_types", once(_json_types(F.col("payload"))))
-        .withColumn("_fields", once(F.from_json("payload", _PAYLOAD)))
-        .withColumn("reason", _reason())
+    payload = F.col("payload")
+    parsed = with_event(messages.withColumn("_fault", once(F.when(~payload.rlike(_ORDINARY), _fault(payload)))))
+    is_incomplete = reduce(operator.or_, (F.col("_fields")[FIELDS[name]].isNull() for name in REQUIRED))
+    reason = (
+        F.when(is_blank(payload), "empty")
+        .when(F.col("_fault").isNotNull(), F.col("_fault"))
+        .when(is_incomplete, "missing_field")
+        .when(F.col("match_date").isNull(), "bad_date")
     )
-    return parsed.select(
+    return parsed.withColumn("reason", reason).select(
         "seq",
         *(F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in MESSAGE_LOG.names[1:]),
         "reason",
-        *(_typed(name).alias(name) for name in FIELDS),
+        *FIELDS,
     )
 
 
@@ -86,40 +103,41 @@ def _typed(name: str) -> Column:
     return value.try_cast("int") if name in INTEGERS else value
 
 
-def _json_types(payload: Column) -> Column:
-    """A map from field name to JSON type; null unless the payload is exactly one object.
+def _fault(payload: Column) -> Column:
+    """The first thing that is wrong with the payload's syntax, field names or types, if anything is.
 
     Spark's parsers stop after the first value and would overlook text behind it. The payload is
     therefore parsed as the head of an array whose next element must turn out to be its own hash.
     """
     seal = F.xxhash64(payload)
     sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def types_of(pair: Column) -> Column:
-        fields = F.try_variant_get(pair, "$[0]", "map<string, variant>")
-        is_alone = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(is_alone, F.transform_values(fields, lambda _, value: F.schema_of_variant(value)))
-
-    return F.transform(F.array(sealed), types_of)[0]
-
-
-def _reason() -> Column:
-    types, fields = F.col("_types"), F.col("_fields")
-
-    def json_type(name: str) -> Column:
-        return F.coalesce(types[FIELDS[name]], F.lit("VOID"))
-
-    def is_mistyped(name: str) -> Column:
-        if name in INTEGERS:
-            return ~json_type(name).isin("VOID", "BIGINT") | ~fields[FIELDS[name]].between(-(2**31), 2**31 - 1)
-        allowed = ("BIGINT", "DECIMAL", "DOUBLE") if name in ALL_ODDS else ("STRING",)
-        return ~F.substring_index(json_type(name), "(", 1).isin("VOID", *allowed)
-
-    return (
-        F.when(is_blank(F.col("payload")), "empty")
-        .when(types.isNull(), "malformed")
-        .when(F.exists(F.map_keys(types), lambda field: ~field.isin(*FIELDS.values())), "unknown_field")
-        .when(reduce(operator.or_, (json_type(name) == "VOID" for name in REQUIRED)), "missing_field")
-        .when(reduce(operator.or_, map(is_mistyped, FIELDS)), "wrong_type")
-        .when(_typed("match_date").isNull(), "bad_date")
-    )
+    is_alone = F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    fields = F.when(is_alone, F.try_variant_get(sealed, "$[0]", "map<string, variant>"))
+
+    def is_among(field: Column, names: Iterable[str]) -> Column:
+        return field.isin([FIELDS[name] for name in names])
+
+    def verdict(field: Column, value: Column) -> Column:
+        kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+        fits = (
+            F.when(is_among(field, INTEGERS), (kind == "BIGINT") & value.try_cast("int").isNotNull())
+            .when(is_among(field, ALL_ODDS), kind.isin("BIGINT", "DECIMAL", "DOUBLE"))
+            .otherwise(kind == "STRING")
+        )
+        return (
+            F.when(~is_among(field, FIELDS), "unknown")
+            .when(value.isNull() | F.is_variant_null(value), "null")
+            .when(fits, "good")
+            .otherwise("mistyped")
+        )
+
+    def first_fault(verdicts: Column) -> Column:
+        required = F.lit([FIELDS[name] for name in REQUIRED])
+        return (
+            F.when(verdicts.isNull(), "malformed")
+            .when(F.array_contains(F.map_values(verdicts), "unknown"), "unknown_field")
+            .when(F.exists(required, lambda field: F.nvl(verdicts[field], F.lit("null")) == "null"), "missing_field")
+            .when(F.array_contains(F.map_values(verdicts), "mistyped"), "wrong_type")
+        )
+
+    return F.transform(F.array(F.transform_values(fields, verdict)), first_fault)[0]

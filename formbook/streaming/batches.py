@@ -40,20 +40,26 @@ def start_batches(
         label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number:010d}"
         # Spark turns adaptive execution off for stateful queries. Rejoining the caller's session
         # restores it, and with it the splitting of skewed joins.
-        rows = empty_table(spark, batch.schema).union(batch).persist()
-        try:
+        with cached(empty_table(spark, batch.schema).union(batch)) as rows:
             # State is committed only when a batch is read in full, which a replay must do as well.
             rows.count()
             if committed_by is None or not committed_by.has_batch(label):
                 handle(rows, label)
-        finally:
-            rows.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     with _defaults(spark, _STATE_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def append_batch(rows: DataFrame, table: str, label: str) -> DataFrame:
     """Add a batch's rows to a table, in a partition that a replay overwrites, and return them as stored."""
     return write_table(rows, f"{table}/{_BATCH}={label}")

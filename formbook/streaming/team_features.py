@@ -5,7 +5,7 @@ it, using the same operators as the batch jobs, so even one team's matches are s
 The upsert comes last and marks the batch as done.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegerType, LongType, StringType
@@ -15,7 +15,7 @@ from formbook.features.sides import ARRIVAL_ORDER, TEAM, team_sides
 from formbook.features.totals import add_stored_totals, as_integers, counter_sums, running_totals
 from formbook.features.views import TEAM_TOTALS
 from formbook.operators.latest import last_row
-from formbook.operators.windows import Sliding, running_max, running_sum, with_windows
+from formbook.operators.windows import running_max, running_sum, with_windows
 from formbook.schemas import COUNTERS, FORM_COUNTERS, MATCH_EVENTS, TEAM_STATS, schema_of
 from formbook.session import in_parallel
 from formbook.sources.folders import Folder
@@ -23,7 +23,7 @@ from formbook.sources.keyed_table import online_table
 from formbook.sources.message_log import stream_log
 from formbook.sources.messages import dead_letters, decode_messages, valid_events
 from formbook.sources.tables import read_stream
-from formbook.streaming.batches import LIVE_INTERVAL, append_batch, start_batches
+from formbook.streaming.batches import LIVE_INTERVAL, append_batch, cached, start_batches
 from formbook.streaming.dedup import first_seen, with_seen_counts
 
 TIMELY_TOTALS = schema_of(
@@ -112,19 +112,20 @@ def timely_totals(
         sides = team_sides(batch)
         stored = table.rows_for(sides)
         is_late = F.datediff("newest_date", "match_date") > grace_days
-        judged = (
+        dated = (
             with_windows(sides, TEAM, ARRIVAL_ORDER, {"newest_date": running_max(F.col("match_date"))})
             .join(stored.select(*TEAM, F.col("newest_date").alias("_before")), list(TEAM), "left")
             .withColumn("newest_date", F.greatest("newest_date", "_before"))
+            .select(*TEAM, "event_id", "match_date", "newest_date", *_SIDE.names)
         )
-        diverted = judged.where(is_late).select(*TEAM, "event_id", "match_date", "newest_date", *_SIDE.names)
-        append_batch(diverted, late, label)
-        gains = judged.groupBy(*TEAM).agg(
-            *counter_sums(where=~is_late),
-            F.count_if(is_late).alias("late_sides"),
-            F.max("newest_date").alias("newest_date"),
-        )
-        table.upsert(add_stored_totals(gains, stored, [*COUNTERS, "late_sides"]), label)
+        with cached(dated) as judged:
+            append_batch(judged.where(is_late), late, label)
+            gains = judged.groupBy(*TEAM).agg(
+                *counter_sums(where=~is_late),
+                F.count_if(is_late).alias("late_sides"),
+                F.max("newest_date").alias("newest_date"),
+            )
+            table.upsert(add_stored_totals(gains, stored, [*COUNTERS, "late_sides"]), label)
 
     return start_batches(read_stream(spark, events, MATCH_EVENTS), count, checkpoint, every, table)
 
@@ -145,19 +146,17 @@ def live_form(
 
     def push(batch: DataFrame, label: str) -> None:
         sides = team_sides(batch).select(*TEAM, "event_timestamp", *_SIDE.names, F.lit(1).alias("_is_new"))
-        stored = table.rows_for(sides)
+        with cached(table.rows_for(sides)) as stored:
+            continue_form(sides, stored, label)
+
+    def continue_form(sides: DataFrame, stored: DataFrame, label: str) -> None:
         lead_in = stored.select(*TEAM, F.inline("recent_sides"))
-        columns = {
-            "matches_played": running_sum(F.col("_is_new")),
-            **form_sums(),
-            "recent_sides": Sliding(F.collect_list(F.struct(*_SIDE.names)), 1 - FORM_MATCHES, 0),
-            "_followers": Sliding(F.count("*"), 1, 1),
-        }
-        windowed = with_windows(sides.unionByName(lead_in, allowMissingColumns=True), TEAM, ARRIVAL_ORDER, columns)
-        counters = ["matches_played", *FORM_COUNTERS]
-        updates = add_stored_totals(as_integers(windowed.where("_is_new = 1"), counters), stored, counters[:1])
-        append_batch(updates.select(*TEAM, *ARRIVAL_ORDER, "event_timestamp", *counters), history, label)
-        table.upsert(updates.where("_followers = 0").withColumnRenamed("seq", "last_seq"), label)
+        arrivals = sides.unionByName(lead_in, allowMissingColumns=True)
+        columns = {"matches_played": running_sum(F.col("_is_new")), **form_sums()}
+        counted = as_integers(with_windows(arrivals, TEAM, ARRIVAL_ORDER, columns), list(columns))
+        updates = add_stored_totals(counted.where("_is_new = 1"), stored, ["matches_played"])
+        pushed = append_batch(updates.drop("_is_new"), history, label)
+        table.upsert(_current_form(pushed.unionByName(lead_in, allowMissingColumns=True)), label)
 
     return start_batches(read_stream(spark, events, MATCH_EVENTS), push, checkpoint, every, table)
 
@@ -187,3 +186,11 @@ def receive_pushes(
         TEAM_TOTALS.check(spark.read.parquet(pushes).schema)
     stream = TEAM_TOTALS.scan(read_stream(spark, pushes, TEAM_STATS))
     return start_batches(stream, store, checkpoint, every, table)
+
+
+def _current_form(sides: DataFrame) -> DataFrame:
+    """Each team's last update, with its last five sides. Spark applies that limit before the shuffle."""
+    newest_first = Window.partitionBy(*TEAM).orderBy(*map(F.desc, ARRIVAL_ORDER))
+    recent = sides.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= FORM_MATCHES)
+    kept = F.sort_array(F.collect_list(F.struct(*_SIDE.names)))
+    return last_row(recent, TEAM, ARRIVAL_ORDER, recent_sides=kept).withColumnRenamed("seq", "last_seq")

@@ -90,7 +90,7 @@ def test_large_keys_are_cut_into_even_blocks_and_small_ones_stay_whole(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
     rows = spark.range(90_000).select(key.alias("key"), F.lit(date(2020, 1, 1)).alias("day"), "id")
     ranges = KeyRanges.sample(rows, ["key"], ["day", "id"])
-    blocks = rows.groupBy("key", ranges.block().alias("block")).count().collect()
+    blocks = ranges.with_block(rows, "block").groupBy("key", "block").count().collect()
     assert max(row["count"] for row in blocks) < 90_000 / 8
     assert {row.key for row in blocks if row.block > 0} == {-1}
 
