@@ -5,6 +5,7 @@ The formulas are those of Glickman, "Parameter estimation in large dynamic paire
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from formbook.features.elo import START_RATING, rated_matches
 from formbook.features.sides import spelled_sides
+from formbook.operators.latest import last_row
 from formbook.schemas import schema_of
 from formbook.sources.tables import empty_table, stage
 
@@ -40,42 +42,47 @@ def glicko_ratings(events: DataFrame, yearly_doubt: float = 50.0) -> DataFrame:
         .agg(F.count("*").alias("meetings"), F.sum(own_score).alias("score")),
         ["year"],
     )
+    rate_year = _yearly_update(yearly_doubt)
     latest = empty_table(events.sparkSession, _RATINGS)
     periods = [latest]
     for (year,) in sorted(pairings.select("year").distinct().collect()):
-        played = pairings.where(F.col("year") == year)
-        idle = latest.join(played.select("team_name"), "team_name", "left_anti")
-        latest = stage(_rate_year(played, latest, year, yearly_doubt).unionByName(idle))
+        rated = rate_year(pairings.where(F.col("year") == year), latest)
+        latest = stage(last_row(rated.union(latest), ["team_name"], ["rating_year"]))
         periods.append(latest.where(F.col("rating_year") == year))
-    return reduce(DataFrame.unionByName, periods)
+    return reduce(DataFrame.union, periods)
 
 
-def _rate_year(pairings: DataFrame, latest: DataFrame, year: int, yearly_doubt: float) -> DataFrame:
-    grown = F.col("deviation") ** 2 + yearly_doubt**2 * (year - F.col("rating_year"))
-    for team, prefix in (("team_name", "own"), ("opponent", "other")):
-        entering = latest.select(
-            F.col("team_name").alias(team),
-            F.col("rating").alias(f"{prefix}_rating"),
-            F.least(grown, F.lit(START_DEVIATION**2)).alias(f"{prefix}_variance"),
+def _yearly_update(yearly_doubt: float) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The step from a year's pairings and all teams' latest ratings to the new ratings of that year."""
+
+    def entering(last: Column) -> tuple[Column, Column]:
+        grown = last["deviation"] ** 2 + yearly_doubt**2 * (F.col("year") - last["rating_year"])
+        return F.coalesce(last["rating"], F.lit(START_RATING)), F.least(grown, F.lit(START_DEVIATION**2))
+
+    (rating, variance), (other_rating, other_variance) = entering(F.col("own")), entering(F.col("other"))
+    weight, meetings = _reliability(other_variance), F.col("meetings")
+    expected = 1 / (1 + F.exp(-_Q * weight * (rating - other_rating)))
+    information = _Q**2 * F.sum(meetings * weight**2 * expected * (1 - expected))
+    surprise = _Q * F.sum(weight * (F.col("score") - meetings * expected))
+    new_variance = 1 / (1 / F.max(variance) + information)
+    results = [
+        F.max("year").alias("rating_year"),
+        F.sum(meetings).alias("match_count"),
+        (F.max(rating) + new_variance * surprise).alias("rating"),
+        F.sqrt(new_variance).alias("deviation"),
+    ]
+    last = F.struct("rating_year", "rating", "deviation")
+
+    def rate_year(pairings: DataFrame, latest: DataFrame) -> DataFrame:
+        known = latest.select("team_name", last)
+        return (
+            pairings.join(known.toDF("team_name", "own"), "team_name", "left")
+            .join(known.toDF("opponent", "other"), "opponent", "left")
+            .groupBy("team_name")
+            .agg(*results)
         )
-        newcomer = {f"{prefix}_rating": START_RATING, f"{prefix}_variance": START_DEVIATION**2}
-        pairings = pairings.join(entering, team, "left").fillna(newcomer)
-
-    weight = _reliability(F.col("other_variance"))
-    expected = 1 / (1 + F.exp(-_Q * weight * (F.col("own_rating") - F.col("other_rating"))))
-    evidence = pairings.groupBy("team_name", "own_rating", "own_variance").agg(
-        F.sum("meetings").alias("match_count"),
-        F.sum(F.col("meetings") * weight**2 * expected * (1 - expected)).alias("information"),
-        F.sum(weight * (F.col("score") - F.col("meetings") * expected)).alias("surprise"),
-    )
-    variance = 1 / (1 / F.col("own_variance") + _Q**2 * F.col("information"))
-    return evidence.select(
-        "team_name",
-        F.lit(year).alias("rating_year"),
-        "match_count",
-        (F.col("own_rating") + _Q * variance * F.col("surprise")).alias("rating"),
-        F.sqrt(variance).alias("deviation"),
-    )
+
+    return rate_year
 
 
 def _reliability(variance: Column) -> Column:

@@ -57,17 +57,19 @@ def add_stored_totals(rows: DataFrame, stored: DataFrame, names: Sequence[str] =
     return rows.join(before, list(TEAM), "left").withColumns(totals).drop("_stored")
 
 
+def merge_totals(parts: DataFrame) -> DataFrame:
+    """Add up each team's partial totals, under the latest of their timestamps."""
+    sums = [F.sum(name).cast("int").alias(name) for name in COUNTERS]
+    return parts.groupBy(*TEAM).agg(*sums, F.max("event_timestamp").alias("event_timestamp"))
+
+
 def catch_up(sides: DataFrame, stored: DataFrame) -> DataFrame:
     """New totals for the teams that have sides dated after their stored row, and how many were ``added``."""
     counted_until = stored.select(*TEAM, F.col("event_timestamp").alias("_until"))
     is_new = F.col("_until").isNull() | (F.col("event_timestamp") > F.col("_until"))
-    gains = (
-        sides.join(counted_until, list(TEAM), "left")
-        .where(is_new)
-        .groupBy(*TEAM)
-        .agg(*counter_sums(), F.max("event_timestamp").alias("event_timestamp"), F.count("*").alias("added"))
-    )
-    return add_stored_totals(gains, stored)
+    per_day = sides.groupBy(*TEAM, "event_timestamp").agg(*counter_sums())
+    gains = merge_totals(per_day.join(counted_until, list(TEAM), "left").where(is_new))
+    return add_stored_totals(gains.withColumn("added", F.col("matches_played").cast("long")), stored)
 
 
 def newest_rows(history: DataFrame) -> DataFrame:

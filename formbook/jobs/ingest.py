@@ -21,7 +21,7 @@ from formbook.sources.match_files import (
 )
 from formbook.sources.message_log import read_log, write_log
 from formbook.sources.messages import dead_letters, decode_messages, encode_events, valid_events
-from formbook.sources.tables import stage, write_table
+from formbook.sources.tables import open_table, stage, write_table
 
 MATCH_IDENTITY = ("match_date", "match_time", "home_team", "away_team")
 CURRENT_MATCHES = StructType([*MATCH_EVENTS, StructField("first_seq", LongType())])
@@ -59,12 +59,12 @@ def decode(spark: SparkSession, log: str, events: str, rejects: str) -> None:
 
 def deduplicate(spark: SparkSession, events: str, output: str) -> DataFrame:
     """Write each event id's first delivery, with the number of its deliveries."""
-    return write_table(first_deliveries(spark.read.parquet(events)), output)
+    return write_table(first_deliveries(open_table(spark, events)), output)
 
 
 def merge_matches(spark: SparkSession, events: str, matches: str) -> None:
     """Merge a table of events into the table that has one current row per real match."""
-    merge_load(spark.read.parquet(events), current_matches(spark, matches))
+    merge_load(open_table(spark, events), current_matches(spark, matches))
 
 
 def current_matches(spark: SparkSession, path: str) -> KeyedTable:

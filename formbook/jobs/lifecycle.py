@@ -12,7 +12,7 @@ from formbook.operators.splits import SPLIT, TEST
 from formbook.reports.feedback import monthly_performance, with_outcomes
 from formbook.schemas import schema_of
 from formbook.sources.keyed_table import KeyedTable
-from formbook.sources.tables import stage, write_table
+from formbook.sources.tables import open_table, stage, write_table
 
 RELEASES = schema_of(
     release=IntegerType(),
@@ -44,7 +44,7 @@ def run_all(
 
 def track_predictions(spark: SparkSession, predictions: str, matches: str, feedback: str) -> DataFrame:
     """Write served predictions with their real outcomes, and report each version's quality by month."""
-    graded = with_outcomes(spark.read.parquet(predictions), spark.read.parquet(matches))
+    graded = with_outcomes(open_table(spark, predictions), open_table(spark, matches))
     return monthly_performance(write_table(graded, feedback))
 
 

@@ -10,12 +10,12 @@ from formbook.models.explanation import ATTRIBUTIONS, reasons, with_attributions
 from formbook.schemas import PROBABILITIES
 from formbook.session import in_parallel
 from formbook.sources.keyed_table import read_online
-from formbook.sources.tables import spread, write_table
+from formbook.sources.tables import open_table, spread, write_table
 
 
 def validate(spark: SparkSession, requests: str, output: str, quarantine: str) -> DataFrame:
     """Write the valid fixture requests with typed odds, set the others aside, and list their faults."""
-    sent = spark.read.parquet(requests)
+    sent = open_table(spark, requests)
     checked = check_requests(sent.withColumn("_sent", F.struct(*sent.columns)))
     faulty = checked.where(F.size("problems") > 0).select("_sent.*", "problems")
     _, rejected = in_parallel(
@@ -29,21 +29,21 @@ def validate(spark: SparkSession, requests: str, output: str, quarantine: str) -
 def score_teams(spark: SparkSession, requests: str, online: str, model: str, output: str) -> DataFrame:
     """Write each requested team's chance of being a high performer, flagging cold starts."""
     features, _ = read_online(spark, online)
-    answers = answer_teams(spark.read.parquet(requests), features, load_model(spark, model, TEAM_MODEL))
+    answers = answer_teams(open_table(spark, requests), features, load_model(spark, model, TEAM_MODEL))
     return write_table(answers, output)
 
 
 def score_fixtures(spark: SparkSession, requests: str, online: str, model: str, output: str) -> DataFrame:
     """Write a prediction for each requested fixture, or the reason why there is none."""
     features, _ = read_online(spark, online)
-    answers = answer_fixtures(spark.read.parquet(requests), features, load_model(spark, model, MATCH_MODEL))
+    answers = answer_fixtures(open_table(spark, requests), features, load_model(spark, model, MATCH_MODEL))
     return write_table(answers, output)
 
 
 def log_attributions(spark: SparkSession, requests: str, online: str, model: str, store: str) -> DataFrame:
     """Write the features, prediction and attributions of each answerable request to a prediction store."""
     features, _ = read_online(spark, online)
-    fixtures = answerable_fixtures(spread(spark.read.parquet(requests), "request_id"), features)
+    fixtures = answerable_fixtures(spread(open_table(spark, requests), "request_id"), features)
     explained = with_attributions(fixtures, load_model(spark, model, MATCH_MODEL))
     logged = explained.select("request_id", "features", *PROBABILITIES, "prediction", *ATTRIBUTIONS)
     return write_table(logged, f"{store}/predictions")
@@ -54,6 +54,6 @@ def tag_reasons(spark: SparkSession, store: str, tags: str, map_version: int, to
 
     Each version's tags are kept beside the predictions, so rewording needs no model and no rescoring.
     """
-    wording = spark.read.parquet(tags).where(F.col("map_version") == map_version)
-    tagged = reasons(spark.read.parquet(f"{store}/predictions"), MATCH_MODEL, wording, top)
+    wording = open_table(spark, tags).where(F.col("map_version") == map_version)
+    tagged = reasons(open_table(spark, f"{store}/predictions"), MATCH_MODEL, wording, top)
     return write_table(tagged.withColumn("map_version", F.lit(map_version)), f"{store}/reasons_v{map_version}")

@@ -16,7 +16,8 @@ from formbook.sources.keyed_table import online_table
 from formbook.sources.message_log import read_log
 from formbook.sources.messages import dead_letters, decode_messages, valid_events
 from formbook.sources.pushes import push_payload
-from formbook.sources.tables import read_period, stage, write_by_year, write_table
+from formbook.sources.tables import open_table, read_period, stage, write_by_year, write_table
+from formbook.sources.versions import add_version
 
 # The first day that is loaded into the online store unless another is given.
 FIRST_DAY = date(2012, 1, 1)
@@ -36,19 +37,19 @@ def backfill(spark: SparkSession, log: str, history: str, matches: str, rejects:
 
 def backfill_form(spark: SparkSession, matches: str, history: str) -> DataFrame:
     """Write a feature history that has last-five form beside the running totals."""
-    sides = totals_and_form(team_sides(with_match_date(spark.read.parquet(matches))))
+    sides = totals_and_form(team_sides(with_match_date(open_table(spark, matches))))
     return write_by_year(sides.select("seq", "is_home", *TEAM_STATS.names, *FORM_COUNTERS), history)
 
 
 def compact(spark: SparkSession, history: str, output: str) -> DataFrame:
     """Copy the history with one row per team and time, which answers every lookup as before."""
-    rows = TEAM_TOTALS.scan(spark.read.parquet(history)).select(*TEAM_STATS.names)
+    rows = TEAM_TOTALS.scan(open_table(spark, history)).select(*TEAM_STATS.names)
     return write_by_year(last_row(rows, [*TEAM, "event_timestamp"], [], source_rows=F.count("*")), output)
 
 
 def import_online(spark: SparkSession, export: str, online: str) -> None:
     """Start an online table afresh from a Parquet export with one row per team."""
-    online_table(spark, online).replace(TEAM_TOTALS.scan(spark.read.parquet(export)))
+    online_table(spark, online).replace(TEAM_TOTALS.scan(open_table(spark, export)))
 
 
 def materialize(
@@ -73,13 +74,13 @@ def update_totals(spark: SparkSession, matches: str, online: str) -> DataFrame:
     Returns the updated table with the number of matches ``added`` per team.
     """
     table = online_table(spark, online)
-    updates = stage(catch_up(team_sides(with_match_date(spark.read.parquet(matches))), table.read()))
+    updates = stage(catch_up(team_sides(with_match_date(open_table(spark, matches))), table.read()))
     table.upsert(updates)
     return table.read().join(updates.select(*TEAM, "added"), list(TEAM), "left").fillna(0, ["added"])
 
 
 def export_pushes(spark: SparkSession, history: str, output: str) -> DataFrame:
     """Write the history as JSON push messages, one per line, to replay it into another feature store."""
-    pushes = TEAM_TOTALS.scan(spark.read.parquet(history)).withColumn("payload", push_payload())
-    pushes.select("payload").write.mode("overwrite").text(output)
+    pushes = TEAM_TOTALS.scan(open_table(spark, history)).withColumn("payload", push_payload())
+    add_version(spark, output, pushes.select("payload").write.text)
     return pushes.select(*TEAM, "event_timestamp", "payload")

@@ -17,12 +17,12 @@ from formbook.models.training import train_and_save, write_reports
 from formbook.operators.splits import SPLIT, TEST, TRAIN, random_split, time_split
 from formbook.schemas import COUNTERS, PINNACLE_ODDS
 from formbook.sources.match_files import read_records, valid_records
-from formbook.sources.tables import stage
+from formbook.sources.tables import open_table, stage
 
 
 def train_team(spark: SparkSession, history: str, model: str, recipe: Recipe = recipes.TEAM) -> DataFrame:
     """Train the model that tells high performers from their latest totals, on a random 80% of teams."""
-    teams = stage(datasets.team_dataset(TEAM_TOTALS.scan(spark.read.parquet(history))))
+    teams = stage(datasets.team_dataset(TEAM_TOTALS.scan(open_table(spark, history))))
     rows = random_split(teams, "team_name", seed=recipe.boosting.seed)
     saved = train_and_save(rows, recipe, model)
     counts = teams.agg(F.count("*").alias("teams"), F.sum("label").alias("high_performers"))
@@ -56,7 +56,7 @@ def train_match(
 ) -> DataFrame:
     """Train the result model on both teams' totals before each match and the odds, earliest 80% first."""
     decided = _read_matches(spark, matches).where(is_decided())
-    rows = time_split(stage(datasets.match_dataset(decided, spark.read.parquet(history))))
+    rows = time_split(stage(datasets.match_dataset(decided, open_table(spark, history))))
     scored = with_prediction(rows, train_and_save(rows, recipe, model, patience))
     write_reports(spark, model, odds_baseline=metrics.beside_the_odds(scored))
     return scored
@@ -86,10 +86,10 @@ def train_form(spark: SparkSession, files: str, model: str, recipe: Recipe = rec
         majority_baseline=metrics.majority_baseline(rows).withColumn("model_accuracy", accuracy),
         class_report=metrics.class_report(graded),
         confusion_matrix=metrics.confusion_matrix(graded),
-        feature_importance=feature_importance(spark.read.parquet(model)),
+        feature_importance=feature_importance(open_table(spark, model)),
     )
     return scored
 
 
 def _read_matches(spark: SparkSession, path: str) -> DataFrame:
-    return with_match_date(spark.read.parquet(path))
+    return with_match_date(open_table(spark, path))

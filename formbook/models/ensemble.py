@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from formbook.features.views import SchemaMismatch
 from formbook.models.trees import Node
 from formbook.schemas import COUNTERS, MATCH_FEATURES, MODEL_TREES, RESULTS
-from formbook.sources.tables import write_table
+from formbook.sources.tables import open_table, write_table
 
 # How margins become probabilities: jointly, or class by class and then scaled to sum to 1.
 SOFTMAX, LOGISTIC = "softmax", "logistic"
@@ -113,7 +113,7 @@ def load_model(spark: SparkSession, path: str, expected: Signature) -> Ensemble:
 
     A bare tree table, as exported from another trainer, is taken to have the expected signature.
     """
-    trees = spark.read.parquet(path).where(F.col("model_name") == expected.name)
+    trees = open_table(spark, path).where(F.col("model_name") == expected.name)
     if "fingerprint" in trees.columns and (saved := trees.drop("nodes").first()):
         if saved.fingerprint != expected.fingerprint or tuple(saved.classes) != expected.classes:
             raise SchemaMismatch(

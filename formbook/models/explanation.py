@@ -9,8 +9,7 @@ from formbook.functions.results import by_result
 from formbook.models.ensemble import Ensemble, Signature
 from formbook.models.scoring import class_attributions, class_base_value, feature_vector, with_prediction
 from formbook.operators.quantiles import exact_quantiles
-from formbook.operators.statistics import aggregate_to_rows
-from formbook.sources.tables import stage
+from formbook.sources.tables import label_table, stage
 
 # The attributions for a home win, a draw and an away win.
 ATTRIBUTIONS = ("attribution_home", "attribution_draw", "attribution_away")
@@ -100,28 +99,24 @@ def reasons(explained: DataFrame, signature: Signature, wording: DataFrame, top:
 
 def attribution_summary(rows: DataFrame, model: Ensemble, label: str) -> DataFrame:
     """Per feature: the size and exact spread of its attributions, and how they follow its value."""
-    features = model.signature.features
-    explained = rows.select(feature_vector(rows, model.signature).alias("inputs")).withColumn(
-        "shares", class_attributions(model.only(label), F.col("inputs"), F.lit(label))
-    )
-    wide = stage(
-        explained.select(
-            *(F.col("shares")[number].alias(name) for number, name in enumerate(features)),
-            *(F.col("inputs")[number].alias(f"input_{name}") for number, name in enumerate(features)),
+    signature, inputs, shares = model.signature, F.col("inputs"), F.col("shares")
+    vectors = rows.select(feature_vector(rows, signature).alias("inputs"))
+    explained = stage(vectors.withColumn("shares", class_attributions(model.only(label), inputs, F.lit(label))))
+    moments = (
+        explained.select(per_feature(signature, value=inputs, attribution=shares))
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("match_count"),
+            F.avg(F.abs("attribution")).alias("mean_abs"),
+            _correlation(F.col("value"), F.col("attribution")).alias("value_corr"),
         )
     )
-    moments = [
-        record(
-            feature=name,
-            match_count=F.count("*"),
-            mean_abs=F.avg(F.abs(name)),
-            value_corr=_correlation(F.col(f"input_{name}"), F.col(name)),
-        )
-        for name in features
-    ]
+    wide = explained.select(*(shares[number].alias(name) for number, name in enumerate(signature.features)))
     return (
-        aggregate_to_rows(wide, moments)
-        .join(exact_quantiles(wide, features, SPREAD, "feature"), "feature", "left")
+        label_table(rows.sparkSession, "feature", signature.features)
+        .join(moments, "feature", "left")
+        .join(exact_quantiles(wide, signature.features, SPREAD, "feature"), "feature", "left")
+        .fillna(0, ["match_count"])
         .select("feature", "match_count", "mean_abs", *SPREAD, "value_corr")
     )
 

@@ -4,20 +4,22 @@ from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.sources.versions import add_version, current_folder
+
 
 def fit_coding(matches: DataFrame, path: str) -> None:
     """Number the results that occur, alphabetically from 0, and save the class list."""
     indexer = StringIndexer(inputCol="result", outputCol="fitted_index", stringOrderType="alphabetAsc")
-    indexer.fit(matches).write().overwrite().save(path)
+    add_version(matches.sparkSession, path, indexer.fit(matches).save)
 
 
 def encode_results(matches: DataFrame, path: str) -> DataFrame:
     """Add each result's ``fitted_index`` in a saved coding. A result that it lacks is an error."""
-    coded = StringIndexerModel.load(path).transform(matches)
+    coded = StringIndexerModel.load(current_folder(matches.sparkSession, path)).transform(matches)
     return coded.withColumn("fitted_index", F.col("fitted_index").cast("int"))
 
 
 def decode_results(coded: DataFrame, path: str) -> DataFrame:
     """Add the result that each ``fitted_index`` stands for, as ``decoded``."""
-    [classes] = StringIndexerModel.load(path).labelsArray
+    [classes] = StringIndexerModel.load(current_folder(coded.sparkSession, path)).labelsArray
     return IndexToString(inputCol="fitted_index", outputCol="decoded", labels=classes).transform(coded)

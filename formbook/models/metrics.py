@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from formbook.functions.probabilities import implied_by_odds, log_loss
 from formbook.functions.records import record
 from formbook.functions.results import by_result
+from formbook.operators.reshape import aggregate_to_rows, with_overall
 from formbook.operators.splits import SPLIT, TEST, TRAIN
-from formbook.operators.statistics import aggregate_to_rows, with_overall
 from formbook.schemas import PINNACLE_ODDS, PROBABILITIES, RESULTS
 
 _SCORES = ("precision_score", "recall_score", "f1_score")

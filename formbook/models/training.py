@@ -12,7 +12,8 @@ from formbook.models.recipes import Recipe
 from formbook.models.scoring import loss_by_round
 from formbook.operators.splits import SPLIT, TRAIN
 from formbook.session import in_parallel
-from formbook.sources.tables import stage, write_table
+from formbook.sources.tables import open_table, stage, write_table
+from formbook.sources.versions import current_folder
 
 LOSS_REPORT = "loss_by_round"
 
@@ -34,14 +35,14 @@ def train_and_save(rows: DataFrame, recipe: Recipe, path: str, patience: int | N
 
 
 def write_reports(spark: SparkSession, model_path: str, **reports: DataFrame) -> None:
-    """Keep small tables with a saved model, where readers of its trees will not see them."""
-    writes = [partial(write_table, rows, _report_path(model_path, name)) for name, rows in reports.items()]
+    """Keep small tables with a model's current version, where readers of its trees will not see them."""
+    writes = [partial(write_table, rows, _report_path(spark, model_path, name)) for name, rows in reports.items()]
     in_parallel(spark, *writes)
 
 
 def read_report(spark: SparkSession, model_path: str, name: str) -> DataFrame:
     """One of the reports that were written with a model."""
-    return spark.read.parquet(_report_path(model_path, name))
+    return open_table(spark, _report_path(spark, model_path, name))
 
 
 def best_round(losses: list[Row], patience: int) -> int:
@@ -73,5 +74,5 @@ def _stop_early(rows: DataFrame, recipe: Recipe, patience: int) -> tuple[Ensembl
     return model.up_to(best), seen.withColumn("is_best", F.col("boost_round") == best)
 
 
-def _report_path(model_path: str, name: str) -> str:
-    return f"{model_path}/_reports/{name}"
+def _report_path(spark: SparkSession, model_path: str, name: str) -> str:
+    return f"{current_folder(spark, model_path)}/_reports/{name}"

@@ -4,12 +4,13 @@ Spark's exact ``percentile`` holds every distinct value in a single task. Here a
 each quantile. All values between two fenced areas then count as one, which leaves few to shuffle and rank.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions.records import record
+from formbook.operators.reshape import aggregate_to_rows
 from formbook.operators.windows import running_sum, with_windows
 from formbook.sources.tables import stage
 
@@ -24,22 +25,12 @@ def exact_quantiles(
 
     Nulls are skipped. The rows are read twice.
     """
-    fences = _fences(rows, columns, list(levels.values()))
-    coarse = rows.select(*(_coarsen(F.col(column), fences[column][1]).alias(column) for column in columns))
-    values = coarse.unpivot([], list(columns), name, "value").where(F.col("value").isNotNull())
-    tallies = stage(
-        values.groupBy(name, F.col("value.bin").alias("bin")).agg(
-            F.count("*").alias("copies"),
-            F.min("value.exact").alias("least"),
-            F.max("value.exact").alias("greatest"),
-        )
-    )
-    ranked = with_windows(tallies, [name], ["bin"], {"end": running_sum(F.col("copies"))})
-
-    sizes = F.create_map(*(F.lit(part) for column in columns for part in (column, fences[column][0])))
+    tallies = stage(_tally(rows, columns, list(levels.values()), name))
+    ranked = with_windows(tallies, [name], ["least"], {"end": running_sum(F.col("copies"))})
     start = F.col("end") - F.col("copies")
 
     def value_at(rank: Column) -> Column:
+        # A wanted rank lies inside a fence or right beside one, so at one end of its tally.
         value = F.when(rank == start, F.col("least")).otherwise(F.col("greatest"))
         return F.max(F.when((start <= rank) & (rank < F.col("end")), value))
 
@@ -49,33 +40,26 @@ def exact_quantiles(
         return below + (above - below) * (rank - F.floor(rank))
 
     quantiles = [quantile(level).alias(label) for label, level in levels.items()]
-    return ranked.withColumn("size", sizes[F.col(name)]).groupBy(name, "size").agg(*quantiles).drop("size")
+    return ranked.groupBy(name, "size").agg(*quantiles).drop("size")
 
 
-def _fences(
-    rows: DataFrame, columns: Sequence[str], levels: Sequence[float]
-) -> dict[str, tuple[int, list[tuple[float, float]]]]:
-    """Per column, the number of values and a pair of values around each level."""
+def _tally(rows: DataFrame, columns: Sequence[str], levels: Sequence[float], name: str) -> DataFrame:
+    """Count the copies of each value inside a fence, and of all values together in each gap."""
     slack = 2 / SKETCH_ACCURACY
-    ends = [min(1.0, max(0.0, level + shift)) for level in levels for shift in (-slack, slack)]
-    sketches = rows.agg(
-        *(F.struct(F.count(c), F.percentile_approx(c, ends, SKETCH_ACCURACY)).alias(c) for c in columns)
-    ).first()
-    return {
-        column: (size, list(zip(marks[::2], marks[1::2], strict=True)) if size else [])
-        for column, (size, marks) in zip(columns, sketches, strict=True)
-    }
-
-
-def _coarsen(value: Column, fences: Sequence[tuple[float, float]]) -> Column:
-    """Pair a value with its bin: the value itself inside a fence, one bin per gap outside.
-
-    A wanted rank lies inside a fence or right beside one, where it is a gap's least or greatest value.
-    """
-    value = value.cast("double")
-    place = F.lit(-math.inf)
-    for _, high in sorted(fences, key=lambda fence: fence[1]):
-        place = F.when(value > high, math.nextafter(high, math.inf)).otherwise(place)
-    for low, high in fences:
-        place = F.when(value.between(low, high), value).otherwise(place)
-    return F.when(value.isNotNull(), F.struct(place.alias("bin"), value.alias("exact")))
+    ends = F.lit([min(1.0, max(0.0, level + shift)) for level in levels for shift in (-slack, slack)])
+    numbers = rows.select(*(F.col(column).cast("double") for column in columns))
+    sketches = [
+        record(**{name: c}, size=F.count(c), posts=F.percentile_approx(c, ends, SKETCH_ACCURACY))
+        for c in columns
+    ]
+    value, posts = F.col("value"), F.col("posts")
+    fences = [(posts[2 * number], posts[2 * number + 1]) for number in range(len(levels))]
+    fenced_value = F.coalesce(*(F.when(value.between(low, high), value) for low, high in fences))
+    gap = sum((value > high).cast("int") for _, high in fences)
+    return (
+        numbers.unpivot([], list(columns), name, "value")
+        .where(value.isNotNull())
+        .join(F.broadcast(aggregate_to_rows(numbers, sketches)), name)  # one row per column
+        .groupBy(name, "size", gap.alias("gap"), fenced_value.alias("fenced_value"))
+        .agg(F.count("*").alias("copies"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+    )

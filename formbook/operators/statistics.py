@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from formbook.functions.numbers import is_finite, nan_to_null
 from formbook.functions.records import record
 from formbook.operators.quantiles import exact_quantiles
+from formbook.operators.reshape import aggregate_to_rows, with_overall
 from formbook.operators.splits import SPLIT, TEST, TRAIN
 from formbook.operators.windows import running_sum, with_windows
 from formbook.sources.tables import label_table, stage
@@ -16,11 +17,6 @@ from formbook.sources.tables import label_table, stage
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def aggregate_to_rows(rows: DataFrame, records: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Compute several records of aggregates in one pass, and give each a row of its own."""
-    return rows.groupBy(*by).agg(F.array(*records).alias("_records")).select(*by, F.inline("_records"))
-
-
 def profile(rows: DataFrame) -> DataFrame:
     """Each column's place and type, the row count, and how many values are neither null nor NaN."""
     records = []
@@ -81,11 +77,6 @@ def approximate_quantiles(
     )
 
 
-def with_overall(rows: DataFrame, label: str) -> DataFrame:
-    """Every row once under its own label and once under ``all``, ready to be grouped."""
-    return rows.withColumn(label, F.explode(F.array(F.lit("all"), label)))
-
-
 def distribution_shift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Compare each feature's finite values between the train and test rows.
 

@@ -11,7 +11,7 @@ from formbook.functions.times import utc_midnight
 from formbook.models.labels import decode_results, encode_results, fit_coding
 from formbook.operators import splits
 from formbook.operators.statistics import describe, distribution_shift
-from formbook.schemas import COUNTERS, MATCH_FEATURES
+from formbook.schemas import MATCH_FEATURES
 from formbook.sources.folders import work_folder
 from formbook.sources.tables import read_table, stage, write_table
 
@@ -60,7 +60,7 @@ def random_team_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fitted_label_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each result in a learned and saved coding, decoded again, and in the fixed coding."""
     matches = read_table(spark, sf_dir, "match_events").where(is_decided())
-    coding = f"{work_folder(spark, 'labels')}/coding"
+    coding = work_folder(spark, "coding")
     fit_coding(matches, coding)
     coded = decode_results(encode_results(matches, coding), coding)
     return coded.select("seq", "fitted_index", "decoded", result_index(F.col("result")).alias("fixed_index"))

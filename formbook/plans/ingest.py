@@ -9,7 +9,7 @@ from formbook.sources.folders import work_folder
 from formbook.sources.match_files import read_records, valid_records, write_folder
 from formbook.sources.message_log import read_log
 from formbook.sources.messages import dead_letters, decode_messages, with_event
-from formbook.sources.tables import read_table, spread, table_path, write_table
+from formbook.sources.tables import open_table, read_table, spread, table_path, write_table
 from formbook.streaming.replay import deliveries
 
 
@@ -29,7 +29,7 @@ def publish_match_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = work_folder(spark, "publish")
     write_folder(spread(read_table(spark, sf_dir, "match_files"), "file_id"), f"{work}/files")
     ingest.publish(spark, f"{work}/files", f"{work}/log", f"{work}/quarantine")
-    return with_event(spark.read.parquet(f"{work}/log")).select(
+    return with_event(open_table(spark, f"{work}/log")).select(
         F.col("seq").alias("log_position"),
         "msg_key",
         "payload",
@@ -50,7 +50,7 @@ def decode_match_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed match events in the message log; the other messages are written beside them."""
     work = work_folder(spark, "decode")
     ingest.decode(spark, table_path(sf_dir, "match_log"), f"{work}/events", f"{work}/dead_letters")
-    return spark.read.parquet(f"{work}/events")
+    return open_table(spark, f"{work}/events")
 
 
 def log_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from formbook.functions.records import record
 from formbook.functions.results import is_decided
 from formbook.operators.latest import first_row
 from formbook.operators.ranges import KeyRanges
-from formbook.operators.statistics import aggregate_to_rows, approximate_quantiles, with_overall
+from formbook.operators.reshape import aggregate_to_rows, with_overall
+from formbook.operators.statistics import approximate_quantiles
 from formbook.operators.windows import numbered, running_max, with_windows
 from formbook.schemas import ALL_ODDS, COUNTERS
 from formbook.sources.tables import stage

@@ -12,7 +12,7 @@ from formbook.functions.results import by_result, is_decided
 from formbook.functions.times import utc_date
 from formbook.models.metrics import accuracy
 from formbook.operators.latest import first_row, last_row
-from formbook.operators.statistics import aggregate_to_rows
+from formbook.operators.reshape import aggregate_to_rows
 from formbook.schemas import PROBABILITIES
 
 # By how much a month's log-loss must exceed that of all earlier months to count as drift.

@@ -40,14 +40,14 @@ def freshness(online: DataFrame, history: DataFrame) -> DataFrame:
     """Per online row: its age at the latest time that either store knows, and the updates it lacks."""
     time, served_at = F.col("event_timestamp"), F.col("online_timestamp")
     served = online.select(*TEAM, time.alias("online_timestamp"))
+    updates = history.select(*TEAM_STATS.names).distinct().groupBy(*TEAM, time).count()
     teams = stage(
-        history.select(*TEAM_STATS.names)
-        .join(served, list(TEAM), "left")
+        updates.join(served, list(TEAM), "left")
         .unionByName(served, allowMissingColumns=True)
         .groupBy(*TEAM, served_at)
         .agg(
             F.max(time).alias("history_timestamp"),
-            F.count_distinct(F.when(time > served_at, F.struct(time, *COUNTERS))).alias("pending_updates"),
+            F.sum(F.when(time > served_at, F.col("count")).otherwise(0)).alias("pending_updates"),
         )
     )
     now = teams.agg(F.max(F.greatest(served_at, "history_timestamp")).alias("now")).select(utc_date("now"))

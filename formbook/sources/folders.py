@@ -12,7 +12,7 @@ class Folder:
     """A folder addressed by a path or URI, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -21,13 +21,11 @@ class Folder:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder is absent."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, pattern: str = "*") -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it."""
+        found = self._files.globStatus(self._path_type(self._path, pattern)) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if the name is taken."""

@@ -1,12 +1,8 @@
 """A Parquet table with one row per key and all-or-nothing upserts, which serves as the online store."""
 
-from __future__ import annotations
-
 import time
-import uuid
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,59 +11,41 @@ from pyspark.sql.types import StructType
 from formbook.operators.latest import last_row
 from formbook.schemas import TEAM_STATS
 from formbook.sources.folders import Folder
-from formbook.sources.tables import empty_table
+from formbook.sources.tables import empty_table, open_table
+from formbook.sources.versions import MARKERS, Version, add_version, complete_versions
 
 # After this many upserts the table is written out in full, which keeps reads cheap.
 CHANGES_PER_SNAPSHOT = 8
-# How long a superseded version is left in place for readers that are still using it.
-RETENTION_SECONDS = 6 * 3600
-
-_COMMITS = "_commits"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-
-
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    token: str
-    batch: str
-
-    @classmethod
-    def parse(cls, name: str) -> _Commit:
-        version, kind, token, batch = name.split(".", 3)
-        return cls(int(version), kind, token, batch)
+# How long a running stream leaves its superseded versions to readers that may still be using them.
+RETENTION_SECONDS = 3600
 
-    @property
-    def name(self) -> str:
-        return f"{self.version:012d}.{self.kind}.{self.token}.{self.batch}"
+_SNAPSHOT, _CHANGES = "snapshot.", "changes."
 
 
 class KeyedTable:
-    """One writer, any number of readers.
+    """A table for one writer at a time and any number of readers.
 
-    Each write goes to a new folder and counts only once its marker exists, so readers never see half of
-    one. An upsert writes just the changed rows, which readers lay over the latest full snapshot.
+    An upsert writes just the changed rows as a new version, which readers lay over the last snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._markers = Folder(spark, f"{path}/{_COMMITS}")
-        self._written_here: dict[_Commit, float] = {}
+        self._written_here: dict[Version, float] = {}
 
     def version(self) -> int:
         """The number of the latest complete write; 0 for a new table."""
-        return max((commit.version for commit in self._commits()), default=0)
+        return max((version.number for version in self._versions()), default=0)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this label is complete, so that a replay of it can be skipped."""
-        return any(commit.batch == batch for commit in self._commits())
+        return any(version.label in (_SNAPSHOT + batch, _CHANGES + batch) for version in self._versions())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest. Later writes do not affect the result."""
-        commits = self._layers(version)
-        if not commits:
+        folders = [f"{self.path}/{layer.folder}" for layer in self._layers(version)]
+        if not folders:
             return empty_table(self.spark, self.schema)
-        snapshot, *changes = (self.spark.read.schema(self.schema).parquet(self._data(c)) for c in commits)
+        snapshot, *changes = (self.spark.read.schema(self.schema).parquet(folder) for folder in folders)
         if not changes:
             return snapshot
         return self._overlay(snapshot, changes[0] if len(changes) == 1 else self._newest(changes))
@@ -78,12 +56,12 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch: str = "job") -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, _SNAPSHOT, batch)
+        self._commit(rows, _SNAPSHOT + batch)
 
     def upsert(self, rows: DataFrame, batch: str = "job") -> None:
         """Insert the rows, one per key, in place of any stored rows of the same keys."""
         if 0 < len(self._layers()) <= CHANGES_PER_SNAPSHOT:
-            self._commit(rows, _CHANGES, batch)
+            self._commit(rows, _CHANGES + batch)
         else:
             self.replace(self._overlay(self.read(), rows.select(*self.schema.names)), batch)
 
@@ -95,35 +73,32 @@ class KeyedTable:
         layers = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(changes))
         return last_row(reduce(DataFrame.union, layers), self.keys, ["_layer"]).drop("_layer")
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in self._markers.names()]
+    def _versions(self) -> list[Version]:
+        versions = complete_versions(self.spark, self.path)
+        return [version for version in versions if version.label.startswith((_SNAPSHOT, _CHANGES))]
 
-    def _layers(self, version: int | None = None) -> list[_Commit]:
+    def _layers(self, until: int | None = None) -> list[Version]:
         """The last snapshot up to a version, and the changes after it."""
-        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
-        start = max((commit.version for commit in commits if commit.kind == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.version >= start]
-
-    def _data(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.name}"
-
-    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
-        commit = _Commit(self.version() + 1, kind, uuid.uuid4().hex[:12], batch)
-        rows.select(*self.schema.names).to(self.schema).write.parquet(self._data(commit))
-        if self.version() >= commit.version:
-            raise RuntimeError(f"another job wrote to {self.path} at the same time")
-        self._markers.touch(commit.name)
-        self._written_here[commit] = time.monotonic()
+        versions = [version for version in self._versions() if until is None or version.number <= until]
+        start = max((v.number for v in versions if v.label.startswith(_SNAPSHOT)), default=0)
+        return [version for version in versions if version.number >= start]
+
+    def _commit(self, rows: DataFrame, label: str) -> None:
+        writer = rows.select(*self.schema.names).to(self.schema).write
+        version = add_version(self.spark, self.path, writer.parquet, label)
+        self._written_here[version] = time.monotonic()
         self._retire_own_versions()
 
     def _retire_own_versions(self) -> None:
         """Remove what this object wrote before a snapshot that has outlived the retention time."""
         horizon = time.monotonic() - RETENTION_SECONDS
-        settled = [c.version for c, at in self._written_here.items() if c.kind == _SNAPSHOT and at <= horizon]
-        for commit in [c for c in self._written_here if c.version < max(settled, default=0)]:
-            self._markers.remove(commit.name)
-            Folder(self.spark, self.path).remove(commit.name)
-            del self._written_here[commit]
+        aged = [version for version, written in self._written_here.items() if written <= horizon]
+        settled = max((version.number for version in aged if version.label.startswith(_SNAPSHOT)), default=0)
+        for version in aged:
+            if version.number < settled:
+                Folder(self.spark, f"{self.path}/{MARKERS}").remove(version.marker)
+                Folder(self.spark, self.path).remove(version.folder)
+                del self._written_here[version]
 
 
 def online_table(spark: SparkSession, path: str, schema: StructType = TEAM_STATS) -> KeyedTable:
@@ -135,4 +110,4 @@ def read_online(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """The current features and their version, from an online table or, as version 0, a Parquet export."""
     table = online_table(spark, path)
     version = table.version()
-    return (table.read(version) if version else spark.read.parquet(path)), version
+    return (table.read(version) if version else open_table(spark, path)), version

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from formbook.schemas import MESSAGE_LOG
 from formbook.sources.tables import read_stream, spread, write_table
+from formbook.sources.versions import current_folder
 
 _KAFKA = "kafka://"
 _PARTITION_BITS = 16
@@ -16,7 +17,7 @@ _PARTITION_BITS = 16
 def read_log(spark: SparkSession, location: str) -> DataFrame:
     """All messages from the start of the log to its present end."""
     if not location.startswith(_KAFKA):
-        return spread(spark.read.schema(MESSAGE_LOG).parquet(location), "seq")
+        return spread(spark.read.schema(MESSAGE_LOG).parquet(current_folder(spark, location)), "seq")
     reader = spark.read.format("kafka").options(startingOffsets="earliest", endingOffsets="latest")
     return from_kafka(reader.options(**kafka_options(location, "subscribe")).load())
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from formbook.functions.times import utc_date, utc_midnight
 from formbook.sources.folders import Folder, work_folder
+from formbook.sources.versions import add_version, current_folder
 
 _TIME = "event_timestamp"
 _YEAR = "event_year"
@@ -21,23 +22,23 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The source table of this name."""
-    return spark.read.parquet(table_path(folder, name))
+    return open_table(spark, table_path(folder, name))
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a job's output, or of any other Parquet file or folder."""
+    return spark.read.parquet(current_folder(spark, path))
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there later."""
-    return spark.readStream.schema(schema).parquet(folder)
+    return spark.readStream.schema(schema).parquet(current_folder(spark, folder))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a job's output in place of its previous output, and return it as stored."""
-    spark = rows.sparkSession
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    if partition_by and not any("=" in name for name in Folder(spark, path).names()):
-        # Without rows there are no partitions, and so no file to tell readers the schema.
-        rows.limit(0).write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Make the rows the current version of a job's output, and return them as stored."""
+    version = add_version(rows.sparkSession, path, lambda folder: _write(rows, folder, partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{version.folder}")
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +46,9 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a measured size.
     """
-    return write_table(rows, work_folder(rows.sparkSession, "stage"), partition_by)
+    folder = f"{work_folder(rows.sparkSession, 'stage')}/rows"
+    _write(rows, folder, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def write_by_year(rows: DataFrame, path: str) -> DataFrame:
@@ -60,7 +63,7 @@ def read_period(
 
     A table written by year has only the years in question opened.
     """
-    rows = spark.read.parquet(path)
+    rows = open_table(spark, path)
     if _YEAR in rows.columns:
         rows = rows.where(F.col(_YEAR).between((start or date.min).year, (end or date.max).year))
     if start:
@@ -73,7 +76,7 @@ def read_period(
 def open_to_sql(spark: SparkSession, **paths: str) -> None:
     """Expose stored tables to ``spark.sql`` as temporary views, named like the arguments."""
     for name, path in paths.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        open_table(spark, path).createOrReplaceTempView(name)
 
 
 def spread(stored: DataFrame, key: str) -> DataFrame:
@@ -90,3 +93,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def label_table(spark: SparkSession, column: str, labels: Sequence[str | int]) -> DataFrame:
     """One row per label, for reports that list a label even when no data falls under it."""
     return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
+
+
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    if partition_by and not Folder(rows.sparkSession, folder).names("*=*"):
+        # Without rows there are no partitions, and so no file to tell readers the schema.
+        rows.limit(0).write.mode("append").parquet(folder)

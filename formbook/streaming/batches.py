@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from formbook.sources.folders import Folder
 from formbook.sources.keyed_table import KeyedTable
-from formbook.sources.tables import empty_table, write_table
+from formbook.sources.tables import empty_table, open_table, write_table
+from formbook.sources.versions import MARKERS, Version, complete_versions
 
 LIVE_INTERVAL = "10 seconds"
 
@@ -18,7 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BATCH = "batch"
+_BATCH = "batch="
 
 
 def start_batches(
@@ -61,13 +63,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def append_batch(rows: DataFrame, table: str, label: str) -> DataFrame:
-    """Add a batch's rows to a table, in a partition that a replay overwrites, and return them as stored."""
-    return write_table(rows, f"{table}/{_BATCH}={label}")
+    """Add a batch's rows to a table, unless an earlier attempt has done so, and return them as stored."""
+    spark, partition = rows.sparkSession, f"{table}/{_BATCH}{label}"
+    return open_table(spark, partition) if complete_versions(spark, partition) else write_table(rows, partition)
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All rows that batches have added to a table."""
-    return spark.read.parquet(table).drop(_BATCH)
+    """The rows of all batches that have been added to a table in full."""
+    markers = (name.split("/") for name in Folder(spark, table).names(f"{_BATCH}*/{MARKERS}/*"))
+    return spark.read.parquet(*(f"{table}/{batch}/{Version.from_marker(m).folder}" for batch, _, m in markers))
 
 
 @contextmanager

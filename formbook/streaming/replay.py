@@ -1,19 +1,25 @@
 """Feeding a stored table to a streaming job, to rebuild its outputs from past data."""
 
+import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+# Keeps each batch, and so the work that a failure repeats, within bounds however large the table is.
+ROWS_PER_DELIVERY = 1_000_000_000
 
-def deliveries(rows: DataFrame, position: Column, count: int = 2) -> list[DataFrame]:
+
+def deliveries(rows: DataFrame, position: Column, at_least: int = 2) -> list[DataFrame]:
     """Cut a table into consecutive parts of similar size, along a numeric position that is never null."""
+    count = max(at_least, math.ceil(rows.count() / ROWS_PER_DELIVERY))
     if count == 1:
         return [rows]
     shares = [number / count for number in range(1, count)]
-    bounds = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
-    inner = [(position > low) & (position <= high) for low, high in zip(bounds, bounds[1:])]
+    bounds = rows.agg(F.percentile_approx(position, shares, 50 * count)).first()[0] or [0] * len(shares)
+    inner = [(position > low) & (position <= high) for low, high in pairwise(bounds)]
     return [rows.where(part) for part in (position <= bounds[0], *inner, position > bounds[-1])]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegerType, Lon
 
 from formbook.features.form import FORM_MATCHES, form_sums
 from formbook.features.sides import ARRIVAL_ORDER, TEAM, team_sides
-from formbook.features.totals import add_stored_totals, as_integers, counter_sums, running_totals
+from formbook.features.totals import add_stored_totals, as_integers, counter_sums, merge_totals, running_totals
 from formbook.features.views import TEAM_TOTALS
 from formbook.operators.latest import last_row
 from formbook.operators.windows import running_max, running_sum, with_windows
@@ -22,7 +22,7 @@ from formbook.sources.folders import Folder
 from formbook.sources.keyed_table import online_table
 from formbook.sources.message_log import stream_log
 from formbook.sources.messages import dead_letters, decode_messages, valid_events
-from formbook.sources.tables import read_stream
+from formbook.sources.tables import open_table, read_stream
 from formbook.streaming.batches import LIVE_INTERVAL, append_batch, cached, start_batches
 from formbook.streaming.dedup import first_seen, with_seen_counts
 
@@ -83,9 +83,7 @@ def deduplicated_totals(
     def count(batch: DataFrame, label: str) -> None:
         sides = team_sides(first_seen(batch, "event_id", ["seq"]))
         gains = sides.groupBy(*TEAM).agg(*counter_sums(), F.max("event_timestamp").alias("event_timestamp"))
-        both = gains.unionByName(table.rows_for(team_sides(batch)))
-        sums = [F.sum(name).cast("int").alias(name) for name in COUNTERS]
-        table.upsert(both.groupBy(*TEAM).agg(*sums, F.max("event_timestamp").alias("event_timestamp")), label)
+        table.upsert(merge_totals(gains.unionByName(table.rows_for(team_sides(batch)))), label)
 
     played = ["match_date", "home_team", "away_team", "home_goals", "away_goals", "result"]
     stream = read_stream(spark, events, MATCH_EVENTS).select("event_id", "seq", *played)
@@ -182,8 +180,8 @@ def receive_pushes(
         table.upsert(last_row(contenders, TEAM, ["matches_played", "event_timestamp"]), label)
 
     # A stream would read an absent column as nulls, so the files already delivered are checked first.
-    if any(name.endswith(".parquet") for name in Folder(spark, pushes).names()):
-        TEAM_TOTALS.check(spark.read.parquet(pushes).schema)
+    if Folder(spark, pushes).names("*.parquet"):
+        TEAM_TOTALS.check(open_table(spark, pushes).schema)
     stream = TEAM_TOTALS.scan(read_stream(spark, pushes, TEAM_STATS))
     return start_batches(stream, store, checkpoint, every, table)
 

@@ -16,7 +16,8 @@ from formbook.plans import ingest_sql, store_sql
 from formbook.plans.store import online_copy
 from formbook.schemas import PREDICTION_LOG
 from formbook.sources.keyed_table import online_table
-from formbook.sources.tables import read_period, read_table, table_path
+from formbook.sources.tables import open_table, read_period, read_table, table_path
+from formbook.sources.versions import current_folder
 from tests.builders import midnight, write
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -38,7 +39,7 @@ def test_a_second_backfill_replaces_both_tables(spark, source, awkward_dir, fold
     matches = read_period(spark, f"{folder}/matches")
     assert_matches_sql(read_period(spark, f"{folder}/history"), awkward_dir, store_sql.BACKFILL_TEAM_STATS)
     assert_matches_sql(matches, awkward_dir, store_sql.BACKFILL_MATCHES)
-    assert matches.count() + spark.read.parquet(f"{folder}/rejects").count() == 500
+    assert matches.count() + open_table(spark, f"{folder}/rejects").count() == 500
 
 
 def test_a_second_materialization_changes_nothing(spark, source, awkward_dir):
@@ -67,15 +68,15 @@ def test_loads_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, fo
 
 def test_pushes_are_written_one_per_line(spark, source, folder):
     pushes = store.export_pushes(spark, source("team_stats"), folder)
-    lines = [row.value for row in spark.read.text(folder).collect()]
+    lines = [row.value for row in spark.read.text(current_folder(spark, folder)).collect()]
     assert sorted(lines) == sorted(row.payload for row in pushes.collect())
     assert all(json.loads(line)["to"] == "online_and_offline" for line in lines)
 
 
 def test_validation_puts_every_request_in_one_of_two_tables(spark, source, folder):
     serving.validate(spark, source("fixture_requests"), f"{folder}/valid", f"{folder}/quarantine")
-    sent = spark.read.parquet(source("fixture_requests"))
-    valid, rejected = spark.read.parquet(f"{folder}/valid"), spark.read.parquet(f"{folder}/quarantine")
+    sent = open_table(spark, source("fixture_requests"))
+    valid, rejected = open_table(spark, f"{folder}/valid"), open_table(spark, f"{folder}/quarantine")
     assert dict(valid.dtypes)["odds_pinnacle_draw"] == "double"
     assert_same_rows(rows_of(rejected.drop("problems")), rows_of(sent.join(valid, "request_id", "left_anti")))
 
@@ -92,7 +93,7 @@ def test_the_whole_flow_gives_the_same_stores_and_answers_when_run_again(spark,
     def run():
         files, requests = source("match_files"), source("fixture_requests")
         answers = lifecycle.run_all(spark, files, requests, folder, brief(recipes.MATCH))
-        tables = [spark.read.parquet(f"{folder}/{name}") for name in ("log", "team_stats", "matches")]
+        tables = [open_table(spark, f"{folder}/{name}") for name in ("log", "team_stats", "matches")]
         return [rows_of(rows) for rows in (answers, online_table(spark, f"{folder}/online").read(), *tables)]
 
     for first, second in zip(run(), run(), strict=True):

@@ -8,6 +8,7 @@ from formbook.plans.ingest import match_file_audit, publish_match_files, typed_e
 from formbook.sources import match_files
 from formbook.sources.match_files import HEADERS
 from formbook.sources.messages import FIELDS
+from formbook.sources.tables import open_table
 from tests.brute_force import csv_records
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
@@ -71,11 +72,11 @@ def test_publishing_a_folder_is_repeatable_and_keeps_ids_when_files_are_added(sp
 
     def publish():
         ingest.publish(spark, str(files), log, quarantine)
-        return rows_of(spark.read.parquet(log).orderBy("seq"))
+        return rows_of(open_table(spark, log).orderBy("seq"))
 
     [message] = publish()
     assert json.loads(message["payload"]).items() >= {"homeTeam": 'São, "B"', "season": 0, "homeGoals": 3}.items()
-    assert sorted(spark.read.parquet(quarantine).drop("file_id").collect()) == [
+    assert sorted(open_table(spark, quarantine).drop("file_id").collect()) == [
         ("2023/first half.csv", 2, "bad_date", records[1]),
         ("2023/first half.csv", 3, "incomplete", records[3]),
     ]

@@ -10,7 +10,7 @@ from formbook.schemas import TEAM_STATS
 from formbook.sources import keyed_table
 from formbook.sources.folders import shared_folder, work_folder
 from formbook.sources.keyed_table import online_table, read_online
-from formbook.sources.tables import read_period, write_by_year
+from formbook.sources.tables import open_table, read_period, write_by_year, write_table
 from tests.builders import frame, stats, write
 
 DAY = date(2024, 1, 1)
@@ -55,7 +55,7 @@ def test_only_a_writers_own_superseded_versions_are_retired(spark, folder, teams
     table = online_table(spark, folder)
     for count in (2, 3, 4):
         table.replace(teams(a=count))
-    assert sorted(int(path.name.split(".")[0]) for path in Path(folder).glob("0*")) == [1, 4]
+    assert sorted(path.name for path in Path(folder).glob("version=*")) == ["version=1", "version=4"]
     assert played(table.read()) == {"a": 4}
 
 
@@ -69,13 +69,28 @@ def test_the_online_store_may_be_a_table_or_an_export(spark, folder, teams):
 def test_a_period_is_read_without_opening_other_years(spark, folder):
     days = [date(2019, 12, 31), date(2020, 1, 1), date(2020, 6, 1), date(2021, 1, 1)]
     write_by_year(frame(spark, [stats(str(day), day, 1) for day in days], TEAM_STATS), folder)
-    for file in Path(folder, "event_year=2021").glob("*.parquet"):
-        file.write_bytes(b"made unreadable for the test")
+    [file] = Path(folder).glob("*/event_year=2021/*.parquet")
+    file.write_bytes(b"made unreadable for the test")
     assert played(read_period(spark, folder, days[1], days[2])) == {"2020-01-01": 1}
 
 
-def test_a_rewrite_leaves_no_old_years_and_an_empty_table_stays_readable(spark, folder, teams, settings):
-    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+def test_a_failed_rewrite_keeps_the_last_output_and_no_write_deletes_anything(spark, tmp_path, teams):
+    folder, bystander = str(tmp_path), tmp_path / "notes.txt"
+    bystander.write_text("not written by the library")
+    failing = teams(a=0).repartition(2).withColumn("wins", F.raise_error("disk on fire").cast("int"))
+    with pytest.raises(PySparkException, match="disk on fire"):
+        write_table(failing, folder)
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, folder)
+    first = write_table(teams(a=1), folder)
+    with pytest.raises(PySparkException, match="disk on fire"):
+        write_table(failing, folder)
+    write_table(open_table(spark, folder).union(teams(b=2)), folder)
+    assert (played(first), played(open_table(spark, folder))) == ({"a": 1}, {"a": 1, "b": 2})
+    assert bystander.exists()
+
+
+def test_a_rewrite_leaves_no_old_years_and_an_empty_table_stays_readable(spark, folder, teams):
     write_by_year(teams(a=1), folder)
     write_by_year(teams(), folder)
     assert played(read_period(spark, folder)) == {}
