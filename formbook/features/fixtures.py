@@ -44,7 +44,7 @@ def request_errors(checked: DataFrame) -> DataFrame:
 
 def fixture_inputs(requests: DataFrame, online: DataFrame) -> DataFrame:
     """Every request with its ``status``; those that are ``ok`` carry the match model's features."""
-    rows = join_both_teams(check_requests(requests), known_teams(online))
+    rows = check_requests(join_both_teams(requests, known_teams(online), "request_id"))
     is_valid, missing = F.size("problems") == 0, F.col("missing_sides")
     status = F.when(~is_valid, INVALID).when(missing.isNotNull(), NOT_FOUND).otherwise(OK)
     return rows.withColumns({"status": status, "missing_sides": F.when(is_valid, missing)}).drop("problems")

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from formbook.features.elo import START_RATING, rated_matches
 from formbook.features.sides import spelled_sides
+from formbook.operators.joins import lookup_join
 from formbook.operators.latest import last_row
 from formbook.schemas import schema_of
 from formbook.sources.tables import empty_table, stage
@@ -75,12 +76,9 @@ def _yearly_update(yearly_doubt: float) -> Callable[[DataFrame, DataFrame], Data
 
     def rate_year(pairings: DataFrame, latest: DataFrame) -> DataFrame:
         known = latest.select("team_name", last)
-        return (
-            pairings.join(known.toDF("team_name", "own"), "team_name", "left")
-            .join(known.toDF("opponent", "other"), "opponent", "left")
-            .groupBy("team_name")
-            .agg(*results)
-        )
+        rated = lookup_join(pairings, known.toDF("team_name", "own"), ["team_name"], "opponent")
+        rated = lookup_join(rated, known.toDF("opponent", "other"), ["opponent"], "team_name", like=pairings)
+        return rated.groupBy("team_name").agg(*results)
 
     return rate_year
 

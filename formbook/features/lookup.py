@@ -1,17 +1,14 @@
-"""Fetching features for tables of requests: as they were at some moment, or as they are now.
-
-Lookups in the online store are plain joins to a table with one row per team. Spark broadcasts the store
-while it is small, and splits a much requested team's share of the join once it is not.
-"""
+"""Fetching features for tables of requests: as they were at some moment, or as they are now."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.features.views import TEAM_TOTALS, FeatureView
 from formbook.functions.text import team_key
 from formbook.operators.asof import as_of_join
+from formbook.operators.joins import lookup_join
 from formbook.schemas import COUNTERS, SIDES
 
 
@@ -48,30 +45,21 @@ def known_teams(online: DataFrame) -> DataFrame:
     return online.dropna(subset=counters).select("team_name", *counters)
 
 
-def join_team(rows: DataFrame, teams: DataFrame, name: Column | str, prefix: str = "") -> DataFrame:
-    """Add the named team's features as doubles, and whether it was ``found``, all under a prefix."""
-    features = [F.col(c).cast("double").alias(prefix + c) for c in teams.columns if c != "team_name"]
-    stored = teams.select(F.col("team_name").alias("_stored_key"), *features)
-    return (
-        rows.withColumn("_key", team_key(name))
-        .join(stored, F.col("_key") == F.col("_stored_key"), "left")
-        .withColumn(f"{prefix}found", F.col("_stored_key").isNotNull())
-        .drop("_key", "_stored_key")
-    )
-
-
 def online_features(requests: DataFrame, online: DataFrame) -> DataFrame:
     """Turn each request's ``team_name`` into its key, and add all of the team's counters or none."""
-    found = join_team(requests, known_teams(online), "team_name")
-    return found.withColumn("team_name", team_key("team_name"))
+    keyed = requests.withColumn("team_name", team_key("team_name"))
+    stored = _as_inputs(known_teams(online), "team_name", prefix="")
+    return lookup_join(keyed, stored, ["team_name"], "request_id").fillna(False, ["found"])
 
 
-def join_both_teams(matches: DataFrame, teams: DataFrame) -> DataFrame:
+def join_both_teams(matches: DataFrame, teams: DataFrame, match_id: str) -> DataFrame:
     """Add the features of the home and the away team, and name the ``missing_sides``, if any."""
+    keyed = joined = matches.withColumns({f"_{side}_key": team_key(f"{side}_team") for side in SIDES})
     for side in SIDES:
-        matches = join_team(matches, teams, f"{side}_team", f"{side}_")
-    missing = F.concat_ws(",", *(F.when(~F.col(f"{side}_found"), side) for side in SIDES))
-    return matches.withColumn("missing_sides", F.nullif(missing, F.lit(""))).drop("home_found", "away_found")
+        key = f"_{side}_key"
+        joined = lookup_join(joined, _as_inputs(teams, key, f"{side}_"), [key], match_id, like=keyed).drop(key)
+    missing = F.concat_ws(",", *(F.when(F.col(f"{side}_found").isNull(), side) for side in SIDES))
+    return joined.withColumn("missing_sides", F.nullif(missing, F.lit(""))).drop("home_found", "away_found")
 
 
 def resolve_names(requests: DataFrame, online: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -81,17 +69,23 @@ def resolve_names(requests: DataFrame, online: DataFrame, aliases: DataFrame) ->
     """
     entries = online.select("team_name", *COUNTERS)
     by_key = entries.withColumns({"_asked": F.col("team_name"), "matched_by": F.lit("key")})
+    names = aliases.select(F.col("alias_name").alias("_asked"), "team_name")
     by_alias = (
-        aliases.select(F.col("alias_name").alias("_asked"), "team_name", F.lit("alias").alias("matched_by"))
+        lookup_join(names, entries.withColumn("matched_by", F.lit("alias")), ["team_name"], "_asked")
+        .where(F.col("matched_by").isNotNull())
         .join(by_key.select("_asked"), "_asked", "left_anti")
-        .join(entries, "team_name")
     )
+    asked = requests.withColumn("_asked", team_key("team_name")).drop("team_name")
     is_whole = F.forall(F.array(*COUNTERS), lambda counter: counter.isNotNull())
     return (
-        requests.withColumn("_asked", team_key("team_name"))
-        .drop("team_name")
-        .join(by_key.unionByName(by_alias), "_asked", "left")
+        lookup_join(asked, by_key.unionByName(by_alias), ["_asked"], "request_id")
         .withColumns({"matched_by": F.coalesce("matched_by", F.lit("none")), "found": is_whole})
         .withColumns({name: F.when(F.col("found"), F.col(name)) for name in COUNTERS})
         .drop("_asked")
     )
+
+
+def _as_inputs(teams: DataFrame, key: str, prefix: str) -> DataFrame:
+    """The teams' features as doubles, and a ``found`` flag, all under a prefix."""
+    features = [F.col(name).cast("double").alias(prefix + name) for name in teams.drop("team_name").columns]
+    return teams.select(F.col("team_name").alias(key), F.lit(True).alias(f"{prefix}found"), *features)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.features.sides import TEAM, pair_sides, team_sides
 from formbook.features.totals import counter_sums
+from formbook.operators.joins import lookup_join
 from formbook.schemas import COUNTERS
 
 _TEAM_DAY = [*TEAM, "match_date"]
@@ -20,11 +21,8 @@ def last_days_form(events: DataFrame, days: int = 30) -> DataFrame:
     before = Window.partitionBy(*TEAM).orderBy(F.unix_date("match_date")).rangeBetween(-days, -1)
     totals = [F.coalesce(F.sum(name).over(before), F.lit(0)).cast("int").alias(name) for name in COUNTERS]
     per_day = sides.groupBy(*_TEAM_DAY).agg(*counter_sums()).select(*_TEAM_DAY, *totals)
-    return (
-        sides.select("seq", "is_home", *_TEAM_DAY)
-        .join(per_day, _TEAM_DAY, "left")
-        .select("seq", "is_home", *TEAM, *COUNTERS)
-    )
+    form = lookup_join(sides.select("seq", "is_home", *_TEAM_DAY), per_day, _TEAM_DAY, "seq")
+    return form.select("seq", "is_home", *TEAM, *COUNTERS)
 
 
 def rest_days(events: DataFrame, recent_days: int = 14) -> DataFrame:
@@ -40,5 +38,5 @@ def rest_days(events: DataFrame, recent_days: int = 14) -> DataFrame:
             F.count("*").over(calendar.rangeBetween(-recent_days, -1)).cast("int").alias("recent_days"),
         )
     )
-    matches = pair_sides(sides.join(per_day, _TEAM_DAY, "left"), ["rest_days", "recent_days"])
+    matches = pair_sides(lookup_join(sides, per_day, _TEAM_DAY, "seq"), ["rest_days", "recent_days"])
     return matches.select("seq", "home_rest_days", "away_rest_days", "home_recent_days", "away_recent_days")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.features.sides import PLAYED_ORDER, TEAM
+from formbook.operators.joins import lookup_join
 from formbook.operators.latest import last_known_values, last_row
 from formbook.operators.windows import Running, running_sum, with_windows
 from formbook.schemas import COUNTERS, TEAM_STATS
@@ -51,16 +52,16 @@ def running_totals(
 
 
 def add_stored_totals(rows: DataFrame, stored: DataFrame, names: Sequence[str] = COUNTERS) -> DataFrame:
-    """Add each team's stored counters to those in ``rows``; absent and null ones add nothing."""
+    """Continue running totals from each team's stored counters; absent and null ones add nothing."""
     before = stored.select(*TEAM, F.struct(*names).alias("_stored"))
     totals = {name: F.col(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in names}
-    return rows.join(before, list(TEAM), "left").withColumns(totals).drop("_stored")
+    return lookup_join(rows, before, TEAM, "matches_played").withColumns(totals).drop("_stored")
 
 
-def merge_totals(parts: DataFrame) -> DataFrame:
-    """Add up each team's partial totals, under the latest of their timestamps."""
+def merge_totals(parts: DataFrame, *extras: Column) -> DataFrame:
+    """Add up each team's partial totals, nulls as 0, under the latest of their timestamps."""
     sums = [F.sum(name).cast("int").alias(name) for name in COUNTERS]
-    return parts.groupBy(*TEAM).agg(*sums, F.max("event_timestamp").alias("event_timestamp"))
+    return parts.groupBy(*TEAM).agg(*sums, F.max("event_timestamp").alias("event_timestamp"), *extras)
 
 
 def catch_up(sides: DataFrame, stored: DataFrame) -> DataFrame:
@@ -69,7 +70,9 @@ def catch_up(sides: DataFrame, stored: DataFrame) -> DataFrame:
     is_new = F.col("_until").isNull() | (F.col("event_timestamp") > F.col("_until"))
     per_day = sides.groupBy(*TEAM, "event_timestamp").agg(*counter_sums())
     gains = merge_totals(per_day.join(counted_until, list(TEAM), "left").where(is_new))
-    return add_stored_totals(gains.withColumn("added", F.col("matches_played").cast("long")), stored)
+    added = F.max("added").cast("long").alias("added")
+    parts = gains.withColumn("added", F.col("matches_played")).unionByName(stored, allowMissingColumns=True)
+    return merge_totals(parts, added).where(F.col("added").isNotNull())
 
 
 def newest_rows(history: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ each quantile. All values between two fenced areas then count as one, which leav
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.records import record
-from formbook.operators.reshape import aggregate_to_rows
 from formbook.operators.windows import running_sum, with_windows
 from formbook.sources.tables import stage
 
@@ -40,18 +39,17 @@ def exact_quantiles(
         return below + (above - below) * (rank - F.floor(rank))
 
     quantiles = [quantile(level).alias(label) for label, level in levels.items()]
-    return ranked.groupBy(name, "size").agg(*quantiles).drop("size")
+    sizes = F.broadcast(tallies.groupBy(name).agg(F.sum("copies").alias("size")))  # one row per column
+    return ranked.join(sizes, name).groupBy(name, "size").agg(*quantiles).drop("size")
 
 
 def _tally(rows: DataFrame, columns: Sequence[str], levels: Sequence[float], name: str) -> DataFrame:
     """Count the copies of each value inside a fence, and of all values together in each gap."""
     slack = 2 / SKETCH_ACCURACY
-    ends = F.lit([min(1.0, max(0.0, level + shift)) for level in levels for shift in (-slack, slack)])
+    ends = [min(1.0, max(0.0, level + shift)) for level in levels for shift in (-slack, slack)]
     numbers = rows.select(*(F.col(column).cast("double") for column in columns))
-    sketches = [
-        record(**{name: c}, size=F.count(c), posts=F.percentile_approx(c, ends, SKETCH_ACCURACY))
-        for c in columns
-    ]
+    sketched = numbers.approxQuantile(list(columns), ends, 1 / SKETCH_ACCURACY)
+    found = pa.table({name: columns, "posts": pa.array(sketched, pa.list_(pa.float64()))})
     value, posts = F.col("value"), F.col("posts")
     fences = [(posts[2 * number], posts[2 * number + 1]) for number in range(len(levels))]
     fenced_value = F.coalesce(*(F.when(value.between(low, high), value) for low, high in fences))
@@ -59,7 +57,7 @@ def _tally(rows: DataFrame, columns: Sequence[str], levels: Sequence[float], nam
     return (
         numbers.unpivot([], list(columns), name, "value")
         .where(value.isNotNull())
-        .join(F.broadcast(aggregate_to_rows(numbers, sketches)), name)  # one row per column
-        .groupBy(name, "size", gap.alias("gap"), fenced_value.alias("fenced_value"))
+        .join(F.broadcast(rows.sparkSession.createDataFrame(found)), name)  # one row per column
+        .groupBy(name, gap.alias("gap"), fenced_value.alias("fenced_value"))
         .agg(F.count("*").alias("copies"), F.min(value).alias("least"), F.max(value).alias("greatest"))
     )

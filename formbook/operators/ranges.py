@@ -7,8 +7,8 @@ and where to cut them. The sample decides only how work is divided: any cuts giv
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ class KeyRanges:
 
     keys: Sequence[str]
     order: Sequence[str]
-    split_keys: tuple[int, ...] = ()
+    cuts_per_key: Mapping[int, int] = field(default_factory=dict)
     cuts: tuple[str, ...] = ()
     cut_type: ArrayType | None = None
 
@@ -60,14 +60,21 @@ class KeyRanges:
         hits = Counter(key for key, _ in candidates)
         return replace(
             whole,
-            split_keys=tuple(key for key, count in hits.items() if count > 1),
+            cuts_per_key={key: count for key, count in hits.items() if count > 1},
             cuts=tuple(cut for key, cut in candidates if hits[key] > 1),
             cut_type=ordered.schema["positions"].dataType,
         )
 
     def is_split(self) -> Column:
         """Whether the row's key has been cut."""
-        return self._key_hash().isin(list(self.split_keys))
+        return self._key_hash().isin(list(self.cuts_per_key))
+
+    def blocks_of_key(self) -> Column:
+        """Into how many blocks the row's key has been cut."""
+        counts = F.map_from_arrays(
+            F.lit(list(self.cuts_per_key)).cast("array<long>"), F.lit(list(self.cuts_per_key.values()))
+        )
+        return F.when(self.is_split(), counts[self._key_hash()] + 1).otherwise(1)
 
     def with_block(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's block, which never decreases along a key's order and is fixed for whole keys.

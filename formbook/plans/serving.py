@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from formbook.features.fixtures import answerable_fixtures
 from formbook.features.lookup import join_both_teams, known_teams
+from formbook.features.sides import team_sides
 from formbook.features.totals import active_teams
 from formbook.jobs import serving
 from formbook.models import explanation, inspection
 from formbook.models.ensemble import MATCH_MODEL, Ensemble, load_model
 from formbook.schemas import PINNACLE_ODDS
 from formbook.sources.folders import work_folder
-from formbook.sources.tables import read_table, spread, table_path
+from formbook.sources.tables import read_table, spread, stage, table_path
 
 
 def score_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,15 +49,17 @@ def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def explain_recent_matches(spark: SparkSession, sf_dir: str, count: int = 250) -> DataFrame:
     """What the saved match model makes of the most recent matches with odds, by class and feature."""
     priced = read_table(spark, sf_dir, "match_events").dropna(subset=list(PINNACLE_ODDS))
-    teams = active_teams(read_table(spark, sf_dir, "team_stats"))
-    matches = join_both_teams(priced.orderBy(F.desc("seq")).limit(count), teams).where("missing_sides IS NULL")
+    recent = stage(priced.orderBy(F.desc("seq")).limit(count))
+    playing = team_sides(recent).select("team_name")
+    teams = active_teams(read_table(spark, sf_dir, "team_stats").join(playing, "team_name", "left_semi"))
+    matches = join_both_teams(recent, teams, "seq").where("missing_sides IS NULL")
     return explanation.attribute_all_classes(matches, _match_model(spark, sf_dir), "seq")
 
 
 def attribution_summary(spark: SparkSession, sf_dir: str, result: str = "H") -> DataFrame:
     """How each feature's contribution to the home-win margin is spread over all matches."""
     events = spread(read_table(spark, sf_dir, "match_events"), "seq")
-    matches = join_both_teams(events, known_teams(read_table(spark, sf_dir, "online_stats")))
+    matches = join_both_teams(events, known_teams(read_table(spark, sf_dir, "online_stats")), "seq")
     known = matches.where("missing_sides IS NULL")
     return explanation.attribution_summary(known, _match_model(spark, sf_dir), result)
 

@@ -67,8 +67,9 @@ def files_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     work, files = work_folder(spark, "flow"), table_path(sf_dir, "match_files")
     answers = lifecycle.run_all(spark, files, table_path(sf_dir, "fixture_requests"), work)
     played = online_table(spark, f"{work}/online").read().select("team_name", "matches_played")
-    requests = as_integers(join_both_teams(read_table(spark, sf_dir, "fixture_requests"), played), _PLAYED)
-    return answers.join(requests, "request_id").select("request_id", "status", *_PLAYED, *PROBABILITIES)
+    requests = join_both_teams(read_table(spark, sf_dir, "fixture_requests"), played, "request_id")
+    shown = as_integers(answers.join(requests, "request_id"), _PLAYED)
+    return shown.select("request_id", "status", *_PLAYED, *PROBABILITIES)
 
 
 def drift_triggered_retraining(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,15 +10,13 @@ from formbook.functions.records import record
 from formbook.functions.results import is_decided
 from formbook.operators.latest import first_row
 from formbook.operators.ranges import KeyRanges
-from formbook.operators.reshape import aggregate_to_rows, with_overall
-from formbook.operators.statistics import approximate_quantiles
+from formbook.operators.reshape import aggregate_to_rows
+from formbook.operators.sketches import approximate_distinct, approximate_quantiles
 from formbook.operators.windows import numbered, running_max, with_windows
 from formbook.schemas import ALL_ODDS, COUNTERS
 from formbook.sources.tables import stage
 
 ODDS_LEVELS = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
-# Sketches of 2 ** 14 registers have a standard error below 1%.
-SKETCH_BITS = 14
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
@@ -84,27 +82,14 @@ def odds_quantiles(events: DataFrame) -> DataFrame:
 
 
 def coverage(events: DataFrame) -> DataFrame:
-    """Estimated numbers of distinct events, teams and pairings; the years' sketches merge into ``all``."""
-    teams = ("home_team", "away_team")
+    """Estimated numbers of distinct events, teams and pairings, per year and overall."""
+    teams = [F.col("home_team"), F.col("away_team")]
     counted = {
-        "events": ["event_id"],
-        "hosts": ["home_team"],
-        "visitors": ["away_team"],
-        "pairings": [F.least(*teams), F.greatest(*teams)],
+        "distinct_events": [F.col("event_id")],
+        "distinct_teams": teams,
+        "distinct_pairings": [F.struct(F.least(*teams), F.greatest(*teams))],
     }
-    sketches = [F.hll_sketch_agg(F.xxhash64(*parts), SKETCH_BITS).alias(name) for name, parts in counted.items()]
-    yearly = with_team_keys(events).groupBy(_year_label()).agg(F.count("*").alias("rows"), *sketches)
-    merged = {name: F.hll_union_agg(name) for name in counted}
-    return (
-        with_overall(yearly, "year_label")
-        .groupBy("year_label")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.hll_sketch_estimate(merged["events"]).alias("distinct_events"),
-            F.hll_sketch_estimate(F.hll_union(merged["hosts"], merged["visitors"])).alias("distinct_teams"),
-            F.hll_sketch_estimate(merged["pairings"]).alias("distinct_pairings"),
-        )
-    )
+    return approximate_distinct(with_team_keys(events).select("*", _year_label()), "year_label", counted)
 
 
 def _year_label() -> Column:

@@ -11,6 +11,7 @@ from formbook.functions.records import record
 from formbook.functions.results import by_result, is_decided
 from formbook.functions.times import utc_date
 from formbook.models.metrics import accuracy
+from formbook.operators.joins import lookup_join
 from formbook.operators.latest import first_row, last_row
 from formbook.operators.reshape import aggregate_to_rows
 from formbook.schemas import PROBABILITIES
@@ -39,7 +40,9 @@ def outcomes(events: DataFrame) -> DataFrame:
 
 def with_outcomes(predictions: DataFrame, events: DataFrame) -> DataFrame:
     """Each gradable prediction once, graded against the outcome of its event."""
-    return graded(gradable(predictions).distinct().join(outcomes(events), "event_id"))
+    served = gradable(predictions)
+    paired = lookup_join(served.distinct(), outcomes(events), ["event_id"], "prediction_id", like=served)
+    return graded(paired.where(F.col("actual").isNotNull()))
 
 
 def monthly_performance(feedback: DataFrame, margin: float = DRIFT_MARGIN) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.records import once
 from formbook.functions.text import parse_day_first_date, parse_integer, parse_number, trimmed_or_null
+from formbook.operators.joins import lookup_join
 from formbook.operators.ranges import KeyRanges
 from formbook.operators.windows import numbered
 from formbook.schemas import ALL_ODDS, MATCH_EVENTS
@@ -140,12 +141,12 @@ def _lines_of_splits(splits: DataFrame, identity: list[Column]) -> DataFrame:
         ).where(F.col("line") != "")
     )
     lines = numbered(lines, KeyRanges.sample(lines, ["file_id"], ["split", "arrival"]), "record_no", first=0)
-    headers = (
+    headers = stage(
         lines.where(F.col("record_no") == 0)
         .select("file_id", _cells(_without_byte_order_mark(F.col("line"))).alias("header"))
         .select("file_id", _places(F.col("header")).alias("places"))
     )
-    body = lines.where(F.col("record_no") > 0).join(headers, "file_id")
+    body = lookup_join(lines.where(F.col("record_no") > 0), headers, ["file_id"], "record_no")
     return body.select("file_id", "file_name", "places", "record_no", "line")
 
 

@@ -8,11 +8,12 @@ from formbook.functions.results import is_decided
 from formbook.functions.times import utc_date
 from formbook.models.answers import answer_fixtures
 from formbook.models.ensemble import MATCH_MODEL, load_model
+from formbook.operators.joins import lookup_join
 from formbook.reports.feedback import gradable, graded
 from formbook.schemas import FIXTURE_REQUESTS, MATCH_EVENTS, PREDICTION_LOG, PROBABILITIES
 from formbook.sources.keyed_table import KeyedTable, read_online
 from formbook.sources.tables import read_stream
-from formbook.streaming.batches import LIVE_INTERVAL, append_batch, start_batches
+from formbook.streaming.batches import LIVE_INTERVAL, append_batch, cached, start_batches
 from formbook.streaming.dedup import first_seen, with_seen_counts
 
 
@@ -64,11 +65,12 @@ def pair_outcomes(
     unpaired = KeyedTable(spark, waiting, PREDICTION_LOG, ["prediction_id"])
 
     def pair(batch: DataFrame, label: str) -> None:
-        is_outcome = F.col("actual").isNotNull()
-        known = batch.where(is_outcome).select("event_id", "actual")
-        due = first_seen(batch.where(~is_outcome).drop("actual"), "prediction_id").unionByName(unpaired.read())
-        append_batch(graded(due.join(known, "event_id")), feedback, label)
-        unpaired.replace(due.join(known, "event_id", "left_anti"), label)
+        has_result = F.col("actual").isNotNull()
+        known = batch.where(has_result).select("event_id", "actual")
+        due = first_seen(batch.where(~has_result).drop("actual"), "prediction_id").unionByName(unpaired.read())
+        with cached(lookup_join(due, known, ["event_id"], "prediction_id")) as looked_up:
+            append_batch(graded(looked_up.where(has_result)), feedback, label)
+            unpaired.replace(looked_up.where(~has_result), label)
 
     served = gradable(read_stream(spark, predictions, PREDICTION_LOG))
     results = read_stream(spark, events, MATCH_EVENTS).where(is_decided())

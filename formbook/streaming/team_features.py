@@ -14,6 +14,7 @@ from formbook.features.form import FORM_MATCHES, form_sums
 from formbook.features.sides import ARRIVAL_ORDER, TEAM, team_sides
 from formbook.features.totals import add_stored_totals, as_integers, counter_sums, merge_totals, running_totals
 from formbook.features.views import TEAM_TOTALS
+from formbook.operators.joins import lookup_join
 from formbook.operators.latest import last_row
 from formbook.operators.windows import running_max, running_sum, with_windows
 from formbook.schemas import COUNTERS, FORM_COUNTERS, MATCH_EVENTS, TEAM_STATS, schema_of
@@ -110,20 +111,18 @@ def timely_totals(
         sides = team_sides(batch)
         stored = table.rows_for(sides)
         is_late = F.datediff("newest_date", "match_date") > grace_days
-        dated = (
-            with_windows(sides, TEAM, ARRIVAL_ORDER, {"newest_date": running_max(F.col("match_date"))})
-            .join(stored.select(*TEAM, F.col("newest_date").alias("_before")), list(TEAM), "left")
-            .withColumn("newest_date", F.greatest("newest_date", "_before"))
+        dated = with_windows(sides, TEAM, ARRIVAL_ORDER, {"_newest_here": running_max(F.col("match_date"))})
+        continued = (
+            lookup_join(dated, stored.select(*TEAM, "newest_date"), TEAM, "seq", like=sides)
+            .withColumn("newest_date", F.greatest("newest_date", "_newest_here"))
             .select(*TEAM, "event_id", "match_date", "newest_date", *_SIDE.names)
         )
-        with cached(dated) as judged:
+        with cached(continued) as judged:
             append_batch(judged.where(is_late), late, label)
-            gains = judged.groupBy(*TEAM).agg(
-                *counter_sums(where=~is_late),
-                F.count_if(is_late).alias("late_sides"),
-                F.max("newest_date").alias("newest_date"),
-            )
-            table.upsert(add_stored_totals(gains, stored, [*COUNTERS, "late_sides"]), label)
+            newest = F.max("newest_date").alias("newest_date")
+            gains = judged.groupBy(*TEAM).agg(*counter_sums(~is_late), F.count_if(is_late).alias("late_sides"), newest)
+            sums = [F.sum(name).alias(name) for name in (*COUNTERS, "late_sides")]
+            table.upsert(gains.unionByName(stored).groupBy(*TEAM).agg(*sums, newest), label)
 
     return start_batches(read_stream(spark, events, MATCH_EVENTS), count, checkpoint, every, table)
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators import quantiles, splits
 from formbook.operators.asof import as_of_join
+from formbook.operators.joins import lookup_join
 from formbook.operators.latest import first_row, last_known_values, last_row
 from formbook.operators.ranges import KeyRanges
 from formbook.operators.ranking import top_rows
@@ -127,6 +129,17 @@ def test_as_of_join_equals_a_search_of_the_history(spark):
     assert sorted(joined.collect()) == [(*request, *search(*request[1:])) for request in requests]
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_lookup_join_equals_a_plain_join_and_shares_out_a_large_key(spark, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 3 > 0, F.col("id") % 500)
+    rows = spark.range(0, 20_000, numPartitions=8).select(key.alias("key"), "id")
+    table = spark.range(400).select(F.col("id").alias("key"), (F.col("id") * 3).alias("value"))
+    joined = lookup_join(rows, table, ["key"], "id").withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in joined) == Counter(rows.join(table, "key", "left").collect())
+    assert max(Counter(row.task for row in joined).values()) < 20_000 / 3
+
+
 def test_the_last_row_keeps_its_nulls_but_the_last_known_values_do_not(spark):
     rows = spark.createDataFrame([("a", 1, 5), ("a", 2, None), ("b", 1, None), ("b", 1, 0)], SERIES)
     assert sorted(last_row(rows, ["key"], ["step"]).collect()) == [("a", 2, None), ("b", 1, 0)]

@@ -19,6 +19,13 @@ def queries_with_sql():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+pytestmark = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+
+
 def test_query_equals_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+def test_query_equals_its_sql_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, settings, query, sql):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
