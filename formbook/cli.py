@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formbook.jobs import ingest, lifecycle, serving, store, training
+from formbook.models.training import read_report
 from formbook.session import build_session
-from formbook.streaming import predictions, team_features
+from formbook.streaming import form, predictions, totals
 
 JOBS: dict[str, Callable] = {
     "audit": ingest.audit,
@@ -31,6 +32,7 @@ JOBS: dict[str, Callable] = {
     "train-match": training.train_match,
     "train-no-odds": training.train_no_odds,
     "train-form": training.train_form,
+    "model-report": read_report,
     "validate": serving.validate,
     "score-teams": serving.score_teams,
     "score-fixtures": serving.score_fixtures,
@@ -39,11 +41,11 @@ JOBS: dict[str, Callable] = {
     "track-predictions": lifecycle.track_predictions,
     "retrain-on-drift": lifecycle.retrain_on_drift,
     "run-all": lifecycle.run_all,
-    "live-totals": team_features.live_totals,
-    "deduplicated-totals": team_features.deduplicated_totals,
-    "timely-totals": team_features.timely_totals,
-    "live-form": team_features.live_form,
-    "receive-pushes": team_features.receive_pushes,
+    "live-totals": totals.live_totals,
+    "deduplicated-totals": totals.deduplicated_totals,
+    "timely-totals": totals.timely_totals,
+    "live-form": form.live_form,
+    "receive-pushes": totals.receive_pushes,
     "serve-fixtures": predictions.serve_fixtures,
     "pair-outcomes": predictions.pair_outcomes,
 }
@@ -77,10 +79,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind not in _CONVERTERS:
         return
     flag = "--" + parameter.name.replace("_", "-")
+    convert = _CONVERTERS[kind]
     if parameter.default is parameter.empty:
-        command.add_argument(flag, type=_CONVERTERS[kind], required=True)
+        command.add_argument(flag, type=convert, required=True)
     else:
-        command.add_argument(flag, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
     if parameter.name == "every":
         command.add_argument(
             "--once", dest="every", action="store_const", const=None, help="take what has arrived, then stop"

@@ -2,11 +2,10 @@
 
 Every rating depends on all earlier matches of its competition, so competitions run side by side but each
 one runs in order. A competition too long for one task is replayed in stretches of bounded size, with its
-ratings saved in between.
+ratings saved in between. Where one competition dwarfs the rest, Glicko ratings scale better.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from formbook.operators.latest import last_row
 from formbook.operators.ranges import KeyRanges
 from formbook.operators.windows import numbered
 from formbook.schemas import SIDES
+from formbook.sources.folders import work_folder
 from formbook.sources.tables import stage
 
 START_RATING = 1500.0
@@ -28,7 +28,8 @@ MATCHES_PER_TASK = 2_000_000
 
 _COMPETITION = ["country", "league"]
 _ORDER = ["match_date", "seq"]
-_RESULT = ["seq", "home_rating", "away_rating", "expected_home", "rating_change"]
+_MATCH = [*_COMPETITION, *_ORDER, "home_team", "away_team"]
+_RATED = ["home_rating", "away_rating", "expected_home", "rating_change"]
 
 
 def rated_matches(events: DataFrame) -> DataFrame:
@@ -39,46 +40,55 @@ def rated_matches(events: DataFrame) -> DataFrame:
 
 def elo_ratings(events: DataFrame, k_factor: float = 20.0) -> DataFrame:
     """Each rated match with both ratings before it, the hosts' expected score and the points they gain."""
-    matches = rated_matches(events).select(*_COMPETITION, *_ORDER, "home_team", "away_team", "score")
+    unrated = {f"{side}_rating": F.lit(START_RATING) for side in SIDES}
+    matches = rated_matches(events).select(*_MATCH, "score").withColumns(unrated)
     longest = matches.groupBy(*_COMPETITION).count().agg(F.max("count")).first()[0] or 0
     if longest <= MATCHES_PER_TASK:
-        return _replay(_with_ratings(matches, None), k_factor).select(*_RESULT)
-
-    ranked = numbered(matches, KeyRanges.sample(matches, _COMPETITION, _ORDER), "stretch", first=0)
-    stretches = stage(ranked.withColumn("stretch", F.floor(F.col("stretch") / MATCHES_PER_TASK)), ["stretch"])
-    ratings, done = None, []
-    for stretch in range((longest - 1) // MATCHES_PER_TASK + 1):
-        if done:
-            ratings = stage(_ratings_after(done[-1], ratings))
-        due = stretches.where(F.col("stretch") == stretch).drop("stretch")
-        done.append(stage(_replay(_with_ratings(due, ratings), k_factor)))
-    return reduce(DataFrame.union, (part.select(*_RESULT) for part in done))
+        return _replay(matches, k_factor).select("seq", *_RATED)
+    return _replay_in_stretches(matches, k_factor, longest).select("seq", *_RATED)
 
 
-def _with_ratings(matches: DataFrame, ratings: DataFrame | None) -> DataFrame:
-    """Add the ratings with which both teams enter this stretch."""
-    for side in SIDES:
-        team, rating = f"{side}_team", f"{side}_rating"
-        if ratings is None:
-            matches = matches.withColumn(rating, F.lit(START_RATING))
-        else:
-            saved = ratings.select(*_COMPETITION, F.col("team").alias(team), F.col("rating").alias(rating))
-            matches = matches.join(saved, [*_COMPETITION, team], "left").fillna(START_RATING, [rating])
-    return matches
+def _replay_in_stretches(matches: DataFrame, k_factor: float, longest: int) -> DataFrame:
+    spark = matches.sparkSession
+    ranked = numbered(matches, KeyRanges.sample(matches, _COMPETITION, _ORDER), "place", first=0)
+    stretches = stage(ranked.withColumn("stretch", F.floor(F.col("place") / MATCHES_PER_TASK)), ["stretch"])
+    folder, ratings = work_folder(spark, "elo"), None
+    for stretch in range((longest - 1) // MATCHES_PER_TASK + 1):
+        due = stretches.where(F.col("stretch") == stretch)
+        if stretch > 0:
+            previous = spark.read.parquet(f"{folder}/stretch={stretch - 1}")
+            ongoing = due.select(*_COMPETITION).distinct()
+            ratings = stage(_ratings_after(previous, ratings).join(ongoing, _COMPETITION, "left_semi"))
+            due = _resume(due, ratings)
+        _replay(due, k_factor).write.parquet(f"{folder}/stretch={stretch}")
+    return spark.read.parquet(folder)
 
 
 def _ratings_after(replayed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each team's rating after its last match so far."""
     change = F.col("rating_change")
     hosts = record(team=F.col("home_team"), rating=F.col("home_rating") + change)
     visitors = record(team=F.col("away_team"), rating=F.col("away_rating") - change)
     updates = replayed.select(*_COMPETITION, *_ORDER, F.inline(F.array(hosts, visitors)))
-    return last_row(updates if earlier is None else updates.union(earlier), [*_COMPETITION, "team"], _ORDER)
+    known = updates if earlier is None else updates.unionByName(earlier)
+    return last_row(known, [*_COMPETITION, "team"], _ORDER)
+
+
+def _resume(matches: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Let the teams that have a saved rating enter the stretch with it."""
+    for side in SIDES:
+        saved = ratings.select(*_COMPETITION, F.col("team").alias(f"{side}_team"), "rating")
+        matches = (
+            matches.join(saved, [*_COMPETITION, f"{side}_team"], "left")
+            .withColumn(f"{side}_rating", F.coalesce("rating", f"{side}_rating"))
+            .drop("rating")
+        )
+    return matches
 
 
 def _replay(matches: DataFrame, k_factor: float) -> DataFrame:
     """Stream the sorted matches through, holding only the current competition's ratings."""
     inputs = [*_COMPETITION, "home_team", "away_team", "home_rating", "away_rating", "score"]
-    kept = [*_COMPETITION, *_ORDER, "home_team", "away_team"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         competition, ratings = None, {}
@@ -93,8 +103,9 @@ def _replay(matches: DataFrame, k_factor: float) -> DataFrame:
                 change = k_factor * (score - expected)
                 ratings[home], ratings[away] = hosts + change, visitors - change
                 rated.append((hosts, visitors, expected, change))
-            yield pa.record_batch([*batch.select(kept).columns, *np.array(rated).T], names=[*kept, *_RESULT[1:]])
+            yield pa.record_batch([*batch.select(_MATCH).columns, *np.array(rated).T], _MATCH + _RATED)
 
-    fields = [*matches.select(*kept).schema.toNullable(), *(StructField(name, DoubleType()) for name in _RESULT[1:])]
+    match_fields = matches.select(*_MATCH).schema.toNullable()
+    schema = StructType([*match_fields, *(StructField(name, DoubleType()) for name in _RATED)])
     ordered = matches.repartition(*_COMPETITION).sortWithinPartitions(*_COMPETITION, *_ORDER)
-    return ordered.mapInArrow(rate, StructType(fields))
+    return ordered.mapInArrow(rate, schema)

@@ -57,7 +57,8 @@ def join_both_teams(matches: DataFrame, teams: DataFrame, match_id: str) -> Data
     keyed = joined = matches.withColumns({f"_{side}_key": team_key(f"{side}_team") for side in SIDES})
     for side in SIDES:
         key = f"_{side}_key"
-        joined = lookup_join(joined, _as_inputs(teams, key, f"{side}_"), [key], match_id, like=keyed).drop(key)
+        features = _as_inputs(teams, key, prefix=f"{side}_")
+        joined = lookup_join(joined, features, [key], match_id, like=keyed).drop(key)
     missing = F.concat_ws(",", *(F.when(F.col(f"{side}_found").isNull(), side) for side in SIDES))
     return joined.withColumn("missing_sides", F.nullif(missing, F.lit(""))).drop("home_found", "away_found")
 
@@ -85,6 +86,15 @@ def resolve_names(requests: DataFrame, online: DataFrame, aliases: DataFrame) ->
     )
 
 
+def unresolved_names(requests: DataFrame, online: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The requested team keys that neither the store nor an alias covers, and how often each was asked."""
+    asked = requests.dropna(subset=["team_name"]).groupBy(team_key("team_name").alias("team_name"))
+    tallies = asked.agg(F.count("*").alias("request_count"), F.min("request_id").alias("first_request_id"))
+    stored = online.select("team_name")
+    targets = lookup_join(aliases, stored.withColumn("_stored", F.lit(True)), ["team_name"], "alias_name")
+    return tallies.join(stored.union(targets.where("_stored").select("alias_name")), "team_name", "left_anti")
+
+
 def _as_inputs(teams: DataFrame, key: str, prefix: str) -> DataFrame:
     """The teams' features as doubles, and a ``found`` flag, all under a prefix."""
     features = [F.col(name).cast("double").alias(prefix + name) for name in teams.drop("team_name").columns]

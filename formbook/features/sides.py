@@ -12,6 +12,8 @@ from formbook.functions.times import utc_date, utc_midnight
 from formbook.schemas import MATCHES, SIDES
 
 TEAM = ("team_name",)
+# The columns of a match that its sides are made from.
+PLAY = ("match_date", "home_team", "away_team", "home_goals", "away_goals", "result")
 # A team's sides as played and as received. The home side comes first when a team meets itself.
 PLAYED_ORDER = ("match_date", "seq", "is_away")
 ARRIVAL_ORDER = ("seq", "is_away")

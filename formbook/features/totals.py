@@ -51,11 +51,13 @@ def running_totals(
     return as_integers(with_windows(sides, keys, order, running_counters()), COUNTERS)
 
 
-def add_stored_totals(rows: DataFrame, stored: DataFrame, names: Sequence[str] = COUNTERS) -> DataFrame:
-    """Continue running totals from each team's stored counters; absent and null ones add nothing."""
+def add_stored_totals(
+    rows: DataFrame, stored: DataFrame, sides: DataFrame, names: Sequence[str] = COUNTERS
+) -> DataFrame:
+    """Continue the running totals of ``sides`` from each team's stored counters, null counting as 0."""
     before = stored.select(*TEAM, F.struct(*names).alias("_stored"))
     totals = {name: F.col(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in names}
-    return lookup_join(rows, before, TEAM, "matches_played").withColumns(totals).drop("_stored")
+    return lookup_join(rows, before, TEAM, "matches_played", like=sides).withColumns(totals).drop("_stored")
 
 
 def merge_totals(parts: DataFrame, *extras: Column) -> DataFrame:

@@ -56,7 +56,8 @@ class FeatureView:
             if found is None and column.default is None:
                 problems.append(f"{column.name} is missing")
             elif found not in (None, column.data_type):
-                problems.append(f"{column.name} is {found.simpleString()}, not {column.data_type.simpleString()}")
+                declared = column.data_type.simpleString()
+                problems.append(f"{column.name} is {found.simpleString()}, not {declared}")
         if problems:
             raise SchemaMismatch(f"the table does not fit the view {self.name}: {'; '.join(problems)}")
 

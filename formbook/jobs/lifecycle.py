@@ -7,17 +7,20 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 from formbook.jobs import ingest, serving, store, training
 from formbook.models import recipes
 from formbook.models.recipes import Recipe
-from formbook.models.training import read_report
+from formbook.models.training import PATIENCE, read_report
 from formbook.operators.splits import SPLIT, TEST
 from formbook.reports.feedback import monthly_performance, with_outcomes
 from formbook.schemas import schema_of
 from formbook.sources.keyed_table import KeyedTable
 from formbook.sources.tables import open_table, stage, write_table
+from formbook.sources.versions import complete_versions
 
-RELEASES = schema_of(
+_MONTH = ["model_version", "month_start"]
+# Each drift alarm that has been dealt with, and how the model released for it did on held-out matches.
+ANSWERED_ALARMS = schema_of(
+    model_version=StringType(),
+    month_start=DateType(),
     release=IntegerType(),
-    model_path=StringType(),
-    answers_until=DateType(),
     test_rows=LongType(),
     test_log_loss=DoubleType(),
     odds_log_loss=DoubleType(),
@@ -32,9 +35,8 @@ def run_all(
     The folder receives ``log``, ``quarantine``, ``dead_letters``, ``team_stats``, ``matches``,
     ``online``, ``model`` and ``answers``.
     """
-    log, history, matches, online, model = (
-        f"{folder}/{name}" for name in ("log", "team_stats", "matches", "online", "model")
-    )
+    log, history, matches = f"{folder}/log", f"{folder}/team_stats", f"{folder}/matches"
+    online, model = f"{folder}/online", f"{folder}/model"
     ingest.publish(spark, files, log, f"{folder}/quarantine")
     store.backfill(spark, log, history, matches, f"{folder}/dead_letters")
     store.materialize(spark, history, online, start=None)
@@ -53,39 +55,31 @@ def retrain_on_drift(
     predictions: str,
     matches: str,
     history: str,
-    registry: str,
+    model: str,
+    monitoring: str,
     least_predictions: int = 20,
     recipe: Recipe = recipes.MATCH,
 ) -> DataFrame:
-    """Release a newly trained match model if predictions have drifted since the last release.
+    """Release a new version of the match model if predictions have drifted since the last release.
 
     A drifted month raises an ``alarm`` if it has at least ``least_predictions``. One release answers all
-    alarms so far, so the job can run on a schedule. Returns the monthly report, with the release that
-    answered each alarm.
+    open alarms, and the ``monitoring`` folder remembers that, so the job can run on a schedule. Returns
+    the monthly report, with the release that answered each alarm.
     """
     is_alarm = F.col("drifted") & (F.col("prediction_count") >= least_predictions)
-    tracked = track_predictions(spark, predictions, matches, f"{registry}/feedback")
+    tracked = track_predictions(spark, predictions, matches, f"{monitoring}/feedback")
     months = stage(tracked.withColumn("alarm", is_alarm))
-    last_alarm = months.where("alarm").agg(F.max("month_start")).first()[0]
 
-    table = releases(spark, registry)
-    current = table.read().orderBy(F.desc("release")).first()
-    if last_alarm and (not current or current.answers_until < last_alarm):
-        number = current.release + 1 if current else 1
-        path = f"{registry}/models/release_{number}"
-        training.train_match(spark, matches, history, path, patience=10, recipe=recipe)
-        tested = read_report(spark, path, "odds_baseline").where(F.col(SPLIT) == TEST)
-        entry = {"release": F.lit(number), "model_path": F.lit(path), "answers_until": F.lit(last_alarm)}
-        names = {"match_count": "test_rows", "log_loss": "test_log_loss"}
-        table.upsert(tested.withColumns(entry).withColumnsRenamed(names))
-
-    answer = F.lit(None).cast(RELEASES)
-    for release in table.read().orderBy(F.desc("release")).collect():
-        fields = F.struct(*(F.lit(release[f.name]).cast(f.dataType).alias(f.name) for f in RELEASES))
-        answer = F.when(F.col("alarm") & (F.col("month_start") <= release.answers_until), fields).otherwise(answer)
-    return months.withColumn("answer", answer).select(*months.columns, "answer.*").drop("answers_until")
-
-
-def releases(spark: SparkSession, registry: str) -> KeyedTable:
-    """The released match models. A model is listed only once it is completely saved."""
-    return KeyedTable(spark, f"{registry}/releases", RELEASES, ["release"])
+    answered = KeyedTable(spark, f"{monitoring}/alarms", ANSWERED_ALARMS, _MONTH)
+    open_alarms = months.where("alarm").join(answered.read(), _MONTH, "left_anti")
+    if not open_alarms.isEmpty():
+        training.train_match(spark, matches, history, model, PATIENCE, recipe)
+        tested = read_report(spark, model, "odds_baseline").where(F.col(SPLIT) == TEST).first()
+        release = {
+            "release": complete_versions(spark, model)[-1].number,
+            "test_rows": tested.prediction_count,
+            "test_log_loss": tested.log_loss,
+            "odds_log_loss": tested.odds_log_loss,
+        }
+        answered.upsert(open_alarms.withColumns({name: F.lit(value) for name, value in release.items()}))
+    return months.join(answered.read(), _MONTH, "left")

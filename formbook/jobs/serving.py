@@ -56,4 +56,5 @@ def tag_reasons(spark: SparkSession, store: str, tags: str, map_version: int, to
     """
     wording = open_table(spark, tags).where(F.col("map_version") == map_version)
     tagged = reasons(open_table(spark, f"{store}/predictions"), MATCH_MODEL, wording, top)
-    return write_table(tagged.withColumn("map_version", F.lit(map_version)), f"{store}/reasons_v{map_version}")
+    versioned = tagged.withColumn("map_version", F.lit(map_version))
+    return write_table(versioned, f"{store}/reasons_v{map_version}")

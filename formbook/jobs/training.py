@@ -54,7 +54,7 @@ def train_match(
     patience: int | None = None,
     recipe: Recipe = recipes.MATCH,
 ) -> DataFrame:
-    """Train the result model on both teams' totals before each match and the odds, earliest 80% first."""
+    """Train the result model on the earliest 80% of matches, from both teams' earlier totals and the odds."""
     decided = _read_matches(spark, matches).where(is_decided())
     rows = time_split(stage(datasets.match_dataset(decided, open_table(spark, history))))
     scored = with_prediction(rows, train_and_save(rows, recipe, model, patience))
@@ -62,7 +62,9 @@ def train_match(
     return scored
 
 
-def train_no_odds(spark: SparkSession, matches: str, model: str, recipe: Recipe = recipes.NO_ODDS) -> DataFrame:
+def train_no_odds(
+    spark: SparkSession, matches: str, model: str, recipe: Recipe = recipes.NO_ODDS
+) -> DataFrame:
     """Train a result model on totals and last-five form alone. The odds serve only as its yardstick."""
     events = _read_matches(spark, matches)
     rows = time_split(stage(datasets.no_odds_dataset(events.where(is_decided()), events, PINNACLE_ODDS)))

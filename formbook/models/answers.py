@@ -17,8 +17,9 @@ COLD_START_SCORE = 0.0
 def answer_teams(requests: DataFrame, online: DataFrame, model: Ensemble) -> DataFrame:
     """Score each requested team. A counter that the store has no column for counts as 0."""
     scored = with_score(online_features(requests, online), model, absent=0.0)
-    score = F.when(F.col("found"), F.col("score")).otherwise(COLD_START_SCORE)
-    return scored.select("request_id", "team_name", score.alias("score"), (~F.col("found")).alias("cold_start"))
+    cold_start = ~F.col("found")
+    score = F.when(cold_start, COLD_START_SCORE).otherwise(F.col("score"))
+    return scored.select("request_id", "team_name", score.alias("score"), cold_start.alias("cold_start"))
 
 
 def answer_fixtures(
@@ -26,5 +27,6 @@ def answer_fixtures(
 ) -> DataFrame:
     """Predict each fixture whose ``status`` is ``ok``. A counter without a column is an error."""
     scored = with_prediction(fixture_inputs(requests, online), model)
-    answer = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in (*PROBABILITIES, "prediction")]
+    is_ok = F.col("status") == OK
+    answer = [F.when(is_ok, F.col(name)).alias(name) for name in (*PROBABILITIES, "prediction")]
     return scored.select("request_id", *keep, "status", "missing_sides", *answer)

@@ -21,7 +21,7 @@ from formbook.session import in_parallel
 from formbook.sources.folders import shared_folder, work_folder
 
 # Boosting passes over the rows once per tree level, so small tables are best served by few tasks.
-ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 40_000
 
 _HUGE = 1e300
 
@@ -64,18 +64,11 @@ def fit(train: DataFrame, signature: Signature, label: Column, settings: Boostin
         raise ValueError(f"there are no rows to train the model {signature.name!r} on")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    tasks = min(math.ceil(size / ROWS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # A layout fixed by the rows' contents makes the seeded sampling repeatable.
-    examples = (
-        train.select(dense_inputs(train, signature).alias("x"), class_number(signature, label).alias("y"))
-        .repartition(tasks, "x", "y")
-        .sortWithinPartitions("x", "y")
-        .select(array_to_vector("x").alias("features"), "y")
-        .checkpoint()
-    )
+    examples = _examples(train, signature, label, size)
 
     def fit_class(number: int) -> GBTClassificationModel:
-        return settings.estimator(size).fit(examples.withColumn("label", (F.col("y") == number).cast("double")))
+        is_member = (F.col("class_no") == number).cast("double")
+        return settings.estimator(size).fit(examples.withColumn("label", is_member))
 
     boosters = in_parallel(spark, *(partial(fit_class, number) for number in range(len(signature.classes))))
     return from_mllib(spark, boosters, signature)
@@ -102,6 +95,22 @@ def from_mllib(spark: SparkSession, boosters: list[GBTClassificationModel], sign
     return model
 
 
+def _examples(train: DataFrame, signature: Signature, label: Column, size: int) -> DataFrame:
+    """Checkpointed feature vectors, laid out by a hash of each row so that seeded sampling is repeatable."""
+    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        train.select(
+            F.xxhash64(*train.columns).alias("ticket"),
+            dense_inputs(train, signature).alias("inputs"),
+            class_number(signature, label).alias("class_no"),
+        )
+        .repartition(min(math.ceil(size / ROWS_PER_TASK), partitions), "ticket")
+        .sortWithinPartitions("ticket", "inputs", "class_no")
+        .select(array_to_vector("inputs").alias("features"), "class_no")
+        .checkpoint()
+    )
+
+
 def _tree_rows(
     spark: SparkSession, booster: GBTClassificationModel, signature: Signature, class_no: int
 ) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.numbers import finite_or_null, is_finite
-from formbook.functions.records import record
+from formbook.functions.records import once, record
 from formbook.functions.results import by_result
 from formbook.models.ensemble import Ensemble, Signature
 from formbook.models.scoring import class_attributions, class_base_value, feature_vector, with_prediction
+from formbook.operators.joins import lookup_join
 from formbook.operators.quantiles import exact_quantiles
 from formbook.sources.tables import label_table, stage
 
@@ -71,7 +72,7 @@ def waterfalls(rows: DataFrame, model: Ensemble, key: str) -> DataFrame:
     return (
         with_prediction(rows, model)
         .select(key, predicted, shares.alias("shares"))
-        .withColumn("steps", by_strength(F.col("shares"), model.signature))
+        .withColumn("steps", once(by_strength(F.col("shares"), model.signature)))
         .select(key, predicted, "steps", F.posexplode("steps").alias("index", "step"))
         .select(
             key,
@@ -89,19 +90,23 @@ def reasons(explained: DataFrame, signature: Signature, wording: DataFrame, top:
     own = by_result(F.col("prediction"), [F.col(name) for name in ATTRIBUTIONS])
     strongest = F.posexplode(F.slice(by_strength(own, signature), 1, top)).alias("index", "step")
     direction = F.when(F.col("step.attribution") < 0, "down").otherwise("up")
-    return (
-        explained.select("request_id", "prediction", strongest)
-        .withColumns({"place": F.col("index") + 1, "feature": F.col("step.feature"), "direction": direction})
-        .join(wording.select("feature", "direction", "tag_text"), ["feature", "direction"], "left")
-        .select("request_id", "place", "prediction", "feature", "direction", "tag_text")
+    steps = explained.select("request_id", "prediction", strongest).select(
+        "request_id",
+        (F.col("index") + 1).alias("place"),
+        "prediction",
+        "step.feature",
+        direction.alias("direction"),
     )
+    tags = wording.select("feature", "direction", "tag_text")
+    return lookup_join(steps, tags, ["feature", "direction"], "request_id").select(*steps.columns, "tag_text")
 
 
 def attribution_summary(rows: DataFrame, model: Ensemble, label: str) -> DataFrame:
     """Per feature: the size and exact spread of its attributions, and how they follow its value."""
     signature, inputs, shares = model.signature, F.col("inputs"), F.col("shares")
     vectors = rows.select(feature_vector(rows, signature).alias("inputs"))
-    explained = stage(vectors.withColumn("shares", class_attributions(model.only(label), inputs, F.lit(label))))
+    attributions = class_attributions(model.only(label), inputs, F.lit(label))
+    explained = stage(vectors.withColumn("shares", attributions))
     moments = (
         explained.select(per_feature(signature, value=inputs, attribution=shares))
         .groupBy("feature")

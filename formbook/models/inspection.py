@@ -11,7 +11,8 @@ def node_table(trees: DataFrame) -> DataFrame:
     """One row per node, with its parent and depth."""
 
     def links(split: Column) -> Column:
-        return F.array(*(record(child=split[way], parent=split["node_no"]) for way in ("yes_node", "no_node")))
+        children = (split["yes_node"], split["no_node"])
+        return F.array(*(record(child=child, parent=split["node_no"]) for child in children))
 
     def climb(step: Column, _: Column) -> Column:
         parent = F.col("parents")[step["node"]]

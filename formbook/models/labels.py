@@ -1,6 +1,6 @@
 """A learned, alphabetical coding of results, for tools that want class numbers rather than names."""
 
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,4 +22,4 @@ def encode_results(matches: DataFrame, path: str) -> DataFrame:
 def decode_results(coded: DataFrame, path: str) -> DataFrame:
     """Add the result that each ``fitted_index`` stands for, as ``decoded``."""
     [classes] = StringIndexerModel.load(current_folder(coded.sparkSession, path)).labelsArray
-    return IndexToString(inputCol="fitted_index", outputCol="decoded", labels=classes).transform(coded)
+    return coded.withColumn("decoded", F.get(F.lit(list(classes)).cast("array<string>"), "fitted_index"))

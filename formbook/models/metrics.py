@@ -41,7 +41,10 @@ def class_report(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     classes, total = [F.col(label) for label in RESULTS], F.col("total")
     macro = {name: sum(one[name] for one in classes) / len(classes) for name in _SCORES}
     weighted = {name: _ratio(sum(one[name] * one["support"] for one in classes), total) for name in _SCORES}
-    means = [record(class_label=n, **mean, support=total) for n, mean in (("macro", macro), ("weighted", weighted))]
+    means = [
+        record(class_label="macro", **macro, support=total),
+        record(class_label="weighted", **weighted, support=total),
+    ]
     summary = rows.groupBy(*by).agg(
         *(scores(label).alias(label) for label in RESULTS),
         F.count("*").alias("total"),
@@ -93,11 +96,11 @@ def odds_log_loss(matches: DataFrame) -> DataFrame:
     return aggregate_to_rows(losses, [summary(name, is_member) for name, is_member in parts.items()])
 
 
-def beside_the_odds(scored: DataFrame) -> DataFrame:
-    """Per split, a model's log-loss on all matches, and next to the bookmaker's on those with odds."""
+def beside_the_odds(scored: DataFrame, by: str = SPLIT) -> DataFrame:
+    """Per group, the log-loss of all predictions, and next to the bookmaker's where there are odds."""
     own, odds = _loss([F.col(name) for name in PROBABILITIES]), _loss(implied_by_odds(PINNACLE_ODDS))
-    return scored.groupBy(SPLIT).agg(
-        F.count("*").alias("match_count"),
+    return scored.groupBy(by).agg(
+        F.count("*").alias("prediction_count"),
         F.avg(own).alias("log_loss"),
         F.count(odds).alias("priced_count"),
         F.avg(F.when(odds.isNotNull(), own)).alias("priced_log_loss"),

@@ -13,13 +13,16 @@ from formbook.schemas import COUNTERS, RESULTS
 
 @dataclass(frozen=True)
 class Recipe:
+    """A model's inputs and classes, with the settings that it is boosted under."""
+
     signature: Signature
     boosting: Boosting
 
     def label(self) -> Column:
-        """A training row's class: its ``result`` or, for a binary model, the positive one if ``label`` is 1."""
-        classes = self.signature.classes
-        return F.when(F.col("label") == 1, classes[0]).otherwise("") if len(classes) == 1 else F.col("result")
+        """A training row's class: its ``result``, or for a binary model the name that ``label`` 1 has."""
+        if len(self.signature.classes) > 1:
+            return F.col("result")
+        return F.when(F.col("label") == 1, self.signature.classes[0]).otherwise("")
 
 
 # The team label follows from the features without noise, so small leaves do no harm there.

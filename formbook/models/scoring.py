@@ -3,7 +3,7 @@
 The model travels to the tasks and is applied to Arrow batches. Nothing here shuffles the rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from formbook.models.ensemble import SOFTMAX, Ensemble, Signature
 from formbook.models.trees import (
     attributions,
     base_margin,
+    log_losses,
     margin,
     probabilities,
     shapley_tables,
@@ -35,7 +36,8 @@ def feature_vector(rows: DataFrame, signature: Signature, absent: float | None =
     lacking = [name for name in signature.features if name not in rows.columns]
     if lacking and absent is None:
         raise SchemaMismatch(f"the model {signature.name!r} needs the columns {lacking}")
-    return F.array(*((F.lit(absent) if n in lacking else F.col(n)).cast("double") for n in signature.features))
+    inputs = [F.lit(absent) if name in lacking else F.col(name) for name in signature.features]
+    return F.array(*inputs).cast("array<double>")
 
 
 def class_probabilities(model: Ensemble, features: Column) -> Column:
@@ -53,7 +55,8 @@ def class_probabilities(model: Ensemble, features: Column) -> Column:
 
 def with_score(rows: DataFrame, model: Ensemble, absent: float | None = None) -> DataFrame:
     """Add a binary model's probability of the positive class as ``score``."""
-    return rows.withColumn("score", class_probabilities(model, feature_vector(rows, model.signature, absent))[0])
+    features = feature_vector(rows, model.signature, absent)
+    return rows.withColumn("score", class_probabilities(model, features)[0])
 
 
 def with_prediction(rows: DataFrame, model: Ensemble) -> DataFrame:
@@ -103,11 +106,10 @@ def loss_by_round(rows: DataFrame, model: Ensemble, label: Column) -> DataFrame:
             margins, sums = np.zeros((classes, len(actual))), []
             for boost_round, forests in steps:
                 margins += [margin(forest, inputs) for forest in forests]
-                chances = probabilities(margins, jointly)[actual, np.arange(len(actual))]
-                losses = -np.log(np.maximum(np.where(actual < 0, 1 - chances, chances), LEAST_PROBABILITY))
+                losses = log_losses(probabilities(margins, jointly), actual, LEAST_PROBABILITY)
                 for split, part in ((TRAIN, losses[~is_test]), (TEST, losses[is_test])):
-                    sums.append({"boost_round": boost_round, SPLIT: split, "loss": part.sum(), "size": part.size})
-            yield pa.RecordBatch.from_pylist(sums)
+                    sums.append((boost_round, split, part.sum(), part.size))
+            yield pa.record_batch(list(zip(*sums, strict=True)), ["boost_round", SPLIT, "loss", "size"])
 
     def mean_loss(split: str) -> Column:
         loss, size = (F.sum(F.when(F.col(SPLIT) == split, F.col(name))) for name in ("loss", "size"))

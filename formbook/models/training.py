@@ -1,6 +1,5 @@
 """The steps that all training jobs share: fit, measure, stop early, save, reload and report."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,16 +15,21 @@ from formbook.sources.tables import open_table, stage, write_table
 from formbook.sources.versions import current_folder
 
 LOSS_REPORT = "loss_by_round"
+# The usual number of boosting rounds that early stopping waits for a better test loss.
+PATIENCE = 10
 
 
 def train_and_save(rows: DataFrame, recipe: Recipe, path: str, patience: int | None = None) -> Ensemble:
     """Fit on the train rows, save the model with its loss report, and return it as read back.
 
-    With ``patience``, boosting ends once that many rounds have not lowered the test loss, and the model
-    is saved as of its best round.
+    With ``patience``, the model is saved as of its best round, and rounds count only until that many in
+    a row have not lowered the test loss. MLlib cannot pause a booster, so the later ones are cut off.
     """
-    spark = rows.sparkSession
-    fitted, losses = _stop_early(rows, recipe, patience) if patience else _fit(rows, recipe)
+    spark, label = rows.sparkSession, recipe.label()
+    fitted = fit(rows.where(F.col(SPLIT) == TRAIN), recipe.signature, label, recipe.boosting)
+    losses = loss_by_round(rows, fitted, label)
+    if patience:
+        fitted, losses = _stop_early(fitted, stage(losses), patience)
     save_model(spark, fitted, path)
     reloaded = load_model(spark, path, recipe.signature)
     if reloaded != fitted:
@@ -34,15 +38,15 @@ def train_and_save(rows: DataFrame, recipe: Recipe, path: str, patience: int | N
     return reloaded
 
 
-def write_reports(spark: SparkSession, model_path: str, **reports: DataFrame) -> None:
+def write_reports(spark: SparkSession, model: str, **reports: DataFrame) -> None:
     """Keep small tables with a model's current version, where readers of its trees will not see them."""
-    writes = [partial(write_table, rows, _report_path(spark, model_path, name)) for name, rows in reports.items()]
+    writes = [partial(write_table, rows, _report_path(spark, model, name)) for name, rows in reports.items()]
     in_parallel(spark, *writes)
 
 
-def read_report(spark: SparkSession, model_path: str, name: str) -> DataFrame:
-    """One of the reports that were written with a model."""
-    return open_table(spark, _report_path(spark, model_path, name))
+def read_report(spark: SparkSession, model: str, name: str) -> DataFrame:
+    """Read one of the reports that were written with a model, such as ``loss_by_round``."""
+    return open_table(spark, _report_path(spark, model, name))
 
 
 def best_round(losses: list[Row], patience: int) -> int:
@@ -56,23 +60,11 @@ def best_round(losses: list[Row], patience: int) -> int:
     return best.boost_round
 
 
-def _fit(rows: DataFrame, recipe: Recipe) -> tuple[Ensemble, DataFrame]:
-    model = fit(rows.where(F.col(SPLIT) == TRAIN), recipe.signature, recipe.label(), recipe.boosting)
-    return model, loss_by_round(rows, model, recipe.label())
-
-
-def _stop_early(rows: DataFrame, recipe: Recipe, patience: int) -> tuple[Ensemble, DataFrame]:
-    """MLlib cannot resume a booster, so a short run comes first and the full one only if needed."""
-    most = recipe.boosting.rounds
-    for rounds in sorted({min(3 * patience, most), most}):
-        model, losses = _fit(rows, replace(recipe, boosting=replace(recipe.boosting, rounds=rounds)))
-        losses = stage(losses)
-        best = best_round(sorted(losses.collect()), patience)
-        if best + patience <= rounds:
-            break
+def _stop_early(model: Ensemble, losses: DataFrame, patience: int) -> tuple[Ensemble, DataFrame]:
+    best = best_round(sorted(losses.collect()), patience)
     seen = losses.where(F.col("boost_round") <= best + patience)
     return model.up_to(best), seen.withColumn("is_best", F.col("boost_round") == best)
 
 
-def _report_path(spark: SparkSession, model_path: str, name: str) -> str:
-    return f"{current_folder(spark, model_path)}/_reports/{name}"
+def _report_path(spark: SparkSession, model: str, name: str) -> str:
+    return f"{current_folder(spark, model)}/_reports/{name}"

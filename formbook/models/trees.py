@@ -11,9 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# At most 128 MB of tables per class. A hundred trees of depth 4 take less than 1 MB.
+MAX_TABLE_CELLS = 2**24
+
 
 class Node(NamedTuple):
-    """A leaf, or a split on the feature at index ``feature``."""
+    """A leaf, or a split on the feature at index ``feature`` whose value is the mean of its leaves."""
 
     cover: float
     value: float = 0.0
@@ -33,9 +36,15 @@ class Node(NamedTuple):
             if node["feature"] is None:
                 return cls(node["cover"], node["leaf_value"])
             yes, no = link(node["yes_node"]), link(node["no_node"])
-            mean = (yes.cover * yes.value + no.cover * no.value) / (yes.cover + no.cover)
-            split = features.index(node["feature"]), node["threshold"], node["missing_node"] == node["yes_node"]
-            return cls(node["cover"], mean, *split, yes, no)
+            return cls(
+                cover=node["cover"],
+                value=(yes.cover * yes.value + no.cover * no.value) / (yes.cover + no.cover),
+                feature=features.index(node["feature"]),
+                threshold=node["threshold"],
+                missing_goes_yes=node["missing_node"] == node["yes_node"],
+                yes=yes,
+                no=no,
+            )
 
         return link(0)
 
@@ -82,6 +91,12 @@ def probabilities(margins: np.ndarray, jointly: bool) -> np.ndarray:
     return weights / weights.sum(axis=0)
 
 
+def log_losses(chances: np.ndarray, actual: np.ndarray, floor: float) -> np.ndarray:
+    """Per row, the loss for the class that occurred. A binary model's negative class has the number -1."""
+    given = np.where(actual < 0, 1 - chances[0], chances[actual, np.arange(len(actual))])
+    return -np.log(np.maximum(given, floor))
+
+
 def shapley_tables(forest: Sequence[Node]) -> list[dict[int, np.ndarray]]:
     """Per leaf and feature on its path, the leaf's share of that feature's exact Shapley value.
 
@@ -97,6 +112,8 @@ def shapley_tables(forest: Sequence[Node]) -> list[dict[int, np.ndarray]]:
             share = shares.get(node.feature, 1.0) * child.cover / (node.yes.cover + node.no.cover)
             yield from tables(child, {**shares, node.feature: share})
 
+    if sum(_table_cells(root, frozenset()) for root in forest) > MAX_TABLE_CELLS:
+        raise ValueError("the trees are too deep for their Shapley tables to be sent to the tasks")
     return [table for root in forest for table in tables(root, {})]
 
 
@@ -123,6 +140,12 @@ def attributions(
     return result
 
 
+def _table_cells(node: Node, path: frozenset[int]) -> int:
+    if node.feature is None:
+        return len(path) * 2 ** len(path)
+    return sum(_table_cells(child, path | {node.feature}) for child in (node.yes, node.no))
+
+
 def _unit_table(shares: np.ndarray) -> np.ndarray:
     """Shapley values for a leaf of value 1, whose path keeps these shares of the cover per feature.
 

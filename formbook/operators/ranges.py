@@ -89,7 +89,8 @@ class KeyRanges:
         rows = rows.withColumns({name: F.lit(0), "_position": F.when(self.is_split(), self._position())})
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = passed + (1 << bit)
-            rows = rows.withColumn(name, F.when(position >= F.get(cuts, further - 1), further).otherwise(passed))
+            is_beyond = position >= F.get(cuts, further - 1)
+            rows = rows.withColumn(name, F.when(is_beyond, further).otherwise(passed))
         return rows.drop("_position")
 
     def condense(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -33,10 +33,11 @@ def approximate_quantiles(
 
 def approximate_distinct(rows: DataFrame, label: str, counted: Mapping[str, Sequence[Column]]) -> DataFrame:
     """The exact ``row_count``, and per name the number of distinct values that its columns hold together."""
-    sketches = {
-        name: reduce(F.hll_union, (F.hll_sketch_agg(F.xxhash64(value), DISTINCT_SKETCH_BITS) for value in values))
-        for name, values in counted.items()
-    }
+
+    def sketch(value: Column) -> Column:
+        return F.hll_sketch_agg(F.xxhash64(value), DISTINCT_SKETCH_BITS)
+
+    sketches = {name: reduce(F.hll_union, map(sketch, values)) for name, values in counted.items()}
     merges = {"row_count": F.sum, **dict.fromkeys(counted, F.hll_union_agg)}
     merged = _merge_in_steps(rows, label, {"row_count": F.count("*"), **sketches}, merges)
     return merged.withColumns({name: F.hll_sketch_estimate(name) for name in counted})

@@ -88,8 +88,8 @@ def training_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact summary statistics of the implied probabilities, to three decimals."""
-    implied = read_table(spark, sf_dir, "match_events").where(is_decided()).select(datasets.implied_features())
-    summary = describe(implied, datasets.IMPLIED_FEATURES)
+    decided = read_table(spark, sf_dir, "match_events").where(is_decided())
+    summary = describe(decided.select(datasets.implied_features()), datasets.IMPLIED_FEATURES)
     return summary.withColumns({name: F.bround(name, 3) for name in summary.columns[2:]})
 
 

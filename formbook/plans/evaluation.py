@@ -11,8 +11,9 @@ from formbook.models.scoring import loss_by_round
 from formbook.operators.splits import time_split
 from formbook.plans.datasets import split_match_dataset
 from formbook.reports.feedback import compare_versions, with_outcomes
+from formbook.schemas import PINNACLE_ODDS
 from formbook.sources.folders import work_folder
-from formbook.sources.tables import read_table, table_path
+from formbook.sources.tables import read_table, read_tables, table_path
 
 
 def result_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,12 +55,17 @@ def prediction_feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The served model versions two by two, on the matches that both predicted."""
-    return compare_versions(read_table(spark, sf_dir, "prediction_log"), read_table(spark, sf_dir, "match_events"))
+    return compare_versions(*read_tables(spark, sf_dir, "prediction_log", "match_events"))
+
+
+def served_versus_odds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each served model version's log-loss beside the bookmaker's, on the same matches."""
+    return metrics.beside_the_odds(_feedback(spark, sf_dir, "result", *PINNACLE_ODDS), "model_version")
 
 
 def _split_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return time_split(read_table(spark, sf_dir, "match_events").where(is_decided()))
 
 
-def _feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return with_outcomes(read_table(spark, sf_dir, "prediction_log"), read_table(spark, sf_dir, "match_events"))
+def _feedback(spark: SparkSession, sf_dir: str, *keep: str) -> DataFrame:
+    return with_outcomes(*read_tables(spark, sf_dir, "prediction_log", "match_events"), keep)

@@ -1,6 +1,6 @@
 """Expected results of the evaluation queries."""
 
-from formbook.plans.shared_sql import FEEDBACK, IMPLIED, SPLIT_MATCHES, each
+from formbook.plans.shared_sql import DECIDED, FEEDBACK, IMPLIED, SPLIT_MATCHES, each
 
 _RESULTS = "(SELECT unnest(['H', 'D', 'A']) AS label)"
 _SCORES = ("precision_score", "recall_score", "f1_score")
@@ -74,3 +74,13 @@ COMPARE_MODEL_VERSIONS = f"""
         count(*) FILTER (a.loss < b.loss) AS a_better, count(*) FILTER (b.loss < a.loss) AS b_better
     FROM latest a JOIN latest b ON a.event_id = b.event_id AND a.model_version < b.model_version
     GROUP BY 1, 2"""
+
+SERVED_VERSUS_ODDS = f"""
+    WITH priced AS (
+        SELECT event_id, {IMPLIED},
+            -ln(CASE result WHEN 'H' THEN ps_prob_h WHEN 'D' THEN ps_prob_d ELSE ps_prob_a END) AS odds_loss
+        FROM match_events WHERE {DECIDED} QUALIFY seq = min(seq) OVER (PARTITION BY event_id))
+    SELECT model_version, count(*) AS prediction_count, avg(loss) AS log_loss,
+        count(odds_loss) AS priced_count, avg(loss) FILTER (odds_loss IS NOT NULL) AS priced_log_loss,
+        avg(odds_loss) AS odds_log_loss
+    FROM {FEEDBACK} JOIN priced USING (event_id) GROUP BY 1"""

@@ -17,7 +17,9 @@ _SIDE = ("seq", "is_home", "team_name")
 def team_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each match as two records, one from each team's point of view."""
     sides = spelled_sides(read_table(spark, sf_dir, "match_events"))
-    return sides.select(*_SIDE, "opponent", "goals_for", "goals_against", "outcome", "points", "event_timestamp")
+    return sides.select(
+        *_SIDE, "opponent", "goals_for", "goals_against", "outcome", "points", "event_timestamp"
+    )
 
 
 def running_team_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

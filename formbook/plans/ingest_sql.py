@@ -5,9 +5,10 @@ from formbook.schemas import ALL_ODDS
 
 _TEXTS = ("eventId", "matchDate", "matchTime", "country", "league", "homeTeam", "awayTeam")
 _INTEGERS = ("season", "homeGoals", "awayGoals")
-_ODDS = tuple(f"odds{source}{way}" for source in ("Pinnacle", "Max", "Avg") for way in ("Home", "Draw", "Away"))
+_ODDS = tuple(f"odds{book}{way}" for book in ("Pinnacle", "Max", "Avg") for way in ("Home", "Draw", "Away"))
 _TYPE = "coalesce(json_type(doc, '@'), 'NULL')"
-_IS_BAD_INTEGER = f"{_TYPE} <> 'NULL' AND ({_TYPE} NOT LIKE '%BIGINT' OR TRY_CAST(doc ->> '@' AS INT) IS NULL)"
+_IS_BAD_INTEGER = f"""
+    {_TYPE} <> 'NULL' AND ({_TYPE} NOT LIKE '%BIGINT' OR TRY_CAST(doc ->> '@' AS INT) IS NULL)"""
 
 _JUDGED = rf"""(
     SELECT *, CASE

@@ -2,16 +2,16 @@
 
 from contextlib import ExitStack
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.plans.store import online_copy
-from formbook.session import in_parallel
 from formbook.sources.folders import work_folder
 from formbook.sources.keyed_table import online_table
 from formbook.sources.tables import read_table, spread, table_path
-from formbook.streaming import predictions, team_features
+from formbook.streaming import form, predictions, totals
 from formbook.streaming.batches import read_batches
 from formbook.streaming.replay import deliver, deliveries, replay
 
@@ -30,53 +30,55 @@ def live_snapshot_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_dedup_team_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live team totals that count each event id once."""
-    at = _locations(spark, "events", "online", "checkpoint")
-    job = partial(team_features.deduplicated_totals, spark, **at, every=None)
-    replay(_in_order(spark, sf_dir, "match_events"), at["events"], job)
-    return online_table(spark, at["online"]).read()
+    paths = _locations(spark, "events", "online")
+    job = partial(totals.deduplicated_totals, spark, **paths, every=None)
+    replay({paths["events"]: _in_order(spark, sf_dir, "match_events")}, job)
+    return online_table(spark, paths["online"]).read()
 
 
 def stream_late_policy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live team totals without the matches that arrive over 30 days late for their team."""
-    at = _locations(spark, "events", "online", "late", "checkpoint")
-    job = partial(team_features.timely_totals, spark, **at, every=None)
-    replay(_in_order(spark, sf_dir, "match_events"), at["events"], job)
-    return online_table(spark, at["online"], team_features.TIMELY_TOTALS).read()
+    paths = _locations(spark, "events", "online", "late")
+    job = partial(totals.timely_totals, spark, **paths, every=None)
+    replay({paths["events"]: _in_order(spark, sf_dir, "match_events")}, job)
+    return online_table(spark, paths["online"], totals.TIMELY_TOTALS).read()
 
 
 def stream_last_five_form(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each team's form over its last five arrivals, as kept current in the online store."""
-    at = _locations(spark, "events", "history", "online", "checkpoint")
-    job = partial(team_features.live_form, spark, **at, every=None)
-    replay(_in_order(spark, sf_dir, "match_events"), at["events"], job)
-    return online_table(spark, at["online"], team_features.CURRENT_FORM).read().drop("recent_sides")
+    paths = _locations(spark, "events", "history", "online")
+    job = partial(form.live_form, spark, **paths, every=None)
+    replay({paths["events"]: _in_order(spark, sf_dir, "match_events")}, job)
+    return online_table(spark, paths["online"], form.CURRENT_FORM).read().drop("recent_sides")
 
 
 def stream_push_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The online store after the whole history has been pushed into it."""
-    at, online = _locations(spark, "pushes", "history", "checkpoint"), online_copy(spark, sf_dir)
-    job = partial(team_features.receive_pushes, spark, **at, online=online, every=None)
-    replay(deliveries(read_table(spark, sf_dir, "team_stats"), F.unix_seconds("event_timestamp")), at["pushes"], job)
+    paths, online = _locations(spark, "pushes", "history"), online_copy(spark, sf_dir)
+    job = partial(totals.receive_pushes, spark, **paths, online=online, every=None)
+    pushes = deliveries(read_table(spark, sf_dir, "team_stats"), F.unix_seconds("event_timestamp"))
+    replay({paths["pushes"]: pushes}, job)
     return online_table(spark, online).read()
 
 
 def stream_score_fixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The answers given to the stream of fixture requests, counted per day."""
-    at = _locations(spark, "requests", "answers", "checkpoint")
+    paths = _locations(spark, "requests", "answers")
     online, model = table_path(sf_dir, "online_stats"), table_path(sf_dir, "model_trees")
-    job = partial(predictions.serve_fixtures, spark, **at, online=online, model=model, every=None)
-    replay(_in_order(spark, sf_dir, "fixture_requests", "request_id"), at["requests"], job)
-    return predictions.answers_per_day(read_batches(spark, at["answers"]))
+    job = partial(predictions.serve_fixtures, spark, **paths, online=online, model=model, every=None)
+    replay({paths["requests"]: _in_order(spark, sf_dir, "fixture_requests", "request_id")}, job)
+    return predictions.answers_per_day(read_batches(spark, paths["answers"]))
 
 
 def stream_outcome_feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each served prediction paired with its match's result, whichever of the two arrived first."""
-    at = _locations(spark, "predictions", "events", "feedback", "waiting", "checkpoint")
-    served = _in_order(spark, sf_dir, "prediction_log", "prediction_id")
-    for made, results in zip(served, _in_order(spark, sf_dir, "match_events"), strict=True):
-        in_parallel(spark, partial(deliver, made, at["predictions"]), partial(deliver, results, at["events"]))
-        predictions.pair_outcomes(spark, **at, every=None).awaitTermination()
-    feedback = read_batches(spark, at["feedback"])
+    paths = _locations(spark, "predictions", "events", "feedback", "waiting")
+    feeds = {
+        paths["predictions"]: _in_order(spark, sf_dir, "prediction_log", "prediction_id"),
+        paths["events"]: _in_order(spark, sf_dir, "match_events"),
+    }
+    replay(feeds, partial(predictions.pair_outcomes, spark, **paths, every=None))
+    feedback = read_batches(spark, paths["feedback"])
     return feedback.select("prediction_id", "event_id", "model_version", "actual", "predicted", "log_loss")
 
 
@@ -86,39 +88,42 @@ def live_scoring_during_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     Both jobs run at once, so which ``store_version`` an answer sees depends on timing. It is always a
     complete one.
     """
-    live = _locations(spark, "log", "history", "online", "rejects", "checkpoint")
-    serving = _locations(spark, "requests", "answers", "checkpoint")
-    model = table_path(sf_dir, "model_trees")
-    opening, *messages = _in_order(spark, sf_dir, "match_log", parts=3)
+    live = _locations(spark, "log", "history", "online", "rejects")
+    serving = _locations(spark, "requests", "answers")
+    serving.update(online=live["online"], model=table_path(sf_dir, "model_trees"))
+    opening, *messages = _log_deliveries(spark, sf_dir, parts=3)
     first, *requests = _in_order(spark, sf_dir, "fixture_requests", "request_id", parts=3)
-    in_parallel(spark, partial(deliver, opening, live["log"]), partial(deliver, first, serving["requests"]))
+    deliver({live["log"]: opening, serving["requests"]: first})
     with ExitStack() as running:
-        updater = team_features.live_totals(spark, **live, every=_BRISK)
+        updater = totals.live_totals(spark, **live, every=_BRISK)
         running.callback(updater.stop)
         updater.processAllAvailable()
-        scorer = predictions.serve_fixtures(spark, **serving, online=live["online"], model=model, every=_BRISK)
+        scorer = predictions.serve_fixtures(spark, **serving, every=_BRISK)
         running.callback(scorer.stop)
-        for news, questions in zip(messages, requests, strict=True):
-            deliver(news, live["log"])
-            deliver(questions, serving["requests"])
+        for news, questions in zip_longest(messages, requests):
+            deliver({live["log"]: news, serving["requests"]: questions})
             updater.processAllAvailable()
         scorer.processAllAvailable()
     return read_batches(spark, serving["answers"])
 
 
 def _replay_log(spark: SparkSession, sf_dir: str) -> dict[str, str]:
-    at = _locations(spark, "log", "history", "online", "rejects", "checkpoint")
-    job = partial(team_features.live_totals, spark, **at, every=None)
-    replay(_in_order(spark, sf_dir, "match_log"), at["log"], job)
-    return at
+    paths = _locations(spark, "log", "history", "online", "rejects")
+    job = partial(totals.live_totals, spark, **paths, every=None)
+    replay({paths["log"]: _log_deliveries(spark, sf_dir)}, job)
+    return paths
 
 
 def _locations(spark: SparkSession, *names: str) -> dict[str, str]:
     work = work_folder(spark, "stream")
-    return {name: f"{work}/{name}" for name in names}
+    return {name: f"{work}/{name}" for name in (*names, "checkpoint")}
+
+
+def _log_deliveries(spark: SparkSession, sf_dir: str, parts: int = 2) -> list[DataFrame]:
+    return [spread(part, "seq") for part in _in_order(spark, sf_dir, "match_log", parts=parts)]
 
 
 def _in_order(
     spark: SparkSession, sf_dir: str, table: str, position: str = "seq", parts: int = 2
 ) -> list[DataFrame]:
-    return [spread(part, position) for part in deliveries(read_table(spark, sf_dir, table), F.col(position), parts)]
+    return deliveries(read_table(spark, sf_dir, table), F.col(position), parts)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.features.fixtures import INVALID, OK, fixture_inputs
-from formbook.features.lookup import historical_features, online_features, resolve_names
+from formbook.features.lookup import historical_features, online_features, resolve_names, unresolved_names
 from formbook.features.views import TEAM_TOTALS, FeatureView
 from formbook.functions.text import team_key
 from formbook.jobs import serving
 from formbook.schemas import COUNTERS, MATCH_FEATURES
 from formbook.sources.folders import work_folder
-from formbook.sources.tables import read_table, table_path
+from formbook.sources.tables import read_table, read_tables, table_path
 
 
 def point_in_time_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,7 +22,9 @@ def point_in_time_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("request_id", "team_name", "event_timestamp", "feature_timestamp", *COUNTERS)
 
 
-def point_in_time_join_ttl(spark: SparkSession, sf_dir: str, ttl: timedelta = timedelta(days=30)) -> DataFrame:
+def point_in_time_join_ttl(
+    spark: SparkSession, sf_dir: str, ttl: timedelta = timedelta(days=30)
+) -> DataFrame:
     """The same lookup with a time to live, which tells expired features from missing ones."""
     found = _as_they_stood(spark, sf_dir, replace(TEAM_TOTALS, ttl=ttl))
     return found.select("request_id", "status", "feature_timestamp", *COUNTERS)
@@ -30,29 +32,38 @@ def point_in_time_join_ttl(spark: SparkSession, sf_dir: str, ttl: timedelta = ti
 
 def online_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request with its team's current features, all six or none."""
-    found = online_features(read_table(spark, sf_dir, "team_requests"), read_table(spark, sf_dir, "online_stats"))
+    found = online_features(*read_tables(spark, sf_dir, "team_requests", "online_stats"))
     return found.select("request_id", "team_name", "found", *COUNTERS)
 
 
 def alias_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each requested name resolved to a key of the online store, directly or through an alias."""
-    tables = (read_table(spark, sf_dir, name) for name in ("team_requests", "online_stats", "team_aliases"))
-    return resolve_names(*tables).select("request_id", "matched_by", "team_name", "found", "matches_played", "wins")
+    resolved = resolve_names(*_name_tables(spark, sf_dir))
+    return resolved.select("request_id", "matched_by", "team_name", "found", "matches_played", "wins")
+
+
+def unresolved_team_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The names that callers ask for in vain, as candidates for new aliases."""
+    return unresolved_names(*_name_tables(spark, sf_dir))
 
 
 def fixture_request_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field of a fixture request that is missing or not a number."""
-    work = work_folder(spark, "requests")
-    return serving.validate(spark, table_path(sf_dir, "fixture_requests"), f"{work}/valid", f"{work}/quarantine")
+    requests, work = table_path(sf_dir, "fixture_requests"), work_folder(spark, "requests")
+    return serving.validate(spark, requests, f"{work}/valid", f"{work}/quarantine")
 
 
 def fixture_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The match model's input for each valid fixture request, or the sides that are unknown."""
-    rows = fixture_inputs(read_table(spark, sf_dir, "fixture_requests"), read_table(spark, sf_dir, "online_stats"))
+    rows = fixture_inputs(*read_tables(spark, sf_dir, "fixture_requests", "online_stats"))
     features = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in MATCH_FEATURES]
     return rows.where(F.col("status") != INVALID).select("request_id", "missing_sides", *features)
 
 
+def _name_tables(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    return read_tables(spark, sf_dir, "team_requests", "online_stats", "team_aliases")
+
+
 def _as_they_stood(spark: SparkSession, sf_dir: str, view: FeatureView) -> DataFrame:
     requests = read_table(spark, sf_dir, "team_requests").withColumn("team_name", team_key("team_name"))
     return historical_features(requests, read_table(spark, sf_dir, "team_stats"), view)

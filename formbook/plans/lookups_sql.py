@@ -34,6 +34,11 @@ ALIAS_LOOKUP = f"""
     LEFT JOIN online_stats meant ON a.team_name = meant.team_name
     LEFT JOIN {KNOWN} k ON k.team_name = coalesce(direct.team_name, meant.team_name)"""
 
+UNRESOLVED_TEAM_NAMES = f"""
+    SELECT r.team_name, count(*) AS request_count, min(request_id) AS first_request_id
+    FROM {_REQUESTS} r JOIN ({ALIAS_LOOKUP}) USING (request_id)
+    WHERE matched_by = 'none' AND r.team_name IS NOT NULL GROUP BY 1"""
+
 FIXTURE_REQUEST_ERRORS = f"""
     SELECT request_id, field_name, if(sent_value IS NULL, 'missing', 'not_a_number') AS problem, sent_value
     FROM fixture_requests

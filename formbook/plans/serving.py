@@ -27,16 +27,18 @@ def score_fixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fixture_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features and per-class attributions of every scored request, from the prediction store."""
-    logged = serving.log_attributions(spark, *_inputs(sf_dir, "fixture_requests"), work_folder(spark, "store"))
-    arrays = {name: F.col(name) for name in explanation.ATTRIBUTIONS}
-    return logged.select("request_id", explanation.per_feature(MATCH_MODEL, feature_value=F.col("features"), **arrays))
+    store = work_folder(spark, "store")
+    logged = serving.log_attributions(spark, *_inputs(sf_dir, "fixture_requests"), store)
+    arrays = {"feature_value": F.col("features"), **{name: F.col(name) for name in explanation.ATTRIBUTIONS}}
+    return logged.select("request_id", explanation.per_feature(MATCH_MODEL, **arrays))
 
 
 def reason_codes(spark: SparkSession, sf_dir: str, map_version: int = 2) -> DataFrame:
     """The three strongest reasons for each prediction, in words."""
     store = work_folder(spark, "store")
     serving.log_attributions(spark, *_inputs(sf_dir, "fixture_requests"), store)
-    return serving.tag_reasons(spark, store, table_path(sf_dir, "reason_tags"), map_version).drop("map_version")
+    tagged = serving.tag_reasons(spark, store, table_path(sf_dir, "reason_tags"), map_version)
+    return tagged.drop("map_version")
 
 
 def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def explain_recent_matches(spark: SparkSession, sf_dir: str, count: int = 250) -
     """What the saved match model makes of the most recent matches with odds, by class and feature."""
     priced = read_table(spark, sf_dir, "match_events").dropna(subset=list(PINNACLE_ODDS))
     recent = stage(priced.orderBy(F.desc("seq")).limit(count))
-    playing = team_sides(recent).select("team_name")
+    playing = F.broadcast(team_sides(recent).select("team_name"))  # two rows per recent match
     teams = active_teams(read_table(spark, sf_dir, "team_stats").join(playing, "team_name", "left_semi"))
     matches = join_both_teams(recent, teams, "seq").where("missing_sides IS NULL")
     return explanation.attribute_all_classes(matches, _match_model(spark, sf_dir), "seq")

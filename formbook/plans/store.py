@@ -11,7 +11,7 @@ from formbook.jobs import store
 from formbook.operators.statistics import profile
 from formbook.reports import stores
 from formbook.sources.folders import work_folder
-from formbook.sources.tables import open_to_sql, read_period, read_table, table_path
+from formbook.sources.tables import open_to_sql, read_period, read_table, read_tables, table_path
 
 
 def backfill_team_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,13 +82,12 @@ def store_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How old each team's online features are, and how many history updates they lag behind."""
-    return stores.freshness(read_table(spark, sf_dir, "online_stats"), read_table(spark, sf_dir, "team_stats"))
+    return stores.freshness(*read_tables(spark, sf_dir, "online_stats", "team_stats"))
 
 
 def online_offline_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per team, whether the served features are those that training would read."""
-    online, history = read_table(spark, sf_dir, "online_stats"), read_table(spark, sf_dir, "team_stats")
-    return stores.online_offline_skew(online, history)
+    return stores.online_offline_skew(*read_tables(spark, sf_dir, "online_stats", "team_stats"))
 
 
 def history_leak_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.features.lookup import join_both_teams
 from formbook.features.totals import as_integers
 from formbook.jobs import lifecycle, training
-from formbook.models.training import LOSS_REPORT, read_report
+from formbook.models.training import LOSS_REPORT, PATIENCE, read_report
 from formbook.operators.splits import SPLIT, TEST, TRAIN
 from formbook.schemas import PROBABILITIES, both_sides
 from formbook.sources.folders import work_folder
@@ -24,7 +24,9 @@ def train_team_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("team_name", "label", SPLIT, "score")
 
 
-def train_future_performance_model(spark: SparkSession, sf_dir: str, cutoff: date = date(2023, 1, 1)) -> DataFrame:
+def train_future_performance_model(
+    spark: SparkSession, sf_dir: str, cutoff: date = date(2023, 1, 1)
+) -> DataFrame:
     """The sides from the cutoff on, scored by a model of the next five matches trained on earlier ones."""
     events, model = table_path(sf_dir, "match_events"), work_folder(spark, "model")
     scored = training.train_future_performance(spark, events, model, cutoff)
@@ -42,7 +44,7 @@ def train_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The losses of a match model that trains until ten rounds have brought no gain on the test rows."""
     events, history = table_path(sf_dir, "match_events"), table_path(sf_dir, "team_stats")
     model = work_folder(spark, "model")
-    scored = training.train_match(spark, events, history, model, patience=10)
+    scored = training.train_match(spark, events, history, model, PATIENCE)
     sizes = [scored.agg(F.count_if(F.col(SPLIT) == s)).scalar().alias(f"{s}_rows") for s in (TRAIN, TEST)]
     losses = read_report(spark, model, LOSS_REPORT)
     return losses.select("boost_round", *sizes, "train_log_loss", "test_log_loss", "is_best")
@@ -75,4 +77,5 @@ def files_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drift_triggered_retraining(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Served predictions by version and month, with the model released in answer to each drift alarm."""
     sources = (table_path(sf_dir, name) for name in ("prediction_log", "match_events", "team_stats"))
-    return lifecycle.retrain_on_drift(spark, *sources, work_folder(spark, "registry")).drop("model_path")
+    work = work_folder(spark, "retraining")
+    return lifecycle.retrain_on_drift(spark, *sources, f"{work}/model", f"{work}/monitoring")

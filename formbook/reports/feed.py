@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.features.sides import team_sides, with_team_keys
+from formbook.features.sides import PLAY, team_sides, with_team_keys
 from formbook.features.totals import counter_sums
 from formbook.functions.numbers import is_finite, nan_to_null
 from formbook.functions.records import record
@@ -54,8 +54,7 @@ def results_by_year(events: DataFrame) -> DataFrame:
 def season_standings(events: DataFrame) -> DataFrame:
     """The league table of every competition and season, counting each event id once."""
     table = ["country", "league", "season"]
-    played = ["match_date", "home_team", "away_team", "home_goals", "away_goals", "result"]
-    matches = first_row(events.select("event_id", "seq", *table, *played), ["event_id"], ["seq"])
+    matches = first_row(events.select("event_id", "seq", *table, *PLAY), ["event_id"], ["seq"])
     totals = stage(
         team_sides(matches.where(is_decided()))
         .groupBy(*table, "team_name")
@@ -70,8 +69,10 @@ def season_standings(events: DataFrame) -> DataFrame:
 
 def missing_odds(events: DataFrame) -> DataFrame:
     """Per odds column, in how many decided matches it is missing and in how many present."""
-    present = {odd: F.count(nan_to_null(odd)) for odd in ALL_ODDS}
-    counts = [record(column_name=odd, missing_count=F.count("*") - n, present_count=n) for odd, n in present.items()]
+    counts = []
+    for odd in ALL_ODDS:
+        present = F.count(nan_to_null(odd))
+        counts.append(record(column_name=odd, missing_count=F.count("*") - present, present_count=present))
     return aggregate_to_rows(events.where(is_decided()), counts)
 
 

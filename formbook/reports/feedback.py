@@ -1,6 +1,7 @@
 """Served predictions against the real results: by month, to reveal drift, and version against version."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,16 +33,16 @@ def graded(paired: DataFrame) -> DataFrame:
     return paired.withColumns({"predicted": most_probable(), "log_loss": log_loss(given)})
 
 
-def outcomes(events: DataFrame) -> DataFrame:
+def outcomes(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each event id's ``actual`` result: the first decided one that was delivered."""
-    results = events.where(is_decided()).select("event_id", "seq", F.col("result").alias("actual"))
+    results = events.where(is_decided()).select("event_id", "seq", F.col("result").alias("actual"), *keep)
     return first_row(results, ["event_id"], ["seq"]).drop("seq")
 
 
-def with_outcomes(predictions: DataFrame, events: DataFrame) -> DataFrame:
-    """Each gradable prediction once, graded against the outcome of its event."""
-    served = gradable(predictions)
-    paired = lookup_join(served.distinct(), outcomes(events), ["event_id"], "prediction_id", like=served)
+def with_outcomes(predictions: DataFrame, events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each gradable prediction once, graded against its event's outcome, with the kept event columns."""
+    served, known = gradable(predictions), outcomes(events, keep)
+    paired = lookup_join(served.distinct(), known, ["event_id"], "prediction_id", like=served)
     return graded(paired.where(F.col("actual").isNotNull()))
 
 
@@ -52,7 +53,11 @@ def monthly_performance(feedback: DataFrame, margin: float = DRIFT_MARGIN) -> Da
     earlier = months.rowsBetween(Window.unboundedPreceding, -1)
     return (
         feedback.groupBy("model_version", F.trunc(utc_date("predicted_at"), "month").alias("month_start"))
-        .agg(F.count("*").alias("prediction_count"), accuracy().alias("accuracy"), F.avg(loss).alias("log_loss"))
+        .agg(
+            F.count("*").alias("prediction_count"),
+            accuracy().alias("accuracy"),
+            F.avg(loss).alias("log_loss"),
+        )
         .withColumn("earlier_log_loss", F.sum(count * loss).over(earlier) / F.sum(count).over(earlier))
         .withColumn("drifted", F.coalesce(loss - F.col("earlier_log_loss") > margin, F.lit(False)))
     )

@@ -27,10 +27,9 @@ def earliest_rows(history: DataFrame, count: int = 10) -> DataFrame:
 def team_history(history: DataFrame, team: str) -> DataFrame:
     """All of one team's updates, numbered in time order, with the last ten marked."""
     order = ["event_timestamp", *COUNTERS]
+    own_rows = history.where(F.col("team_name") == team).select(*order)
     # Equal rows are told apart by a generated id, which staging fixes for all later reads.
-    updates = stage(
-        history.where(F.col("team_name") == team).select(*order, F.monotonically_increasing_id().alias("_copy"))
-    )
+    updates = stage(own_rows.withColumn("_copy", F.monotonically_increasing_id()))
     total = updates.count()
     ranked = numbered(updates, KeyRanges.sample(updates, [], [*order, "_copy"], total), "row_no")
     return ranked.select("row_no", *order, (F.col("row_no") > total - 10).alias("in_last_ten"))

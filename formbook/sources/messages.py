@@ -1,45 +1,21 @@
-"""Match events as JSON messages: encoding, and strict decoding that never fails a job."""
+"""Match events as log messages: encoding, and decoding that never fails a job."""
 
 import operator
-from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import StringType
 
 from formbook.functions.records import once
 from formbook.functions.text import is_blank, parse_iso_date
 from formbook.functions.times import utc_midnight
-from formbook.schemas import ALL_ODDS, MATCH_EVENTS, MESSAGE_LOG, schema_of
+from formbook.schemas import MATCH_EVENTS, MESSAGE_LOG, schema_of
+from formbook.sources import payloads
+from formbook.sources.payloads import FIELDS
 
-
-def _camel_case(name: str) -> str:
-    head, *rest = name.split("_")
-    return head + "".join(word.title() for word in rest)
-
-
-# Each event column's name in a payload. The position in the log is not part of the payload.
-FIELDS = {name: _camel_case(name) for name in MATCH_EVENTS.names if name != "seq"}
-REQUIRED = ("event_id", "match_date", "match_time", "country", "league", "home_team", "away_team")
-INTEGERS = ("season", "home_goals", "away_goals")
-
-# Integers are read wide, so that one out of range can be told from one that is absent.
-_WIRE_TYPES = {**dict.fromkeys(INTEGERS, LongType()), **dict.fromkeys(ALL_ODDS, DoubleType())}
-_PAYLOAD = schema_of(**{field: _WIRE_TYPES.get(name, StringType()) for name, field in FIELDS.items()})
-
-# Nearly all payloads are a flat object of known fields with fitting types. This pattern recognizes them
-# several times faster than their types could be worked out, and leaves that to the few others.
-_SPACE = r"[ \t\n\r]*+"
-_INTEGER = r"-?(?:0|[1-9][0-9]{0,8}+)"
-_NUMBER = rf"{_INTEGER}(?:\.[0-9]{{1,20}}+)?"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_PATTERNS = {**dict.fromkeys(INTEGERS, _INTEGER), **dict.fromkeys(ALL_ODDS, _NUMBER)}
-_MEMBER = "|".join(
-    f'(?:{"|".join(FIELDS[n] for n in FIELDS if _PATTERNS.get(n, _STRING) == value)})":{_SPACE}(?:{value}|null)'
-    for value in (_NUMBER, _STRING, _INTEGER)
-)
-_ORDINARY = rf'\A\{{(?:{_SPACE}"(?:{_MEMBER})(?:,(?={_SPACE}")|(?={_SPACE}\}})))++{_SPACE}\}}\z'
+_FIELD_TYPES = {field: MATCH_EVENTS[name].dataType for name, field in FIELDS.items()}
+_PAYLOAD = schema_of(**_FIELD_TYPES | {"matchDate": StringType()})
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -47,41 +23,37 @@ def encode_events(events: DataFrame) -> DataFrame:
 
     The match day serves as the send time, so encoding the same events again gives the same messages.
     """
+    fields = F.struct(*(F.col(name).alias(field) for name, field in FIELDS.items()))
     return events.select(
         "seq",
         F.col("home_team").alias("msg_key"),
-        F.to_json(F.struct(*(F.col(name).alias(field) for name, field in FIELDS.items()))).alias("payload"),
+        F.to_json(fields, {"ignoreNullFields": "true"}).alias("payload"),
         utc_midnight("match_date").alias("sent_at"),
     )
 
 
 def with_event(messages: DataFrame) -> DataFrame:
     """Add the payload's fields as typed event columns, without judging the payload."""
-    parsed = messages.withColumn("_fields", once(F.from_json("payload", _PAYLOAD)))
-    return parsed.withColumns({name: _typed(name) for name in FIELDS})
+    return _typed(_with_fields(messages))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per message, of a table or a stream: an event, or the ``reason`` why it is none.
 
-    Split the result with :func:`valid_events` and :func:`dead_letters`. The reason is the first of
-    ``empty``, ``malformed``, ``unknown_field``, ``missing_field``, ``wrong_type`` and ``bad_date``.
+    Split the result with :func:`valid_events` and :func:`dead_letters`.
     """
     payload = F.col("payload")
-    parsed = with_event(messages.withColumn("_fault", once(F.when(~payload.rlike(_ORDINARY), _fault(payload)))))
-    is_incomplete = reduce(operator.or_, (F.col("_fields")[FIELDS[name]].isNull() for name in REQUIRED))
-    reason = (
-        F.when(is_blank(payload), "empty")
-        .when(F.col("_fault").isNotNull(), F.col("_fault"))
-        .when(is_incomplete, "missing_field")
-        .when(F.col("match_date").isNull(), "bad_date")
-    )
-    return parsed.withColumn("reason", reason).select(
-        "seq",
-        *(F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in MESSAGE_LOG.names[1:]),
-        "reason",
-        *FIELDS,
+    lacks_field = reduce(operator.or_, (F.col(name).isNull() for name in payloads.REQUIRED))
+    fault = F.coalesce(
+        F.when(is_blank(payload), payloads.EMPTY),
+        payloads.structural_fault(payload),
+        F.when(lacks_field, payloads.MISSING_FIELD),
     )
+    reason = F.coalesce("reason", F.when(F.col("match_date").isNull(), payloads.BAD_DATE))
+    judged = _typed(_with_fields(messages).withColumn("reason", once(fault))).withColumn("reason", reason)
+    # Only dead letters need the original message, which would double the size of every event.
+    originals = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in MESSAGE_LOG.names[1:]}
+    return judged.withColumns(originals)
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
@@ -94,50 +66,9 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*MESSAGE_LOG.names, "reason")
 
 
-def _typed(name: str) -> Column:
-    value = F.col("_fields")[FIELDS[name]]
-    if name == "match_date":
-        return parse_iso_date(value)
-    if name == "season":
-        value = F.coalesce(value, F.lit(0))
-    return value.try_cast("int") if name in INTEGERS else value
+def _with_fields(messages: DataFrame) -> DataFrame:
+    return messages.select("*", F.inline_outer(F.array(F.from_json("payload", _PAYLOAD))).alias(*FIELDS))
 
 
-def _fault(payload: Column) -> Column:
-    """The first thing that is wrong with the payload's syntax, field names or types, if anything is.
-
-    Spark's parsers stop after the first value and would overlook text behind it. The payload is
-    therefore parsed as the head of an array whose next element must turn out to be its own hash.
-    """
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_alone = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    fields = F.when(is_alone, F.try_variant_get(sealed, "$[0]", "map<string, variant>"))
-
-    def is_among(field: Column, names: Iterable[str]) -> Column:
-        return field.isin([FIELDS[name] for name in names])
-
-    def verdict(field: Column, value: Column) -> Column:
-        kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-        fits = (
-            F.when(is_among(field, INTEGERS), (kind == "BIGINT") & value.try_cast("int").isNotNull())
-            .when(is_among(field, ALL_ODDS), kind.isin("BIGINT", "DECIMAL", "DOUBLE"))
-            .otherwise(kind == "STRING")
-        )
-        return (
-            F.when(~is_among(field, FIELDS), "unknown")
-            .when(value.isNull() | F.is_variant_null(value), "null")
-            .when(fits, "good")
-            .otherwise("mistyped")
-        )
-
-    def first_fault(verdicts: Column) -> Column:
-        required = F.lit([FIELDS[name] for name in REQUIRED])
-        return (
-            F.when(verdicts.isNull(), "malformed")
-            .when(F.array_contains(F.map_values(verdicts), "unknown"), "unknown_field")
-            .when(F.exists(required, lambda field: F.nvl(verdicts[field], F.lit("null")) == "null"), "missing_field")
-            .when(F.array_contains(F.map_values(verdicts), "mistyped"), "wrong_type")
-        )
-
-    return F.transform(F.array(F.transform_values(fields, verdict)), first_fault)[0]
+def _typed(fields: DataFrame) -> DataFrame:
+    return fields.withColumn("match_date", parse_iso_date(F.col("match_date"))).fillna(0, ["season"])

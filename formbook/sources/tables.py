@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return open_table(spark, table_path(folder, name))
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The source tables of these names."""
+    return [read_table(spark, folder, name) for name in names]
+
+
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a job's output, or of any other Parquet file or folder."""
     return spark.read.parquet(current_folder(spark, path))

@@ -1,7 +1,7 @@
 """Outputs that are replaced in one step, without deleting anything.
 
-Each write goes to a new ``version=<n>`` folder and counts only once its marker exists. Readers therefore
-never see half of an output, and a job that fails leaves the previous one as it was.
+Each write goes to a new ``output_version=<n>`` folder and counts only once its marker exists. Readers
+therefore never see half of an output, and a job that fails leaves the previous one as it was.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from formbook.sources.folders import Folder
 
 MARKERS = "_complete"
-_PREFIX = "version="
+_PREFIX = "output_version="
+_WHOLE = "whole"
 
 
 class Version(NamedTuple):
@@ -38,7 +39,7 @@ def complete_versions(spark: SparkSession, path: str) -> list[Version]:
     return sorted(map(Version.from_marker, Folder(spark, f"{path}/{MARKERS}").names()))
 
 
-def add_version(spark: SparkSession, path: str, write: Callable[[str], None], label: str = "table") -> Version:
+def add_version(spark: SparkSession, path: str, write: Callable[[str], None], label: str = _WHOLE) -> Version:
     """Let ``write`` create a new folder, then make that the output's current version."""
     version = Version(max(_begun(spark, path), default=0) + 1, label)
     write(f"{path}/{version.folder}")
@@ -49,6 +50,8 @@ def add_version(spark: SparkSession, path: str, write: Callable[[str], None], la
 def current_folder(spark: SparkSession, path: str) -> str:
     """Where an output's current version lies. Data that was written by other tools is read in place."""
     if versions := complete_versions(spark, path):
+        if versions[-1].label != _WHOLE:
+            raise ValueError(f"{path} is kept up by upserts; read it as a KeyedTable")
         return f"{path}/{versions[-1].folder}"
     if _begun(spark, path):
         raise FileNotFoundError(f"no write to {path} has finished")

@@ -48,9 +48,10 @@ def start_batches(
             if committed_by is None or not committed_by.has_batch(label):
                 handle(rows, label)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)
     with _defaults(spark, _STATE_SETTINGS):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager
@@ -65,13 +66,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def append_batch(rows: DataFrame, table: str, label: str) -> DataFrame:
     """Add a batch's rows to a table, unless an earlier attempt has done so, and return them as stored."""
     spark, partition = rows.sparkSession, f"{table}/{_BATCH}{label}"
-    return open_table(spark, partition) if complete_versions(spark, partition) else write_table(rows, partition)
+    if complete_versions(spark, partition):
+        return open_table(spark, partition)
+    return write_table(rows, partition)
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """The rows of all batches that have been added to a table in full."""
-    markers = (name.split("/") for name in Folder(spark, table).names(f"{_BATCH}*/{MARKERS}/*"))
-    return spark.read.parquet(*(f"{table}/{batch}/{Version.from_marker(m).folder}" for batch, _, m in markers))
+    folders = []
+    for name in Folder(spark, table).names(f"{_BATCH}*/{MARKERS}/*"):
+        partition, _, marker = name.split("/")
+        folders.append(f"{table}/{partition}/{Version.from_marker(marker).folder}")
+    if not folders:
+        raise FileNotFoundError(f"no batch has been added to {table}")
+    return spark.read.parquet(*folders)
 
 
 @contextmanager

@@ -65,9 +65,11 @@ def pair_outcomes(
     unpaired = KeyedTable(spark, waiting, PREDICTION_LOG, ["prediction_id"])
 
     def pair(batch: DataFrame, label: str) -> None:
+        # A batch holds predictions and outcomes side by side; only the outcomes have a result.
         has_result = F.col("actual").isNotNull()
         known = batch.where(has_result).select("event_id", "actual")
-        due = first_seen(batch.where(~has_result).drop("actual"), "prediction_id").unionByName(unpaired.read())
+        new = first_seen(batch.where(~has_result).drop("actual"), "prediction_id")
+        due = new.unionByName(unpaired.read())
         with cached(lookup_join(due, known, ["event_id"], "prediction_id")) as looked_up:
             append_batch(graded(looked_up.where(has_result)), feedback, label)
             unpaired.replace(looked_up.where(~has_result), label)

@@ -1,8 +1,8 @@
 """Feeding a stored table to a streaming job, to rebuild its outputs from past data."""
 
 import math
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Mapping
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,15 @@ def deliveries(rows: DataFrame, position: Column, at_least: int = 2) -> list[Dat
     return [rows.where(part) for part in (position <= bounds[0], *inner, position > bounds[-1])]
 
 
-def deliver(rows: DataFrame, inbox: str) -> None:
-    """Add rows to the folder that a stream is watching."""
-    rows.write.mode("append").parquet(inbox)
+def deliver(parts: Mapping[str, DataFrame | None]) -> None:
+    """Add rows to the folders that streams are watching."""
+    for inbox, rows in parts.items():
+        if rows is not None:
+            rows.write.mode("append").parquet(inbox)
 
 
-def replay(parts: list[DataFrame], inbox: str, start: Callable[[], StreamingQuery]) -> None:
-    """Deliver the parts one by one. The job takes each, stops, and restarts from its checkpoint."""
-    for part in parts:
-        deliver(part, inbox)
+def replay(feeds: Mapping[str, list[DataFrame]], start: Callable[[], StreamingQuery]) -> None:
+    """Deliver each folder's parts one by one. The job takes them, stops, and restarts from its checkpoint."""
+    for parts in zip_longest(*feeds.values()):
+        deliver(dict(zip(feeds, parts, strict=True)))
         start().awaitTermination()

@@ -8,6 +8,11 @@ from itertools import combinations
 
 from formbook.schemas import ALL_ODDS
 from formbook.sources.match_files import HEADERS
+from tests.compare import sql_rows
+
+
+def as_key(name):
+    return name and name.lower().replace(" ", "_")
 
 
 def csv_records(text):
@@ -17,6 +22,15 @@ def csv_records(text):
     return header, [_typed(dict(zip(header, next(csv.reader([line]))))) for line in lines if line]
 
 
+def expected_events(data_dir):
+    return [
+        {"file_id": file["file_id"], "record_no": number, **record}
+        for file in sql_rows(data_dir, "FROM match_files")
+        for number, record in enumerate(csv_records(file["csv_text"])[1], start=1)
+        if isinstance(record, dict)
+    ]
+
+
 def _typed(cells):
     if not set(HEADERS.values()) <= set(cells):
         return "incomplete"

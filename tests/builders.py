@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from formbook import schemas
 from formbook.sources.match_files import HEADERS
-from formbook.sources.messages import FIELDS
+from formbook.sources.payloads import FIELDS
 
 NAMES = [
     *["Quillhaven Touring XI"] * 8,
@@ -144,13 +144,16 @@ def write_awkward_tables(folder):
         teams = {"home_team": asked(), "away_team": asked()}
         return {"request_id": number, "requested_at": moment(), **teams, **odds}
 
+    def probability():
+        return rarely([None, math.nan, 1.5, -0.1], pick([0.0, 0.2, 0.4, 1.0]))
+
     def prediction(number):
         return {
             "prediction_id": number,
             "event_id": rarely([None, "unheard-of"], pick(events)["event_id"]),
             "model_version": pick(["v1", "v2", "v10"]),
             "predicted_at": moment(),
-            **{p: rarely([None, math.nan, 1.5, -0.1], pick([0.0, 0.2, 0.4, 1.0])) for p in schemas.PROBABILITIES},
+            **{name: probability() for name in schemas.PROBABILITIES},
         }
 
     def csv_file(number):
@@ -170,9 +173,9 @@ def write_awkward_tables(folder):
     predictions = [prediction(number) for number in range(400)]
     models = [("team", "high", schemas.COUNTERS), *(("match", r, schemas.MATCH_FEATURES[1:]) for r in "HDA")]
     trees = [
-        {"model_name": name, "boost_round": n, "class_label": label, "nodes": random_tree(chance, features, 4)}
+        {"model_name": name, "boost_round": n, "class_label": label, "nodes": random_tree(chance, inputs, 4)}
         for n in range(1, 7)
-        for name, label, features in models
+        for name, label, inputs in models
     ]
     aliases = {"quills": keys[0], "chain": "quills", "gone": "nowhere", "alder_town": "", "nobody": "nobody"}
     odd_files = ["", "\ufeff", "<html>\n</html>\n", ",".join(HEADERS.values()), "Date,Home\n01/01/2020,Ash\n"]

@@ -23,7 +23,8 @@ def inputs(row):
 def with_teams(matches, teams):
     return f"""
         SELECT m.*, {each("h.@ AS home_@")}, {each("a.@ AS away_@")} FROM {matches} m
-        JOIN {teams} h ON h.team_name = {key("home_team")} JOIN {teams} a ON a.team_name = {key("away_team")}"""
+        JOIN {teams} h ON h.team_name = {key("home_team")}
+        JOIN {teams} a ON a.team_name = {key("away_team")}"""
 
 
 def match_forests(data_dir):
@@ -59,7 +60,8 @@ def test_fixture_attributions(spark, awkward_dir, forests):
         shares = [shapley(forests[label], inputs(request)) for label in RESULTS]
         for name, value in inputs(request).items():
             cells = {column: share[name] for column, share in zip(ATTRIBUTIONS, shares, strict=True)}
-            expected.append({"request_id": request["request_id"], "feature": name, "feature_value": value, **cells})
+            feature = {"feature": name, "feature_value": value}
+            expected.append({"request_id": request["request_id"], **feature, **cells})
     assert expected
     assert_same_rows(rows_of(serving.fixture_attributions(spark, awkward_dir)), expected)
 
@@ -71,7 +73,7 @@ def test_explain_predictions(spark, awkward_dir, waterfalls):
 def test_every_waterfall_of_the_full_size_model_ends_at_the_greatest_margin(spark, sample_dir):
     forests = match_forests(sample_dir).values()
     expected = [
-        {"request_id": row["request_id"], "running_margin": max(margin(trees, inputs(row)) for trees in forests)}
+        {"request_id": row["request_id"], "running_margin": max(margin(f, inputs(row)) for f in forests)}
         for row in answerable(sample_dir)
     ]
     ends = serving.explain_predictions(spark, sample_dir).where("place = 15")

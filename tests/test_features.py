@@ -96,6 +96,6 @@ def test_a_view_fails_on_a_null_key_or_time(spark, column):
 
 
 def test_a_default_applies_only_where_the_table_lacks_the_column(spark):
-    history = frame(spark, [stats("a", day(0), 1)], TEAM_STATS).withColumn("form_wins", F.lit(None).cast("int"))
-    row = TEAM_FEATURES.scan(history).first()
+    history = frame(spark, [stats("a", day(0), 1)], TEAM_STATS)
+    row = TEAM_FEATURES.scan(history.withColumn("form_wins", F.lit(None).cast("int"))).first()
     assert (row.form_wins, row.form_draws) == (None, 0)

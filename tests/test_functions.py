@@ -15,7 +15,7 @@ def apply(spark, function, values, kind="string"):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.team_key, {"Atletico MG": "atletico_mg", " São-Elm ": "_são-elm_", "ФК": "фк", "": "", None: None}),
+        (text.team_key, {"Ash FC": "ash_fc", " São-Elm ": "_são-elm_", "ФК": "фк", "": "", None: None}),
         (text.trimmed_or_null, {" H\t": "H", "a b": "a b", " \t": None, "\u00a0D": "D", None: None}),
         (
             text.parse_integer,
@@ -30,7 +30,8 @@ def apply(spark, function, values, kind="string"):
         (
             text.parse_day_first_date,
             {"14/05/2023": date(2023, 5, 14), "29/02/2024": date(2024, 2, 29)}
-            | dict.fromkeys(["31/02/2023", "1/5/2023", "14/05/23", " 14/05/2023", "2023-05-14", "01/01/0000"]),
+            | dict.fromkeys(["31/02/2023", "1/5/2023", "14/05/23", " 14/05/2023", "2023-05-14"])
+            | {"01/01/0000": None},
         ),
         (
             text.parse_iso_date,

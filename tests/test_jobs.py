@@ -17,7 +17,7 @@ from formbook.plans.store import online_copy
 from formbook.schemas import PREDICTION_LOG
 from formbook.sources.keyed_table import online_table
 from formbook.sources.tables import open_table, read_period, read_table, table_path
-from formbook.sources.versions import current_folder
+from formbook.sources.versions import complete_versions, current_folder
 from tests.builders import midnight, write
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -45,7 +45,7 @@ def test_a_second_backfill_replaces_both_tables(spark, source, awkward_dir, fold
 def test_a_second_materialization_changes_nothing(spark, source, awkward_dir):
     online = online_copy(spark, awkward_dir)
     for _ in range(2):
-        cli.main(["materialize", "--history", source("team_stats"), "--online", online, "--end", "2025-07-01"])
+        cli.main(["materialize", "--history", source("team_stats"), "--online", online, "--end=2025-07-01"])
     assert_matches_sql(online_table(spark, online).read(), awkward_dir, store_sql.MATERIALIZE_ONLINE_STORE)
     with pytest.raises(SchemaMismatch):
         store.materialize(spark, source("team_requests"), online)
@@ -128,24 +128,26 @@ def test_the_form_model_is_saved_with_reports_that_agree(spark, source, folder):
 def test_each_new_drift_brings_one_release(spark, source, awkward_dir, folder):
     wins = "SELECT event_id FROM match_events GROUP BY 1 HAVING bool_and(result = 'H') ORDER BY 1"
     home_win = sql_rows(awkward_dir, wins)[0]["event_id"]
+    model, months = f"{folder}/model", []
 
     def serve(month, p_home, count=20):
         made = {"event_id": home_win, "model_version": "v1", "predicted_at": midnight(date(2024, month, 1))}
         chances = {"p_home": p_home, "p_draw": 0.0, "p_away": 1 - p_home}
         rows = [{"prediction_id": 100 * month + n, **made, **chances} for n in range(count)]
         log = write(f"{folder}/log", rows, PREDICTION_LOG)
-        inputs = log, source("match_events"), source("team_stats")
-        months = lifecycle.retrain_on_drift(spark, *inputs, f"{folder}/registry", recipe=brief(recipes.MATCH))
-        return [row.release for row in months.orderBy("month_start").collect()]
+        paths = log, source("match_events"), source("team_stats"), model, f"{folder}/monitoring"
+        months[:] = sorted(lifecycle.retrain_on_drift(spark, *paths, recipe=brief(recipes.MATCH)).collect())
+        return [row.release for row in months]
 
     assert serve(1, 0.9) == [None]
     assert serve(2, 0.5) == [None, 1]
     assert serve(3, 0.1, count=2) == [None, 1, None]
     assert serve(4, 0.1) == [None, 1, None, 2]
-    for release in lifecycle.releases(spark, f"{folder}/registry").read().collect():
-        best = read_report(spark, release.model_path, LOSS_REPORT).where("is_best").first()
-        assert load_model(spark, release.model_path, MATCH_MODEL).boost_rounds[-1] == best.boost_round
-        assert release.test_log_loss == pytest.approx(best.test_log_loss)
+    assert serve(5, 0.9) == [None, 1, None, 2, None]
+    best = read_report(spark, model, LOSS_REPORT).where("is_best").first()
+    assert len(complete_versions(spark, model)) == 2
+    assert load_model(spark, model, MATCH_MODEL).boost_rounds[-1] == best.boost_round
+    assert months[3].test_log_loss == pytest.approx(best.test_log_loss)
 
 
 @pytest.mark.parametrize("arguments", [[], *([name] for name in cli.JOBS)], ids=" ".join)

@@ -7,9 +7,9 @@ from formbook.jobs import ingest
 from formbook.plans.ingest import match_file_audit, publish_match_files, typed_events
 from formbook.sources import match_files
 from formbook.sources.match_files import HEADERS
-from formbook.sources.messages import FIELDS
+from formbook.sources.payloads import FIELDS
 from formbook.sources.tables import open_table
-from tests.brute_force import csv_records
+from tests.brute_force import csv_records, expected_events
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
 HEADER = ",".join(HEADERS.values())
@@ -19,15 +19,6 @@ def line(day="14/05/2023", home="Alder Town", season="2023", goals="3"):
     return f"Testland,League One,{season},{day},16:00,{home},Birch City,{goals},1,H,1.5,4,6,,,,1.55,4.1,6.2"
 
 
-def expected_events(data_dir):
-    return [
-        {"file_id": file["file_id"], "record_no": number, **record}
-        for file in sql_rows(data_dir, "FROM match_files")
-        for number, record in enumerate(csv_records(file["csv_text"])[1], start=1)
-        if isinstance(record, dict)
-    ]
-
-
 def test_audit_accounts_for_every_record(spark, data_dir):
     expected = []
     for file in sql_rows(data_dir, "FROM match_files"):
@@ -59,7 +50,8 @@ def test_every_valid_record_is_published_in_date_order(spark, data_dir):
     assert len({row["event_id"] for row in log}) == len(events)
     for row, event in zip(log, events, strict=True):
         sent = {**event, "event_id": row.pop("event_id"), "match_date": event["match_date"].isoformat()}
-        assert json.loads(row.pop("payload")) == {f: sent[n] for n, f in FIELDS.items() if sent[n] is not None}
+        fields = {field: sent[name] for name, field in FIELDS.items() if sent[name] is not None}
+        assert json.loads(row.pop("payload")) == fields
         assert row.pop("msg_key") == event["home_team"]
         assert row.items() <= event.items()
 
@@ -67,7 +59,8 @@ def test_every_valid_record_is_published_in_date_order(spark, data_dir):
 def test_publishing_a_folder_is_repeatable_and_keeps_ids_when_files_are_added(spark, tmp_path):
     files, log, quarantine = tmp_path / "down loads", f"{tmp_path}/log", f"{tmp_path}/quarantine"
     (files / "2023").mkdir(parents=True)
-    records = [line(home='"São, ""B"""', season="2012/13", goals=" 3 "), line("31/02/2023"), "", "Testland,cut"]
+    good = line(home='"São, ""B"""', season="2012/13", goals=" 3 ")
+    records = [good, line("31/02/2023"), "", "Testland,cut"]
     (files / "2023" / "first half.csv").write_bytes("\r\n".join(["\ufeff" + HEADER, *records]).encode())
 
     def publish():
@@ -75,7 +68,8 @@ def test_publishing_a_folder_is_repeatable_and_keeps_ids_when_files_are_added(sp
         return rows_of(open_table(spark, log).orderBy("seq"))
 
     [message] = publish()
-    assert json.loads(message["payload"]).items() >= {"homeTeam": 'São, "B"', "season": 0, "homeGoals": 3}.items()
+    sent = json.loads(message["payload"])
+    assert sent.items() >= {"homeTeam": 'São, "B"', "season": 0, "homeGoals": 3}.items()
     assert sorted(open_table(spark, quarantine).drop("file_id").collect()) == [
         ("2023/first half.csv", 2, "bad_date", records[1]),
         ("2023/first half.csv", 3, "incomplete", records[3]),

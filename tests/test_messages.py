@@ -32,7 +32,7 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
             payload_of(MATCH, result=1, matchDate="soon"),
             payload_of(MATCH, eventId=7),
         ],
-        "bad_date": [payload_of(MATCH, matchDate=day) for day in ("", "14/05/2023", "2023-02-30", "2023-5-4")],
+        "bad_date": [payload_of(MATCH, matchDate=d) for d in ("", "14/05/2023", "2023-02-30", "2023-5-4")],
     }
     cases = [(payload, reason) for reason, payloads in faults.items() for payload in payloads]
     expected = [{**message(seq, payload), "reason": reason} for seq, (payload, reason) in enumerate(cases)]
@@ -44,7 +44,9 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
 def test_layout_escapes_and_absent_optional_fields_are_accepted(spark):
     required = {"awayTeam": "", "homeTeam": "São ", "league": "L", "country": "C", "matchTime": ""}
     payload = json.dumps({**required, "matchDate": "2024-02-29", "eventId": "e", "oddsMaxDraw": 4}, indent=2)
-    [decoded] = rows_of(valid_events(decode_messages(frame(spark, [message(5, f"\n{payload} ")], MESSAGE_LOG))))
+    messages = frame(spark, [message(5, payload), message(5, f"\n{payload} ")], MESSAGE_LOG)
+    decoded, padded = rows_of(valid_events(decode_messages(messages)))
+    assert decoded == padded
     assert {name: value for name, value in decoded.items() if value is not None} == {
         "seq": 5,
         "event_id": "e",

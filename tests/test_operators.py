@@ -107,10 +107,8 @@ def test_as_of_join_equals_a_search_of_the_history(spark):
     chance = random.Random(3)
     keys = ["hot"] * 12 + ["a", "b", None]
     times = [None, *range(40)]
-    history = [
-        (chance.choice(keys), chance.choice(times[::3]), chance.choice([None, 1, 2]), chance.choice([None, 7]))
-        for _ in range(300)
-    ] + [("hot", 20, 0, None)] * 500
+    history = [tuple(map(chance.choice, (keys, times[::3], [None, 1, 2], [None, 7]))) for _ in range(300)]
+    history += [("hot", 20, 0, None)] * 500
     requests = [(n, chance.choice([*keys, "new"]), chance.choice(times + [20] * 30)) for n in range(900)]
 
     def search(key, time):

@@ -26,6 +26,6 @@ def test_query_equals_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
-def test_query_equals_its_sql_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, settings, query, sql):
+def test_query_equals_its_sql_without_broadcasts(spark, awkward_dir, settings, query, sql):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)

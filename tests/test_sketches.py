@@ -6,6 +6,7 @@ from collections import defaultdict
 from formbook.plans.reports import approx_feed_coverage, approx_odds_quantiles
 from formbook.reports.feed import ODDS_LEVELS
 from formbook.schemas import ALL_ODDS
+from tests.brute_force import as_key
 from tests.compare import sql_rows
 
 
@@ -21,7 +22,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     years, report = events_by_year(data_dir), approx_odds_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in report) == sorted((odd, year) for odd in ALL_ODDS for year in years)
     for row in report:
-        values = sorted(v for event in years[row.year_label] if 0 < (v := event[row.column_name] or 0) < math.inf)
+        odds = (event[row.column_name] or 0 for event in years[row.year_label])
+        values = sorted(odd for odd in odds if 0 < odd < math.inf)
         assert row.value_count == len(values)
         for name, level in ODDS_LEVELS.items():
             low = max(1, math.floor((level - 0.005) * len(values)))
@@ -34,7 +36,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     assert sorted(row.year_label for row in report) == sorted(years)
     for row in report:
         events = years[row.year_label]
-        pairs = {frozenset(e[side].lower().replace(" ", "_") for side in ("home_team", "away_team")) for e in events}
+        pairs = {frozenset([as_key(e["home_team"]), as_key(e["away_team"])]) for e in events}
         exact = len({e["event_id"] for e in events}), len(frozenset().union(*pairs)), len(pairs)
         assert row.row_count == len(events)
-        assert all(abs(guess - truth) <= max(2, 0.05 * truth) for guess, truth in zip(row[2:], exact, strict=True))
+        for guess, truth in zip(row[2:], exact, strict=True):
+            assert abs(guess - truth) <= max(2, 0.05 * truth)

@@ -17,7 +17,7 @@ from formbook.plans.store import online_copy
 from formbook.schemas import MESSAGE_LOG, TEAM_STATS
 from formbook.sources.keyed_table import KeyedTable, online_table
 from formbook.sources.tables import read_table, table_path
-from formbook.streaming import predictions, team_features
+from formbook.streaming import form, predictions, totals
 from formbook.streaming.batches import read_batches
 from formbook.streaming.replay import deliver, deliveries
 from tests.builders import event, message, payload_of, stats, write
@@ -50,10 +50,9 @@ def rough_run(spark, monkeypatch):
     def run(job, places, feeds, **options):
         start = partial(job, spark, **places, **options, every=None)
         for number in range(3):
-            for inbox, parts in feeds.items():
-                deliver(parts[number], places[inbox])
+            deliver({places[inbox]: parts[number] for inbox, parts in feeds.items()})
             if number == 1:
-                with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="no space"):
+                with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="space"):
                     broken.setattr(KeyedTable, "_commit", fail)
                     broken.setattr(predictions, "read_online", fail)
                     start().awaitTermination()
@@ -71,7 +70,7 @@ def fail(*_):
 
 def test_live_totals(spark, at, thirds, rough_run, check):
     places = at("log", "history", "online", "rejects")
-    rough_run(team_features.live_totals, places, {"log": thirds("match_log")})
+    rough_run(totals.live_totals, places, {"log": thirds("match_log")})
     history = read_batches(spark, places["history"])
     check(history, live_sql.LIVE_TEAM_STATS)
     check(online_table(spark, places["online"]).read(), live_sql.LIVE_SNAPSHOT_RESTART)
@@ -83,7 +82,7 @@ def test_a_restart_reads_only_new_messages_and_counts_a_late_one(spark, at):
     write(places["log"], [message(1, payload_of(event(1, late)))], MESSAGE_LOG)
     cli.main(["live-totals", "--once", *(f"--{name}={path}" for name, path in places.items())])
     write(places["log"], [message(2, payload_of(event(2, early)))], MESSAGE_LOG)
-    restarted = team_features.live_totals(spark, **places, every=None)
+    restarted = totals.live_totals(spark, **places, every=None)
     restarted.awaitTermination()
     assert [progress.numInputRows for progress in restarted.recentProgress] == [1]
     pushed = [stats("alder_town", late, 1, 1, 0, 0, 3, 1), stats("alder_town", early, 2, 2, 0, 0, 6, 2)]
@@ -94,23 +93,22 @@ def test_a_restart_reads_only_new_messages_and_counts_a_late_one(spark, at):
 
 def test_deduplicated_totals(spark, at, thirds, rough_run, check):
     places = at("events", "online")
-    rough_run(team_features.deduplicated_totals, places, {"events": thirds("match_events")})
+    rough_run(totals.deduplicated_totals, places, {"events": thirds("match_events")})
     check(online_table(spark, places["online"]).read(), live_sql.STREAM_DEDUP_TEAM_STATS)
 
 
 def test_timely_totals(spark, at, thirds, rough_run, check):
     places = at("events", "online", "late")
-    rough_run(team_features.timely_totals, places, {"events": thirds("match_events")})
-    totals = online_table(spark, places["online"], team_features.TIMELY_TOTALS).read()
-    check(totals, live_sql.STREAM_LATE_POLICY)
+    rough_run(totals.timely_totals, places, {"events": thirds("match_events")})
+    check(online_table(spark, places["online"], totals.TIMELY_TOTALS).read(), live_sql.STREAM_LATE_POLICY)
     diverted = read_batches(spark, places["late"]).groupBy("team_name").agg(F.count("*").alias("late_sides"))
     check(diverted, f"SELECT team_name, late_sides FROM ({live_sql.STREAM_LATE_POLICY}) WHERE late_sides > 0")
 
 
 def test_live_form(spark, at, thirds, rough_run, check):
     places = at("events", "history", "online")
-    rough_run(team_features.live_form, places, {"events": thirds("match_events")})
-    online = online_table(spark, places["online"], team_features.CURRENT_FORM)
+    rough_run(form.live_form, places, {"events": thirds("match_events")})
+    online = online_table(spark, places["online"], form.CURRENT_FORM)
     check(online.read(), live_sql.STREAM_LAST_FIVE_FORM)
     check(read_batches(spark, places["history"]), live_sql.FORM_BY_ARRIVAL)
 
@@ -118,7 +116,7 @@ def test_live_form(spark, at, thirds, rough_run, check):
 def test_pushes_in_any_order(spark, awkward_dir, at, thirds, rough_run, check):
     places, online = at("pushes", "history"), online_copy(spark, awkward_dir)
     shuffled = thirds("team_stats", "hash(wins, draws, event_timestamp)")
-    rough_run(team_features.receive_pushes, places, {"pushes": shuffled}, online=online)
+    rough_run(totals.receive_pushes, places, {"pushes": shuffled}, online=online)
     check(online_table(spark, online).read(), live_sql.STREAM_PUSH_UPSERT)
     check(read_batches(spark, places["history"]), "FROM team_stats")
 
@@ -126,24 +124,26 @@ def test_pushes_in_any_order(spark, awkward_dir, at, thirds, rough_run, check):
 def test_pushes_must_fit_the_declared_schema(spark, at, folder):
     places, push = at("history", "online"), stats("alder_town", date(2024, 1, 1), 1)
     with pytest.raises(SchemaMismatch, match="wins is missing"):
-        team_features.receive_pushes(spark, write(f"{folder}/narrow", [{"team_name": "a"}]), **places)
+        totals.receive_pushes(spark, write(f"{folder}/narrow", [{"team_name": "a"}]), **places)
     nameless = write(f"{folder}/nameless", [push, {**push, "team_name": None}], TEAM_STATS)
     with pytest.raises(StreamingQueryException, match="null team_name"):
-        team_features.receive_pushes(spark, nameless, **places, every=None).awaitTermination()
+        totals.receive_pushes(spark, nameless, **places, every=None).awaitTermination()
     assert online_table(spark, places["online"]).version() == 0
 
 
 def test_each_request_is_answered_once(spark, awkward_dir, at, thirds, rough_run, check):
     places = at("requests", "answers")
-    stores = {"online": table_path(awkward_dir, "online_stats"), "model": table_path(awkward_dir, "model_trees")}
-    rough_run(predictions.serve_fixtures, places, {"requests": thirds("fixture_requests", "request_id")}, **stores)
+    online, model = table_path(awkward_dir, "online_stats"), table_path(awkward_dir, "model_trees")
+    feeds = {"requests": thirds("fixture_requests", "request_id")}
+    rough_run(predictions.serve_fixtures, places, feeds, online=online, model=model)
     check(read_batches(spark, places["answers"]), SCORE_FIXTURES)
 
 
 def test_predictions_and_outcomes_pair_up_in_either_order(spark, at, thirds, rough_run, check):
     places = at("predictions", "events", "feedback", "waiting")
     first, second, third = thirds("prediction_log", "-prediction_id")
-    feeds = {"predictions": [first, second.union(first), third.union(first)], "events": thirds("match_events")}
+    with_repeats = [first, second.union(first), third.union(first)]
+    feeds = {"predictions": with_repeats, "events": thirds("match_events")}
     rough_run(predictions.pair_outcomes, places, feeds)
     check(read_batches(spark, places["feedback"]), live_sql.STREAM_OUTCOME_FEEDBACK)
 
@@ -161,8 +161,9 @@ def test_answers_given_during_updates_each_come_from_one_whole_version(spark, aw
     assert sorted(row.request_id for row in answers.collect()) == list(range(300))
     assert not spark.streams.active
     for version, table in opened.items():
-        given = rows_of(answers.where(F.col("store_version") == version).drop("store_version", "requested_at"))
+        given = answers.where(F.col("store_version") == version).drop("store_version", "requested_at")
         with duckdb_over(awkward_dir) as connection:
             connection.from_arrow(table.read(version).toArrow()).create_view("online_stats", replace=True)
-            expected = {row["request_id"]: row for row in connection.sql(SCORE_FIXTURES).to_arrow_table().to_pylist()}
-        assert_same_rows(given, [expected[row["request_id"]] for row in given])
+            expected = connection.sql(SCORE_FIXTURES).to_arrow_table().to_pylist()
+        asked = {row.request_id for row in given.collect()}
+        assert_same_rows(rows_of(given), [row for row in expected if row["request_id"] in asked])

@@ -55,7 +55,7 @@ def test_only_a_writers_own_superseded_versions_are_retired(spark, folder, teams
     table = online_table(spark, folder)
     for count in (2, 3, 4):
         table.replace(teams(a=count))
-    assert sorted(path.name for path in Path(folder).glob("version=*")) == ["version=1", "version=4"]
+    assert sorted(path.name for path in Path(folder).glob("*=*")) == ["output_version=1", "output_version=4"]
     assert played(table.read()) == {"a": 4}
 
 
@@ -64,6 +64,8 @@ def test_the_online_store_may_be_a_table_or_an_export(spark, folder, teams):
     export = write(f"{folder}/export", [stats("b", DAY, 2)], TEAM_STATS)
     opened = [read_online(spark, path) for path in (f"{folder}/table", export)]
     assert [(played(rows), version) for rows, version in opened] == [({"a": 1}, 1), ({"b": 2}, 0)]
+    with pytest.raises(ValueError, match="upserts"):
+        open_table(spark, f"{folder}/table")
 
 
 def test_a_period_is_read_without_opening_other_years(spark, folder):

@@ -12,8 +12,10 @@ from formbook.plans.features_sql import LAST_FIVE_FORM
 from formbook.plans.lookups_sql import FIXTURE_REQUEST_ERRORS
 from formbook.plans.shared_sql import SPLIT_MATCHES, key
 from formbook.schemas import ALL_ODDS, PROBABILITIES, RESULTS, SIDES
+from tests.brute_force import as_key, expected_events
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.test_match_files import expected_events
+
+pytestmark = pytest.mark.slow
 
 
 def guessing_loss(train, test):
@@ -41,10 +43,6 @@ def pop_binary_loss(rows):
     return mean(-math.log(row.pop("score") if row["label"] else 1 - row.pop("score")) for row in rows)
 
 
-def as_key(name):
-    return name and name.lower().replace(" ", "_")
-
-
 def test_random_team_split(spark, data_dir):
     splits = dict(datasets.random_team_split(spark, data_dir).collect())
     assert sorted(splits) == sorted(team["team_name"] for team in sql_rows(data_dir, TEAM_LABELS))
@@ -125,8 +123,8 @@ def test_files_to_predictions(spark, sample_dir):
     played = Counter(as_key(event[f"{side}_team"]) for event in expected_events(sample_dir) for side in SIDES)
     invalid = {fault["request_id"] for fault in sql_rows(sample_dir, FIXTURE_REQUEST_ERRORS)}
     answers = sorted(training.files_to_predictions(spark, sample_dir).collect())
-    favour = []
-    for answer, request in zip(answers, sql_rows(sample_dir, "FROM fixture_requests ORDER BY 1"), strict=True):
+    requests, favour = sql_rows(sample_dir, "FROM fixture_requests ORDER BY request_id"), []
+    for answer, request in zip(answers, requests, strict=True):
         counts = [played.get(as_key(request[f"{side}_team"])) for side in SIDES]
         status = "invalid" if request["request_id"] in invalid else "not_found" if None in counts else "ok"
         assert answer[:4] == (request["request_id"], status, *counts)
