@@ -25,13 +25,9 @@ def increments() -> dict[str, Column]:
     }
 
 
-def counter_sums(where: Column | None = None) -> list[Column]:
-    """Aggregates that total a group's sides, or those of them that meet a condition."""
-    counted = F.lit(True) if where is None else where
-    return [
-        F.sum(F.when(counted, step).otherwise(0)).cast("int").alias(name)
-        for name, step in increments().items()
-    ]
+def counter_sums(weight: Column | int = 1) -> list[Column]:
+    """Aggregates that total a group's sides, each counted ``weight`` times."""
+    return [F.sum(step * weight).cast("int").alias(name) for name, step in increments().items()]
 
 
 def running_counters() -> dict[str, Running]:

@@ -17,7 +17,7 @@ from formbook.functions.numbers import nan_to_null
 from formbook.functions.records import record
 from formbook.models.ensemble import LOGISTIC, Ensemble, Signature
 from formbook.models.scoring import class_number, feature_vector
-from formbook.session import in_parallel
+from formbook.session import in_parallel, shuffle_partitions
 from formbook.sources.folders import shared_folder, work_folder
 
 # Boosting passes over the rows once per tree level, so small tables are best served by few tasks.
@@ -97,14 +97,14 @@ def from_mllib(spark: SparkSession, boosters: list[GBTClassificationModel], sign
 
 def _examples(train: DataFrame, signature: Signature, label: Column, size: int) -> DataFrame:
     """Checkpointed feature vectors, laid out by a hash of each row so that seeded sampling is repeatable."""
-    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(size / ROWS_PER_TASK), shuffle_partitions(train.sparkSession))
     return (
         train.select(
             F.xxhash64(*train.columns).alias("ticket"),
             dense_inputs(train, signature).alias("inputs"),
             class_number(signature, label).alias("class_no"),
         )
-        .repartition(min(math.ceil(size / ROWS_PER_TASK), partitions), "ticket")
+        .repartition(tasks, "ticket")
         .sortWithinPartitions("ticket", "inputs", "class_no")
         .select(array_to_vector("inputs").alias("features"), "class_no")
         .checkpoint()

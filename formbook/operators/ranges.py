@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from formbook.session import shuffle_partitions
+
 BLOCKS_PER_PARTITION = 2
 SAMPLES_PER_BLOCK = 32
 # Bounds the sample, the list of cuts and every per-block table, whatever the size of the data.
@@ -45,8 +47,7 @@ class KeyRanges:
         row_count = rows.count() if row_count is None else row_count
         if row_count <= 2 * SAMPLES_PER_BLOCK:
             return whole
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)
+        blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
         fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / row_count)
         sampled = rows.select(*keys, *order).sample(fraction, seed=0)
         ordered = sampled.agg(F.sort_array(F.collect_list(whole._position())).alias("positions"))

@@ -13,7 +13,7 @@ from formbook.sources.keyed_table import online_table
 from formbook.sources.tables import read_table, spread, table_path
 from formbook.streaming import form, predictions, totals
 from formbook.streaming.batches import read_batches
-from formbook.streaming.replay import deliver, deliveries, replay
+from formbook.streaming.replay import deliver, deliveries, replay, state_partitions_for
 
 _BRISK = "200 milliseconds"
 
@@ -31,7 +31,8 @@ def live_snapshot_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_dedup_team_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live team totals that count each event id once."""
     paths = _locations(spark, "events", "online")
-    job = partial(totals.deduplicated_totals, spark, **paths, every=None)
+    stores = state_partitions_for(read_table(spark, sf_dir, "match_events"))
+    job = partial(totals.deduplicated_totals, spark, **paths, every=None, state_partitions=stores)
     replay({paths["events"]: _in_order(spark, sf_dir, "match_events")}, job)
     return online_table(spark, paths["online"]).read()
 
@@ -77,7 +78,8 @@ def stream_outcome_feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
         paths["predictions"]: _in_order(spark, sf_dir, "prediction_log", "prediction_id"),
         paths["events"]: _in_order(spark, sf_dir, "match_events"),
     }
-    replay(feeds, partial(predictions.pair_outcomes, spark, **paths, every=None))
+    stores = state_partitions_for(read_table(spark, sf_dir, "match_events"))
+    replay(feeds, partial(predictions.pair_outcomes, spark, **paths, every=None, state_partitions=stores))
     feedback = read_batches(spark, paths["feedback"])
     return feedback.select("prediction_id", "event_id", "model_version", "actual", "predicted", "log_loss")
 

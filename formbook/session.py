@@ -26,6 +26,11 @@ def build_session(name: str = "formbook", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once and return their results, or raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -29,12 +29,16 @@ def start_batches(
     checkpoint: str,
     every: str | None,
     committed_by: KeyedTable | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with each batch's rows and a label that is the same when the batch is replayed.
 
     Batches start at the interval ``every``; without one, the query takes what has arrived and stops.
     An error in ``handle`` fails the batch, which the next start repeats. A handler whose last step is a
     labelled write to the table ``committed_by`` is not called again for a batch that got that far.
+
+    Streaming state is divided for good on the first start, into ``state_partitions`` or else into the
+    session's number of shuffle partitions.
     """
     spark = stream.sparkSession
 
@@ -50,7 +54,10 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)
-    with _defaults(spark, _STATE_SETTINGS):
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _configured(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -83,12 +90,16 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings while a query starts, which is when it takes its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

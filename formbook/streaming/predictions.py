@@ -13,7 +13,7 @@ from formbook.reports.feedback import gradable, graded
 from formbook.schemas import FIXTURE_REQUESTS, MATCH_EVENTS, PREDICTION_LOG, PROBABILITIES
 from formbook.sources.keyed_table import KeyedTable, read_online
 from formbook.sources.tables import read_stream
-from formbook.streaming.batches import LIVE_INTERVAL, append_batch, cached, start_batches
+from formbook.streaming.batches import LIVE_INTERVAL, append_batch, start_batches
 from formbook.streaming.dedup import first_seen, with_seen_counts
 
 
@@ -56,6 +56,7 @@ def pair_outcomes(
     waiting: str,
     checkpoint: str,
     every: str | None = LIVE_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each prediction to the feedback table once, as soon as its match has a result.
 
@@ -70,9 +71,9 @@ def pair_outcomes(
         known = batch.where(has_result).select("event_id", "actual")
         new = first_seen(batch.where(~has_result).drop("actual"), "prediction_id")
         due = new.unionByName(unpaired.read())
-        with cached(lookup_join(due, known, ["event_id"], "prediction_id")) as looked_up:
-            append_batch(graded(looked_up.where(has_result)), feedback, label)
-            unpaired.replace(looked_up.where(~has_result), label)
+        looked_up = lookup_join(due, known, ["event_id"], "prediction_id")
+        paired = append_batch(graded(looked_up.where(has_result)), feedback, label)
+        unpaired.replace(due.join(paired.select("prediction_id"), "prediction_id", "left_anti"), label)
 
     served = gradable(read_stream(spark, predictions, PREDICTION_LOG))
     results = read_stream(spark, events, MATCH_EVENTS).where(is_decided())
@@ -84,4 +85,4 @@ def pair_outcomes(
         .where(F.col("actual").isNotNull())
     )
     stream = with_seen_counts(served, "prediction_id").unionByName(outcomes, allowMissingColumns=True)
-    return start_batches(stream, pair, checkpoint, every, unpaired)
+    return start_batches(stream, pair, checkpoint, every, unpaired, state_partitions)

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from formbook.session import shuffle_partitions
+
 # Keeps each batch, and so the work that a failure repeats, within bounds however large the table is.
 ROWS_PER_DELIVERY = 1_000_000_000
+ROWS_PER_STATE_STORE = 50_000
 
 
 def deliveries(rows: DataFrame, position: Column, at_least: int = 2) -> list[DataFrame]:
@@ -23,6 +26,11 @@ def deliveries(rows: DataFrame, position: Column, at_least: int = 2) -> list[Dat
     return [rows.where(part) for part in (position <= bounds[0], *inner, position > bounds[-1])]
 
 
+def state_partitions_for(rows: DataFrame) -> int:
+    """How many state stores suit a job that remembers these rows. Each store has a fixed cost per batch."""
+    return min(2 + rows.count() // ROWS_PER_STATE_STORE, shuffle_partitions(rows.sparkSession))
+
+
 def deliver(parts: Mapping[str, DataFrame | None]) -> None:
     """Add rows to the folders that streams are watching."""
     for inbox, rows in parts.items():

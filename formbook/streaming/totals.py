@@ -25,7 +25,7 @@ from formbook.sources.keyed_table import online_table
 from formbook.sources.message_log import stream_log
 from formbook.sources.messages import dead_letters, decode_messages, valid_events
 from formbook.sources.tables import open_table, read_stream
-from formbook.streaming.batches import LIVE_INTERVAL, append_batch, cached, start_batches
+from formbook.streaming.batches import LIVE_INTERVAL, append_batch, start_batches
 from formbook.streaming.dedup import first_seen, with_seen_counts
 
 TIMELY_TOTALS = schema_of(
@@ -69,7 +69,12 @@ def live_totals(
 
 
 def deduplicated_totals(
-    spark: SparkSession, events: str, online: str, checkpoint: str, every: str | None = LIVE_INTERVAL
+    spark: SparkSession,
+    events: str,
+    online: str,
+    checkpoint: str,
+    every: str | None = LIVE_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep totals that count each event id once, however often and however late it is delivered."""
     table = online_table(spark, online)
@@ -80,7 +85,8 @@ def deduplicated_totals(
         table.upsert(merge_totals(gains.unionByName(table.rows_for(team_sides(batch)))), label)
 
     stream = read_stream(spark, events, MATCH_EVENTS).select("event_id", "seq", *PLAY)
-    return start_batches(with_seen_counts(stream, "event_id"), count, checkpoint, every, table)
+    counted = with_seen_counts(stream, "event_id")
+    return start_batches(counted, count, checkpoint, every, table, state_partitions)
 
 
 def timely_totals(
@@ -99,17 +105,12 @@ def timely_totals(
     """
     table = online_table(spark, online, TIMELY_TOTALS)
     is_late = F.datediff("newest_date", "match_date") > grace_days
-    newest = F.max("newest_date").alias("newest_date")
-    per_batch = [*counter_sums(where=~is_late), F.count_if(is_late).alias("late_sides"), newest]
-    over_batches = [*(F.sum(name).alias(name) for name in (*COUNTERS, "late_sides")), newest]
 
     def count(batch: DataFrame, label: str) -> None:
         sides = team_sides(batch)
         stored = table.rows_for(sides)
-        with cached(_with_newest_date(sides, stored)) as dated:
-            append_batch(dated.where(is_late), late, label)
-            gains = dated.groupBy(*TEAM).agg(*per_batch)
-            table.upsert(gains.unionByName(stored).groupBy(*TEAM).agg(*over_batches), label)
+        diverted = append_batch(_with_newest_date(sides, stored).where(is_late), late, label)
+        table.upsert(_totals_without(sides, diverted, stored), label)
 
     stream = read_stream(spark, events, MATCH_EVENTS).select("event_id", "seq", *PLAY)
     return start_batches(stream, count, checkpoint, every, table)
@@ -154,3 +155,18 @@ def _with_newest_date(sides: DataFrame, stored: DataFrame) -> DataFrame:
         "goals_against",
         F.greatest("newest_date", "_in_batch").alias("newest_date"),
     )
+
+
+def _totals_without(sides: DataFrame, diverted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add all sides to the stored totals and take the diverted ones off again, which needs no second sort."""
+    sign = F.col("_sign")
+    signed = sides.withColumn("_sign", F.lit(1)).unionByName(
+        diverted.withColumn("_sign", F.lit(-1)), allowMissingColumns=True
+    )
+    gains = signed.groupBy(*TEAM).agg(
+        *counter_sums(sign),
+        F.count_if(sign < 0).alias("late_sides"),
+        F.max("match_date").alias("newest_date"),
+    )
+    sums = [F.sum(name).alias(name) for name in (*COUNTERS, "late_sides")]
+    return gains.unionByName(stored).groupBy(*TEAM).agg(*sums, F.max("newest_date").alias("newest_date"))
