@@ -80,18 +80,15 @@ class KeyRanges:
     def with_block(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's block, which never decreases along a key's order and is fixed for whole keys.
 
-        The block is the number of cuts up to the row. It is found by bisection, one projection per step,
-        which unlike a loop over an array compiles to generated code.
+        The block is the number of cuts up to the row. Each step of a bisection halves the blocks found so
+        far in a projection of its own, which unlike a loop over an array compiles to generated code.
         """
-        if not self.cuts:
-            return rows.withColumn(name, F.lit(0))
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), self.cut_type))
-        passed, position = F.col(name), F.col("_position")
+        block, position = F.col(name), F.col("_position")
         rows = rows.withColumns({name: F.lit(0), "_position": F.when(self.is_split(), self._position())})
         for bit in reversed(range(len(self.cuts).bit_length())):
-            further = passed + (1 << bit)
-            is_beyond = position >= F.get(cuts, further - 1)
-            rows = rows.withColumn(name, F.when(is_beyond, further).otherwise(passed))
+            midpoints = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            midpoint = F.get(F.from_json(F.lit(f"[{','.join(midpoints)}]"), self.cut_type), block)
+            rows = rows.withColumn(name, 2 * block + F.when(position >= midpoint, 1).otherwise(0))
         return rows.drop("_position")
 
     def condense(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:

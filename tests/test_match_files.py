@@ -79,6 +79,12 @@ def test_publishing_a_folder_is_repeatable_and_keeps_ids_when_files_are_added(sp
     assert publish()[1] == {**message, "seq": 1}
 
 
+def test_a_long_quoted_cell_is_read_whole(spark):
+    text = "\n".join([HEADER, line(home='"' + 'a,""' * 20_000 + '"')])
+    files = spark.createDataFrame([(1, "long.csv", text)], "file_id long, file_name string, csv_text string")
+    assert match_files.parse_files(files).first().home_team == 'a,"' * 20_000
+
+
 def test_a_large_file_is_read_in_splits_with_the_same_result(spark, tmp_path, monkeypatch, settings):
     records = [line(f"{date.fromordinal(738_000 + n):%d/%m/%Y}") if n % 9 else "" for n in range(900)]
     (tmp_path / "large.csv").write_text("\n".join(["\ufeff" + HEADER, *records, "cut"]), encoding="utf-8")

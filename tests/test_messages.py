@@ -63,6 +63,7 @@ def test_layout_escapes_and_absent_optional_fields_are_accepted(spark):
 
 def test_events_survive_encoding_and_decoding(spark):
     events = [event(seq, home=name, odds_max_home=1 / 3e7) for seq, name in enumerate(NAMES)]
+    events.append(event(98, away='"\x01' * 20_000))
     events.append(event(99, result=None, goals=(None, -(2**31))))
     decoded = decode_messages(encode_events(frame(spark, events, MATCH_EVENTS)))
     assert_same_rows(rows_of(valid_events(decoded)), events, tolerance=0)

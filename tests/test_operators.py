@@ -14,7 +14,7 @@ from formbook.operators import quantiles, splits
 from formbook.operators.asof import as_of_join
 from formbook.operators.joins import lookup_join
 from formbook.operators.latest import first_row, last_known_values, last_row
-from formbook.operators.ranges import KeyRanges
+from formbook.operators.ranges import MAX_BLOCKS, KeyRanges
 from formbook.operators.ranking import top_rows
 from formbook.operators.statistics import describe, distribution_shift, profile
 from formbook.operators.windows import (
@@ -83,7 +83,7 @@ def test_windows_reach_across_short_and_empty_blocks(spark):
     ranges = KeyRanges.sample(spark.createDataFrame(series, SERIES), ["key"], ["step"])
     sparse = random.Random(2).sample(series, 24)
     sparse.sort(key=lambda row: row[1])
-    doubled = replace(ranges, cuts=ranges.cuts * 2)
+    doubled = replace(ranges, cuts=tuple(cut for cut in ranges.cuts for _ in range(2)))
     result = windows_over(spark.createDataFrame(sparse, SERIES), doubled, window_columns())
     assert computed_windows(result) == expected_windows(sparse)
 
@@ -97,6 +97,15 @@ def test_large_keys_are_cut_into_even_blocks_and_small_ones_stay_whole(spark):
     assert {row.key for row in blocks if row.block > 0} == {-1}
 
 
+def test_blocks_stay_ordered_and_bounded_in_number_on_a_very_wide_cluster(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "100000"})
+    rows = spark.range(0, 1_500_000, numPartitions=8)
+    blocked = KeyRanges.sample(rows, [], ["id"]).with_block(rows, "block")
+    blocks = blocked.toArrow()["block"].to_numpy()
+    assert set(np.diff(blocks)) == {0, 1}
+    assert blocks[-1] == pytest.approx(MAX_BLOCKS, rel=0.01)
+
+
 def test_numbering_a_whole_table_leaves_no_gaps(spark):
     rows = spark.range(5_000).select((F.col("id") * 7_919 % 5_000).alias("value"))
     result = numbered(rows, KeyRanges.sample(rows, [], ["value"]), "place", first=0)
