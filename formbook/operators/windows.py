@@ -116,7 +116,11 @@ def _lend(
 def _carry(
     result: DataFrame, split: DataFrame, ranges: KeyRanges, running: Mapping[str, Running]
 ) -> DataFrame:
-    """Merge the aggregate of all earlier blocks into each running column."""
+    """Merge the aggregate of all earlier blocks into each running column.
+
+    The window and the broadcast here see one row per block of a cut key: fewer than ``2 * MAX_BLOCKS``
+    rows at any scale.
+    """
     place = {name: f"_place_{number}" for number, name in enumerate([*ranges.keys, _BLOCK])}
     per_block = [column.aggregate(column.value).alias(name) for name, column in running.items()]
     totals = split.groupBy(*place).agg(F.struct(*per_block).alias(_CARRIED))
@@ -125,7 +129,6 @@ def _carry(
     so_far = [column.aggregate(carried[name]).over(earlier).alias(name) for name, column in running.items()]
     summaries = totals.withColumn(_CARRIED, F.struct(*so_far)).withColumnsRenamed(place)
     same_block = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in place.items()]
-    # There is one summary per block of a cut key: fewer than 2 * MAX_BLOCKS rows at any scale.
     return (
         result.join(F.broadcast(summaries), same_block, "left")
         .withColumns({name: column.merge(F.col(name), carried[name]) for name, column in running.items()})

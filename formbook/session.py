@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these settings, nor on the session time zone; they only help at scale.
+# Results never depend on these settings, nor on the session time zone; they only make jobs quicker.
 RECOMMENDED_SETTINGS = {
     # Split a popular team's share of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Training checkpoints its lineage as it goes; drop each checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
