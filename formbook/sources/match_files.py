@@ -46,6 +46,7 @@ AUDIT_COLUMNS = ("file_id", "file_name", "missing_columns", "record_no", "match_
 # Files up to this size are read whole, which takes no shuffle. Larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_FOLDER_GROUPS = 64
 _INTEGERS = ("season", "home_goals", "away_goals")
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
 # A comma, then a cell: either quoted, with "" for a quote, or plain.
@@ -82,8 +83,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
-    """Unpack a table of ``file_id`` and ``csv_text`` into a new folder, one file per row."""
-    files.select("file_id", "csv_text").write.partitionBy("file_id").text(folder)
+    """Unpack a table of ``file_id`` and ``csv_text`` into a new folder, one file per row.
+
+    The files are dealt into groups, so that Spark lists them with one task per group instead of per file.
+    """
+    group = F.pmod(F.hash("file_id"), F.lit(_FOLDER_GROUPS)).alias("group")
+    files.select(group, "file_id", "csv_text").write.partitionBy("group", "file_id").text(folder)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
