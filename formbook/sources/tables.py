@@ -46,13 +46,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{version.folder}")
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute the rows once, into the shared folder, for steps that read them several times.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a measured size.
     """
     folder = f"{work_folder(rows.sparkSession, 'stage')}/rows"
-    _write(rows, folder, partition_by)
+    _write(rows, folder, partition_by, compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -100,8 +100,8 @@ def label_table(spark: SparkSession, column: str, labels: Sequence[str | int]) -
     return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
 
 
-def _write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    rows.write.partitionBy(*partition_by).parquet(folder)
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], compression: str | None = None) -> None:
+    rows.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     if partition_by and not Folder(rows.sparkSession, folder).names("*=*"):
         # Without rows there are no partitions, and so no file to tell readers the schema.
         rows.limit(0).write.mode("append").parquet(folder)
