@@ -65,16 +65,16 @@ class LicenseModel:
         """The uncalibrated log-odds of all families together against the unknown class."""
         return _log_sum_exp(F.slice(margins, 1, len(self.families))) - margins[len(self.families)]
 
-    def prediction(self, margins: Column) -> Column:
+    def prediction(self, margins: Column) -> dict[str, Column]:
         """The likeliest ``family``, its calibrated ``confidence``, and the chance that the class is ``unknown``."""
         known = F.slice(margins, 1, len(self.families))
         unknown = 1 / (1 + F.exp(self.slope * self.known_odds(margins) + self.shift))
         best = F.array_position(known, F.array_max(known)).cast("int") - 1
-        return F.struct(
-            constant(self.families, "array<string>")[best].alias("family"),
-            ((1 - unknown) * F.exp(F.array_max(known) - _log_sum_exp(known))).alias("confidence"),
-            unknown.alias("unknown"),
-        )
+        return {
+            "family": constant(self.families, "array<string>")[best],
+            "confidence": (1 - unknown) * F.exp(F.array_max(known) - _log_sum_exp(known)),
+            "unknown": unknown,
+        }
 
 
 def train_license_model(
@@ -134,15 +134,15 @@ def find_notices(
     # Without a word of the vocabulary the feature vector is zero, and no template can match.
     active = _evaluated(paragraphs, words=_words(F.col("text"))).where(F.exists(words, lambda w: w.isin(*model.words)))
     scored = _evaluated(active, margins=model.margins(_features(words)))
-    predicted = _evaluated(scored, prediction=model.prediction(F.col("margins")))
-    own_templates = F.from_json(F.lit(model.templates), _TEMPLATES)[F.col("prediction.family")]
-    likely = _evaluated(predicted.where(F.col("prediction.unknown") < 0.5), grams=_grams(words))
+    predicted = _evaluated(scored, **model.prediction(F.col("margins")))
+    own_templates = F.from_json(F.lit(model.templates), _TEMPLATES)[F.col("family")]
+    likely = _evaluated(predicted.where(F.col("unknown") < 0.5), grams=_grams(words))
     return _evaluated(likely, template_match=_best_match(F.col("grams"), own_templates)).select(
         F.col("id").alias(id_column),
         "paragraph",
         "text",
-        "prediction.family",
-        "prediction.confidence",
+        "family",
+        "confidence",
         "template_match",
         (F.col("template_match") >= min_match).alias("confirmed"),
     )
