@@ -27,7 +27,6 @@ ODDS_SOURCES = {"ps": PINNACLE_ODDS, "avg": AVG_ODDS, "max": MAX_ODDS}
 IMPLIED_FEATURES = tuple(f"{source}_prob_{result}" for source in ODDS_SOURCES for result in "hda")
 FORM_DIFFERENCES = tuple(f"form_{short}_diff" for short in MEASURES)
 FORM_FEATURES = IMPLIED_FEATURES + both_sides(ROLLING_MEANS) + FORM_DIFFERENCES
-NO_ODDS_FEATURES = both_sides(tuple(TEAM_FEATURES.feature_names))
 
 
 def implied_features() -> list[Column]:
@@ -36,18 +35,18 @@ def implied_features() -> list[Column]:
     return [column.alias(name) for name, column in zip(IMPLIED_FEATURES, columns, strict=True)]
 
 
-def pre_match_requests(matches: DataFrame) -> DataFrame:
+def pre_match_requests(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per side, the lookup that fetches its team's features as of just before match day."""
     just_before = F.timestamp_micros(F.unix_micros("event_timestamp") - LEAK_GUARD // timedelta.resolution)
-    return team_sides(matches).select("seq", "is_home", *TEAM, just_before.alias("event_timestamp"))
+    return team_sides(matches).select("seq", *keep, "is_home", *TEAM, just_before.alias("event_timestamp"))
 
 
 def pre_match_features(
     matches: DataFrame, history: DataFrame, keep: Sequence[str], view: FeatureView = TEAM_TOTALS
 ) -> DataFrame:
     """Exactly one row per match: ``seq``, the kept columns, and both teams' features before match day."""
-    sides = historical_features(pre_match_requests(matches), history, view, ["seq"])
-    return matches.select("seq", *keep).join(pair_sides(sides, view.feature_names), "seq")
+    sides = historical_features(pre_match_requests(matches, keep), history, view, ["seq"])
+    return pair_sides(sides, view.feature_names, keep)
 
 
 def match_dataset(matches: DataFrame, history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -68,12 +68,15 @@ def team_sides(events: DataFrame) -> DataFrame:
     return spelled_sides(with_team_keys(events))
 
 
-def pair_sides(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Back to one row per ``seq``, with each side's columns under the prefix ``home_`` or ``away_``."""
+def pair_sides(sides: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Back to one row per ``seq``, with each side's columns under the prefix ``home_`` or ``away_``.
+
+    The columns to ``keep`` are the match's own, and so the same on both sides.
+    """
     prefixed = [
         F.max(F.when(F.col("is_home") == (side == "home"), F.col(name))).alias(f"{side}_{name}")
         for side in SIDES
         for name in columns
     ]
     # A match's sides seldom share a task, so aggregating ahead of the shuffle would be wasted work.
-    return sides.select("seq", "is_home", *columns).repartition("seq").groupBy("seq").agg(*prefixed)
+    return sides.select("seq", *keep, "is_home", *columns).repartition("seq").groupBy("seq", *keep).agg(*prefixed)

@@ -10,6 +10,7 @@ from formbook.operators.windows import running_max, windows_over
 
 _VERSION = "_version"
 _IS_REQUEST = "_is_request"
+_COPY = "_copy"
 
 
 def as_of_join(
@@ -35,14 +36,11 @@ def as_of_join(
         F.lit(False).alias(_IS_REQUEST),
         F.struct(F.col(time).alias(matched_time), *values).alias(_VERSION),
     )
-
-    def timeline(known: DataFrame) -> DataFrame:
-        return requests.withColumn(_IS_REQUEST, F.lit(True)).unionByName(known, allowMissingColumns=True)
-
-    def one_per_moment(known: DataFrame) -> DataFrame:
-        return known.groupBy(*keys, time, _IS_REQUEST).agg(F.max(_VERSION).alias(_VERSION))
-
-    ranges = KeyRanges.sample(timeline(versions), keys, [time, _IS_REQUEST, *request_id])
-    merged = timeline(ranges.condense(versions, one_per_moment))
-    answered = windows_over(merged, ranges, {_VERSION: running_max(F.col(_VERSION))})
+    # The copy number lets a cut part any number of history rows of one moment. The summaries go without
+    # it, and so count all those rows before the cut, which does a maximum no harm.
+    told_apart = versions.withColumn(_COPY, F.monotonically_increasing_id())
+    timeline = requests.withColumn(_IS_REQUEST, F.lit(True)).unionByName(told_apart, allowMissingColumns=True)
+    contributing = timeline.limit(0).unionByName(versions, allowMissingColumns=True)
+    ranges = KeyRanges.sample(timeline, keys, [time, _IS_REQUEST, *request_id, _COPY])
+    answered = windows_over(timeline, ranges, {_VERSION: running_max(F.col(_VERSION))}, contributing)
     return answered.where(_IS_REQUEST).select(*requests.columns, f"{_VERSION}.*")

@@ -21,6 +21,13 @@ SAMPLES_PER_BLOCK = 32
 # Bounds the sample, the list of cuts and every per-block table, whatever the size of the data.
 MAX_BLOCKS = 32_768
 
+# Sampled values come back into a plan as JSON, which by default would cut times to milliseconds.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 @dataclass(frozen=True)
 class KeyRanges:
@@ -54,7 +61,7 @@ class KeyRanges:
         candidates = (
             ordered.select(F.posexplode("positions").alias("rank", "position"))
             .where((F.col("rank") + 1) % SAMPLES_PER_BLOCK == 0)
-            .select("position.key_hash", F.to_json("position"))
+            .select("position.key_hash", F.to_json("position", EXACT_JSON))
             .collect()
         )
         # A key met by a single cut spans less than two blocks, which one task can take.
@@ -87,7 +94,7 @@ class KeyRanges:
         rows = rows.withColumns({name: F.lit(0), "_position": F.when(self.is_split(), self._position())})
         for bit in reversed(range(len(self.cuts).bit_length())):
             midpoints = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
-            midpoint = F.get(F.from_json(F.lit(f"[{','.join(midpoints)}]"), self.cut_type), block)
+            midpoint = F.get(F.from_json(F.lit(f"[{','.join(midpoints)}]"), self.cut_type, EXACT_JSON), block)
             rows = rows.withColumn(name, 2 * block + F.when(position >= midpoint, 1).otherwise(0))
         return rows.drop("_position")
 

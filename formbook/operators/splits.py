@@ -7,8 +7,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.ranges import KeyRanges
+from formbook.operators.joins import lookup_join
+from formbook.operators.ranges import EXACT_JSON, KeyRanges
 from formbook.operators.windows import numbered
+from formbook.sources.tables import stage
 
 SPLIT = "data_split"
 TRAIN, TEST = "train", "test"
@@ -17,7 +19,6 @@ TRAIN_SHARE = 0.8
 # The most rows that are sorted in one task to find the cut; more are ranked in blocks.
 SORTABLE_ROWS = 100_000
 _LOTTERY_BITS = 10
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def time_split(
@@ -49,6 +50,16 @@ def numbered_time_split(
     return ranked.withColumn(SPLIT, _split_name(F.col("row_no") < _train_size(total, train_share)))
 
 
+def time_split_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], train_share: float = TRAIN_SHARE
+) -> DataFrame:
+    """Mark the first ``floor(train_share * n)`` of each key's rows as train. The last order column is unique."""
+    sizes = stage(rows.groupBy(*keys).agg(train_size_of(F.count("*"), train_share).alias("_train_size")))
+    ranked = numbered(rows, KeyRanges.sample(rows, keys, order), "_place")
+    sized = lookup_join(ranked, sizes, keys, order[-1], like=rows)
+    return sized.withColumn(SPLIT, _split_name(F.col("_place") <= F.col("_train_size"))).drop("_place", "_train_size")
+
+
 def random_split(rows: DataFrame, key: str, train_share: float = TRAIN_SHARE, seed: int = 42) -> DataFrame:
     """Draw exactly ``floor(train_share * n)`` train rows by a seeded hash of their unique ``key``.
 
@@ -81,5 +92,5 @@ def _row_at(rows: DataFrame, size: int, place: int) -> Column:
     else:
         ranked = numbered(rows, KeyRanges.sample(rows, [], rows.columns, size), "_place", first=0)
         found = ranked.where(F.col("_place") == place)
-    [(text,)] = found.select(F.to_json(F.struct(*rows.columns), _EXACT_JSON)).collect()
-    return F.from_json(F.lit(text), rows.schema, _EXACT_JSON)
+    [(text,)] = found.select(F.to_json(F.struct(*rows.columns), EXACT_JSON)).collect()
+    return F.from_json(F.lit(text), rows.schema, EXACT_JSON)

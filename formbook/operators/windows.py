@@ -69,13 +69,21 @@ def with_windows(
 
 
 def numbered(rows: DataFrame, ranges: KeyRanges, name: str, first: int = 1) -> DataFrame:
-    """Number each key's rows in order, without gaps."""
+    """Number each key's rows in order, without gaps. Without keys, the result's partitions are in that order."""
     counted = windows_over(rows, ranges, {name: running_sum(F.lit(1))})
     return counted.withColumn(name, F.col(name) + (first - 1))
 
 
-def windows_over(rows: DataFrame, ranges: KeyRanges, columns: Mapping[str, Running | Sliding]) -> DataFrame:
-    """Like :func:`with_windows`, for ranges that have been chosen already."""
+def windows_over(
+    rows: DataFrame,
+    ranges: KeyRanges,
+    columns: Mapping[str, Running | Sliding],
+    contributing: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`with_windows`, for ranges that have been chosen already.
+
+    If only some rows add to the running aggregates, naming them as ``contributing`` saves reading the others twice.
+    """
     blocked = ranges.with_block(rows, _BLOCK).withColumn(_BORROWED, F.lit(False))
     window = Window.partitionBy(*ranges.keys, _BLOCK).orderBy(*ranges.order)
     within_block = {name: column.over(window) for name, column in columns.items()}
@@ -88,9 +96,13 @@ def windows_over(rows: DataFrame, ranges: KeyRanges, columns: Mapping[str, Runni
         blocked = blocked.unionByName(_lend(split, ranges, behind, along=F.asc, against=F.desc))
     if (ahead := max((frame.end for frame in frames), default=0)) > 0:
         blocked = blocked.unionByName(_lend(split, ranges, ahead, along=F.desc, against=F.asc))
+    if not ranges.keys:
+        blocked = blocked.repartitionById(len(ranges.cuts) + 1, _BLOCK)
     result = blocked.withColumns(within_block).where(~F.col(_BORROWED))
 
     if running := {name: column for name, column in columns.items() if isinstance(column, Running)}:
+        if contributing is not None:
+            split = ranges.with_block(contributing.where(ranges.is_split()), _BLOCK)
         result = _carry(result, split, ranges, running)
     return result.drop(_BLOCK, _BORROWED)
 
@@ -118,16 +130,22 @@ def _carry(
 ) -> DataFrame:
     """Merge the aggregate of all earlier blocks into each running column.
 
-    The window and the broadcast here see one row per block of a cut key: fewer than ``2 * MAX_BLOCKS``
-    rows at any scale.
+    The window and the broadcast here see at most three rows per cut, and so ``3 * MAX_BLOCKS`` at any scale.
     """
     place = {name: f"_place_{number}" for number, name in enumerate([*ranges.keys, _BLOCK])}
     per_block = [column.aggregate(column.value).alias(name) for name, column in running.items()]
     totals = split.groupBy(*place).agg(F.struct(*per_block).alias(_CARRIED))
-    earlier = Window.partitionBy(*ranges.keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    along = Window.partitionBy(*ranges.keys).orderBy(_BLOCK)
     carried = F.col(_CARRIED)
-    so_far = [column.aggregate(carried[name]).over(earlier).alias(name) for name, column in running.items()]
-    summaries = totals.withColumn(_CARRIED, F.struct(*so_far)).withColumnsRenamed(place)
+    so_far = [column.aggregate(carried[name]).over(along).alias(name) for name, column in running.items()]
+    # A summary serves the following blocks, up to the next one that has a total or else past the key's last.
+    last_served = F.coalesce(F.lead(_BLOCK).over(along), F.col(_BLOCK) + ranges.blocks_of_key())
+    summaries = (
+        totals.withColumns({_CARRIED: F.struct(*so_far), "_last_served": last_served})
+        .withColumn(_BLOCK, F.explode(F.sequence(F.col(_BLOCK) + 1, "_last_served")))
+        .drop("_last_served")
+        .withColumnsRenamed(place)
+    )
     same_block = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in place.items()]
     return (
         result.join(F.broadcast(summaries), same_block, "left")

@@ -34,6 +34,7 @@ def both_sides(names: tuple[str, ...]) -> tuple[str, ...]:
 
 
 MATCH_FEATURES = both_sides(COUNTERS) + PINNACLE_ODDS
+NO_ODDS_FEATURES = both_sides(COUNTERS + FORM_COUNTERS)
 
 
 def schema_of(**types: DataType) -> StructType:
@@ -75,6 +76,10 @@ TEAM_STATS = schema_of(
     team_name=StringType(), **dict.fromkeys(COUNTERS, IntegerType()), event_timestamp=TimestampType()
 )
 
+TEAM_FORM = schema_of(
+    team_name=StringType(), **dict.fromkeys(COUNTERS + FORM_COUNTERS, IntegerType()), event_timestamp=TimestampType()
+)
+
 FIXTURE_REQUESTS = schema_of(
     request_id=LongType(),
     requested_at=TimestampType(),

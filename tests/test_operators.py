@@ -136,6 +136,17 @@ def test_as_of_join_equals_a_search_of_the_history(spark):
     assert sorted(joined.collect()) == [(*request, *search(*request[1:])) for request in requests]
 
 
+@pytest.mark.parametrize("micros", [20_000_000, 19_999_999])
+def test_requests_and_updates_at_one_instant_are_shared_out(spark, settings, micros):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(200_000).select("id", F.lit("hot").alias("key"), F.timestamp_micros(F.lit(micros)).alias("time"))
+    history = rows.select("key", "time", F.when(F.col("id") == 100_000, 7).alias("x"))
+    joined = as_of_join(rows, history, keys=["key"], time="time", values=["x"], request_id=["id"])
+    tasks = joined.groupBy(F.spark_partition_id(), "x").count().collect()
+    assert {task.x for task in tasks} == {7}
+    assert max(task["count"] for task in tasks) < 200_000 / 5
+
+
 @pytest.mark.parametrize("threshold", ["-1", "10MB"])
 def test_lookup_join_equals_a_plain_join_and_shares_out_a_large_key(spark, settings, threshold):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": "false"})

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from formbook.features.datasets import match_dataset
 from formbook.plans import datasets, evaluation, features, lookups, reports, serving, store
+from formbook.sources.tables import read_tables
 
 
 def plan_of(rows):
@@ -32,7 +34,7 @@ def plan(spark, sample_dir, settings):
 def test_ordered_features_are_partitioned_by_block_and_stay_in_the_jvm(plan, settings, query):
     settings({"spark.sql.shuffle.partitions": "400"})
     text = plan(query)
-    assert re.search(r"Exchange hashpartitioning\([^)]*_block", text)
+    assert re.search(r"Exchange (hashpartitioning|shufflepartitionidpassthrough)\([^)]*_block", text)
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", text)
 
 
@@ -44,6 +46,17 @@ def test_projections_take_one_scan_and_no_shuffle(plan, query):
     assert text.count("FileScan") == 1 and "Exchange" not in text
 
 
+def match_features(spark, folder):
+    return match_dataset(*read_tables(spark, folder, "match_events", "team_stats"))
+
+
+@pytest.mark.parametrize("query", [lookups.point_in_time_join, match_features])
+def test_a_point_in_time_join_reads_its_requests_once_and_its_history_twice(plan, settings, query):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    text = plan(query)
+    assert text.count("FileScan") == 3 and "SortMergeJoin" not in text
+
+
 def test_filters_and_column_choices_reach_the_scan(plan):
     text = plan(reports.season_goal_means)
     assert "PushedFilters: [In(result, [A,D,H])]" in text
