@@ -1,7 +1,6 @@
 """Match events as log messages: encoding, and decoding that never fails a job."""
 
-import operator
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,8 @@ _FIELD_TYPES = {field: MATCH_EVENTS[name].dataType for name, field in FIELDS.ite
 _PAYLOAD = schema_of(**_FIELD_TYPES | {"matchDate": StringType()})
 
 
-def encode_events(events: DataFrame) -> DataFrame:
-    """Log messages keyed by home team, with null fields left out.
+def encode_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Log messages keyed by home team, with null fields left out, beside the columns to ``keep``.
 
     The match day serves as the send time, so encoding the same events again gives the same messages.
     """
@@ -29,6 +28,7 @@ def encode_events(events: DataFrame) -> DataFrame:
         F.col("home_team").alias("msg_key"),
         F.to_json(fields, {"ignoreNullFields": "true"}).alias("payload"),
         utc_midnight("match_date").alias("sent_at"),
+        *keep,
     )
 
 
@@ -43,12 +43,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Split the result with :func:`valid_events` and :func:`dead_letters`.
     """
     payload = F.col("payload")
-    lacks_field = reduce(operator.or_, (F.col(name).isNull() for name in payloads.REQUIRED))
-    fault = F.coalesce(
-        F.when(is_blank(payload), payloads.EMPTY),
-        payloads.structural_fault(payload),
-        F.when(lacks_field, payloads.MISSING_FIELD),
-    )
+    fault = F.when(is_blank(payload), payloads.EMPTY).otherwise(payloads.structural_fault(payload))
     reason = F.coalesce("reason", F.when(F.col("match_date").isNull(), payloads.BAD_DATE))
     judged = _typed(_with_fields(messages).withColumn("reason", once(fault))).withColumn("reason", reason)
     # Only dead letters need the original message, which would double the size of every event.
@@ -67,7 +62,8 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
-    return messages.select("*", F.inline_outer(F.array(F.from_json("payload", _PAYLOAD))).alias(*FIELDS))
+    parsed = F.from_json("payload", _PAYLOAD, payloads.STRICT_JSON)
+    return messages.select("*", F.inline_outer(F.array(parsed)).alias(*FIELDS))
 
 
 def _typed(fields: DataFrame) -> DataFrame:

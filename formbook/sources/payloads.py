@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formbook.functions.numbers import is_finite
+from formbook.functions.records import record
+from formbook.functions.text import parse_iso_date
 from formbook.schemas import ALL_ODDS, MATCH_EVENTS
 
 # Why a payload is not an event. Where several reasons apply, the first is given.
@@ -27,60 +30,75 @@ REQUIRED = ("event_id", "match_date", "match_time", "country", "league", "home_t
 STRINGS = (*REQUIRED, "result")
 INTEGERS = ("season", "home_goals", "away_goals")
 
+# Spark's parser accepts more than JSON unless told otherwise, and gives up on long numbers.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
+
 
 def structural_fault(payload: Column) -> Column:
-    """What is wrong with a payload's syntax, field names or types; null if they are sound.
+    """What is wrong with a payload's syntax, field names or values; null if they are sound.
+
+    A field may be repeated. Every occurrence must then be sound, so that their order never changes the
+    verdict, and the last one gives the value. A number too large for a double is of the wrong type.
 
-    A pattern recognizes ordinary payloads several times faster than their types can be worked out, so
-    only the few others are examined field by field. Whether an ordinary payload has all required fields
-    is left to its reader.
+    Examining a payload field by field defines the verdict. A pattern recognizes, several times faster,
+    payloads in the producer's own layout in which that could find nothing but a bad date. Their date is
+    left to the reader, which parses it anyway.
     """
-    return F.when(~payload.rlike(_ordinary_pattern()), _examine(payload))
+    return F.when(~payload.rlike(_ordinary_pattern()), examine(payload))
+
+
+def examine(payload: Column) -> Column:
+    """The first reason that applies to a payload that is not blank, or null."""
+    required = F.lit([FIELDS[name] for name in REQUIRED])
+
+    def first_fault(members: Column) -> Column:
+        def found(reason: str) -> Column:
+            return F.array_contains(members["verdict"], reason)
+
+        return (
+            F.when(members.isNull(), MALFORMED)
+            .when(found(UNKNOWN_FIELD), UNKNOWN_FIELD)
+            .when(found(MISSING_FIELD) | (F.size(F.array_except(required, members["field"])) > 0), MISSING_FIELD)
+            .when(found(WRONG_TYPE), WRONG_TYPE)
+            .when(found(BAD_DATE), BAD_DATE)
+        )
+
+    def judged(member: Column) -> Column:
+        return record(field=member["key"], verdict=_verdict(member["key"], member["value"]))
+
+    # Going through a one-element array works the verdicts out once for all the tests.
+    return F.transform(F.array(F.transform(_members(payload), judged)), first_fault)[0]
 
 
 def _ordinary_pattern() -> str:
-    """A flat object of known fields with fitting types and numbers of modest size."""
+    """A flat object of the required and any optional fields, once each, in order and with fitting types."""
     space = r"[ \t\n\r]*+"
     integer = r"-?(?:0|[1-9][0-9]{0,8}+)"
     number = integer + r"(?:\.[0-9]{1,20}+)?"
     string = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
-    def members(names: Iterable[str], value: str) -> str:
-        fields = "|".join(FIELDS[name] for name in names)
-        return f'"(?:{fields})":{space}(?:{value}|null)'
+    def member(name: str) -> str:
+        value = string if name in STRINGS else integer if name in INTEGERS else number
+        opening = f',{space}"{FIELDS[name]}":{space}'
+        return opening + value if name in REQUIRED else f"(?:{opening}(?:{value}|null))?+"
 
-    member = "|".join([members(ALL_ODDS, number), members(STRINGS, string), members(INTEGERS, integer)])
-    comma_or_end = rf'(?:,(?={space}")|(?={space}\}}))'
-    return rf"\A\{{(?:{space}(?:{member}){comma_or_end})++{space}\}}\z"
+    return rf"\A\{{{''.join(map(member, FIELDS)).removeprefix(',')}{space}\}}\z"
 
 
-def _examine(payload: Column) -> Column:
-    required = F.lit([FIELDS[name] for name in REQUIRED])
-
-    def first_fault(verdicts: Column) -> Column:
-        given = F.map_keys(F.map_filter(verdicts, lambda _, verdict: verdict != "null"))
-        return (
-            F.when(verdicts.isNull(), MALFORMED)
-            .when(F.array_contains(F.map_values(verdicts), UNKNOWN_FIELD), UNKNOWN_FIELD)
-            .when(F.size(F.array_except(required, given)) > 0, MISSING_FIELD)
-            .when(F.array_contains(F.map_values(verdicts), WRONG_TYPE), WRONG_TYPE)
-        )
-
-    # Going through a one-element array works the verdicts out once for all four tests.
-    verdicts = F.transform_values(_sole_object(payload), _verdict)
-    return F.transform(F.array(verdicts), first_fault)[0]
+def _members(payload: Column) -> Column:
+    """The payload's fields and values, repeated ones included; null unless it is exactly one JSON object.
 
+    Spark's parser stops after the first value and would overlook text behind it. The payload is therefore
+    parsed as the head of an array whose next element must turn out to hold its own hash.
+    """
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"'), seal, F.lit('":0}]'))
+    parsed = F.from_json(sealed, "array<map<string, variant>>", STRICT_JSON)
 
-def _sole_object(payload: Column) -> Column:
-    """The payload's fields as a map; null unless it is exactly one JSON object.
+    def first_if_alone(objects: Column) -> Column:
+        return F.when(F.map_keys(F.get(objects, 1)) == F.array(seal), F.map_entries(objects[0]))
 
-    Spark's parsers stop after the first value and would overlook text behind it. The payload is
-    therefore parsed as the head of an array whose next element must turn out to be its own hash.
-    """
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_alone = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(is_alone, F.try_variant_get(sealed, "$[0]", "map<string, variant>"))
+    return F.transform(F.array(parsed), first_if_alone)[0]
 
 
 def _verdict(field: Column, value: Column) -> Column:
@@ -90,12 +108,13 @@ def _verdict(field: Column, value: Column) -> Column:
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)
     fits = (
         F.when(is_among(INTEGERS), (kind == "BIGINT") & value.try_cast("int").isNotNull())
-        .when(is_among(ALL_ODDS), kind.isin("BIGINT", "DECIMAL", "DOUBLE"))
+        .when(is_among(ALL_ODDS), kind.isin("BIGINT", "DECIMAL", "DOUBLE") & is_finite(value.try_cast("double")))
         .otherwise(kind == "STRING")
     )
     return (
         F.when(~is_among(FIELDS), UNKNOWN_FIELD)
-        .when(value.isNull() | F.is_variant_null(value), "null")
-        .when(fits, "sound")
-        .otherwise(WRONG_TYPE)
+        .when(value.isNull() | F.is_variant_null(value), F.when(is_among(REQUIRED), MISSING_FIELD).otherwise("sound"))
+        .when(~fits, WRONG_TYPE)
+        .when(is_among(["match_date"]) & parse_iso_date(value.try_cast("string")).isNull(), BAD_DATE)
+        .otherwise("sound")
     )

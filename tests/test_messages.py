@@ -1,6 +1,7 @@
 """The JSON message format. The broken payloads are made up for the tests."""
 
 import json
+import random
 from datetime import date
 
 import pytest
@@ -31,6 +32,7 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
             *(payload_of(MATCH, oddsAvgDraw=value) for value in ("3.1", "NaN", False, [])),
             payload_of(MATCH, result=1, matchDate="soon"),
             payload_of(MATCH, eventId=7),
+            GOOD.replace("1.5", "1e999"),
         ],
         "bad_date": [payload_of(MATCH, matchDate=d) for d in ("", "14/05/2023", "2023-02-30", "2023-5-4")],
     }
@@ -61,6 +63,35 @@ def test_layout_escapes_and_absent_optional_fields_are_accepted(spark):
     }
 
 
+def test_white_space_field_order_and_the_length_of_a_number_never_change_the_reason(spark):
+    chance, sound = random.Random(4), [(name, json.dumps(value)) for name, value in json.loads(GOOD).items()]
+    extras = {
+        None: [[], [("season", "7")], [("homeTeam", '"Fir City"')], [("result", "null")]],
+        "unknown_field": [[("report", "1"), ("report", "1")]],
+        "missing_field": [[("league", "null")]],
+        "wrong_type": [[("season", '"7"')], [("oddsMaxHome", "-1e999")]],
+        "bad_date": [[("matchDate", '"2023-02-30"')]],
+    }
+    numbers = {"2023": ["2023", "1000000000"], "1.5": ["1.5", "1.5" + "0" * 1_500, "15e-1", "12345678901.5"]}
+
+    def spelled(members):
+        gaps = chance.choice([[""], ["", " ", "\n\t"]])
+        members = chance.choice([members, chance.sample(members, len(members))])
+        fields = [(f'"{name}"', ":", chance.choice(numbers.get(text, [text]))) for name, text in members]
+        tokens = ["{", *[token for field in fields for token in (",", *field)][1:], "}", ""]
+        return "".join(chance.choice(gaps) + token for token in tokens)
+
+    cases = [(spelled(sound + more), reason) for reason, own in extras.items() for more in own for _ in range(60)]
+    decoded = decode_messages(frame(spark, [message(seq, text) for seq, (text, _) in enumerate(cases)], MESSAGE_LOG))
+    assert sorted(decoded.select("seq", "reason").collect()) == [(seq, case[1]) for seq, case in enumerate(cases)]
+    assert {row.odds_avg_home for row in valid_events(decoded).collect()} == {1.5, 12345678901.5}
+
+
+def test_the_last_of_a_repeated_field_gives_the_value(spark):
+    repeated = frame(spark, [message(1, GOOD[:-1] + ', "season": 7, "result": null}')], MESSAGE_LOG)
+    assert valid_events(decode_messages(repeated)).select("season", "result").collect() == [(7, None)]
+
+
 def test_events_survive_encoding_and_decoding(spark):
     events = [event(seq, home=name, odds_max_home=1 / 3e7) for seq, name in enumerate(NAMES)]
     events.append(event(98, away='"\x01' * 20_000))
@@ -71,13 +102,16 @@ def test_events_survive_encoding_and_decoding(spark):
 
 def test_topic_records_map_to_messages_and_back(spark):
     sent = midnight(date(2025, 1, 1))
-    records = [(b"ash", "São".encode(), part, offset, sent) for offset in (0, 7) for part in (0, 1)]
-    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    records = [(b"ash", "São".encode(), part, offset, sent, None) for offset in (0, 7) for part in (0, 1)]
+    headers = "array<struct<key: string, value: binary>>"
+    schema = f"key binary, value binary, partition int, offset long, timestamp timestamp, headers {headers}"
     messages = message_log.from_kafka(spark.createDataFrame(records, schema))
     positions = [row.seq for row in messages.collect()]
     assert messages.dtypes == frame(spark, [], MESSAGE_LOG).dtypes
     assert positions == sorted(set(positions))
-    assert message_log.to_kafka(messages).first().asDict() == {"key": "ash", "value": "São"}
+    assert message_log.to_kafka(messages).first() == ("ash", "São", [("seq", b"0")])
+    resent = message_log.to_kafka(messages).selectExpr("*", "3 AS partition", "99L AS offset", "now() AS timestamp")
+    assert [row.seq for row in message_log.from_kafka(resent).collect()] == positions
 
 
 def test_topic_addresses():
@@ -88,9 +122,9 @@ def test_topic_addresses():
 
 
 def test_push_payload(spark):
-    row = frame(spark, [stats('são_"b"\t', date(2024, 11, 10), 38, None, 10, 8, 65, 40)], TEAM_STATS)
+    row = frame(spark, [stats('são_"b"\t', date(2021, 3, 9), 27, None, 4, 6, 51, 33)], TEAM_STATS)
     assert row.select(push_payload()).first()[0] == (
         '{"push_source_name":"team_stats_push_source","df":{"team_name":["são_\\"b\\"\\t"],'
-        '"matches_played":[38],"wins":[null],"draws":[10],"losses":[8],"goals_for":[65],'
-        '"goals_against":[40],"event_timestamp":["2024-11-10T00:00:00Z"]},"to":"online_and_offline"}'
+        '"matches_played":[27],"wins":[null],"draws":[4],"losses":[6],"goals_for":[51],'
+        '"goals_against":[33],"event_timestamp":["2021-03-09T00:00:00Z"]},"to":"online_and_offline"}'
     )
