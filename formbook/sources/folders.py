@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ class Folder:
     """A folder addressed by a path or URI, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -27,9 +29,44 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if the name is taken."""
-        self._files.create(self._path_type(self._path, name), False).close()
+    def has(self, pattern: str) -> bool:
+        """Whether any path below this folder matches a glob pattern."""
+        return bool(self._files.globStatus(self._path_type(self._path, pattern)))
+
+    def hidden_files(self) -> list[str]:
+        """The files that Spark's readers pass over, because a part of their path starts with ``_`` or ``.``."""
+        found, depth = set(), 1
+        while self.has("/".join("*" * depth)):
+            for hidden in range(depth):
+                found.update(self.names("/".join("[_.]*" if part == hidden else "*" for part in range(depth))))
+            depth += 1
+        return sorted(name for name in found if self._files.getFileStatus(self._path_type(self._path, name)).isFile())
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Create a small file, failing if the name is taken."""
+        with closing(self._files.create(self._path_type(self._path, name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path_type(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def copy(self, name: str, target: str) -> None:
+        """Copy one file to a new path, on any file system."""
+        source, settings = self._path_type(self._path, name), self._files.getConf()
+        path, tools = self._path_type(target), getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._files, source, path.getFileSystem(settings), path, False, False, settings)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry that the caller wrote its final name, which must be free."""
+        source, target = self._path_type(self._path, name), self._path_type(self._path, new_name)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"{target.toString()} could not be created; is another writer at work?")
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set the modification time of a file that the caller wrote."""
+        self._files.setTimes(self._path_type(self._path, name), epoch_millis, -1)
 
     def remove(self, name: str) -> None:
         """Remove one entry. Callers pass only names that they generated and wrote themselves."""

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.functions.times import utc_date, utc_midnight
+from formbook.sources.batch_folders import finished_folders, has_batches
 from formbook.sources.folders import Folder, work_folder
-from formbook.sources.versions import add_version, current_folder
+from formbook.sources.versions import add_version, complete_versions, current_folder
+
+MAX_BYTES_SETTING = "spark.formbook.maxBytesPerBatch"
 
 _TIME = "event_timestamp"
 _YEAR = "event_year"
@@ -31,13 +34,26 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a job's output, or of any other Parquet file or folder."""
-    return spark.read.parquet(current_folder(spark, path))
+    """The finished rows of a job's or a stream's output, or those of any other Parquet file or folder."""
+    if not has_batches(spark, path):
+        return spark.read.parquet(current_folder(spark, path))
+    segments, batches, _ = finished_folders(spark, path)
+    if not segments and not batches:
+        raise FileNotFoundError(f"no batch of {path} has finished")
+    return spark.read.parquet(*segments, *batches)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that are in a folder or arrive there later."""
-    return spark.readStream.schema(schema).parquet(current_folder(spark, folder))
+    """The rows of the Parquet files that are in or below a folder or arrive there later, oldest file first.
+
+    A batch takes whole files, up to ``spark.formbook.maxBytesPerBatch`` if the session sets that.
+    """
+    if complete_versions(spark, folder):
+        raise ValueError(f"{folder} is an output that jobs replace; a stream needs a folder that only grows")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if limit := spark.conf.get(MAX_BYTES_SETTING, None):
+        reader = reader.option("maxBytesPerTrigger", limit)
+    return reader.parquet(folder)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

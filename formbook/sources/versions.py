@@ -43,7 +43,7 @@ def add_version(spark: SparkSession, path: str, write: Callable[[str], None], la
     """Let ``write`` create a new folder, then make that the output's current version."""
     version = Version(max(_begun(spark, path), default=0) + 1, label)
     write(f"{path}/{version.folder}")
-    Folder(spark, f"{path}/{MARKERS}").touch(version.marker)
+    Folder(spark, f"{path}/{MARKERS}").write_text(version.marker)
     return version
 
 

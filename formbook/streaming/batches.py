@@ -6,10 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from formbook.sources.folders import Folder
+from formbook.sources.batch_folders import BATCH, batch_label
 from formbook.sources.keyed_table import KeyedTable
 from formbook.sources.tables import empty_table, open_table, write_table
-from formbook.sources.versions import MARKERS, Version, complete_versions
+from formbook.sources.versions import complete_versions
 
 LIVE_INTERVAL = "10 seconds"
 
@@ -20,7 +20,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BATCH = "batch="
 
 
 def start_batches(
@@ -43,7 +42,7 @@ def start_batches(
     spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
-        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number:010d}"
+        label = batch_label(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         # Spark turns adaptive execution off for stateful queries. Rejoining the caller's session
         # restores it, and with it the splitting of skewed joins.
         with cached(empty_table(spark, batch.schema).union(batch)) as rows:
@@ -72,23 +71,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def append_batch(rows: DataFrame, table: str, label: str) -> DataFrame:
     """Add a batch's rows to a table, unless an earlier attempt has done so, and return them as stored."""
-    spark, partition = rows.sparkSession, f"{table}/{_BATCH}{label}"
+    spark, partition = rows.sparkSession, f"{table}/{BATCH}{label}"
     if complete_versions(spark, partition):
         return open_table(spark, partition)
     return write_table(rows, partition)
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of all batches that have been added to a table in full."""
-    folders = []
-    for name in Folder(spark, table).names(f"{_BATCH}*/{MARKERS}/*"):
-        partition, _, marker = name.split("/")
-        folders.append(f"{table}/{partition}/{Version.from_marker(marker).folder}")
-    if not folders:
-        raise FileNotFoundError(f"no batch has been added to {table}")
-    return spark.read.parquet(*folders)
-
-
 @contextmanager
 def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings while a query starts, which is when it takes its own copy of them."""
