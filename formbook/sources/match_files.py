@@ -4,16 +4,17 @@ Spark's CSV source applies one header to all files and cannot tell a cut record
 the files are read as lines and split with string functions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.records import once
 from formbook.functions.text import parse_day_first_date, parse_integer, parse_number, trimmed_or_null
-from formbook.operators.joins import lookup_join
-from formbook.operators.ranges import KeyRanges
-from formbook.operators.windows import numbered
 from formbook.schemas import ALL_ODDS, MATCH_EVENTS
-from formbook.sources.folders import Folder
+from formbook.sources.folders import Folder, work_folder
 from formbook.sources.tables import spread, stage
 
 # The header under which the download site lists each event column.
@@ -43,12 +44,11 @@ INCOMPLETE, BAD_DATE = "incomplete", "bad_date"
 # The record columns that audits and the quarantine use.
 AUDIT_COLUMNS = ("file_id", "file_name", "missing_columns", "record_no", "match_date", "reason", "line")
 
-# Files up to this size are read whole, which takes no shuffle. Larger ones are read in splits.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 _FOLDER_GROUPS = 64
 _INTEGERS = ("season", "home_goals", "away_goals")
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
+# What Hadoop's writers leave beside their output.
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS|_temporary/.*|\.[^/]*\.crc)$")
 # A comma, then a cell: either quoted, with "" for a quote, or plain.
 _CELL = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 
@@ -64,22 +64,17 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all UTF-8 files in and below a folder, as from :func:`parse_files`.
 
     A file's id is the number of the ``file_id=<n>`` folder it lies in, or else a hash of its name.
-    Either way it stays the same when other files are added.
+    Either way it stays the same when other files are added. Files of any size are read in splits.
     """
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    name = F.substr(path, F.lit(len(Folder(spark, folder).absolute_path.rstrip("/")) + 2))
-    declared_id = F.regexp_extract(name, r"file_id=(-?[0-9]+)/", 1).try_cast("long")
-    identity = [F.coalesce(declared_id, F.xxhash64(name)).alias("file_id"), name.alias("file_name")]
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    lines = _lines_of_texts(files.where(is_small).select(*identity, text.alias("csv_text")))
-    if not files.where(~is_small).select("_metadata.file_size").isEmpty():
-        splits = spark.read.text(folder, recursiveFileLookup=True).where(~is_small)
-        lines = lines.unionByName(_lines_of_splits(splits, identity))
-    return _records(lines)
+    lines, names = _read_lines(spark, folder)
+    if hidden := [name for name in Folder(spark, folder).hidden_files() if not _BOOKKEEPING.search(name)]:
+        more_lines, more_names = _read_hidden_lines(spark, folder, hidden)
+        lines, names = lines.union(more_lines), names.union(more_names)
+    # The generated id orders the lines within a split; staging fixes it for all later reads.
+    numbered = _lines_of_splits(stage(lines.withColumn("arrival", F.monotonically_increasing_id())), names)
+    declared_id = F.regexp_extract("file_name", r"file_id=(-?[0-9]+)/", 1)
+    file_id = F.coalesce(F.when(declared_id != "", declared_id.try_cast("long")), F.xxhash64("file_name"))
+    return _records(numbered.withColumn("file_id", file_id))
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
@@ -109,7 +104,7 @@ def valid_records(records: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """The rejected records: where each came from, why it failed, and its text."""
     rejected = records.where(F.col("reason").isNotNull())
-    return rejected.select("file_id", "file_name", "record_no", "reason", "line")
+    return rejected.select("file_id", "file_name", F.col("record_no").cast("long"), "reason", "line")
 
 
 def audit_files(records: DataFrame) -> DataFrame:
@@ -135,24 +130,60 @@ def _lines_of_texts(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_splits(splits: DataFrame, identity: list[Column]) -> DataFrame:
-    # The generated id orders the lines within a split; staging fixes it for all later reads.
-    lines = stage(
-        splits.select(
-            *identity,
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("arrival"),
-            F.col("value").alias("line"),
-        ).where(F.col("line") != "")
+def _read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each ``line`` with its ``file_name`` and ``split``, and the names of all files, empty ones too."""
+    root = Folder(spark, folder).absolute_path.rstrip("/")
+
+    def name_of(uri: str) -> Column:
+        path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(root) + 2)).alias("file_name")
+
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    split = F.col("_metadata.file_block_start").alias("split")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
+    lines = text.select(name_of("_metadata.file_path"), split, F.make_valid_utf8("value").alias("line"))
+    return lines, listed.select(name_of("uri"))
+
+
+def _read_hidden_lines(spark: SparkSession, folder: str, names: list[str]) -> list[DataFrame]:
+    """The same for the rare files whose names no Spark reader opens, from copies under escaped names."""
+    copies = work_folder(spark, "hidden")
+    for name in names:
+        escaped = re.sub("(?<![^/])[_.]", lambda first: f"%{ord(first[0]):X}", quote(name))
+        Folder(spark, folder).copy(name, f"{copies}/{escaped}")
+    return [rows.withColumn("file_name", F.url_decode("file_name")) for rows in _read_lines(spark, copies)]
+
+
+def _lines_of_splits(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Number the records of each split, counting on from the earlier splits of its file."""
+    part, opens_file = ["file_name", "split"], F.col("split") == 0
+    first_line = F.min_by("line", "arrival")
+    of_file = Window.partitionBy("file_name").orderBy("split")
+    splits = stage(
+        lines.groupBy(*part)
+        .agg(
+            F.when(opens_file, F.min("arrival")).alias("header_at"),
+            F.when(opens_file, _cells(_without_byte_order_mark(first_line))).alias("header"),
+            (F.count_if(F.col("line") != "") - (opens_file & (first_line != "")).cast("int")).alias("records"),
+        )
+        .select(
+            *part,
+            "header_at",
+            "records",
+            F.first(_places(F.col("header"))).over(of_file).alias("places"),
+            (F.sum("records").over(of_file) - F.col("records")).alias("earlier"),
+        )
     )
-    lines = numbered(lines, KeyRanges.sample(lines, ["file_id"], ["split", "arrival"]), "record_no", first=0)
-    headers = stage(
-        lines.where(F.col("record_no") == 0)
-        .select("file_id", _cells(_without_byte_order_mark(F.col("line"))).alias("header"))
-        .select("file_id", _places(F.col("header")).alias("places"))
+    is_record = (F.col("line") != "") & ~F.col("arrival").eqNullSafe(F.col("header_at"))
+    record_no = F.col("earlier") + F.row_number().over(Window.partitionBy(*part).orderBy("arrival"))
+    body = lines.join(splits, part).where(is_record).select("file_name", "places", record_no.alias("record_no"), "line")
+    without_records = (
+        splits.unionByName(names, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.coalesce(F.max("places"), F.lit([0] * len(HEADERS))).alias("places"), F.sum("records").alias("records"))
+        .where(F.coalesce("records", F.lit(0)) == 0)
     )
-    body = lookup_join(lines.where(F.col("record_no") > 0), headers, ["file_id"], "record_no")
-    return body.select("file_id", "file_name", "places", "record_no", "line")
+    return body.unionByName(without_records.drop("records"), allowMissingColumns=True)
 
 
 def _without_byte_order_mark(line: Column) -> Column:

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from formbook.jobs import ingest
 from formbook.plans.ingest import match_file_audit, publish_match_files, typed_events
 from formbook.sources import match_files
@@ -56,7 +58,7 @@ def test_every_valid_record_is_published_in_date_order(spark, data_dir):
         assert row.items() <= event.items()
 
 
-def test_publishing_a_folder_is_repeatable_and_keeps_ids_when_files_are_added(spark, tmp_path):
+def test_publishing_a_folder_again_appends_only_what_is_new(spark, tmp_path):
     files, log, quarantine = tmp_path / "down loads", f"{tmp_path}/log", f"{tmp_path}/quarantine"
     (files / "2023").mkdir(parents=True)
     good = line(home='"São, ""B"""', season="2012/13", goals=" 3 ")
@@ -70,13 +72,16 @@ def test_publishing_a_folder_is_repeatable_and_keeps_ids_when_files_are_added(sp
     [message] = publish()
     sent = json.loads(message["payload"])
     assert sent.items() >= {"homeTeam": 'São, "B"', "season": 0, "homeGoals": 3}.items()
-    assert sorted(open_table(spark, quarantine).drop("file_id").collect()) == [
+    assert publish() == [message]
+    (files / "earlier.csv").write_text(f"{HEADER}\n{line('01/01/2020')}\n")
+    first, second = publish()
+    (files / "earlier.csv").write_text(f"{HEADER}\n{line('01/01/2020')}\n{line('01/01/2020')}\n")
+    *unchanged, third = publish()
+    assert unchanged == [first, second] and (first, second["seq"], third["seq"]) == (message, 1, 2)
+    assert sorted(open_table(spark, quarantine).drop("file_id", "load").collect()) == [
         ("2023/first half.csv", 2, "bad_date", records[1]),
         ("2023/first half.csv", 3, "incomplete", records[3]),
     ]
-    assert publish() == [message]
-    (files / "earlier.csv").write_text(f"{HEADER}\n{line('01/01/2020')}\n")
-    assert publish()[1] == {**message, "seq": 1}
 
 
 def test_a_long_quoted_cell_is_read_whole(spark):
@@ -85,12 +90,30 @@ def test_a_long_quoted_cell_is_read_whole(spark):
     assert match_files.parse_files(files).first().home_team == 'a,"' * 20_000
 
 
-def test_a_large_file_is_read_in_splits_with_the_same_result(spark, tmp_path, monkeypatch, settings):
+@pytest.mark.parametrize("split_bytes", ["5000", "128MB"])
+def test_every_file_is_accounted_for_at_any_split_size(spark, tmp_path, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
     records = [line(f"{date.fromordinal(738_000 + n):%d/%m/%Y}") if n % 9 else "" for n in range(900)]
-    (tmp_path / "large.csv").write_text("\n".join(["\ufeff" + HEADER, *records, "cut"]), encoding="utf-8")
-    (tmp_path / "small.csv").write_text(f"{HEADER}\n{line()}")
-    whole = rows_of(match_files.read_folder(spark, str(tmp_path)))
-    monkeypatch.setattr(match_files, "WHOLE_FILE_BYTES", 1_000)
-    settings({"spark.sql.files.maxPartitionBytes": "5000"})
-    assert len(whole) == 802
-    assert_same_rows(rows_of(match_files.read_folder(spark, str(tmp_path))), whole)
+    mark, small = "\N{ZERO WIDTH NO-BREAK SPACE}", f"{HEADER}\n{line()}"
+    texts = {
+        "large.csv": "\r\n".join([mark + HEADER, *records, "cut"]),
+        "blank first.csv": "\n".join(["", HEADER, *records]),
+        "header only.csv": HEADER + "\n" * 20_000,
+        "zero.csv": "",
+        "mark.csv": mark,
+        **dict.fromkeys(["small.csv", "_2023.csv", ".a+b 100%.csv", "_old/2019.csv", "new/_1.csv"], small),
+        "_zero.csv": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_bytes(text.encode())
+    files, log, quarantine = (f"{tmp_path}/{name}" for name in ("files", "log", "quarantine"))
+
+    found = match_files.read_folder(spark, files)
+    archive = spark.createDataFrame(list(texts.items()), ["file_name", "csv_text"])
+    parsed = match_files.parse_files(archive.selectExpr("xxhash64(file_name) AS file_id", "*"))
+    assert_same_rows(rows_of(found), rows_of(parsed))
+    assert match_files.audit_files(found).count() == len(texts)
+    ingest.publish(spark, files, log, quarantine)
+    kinds = [type(record) for text in texts.values() for record in csv_records(text)[1]]
+    assert [open_table(spark, path).count() for path in (log, quarantine)] == [kinds.count(dict), kinds.count(str)]
