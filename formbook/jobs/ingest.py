@@ -12,6 +12,7 @@ from formbook.reports.feed import first_deliveries
 from formbook.schemas import MATCH_EVENTS
 from formbook.session import in_parallel
 from formbook.sources.keyed_table import KeyedTable
+from formbook.sources.loads import append_load, read_loads
 from formbook.sources.match_files import (
     AUDIT_COLUMNS,
     audit_files,
@@ -19,7 +20,7 @@ from formbook.sources.match_files import (
     rejected_records,
     valid_records,
 )
-from formbook.sources.message_log import read_log, write_log
+from formbook.sources.message_log import append_log, logged_events, read_log
 from formbook.sources.messages import dead_letters, decode_messages, encode_events, valid_events
 from formbook.sources.tables import open_table, stage, write_table
 
@@ -35,16 +36,30 @@ def audit(spark: SparkSession, files: str, quarantine: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, files: str, log: str, quarantine: str) -> None:
-    """Publish every valid CSV record as a JSON event, in date order, and set the others aside."""
+    """Append the valid CSV records to the log as JSON events, in date order, and set the others aside.
+
+    Each call is one load, and earlier messages keep their positions. A record is known by its file, its
+    number there and its text, and is published once. So repeating a load adds nothing, and a folder or
+    file that has grown adds only its new records.
+    """
     records = stage(read_records(spark, files))
 
-    def write_messages() -> None:
-        events = valid_records(records)
+    def append_messages() -> None:
+        events, logged = valid_records(records), logged_events(spark, log)
+        [last] = logged.agg(F.max("seq")).first()
+        if last is not None:
+            events = stage(events.join(logged.select("event_id"), "event_id", "left_anti"))
         ranges = KeyRanges.sample(events, [], ["match_date", "seq"])
-        ordered = numbered(events, ranges, "position", first=0).withColumn("seq", F.col("position"))
-        write_log(encode_events(ordered), log)
+        ordered = numbered(events, ranges, "position", first=0 if last is None else last + 1)
+        append_log(encode_events(ordered.withColumn("seq", F.col("position")), ["event_id"]), log)
+
+    def append_rejects() -> None:
+        rejected = rejected_records(records)
+        known = read_loads(spark, quarantine, rejected.schema)
+        new = rejected.join(known, ["file_id", "record_no", "line"], "left_anti")
+        append_load(new.select(*rejected.columns), quarantine)
 
-    in_parallel(spark, write_messages, lambda: write_table(rejected_records(records), quarantine))
+    in_parallel(spark, append_messages, append_rejects)
 
 
 def decode(spark: SparkSession, log: str, events: str, rejects: str) -> None:

@@ -29,7 +29,7 @@ def publish_match_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = work_folder(spark, "publish")
     write_folder(spread(read_table(spark, sf_dir, "match_files"), "file_id"), f"{work}/files")
     ingest.publish(spark, f"{work}/files", f"{work}/log", f"{work}/quarantine")
-    return with_event(open_table(spark, f"{work}/log")).select(
+    return with_event(read_log(spark, f"{work}/log")).select(
         F.col("seq").alias("log_position"),
         "msg_key",
         "payload",

@@ -1,41 +1,63 @@
-"""The message log: a folder of Parquet files, or a topic written ``kafka://host:port/topic``.
+"""The message log: a folder of Parquet files that only grows, or a topic written ``kafka://host:port/topic``.
 
 Topics need Spark's Kafka connector on the class path.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from formbook.schemas import MESSAGE_LOG
-from formbook.sources.tables import read_stream, spread, write_table
+from formbook.schemas import MESSAGE_LOG, schema_of
+from formbook.sources.loads import append_load, read_loads
+from formbook.sources.payloads import FIELDS
+from formbook.sources.tables import read_stream, spread
 from formbook.sources.versions import current_folder
 
+MAX_MESSAGES_SETTING = "spark.formbook.maxMessagesPerBatch"
+
 _KAFKA = "kafka://"
 _PARTITION_BITS = 16
+_POSITION_HEADER = "seq"
+# A folder keeps each event's id beside its payload, so that a load can tell cheaply what is new.
+_LEDGER = schema_of(seq=LongType(), event_id=StringType())
 
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
     """All messages from the start of the log to its present end."""
     if not location.startswith(_KAFKA):
-        return spread(spark.read.schema(MESSAGE_LOG).parquet(current_folder(spark, location)), "seq")
-    reader = spark.read.format("kafka").options(startingOffsets="earliest", endingOffsets="latest")
+        stored = spark.read.schema(MESSAGE_LOG).parquet(current_folder(spark, location), recursiveFileLookup=True)
+        return spread(stored, "seq")
+    reader = spark.read.format("kafka").options(startingOffsets="earliest", includeHeaders=True)
     return from_kafka(reader.options(**kafka_options(location, "subscribe")).load())
 
 
 def stream_log(spark: SparkSession, location: str) -> DataFrame:
-    """The messages as a stream, from the checkpointed position or else from the start."""
+    """The messages as a stream, from the checkpointed position or else from the start.
+
+    ``spark.formbook.maxBytesPerBatch`` bounds a folder's batches, and ``...maxMessagesPerBatch`` a topic's.
+    """
     if not location.startswith(_KAFKA):
         return read_stream(spark, location, MESSAGE_LOG)
-    reader = spark.readStream.format("kafka").options(startingOffsets="earliest")
+    reader = spark.readStream.format("kafka").options(startingOffsets="earliest", includeHeaders=True)
+    if limit := spark.conf.get(MAX_MESSAGES_SETTING, None):
+        reader = reader.option("maxOffsetsPerTrigger", limit)
     return from_kafka(reader.options(**kafka_options(location, "subscribe")).load())
 
 
-def write_log(messages: DataFrame, location: str) -> None:
-    """Replace a folder's messages, or append to a topic."""
+def logged_events(spark: SparkSession, location: str) -> DataFrame:
+    """The ``seq`` and ``event_id`` of what has been published so far."""
+    if not location.startswith(_KAFKA):
+        return read_loads(spark, location, _LEDGER)
+    event_id = F.get_json_object("payload", f"$.{FIELDS['event_id']}")
+    return read_log(spark, location).select("seq", event_id.alias("event_id"))
+
+
+def append_log(messages: DataFrame, location: str) -> None:
+    """Add messages, which have an ``event_id`` and whose partitions are in ``seq`` order, to the log's end."""
     if location.startswith(_KAFKA):
         to_kafka(messages).write.format("kafka").options(**kafka_options(location, "topic")).save()
     else:
-        write_table(messages.select(*MESSAGE_LOG.names), location)
+        append_load(messages.select(*MESSAGE_LOG.names, "event_id"), location)
 
 
 def kafka_options(location: str, topic_option: str) -> dict[str, str]:
@@ -47,9 +69,15 @@ def kafka_options(location: str, topic_option: str) -> dict[str, str]:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Connector records as log messages; ``seq`` is unique and rises within each partition."""
+    """Connector records as log messages.
+
+    ``seq`` is the position in the record's header. Records of other producers get one from their offset,
+    which is unique among them and rises within each partition.
+    """
+    header = F.get(F.filter("headers", lambda own: own["key"] == _POSITION_HEADER), 0)
+    from_offset = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.coalesce(header["value"].cast("string").try_cast("long"), from_offset).alias("seq"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("sent_at"),
@@ -57,5 +85,6 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Log messages as connector records."""
-    return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+    """Log messages as connector records, each with its position as decimal text in a header."""
+    position = F.struct(F.lit(_POSITION_HEADER).alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return messages.select("msg_key", "payload", F.array(position)).toDF("key", "value", "headers")
