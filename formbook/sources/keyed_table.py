@@ -1,35 +1,52 @@
 """A Parquet table with one row per key and all-or-nothing upserts, which serves as the online store."""
 
+import json
 import time
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.operators.latest import last_row
 from formbook.schemas import TEAM_STATS
 from formbook.sources.folders import Folder
-from formbook.sources.tables import empty_table, open_table
+from formbook.sources.tables import empty_table, open_table, stage
 from formbook.sources.versions import MARKERS, Version, add_version, complete_versions
 
-# After this many upserts the table is written out in full, which keeps reads cheap.
+# Into how many buckets a table is divided when it is created or replaced; by default one for each core.
+BUCKETS_SETTING = "spark.formbook.onlineBuckets"
+# After this many upserts a bucket is written out in full, which keeps reads cheap.
 CHANGES_PER_SNAPSHOT = 8
 # How long a running stream leaves its superseded versions to readers that may still be using them.
 RETENTION_SECONDS = 3600
 
-_SNAPSHOT, _CHANGES = "snapshot.", "changes."
+_UPSERT = "upsert."
+_LAYOUT = "_layout.json"
+_BUCKET, _LAYER = "key_bucket", "_layer"
+
+
+class _Layout(NamedTuple):
+    """The number of buckets, and per bucket the version folders of its snapshot and its later changes."""
+
+    buckets: int
+    layers: dict[str, list[str]]
 
 
 class KeyedTable:
     """A table for one writer at a time and any number of readers.
 
-    An upsert writes just the changed rows as a new version, which readers lay over the last snapshot.
+    Rows lie in buckets by a hash of ``bucket_by``, by default all keys. An upsert writes just the changed
+    rows, which readers lay over their bucket's last snapshot. Neither it nor a lookup opens other buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self.keys, self.bucket_by = list(keys), list(bucket_by or keys)
         self._written_here: dict[Version, float] = {}
 
     def version(self) -> int:
@@ -38,64 +55,91 @@ class KeyedTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this label is complete, so that a replay of it can be skipped."""
-        return any(version.label in (_SNAPSHOT + batch, _CHANGES + batch) for version in self._versions())
+        return any(version.label == _UPSERT + batch for version in self._versions())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest. Later writes do not affect the result."""
-        folders = [f"{self.path}/{layer.folder}" for layer in self._layers(version)]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        snapshot, *changes = (self.spark.read.schema(self.schema).parquet(folder) for folder in folders)
-        if not changes:
-            return snapshot
-        return self._overlay(snapshot, changes[0] if len(changes) == 1 else self._newest(changes))
+        layout = self._layout(version)
+        return self._read(layout, layout.layers)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in ``wanted``."""
-        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The stored rows whose ``bucket_by`` values occur in ``wanted``."""
+        layout = self._layout()
+        stored = self._read(layout, self._buckets_of(wanted, layout))
+        return stored.join(wanted.select(*self.bucket_by).distinct(), self.bucket_by, "left_semi")
 
     def replace(self, rows: DataFrame, batch: str = "job") -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, _SNAPSHOT + batch)
-
-    def upsert(self, rows: DataFrame, batch: str = "job") -> None:
-        """Insert the rows, one per key, in place of any stored rows of the same keys."""
-        if 0 < len(self._layers()) <= CHANGES_PER_SNAPSHOT:
-            self._commit(rows, _CHANGES + batch)
-        else:
-            self.replace(self._overlay(self.read(), rows.select(*self.schema.names)), batch)
+        self._commit(rows, self._layout(0), batch)
+
+    def upsert(self, rows: DataFrame, batch: str = "job", removing: DataFrame | None = None) -> None:
+        """Insert the rows, one per key, in place of stored rows of the same keys, and drop those of ``removing``."""
+        layout, rows = self._layout(), rows.select(*self.schema.names)
+        rewritten = set() if removing is None else self._buckets_of(removing, layout)
+        crowded = {bucket for bucket, layers in layout.layers.items() if len(layers) > CHANGES_PER_SNAPSHOT}
+        if rewritten or crowded:
+            rows = stage(rows)
+            rewritten |= crowded & self._buckets_of(rows, layout)
+            stored = self._read(layout, rewritten)
+            if removing is not None:
+                stored = stored.join(removing.select(*self.keys), self.keys, "left_anti")
+            rows = self._overlay(stored, rows)
+        kept = {bucket: layers for bucket, layers in layout.layers.items() if bucket not in rewritten}
+        self._commit(rows, layout._replace(layers=kept), batch)
+
+    def _bucket(self, layout: _Layout) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(layout.buckets))
+
+    def _buckets_of(self, rows: DataFrame, layout: _Layout) -> set[str]:
+        """The folder names of the stored buckets that these rows belong in."""
+        numbers = rows.agg(F.collect_set(self._bucket(layout))).first()[0] if layout.layers else []
+        return {f"{_BUCKET}={number}" for number in numbers} & layout.layers.keys()
+
+    def _read(self, layout: _Layout, buckets: Collection[str]) -> DataFrame:
+        folders = [[f"{self.path}/{layer}/{bucket}" for layer in layout.layers[bucket]] for bucket in buckets]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        snapshots = self.spark.read.schema(self.schema).parquet(*(own[0] for own in folders))
+        if not (later := [folder for own in folders for folder in own[1:]]):
+            return snapshots
+        changes = self.spark.read.schema(StructType([*self.schema]).add(_LAYER, "integer")).parquet(*later)
+        newest = last_row(changes, self.keys, [_LAYER]) if max(map(len, folders)) > 2 else changes
+        return self._overlay(snapshots, newest.drop(_LAYER))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes.select(*self.keys), self.keys, "left_anti")
         return changes.unionByName(kept)
 
-    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
-        layers = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(changes))
-        return last_row(reduce(DataFrame.union, layers), self.keys, ["_layer"]).drop("_layer")
-
     def _versions(self) -> list[Version]:
-        versions = complete_versions(self.spark, self.path)
-        return [version for version in versions if version.label.startswith((_SNAPSHOT, _CHANGES))]
-
-    def _layers(self, until: int | None = None) -> list[Version]:
-        """The last snapshot up to a version, and the changes after it."""
-        versions = [version for version in self._versions() if until is None or version.number <= until]
-        start = max((v.number for v in versions if v.label.startswith(_SNAPSHOT)), default=0)
-        return [version for version in versions if version.number >= start]
-
-    def _commit(self, rows: DataFrame, label: str) -> None:
-        writer = rows.select(*self.schema.names).to(self.schema).write
-        version = add_version(self.spark, self.path, writer.parquet, label)
-        self._written_here[version] = time.monotonic()
+        return [version for version in complete_versions(self.spark, self.path) if version.label.startswith(_UPSERT)]
+
+    def _layout(self, until: int | None = None) -> _Layout:
+        if versions := [version for version in self._versions() if until is None or version.number <= until]:
+            return _Layout(*json.loads(Folder(self.spark, f"{self.path}/{versions[-1].folder}").read_text(_LAYOUT)))
+        cores = self.spark.sparkContext.defaultParallelism
+        return _Layout(int(self.spark.conf.get(BUCKETS_SETTING, None) or cores), {})
+
+    def _commit(self, rows: DataFrame, base: _Layout, batch: str) -> None:
+        """Write the rows as one more layer of their buckets."""
+        placed = {_BUCKET: self._bucket(base), _LAYER: F.lit(self.version() + 1)}
+        bucketed = rows.select(*self.schema.names).to(self.schema).withColumns(placed).hint("rebalance", _BUCKET)
+
+        def write(path: str) -> None:
+            bucketed.write.partitionBy(_BUCKET).parquet(path)
+            folder, layer = Folder(self.spark, path), path.rpartition("/")[2]
+            added = {bucket: [*base.layers.get(bucket, []), layer] for bucket in folder.names(f"{_BUCKET}=*")}
+            folder.write_text(_LAYOUT, json.dumps(_Layout(base.buckets, base.layers | added)))
+
+        self._written_here[add_version(self.spark, self.path, write, _UPSERT + batch)] = time.monotonic()
         self._retire_own_versions()
 
     def _retire_own_versions(self) -> None:
-        """Remove what this object wrote before a snapshot that has outlived the retention time."""
+        """Remove what this object wrote and no reader has needed for the retention time."""
         horizon = time.monotonic() - RETENTION_SECONDS
-        aged = [version for version, written in self._written_here.items() if written <= horizon]
-        settled = max((version.number for version in aged if version.label.startswith(_SNAPSHOT)), default=0)
-        for version in aged:
-            if version.number < settled:
+        if aged := sorted(version for version, written in self._written_here.items() if written <= horizon):
+            needed = {aged[-1].folder, *chain.from_iterable(self._layout(aged[-1].number).layers.values())}
+            for version in (version for version in aged if version.folder not in needed):
                 Folder(self.spark, f"{self.path}/{MARKERS}").remove(version.marker)
                 Folder(self.spark, self.path).remove(version.folder)
                 del self._written_here[version]
@@ -106,8 +150,8 @@ def online_table(spark: SparkSession, path: str, schema: StructType = TEAM_STATS
     return KeyedTable(spark, path, schema, ["team_name"])
 
 
-def read_online(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+def read_online(spark: SparkSession, path: str, schema: StructType = TEAM_STATS) -> tuple[DataFrame, int]:
     """The current features and their version, from an online table or, as version 0, a Parquet export."""
-    table = online_table(spark, path)
+    table = online_table(spark, path, schema)
     version = table.version()
     return (table.read(version) if version else open_table(spark, path)), version

@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from formbook.jobs import store
 from formbook.schemas import TEAM_STATS
 from formbook.sources import keyed_table
-from formbook.sources.folders import shared_folder, work_folder
+from formbook.sources.batch_folders import batch_label, compact_batches, finished_folders
+from formbook.sources.folders import Folder, shared_folder, work_folder
 from formbook.sources.keyed_table import online_table, read_online
 from formbook.sources.tables import open_table, read_period, write_by_year, write_table
+from formbook.streaming.batches import append_batch
 from tests.builders import frame, stats, write
 
 DAY = date(2024, 1, 1)
@@ -37,6 +40,52 @@ def test_upserts_show_through_changes_and_snapshots(spark, folder, teams, monkey
     assert played(table.rows_for(teams(b=0, z=0))) == {"b": 7}
 
 
+def test_one_key_opens_and_rewrites_only_its_bucket(spark, folder, teams, settings, monkeypatch):
+    settings({keyed_table.BUCKETS_SETTING: "16"})
+    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 1)
+    table = online_table(spark, folder)
+    table.replace(teams(**{f"team{number}": 0 for number in range(300)}))
+    table.upsert(teams(team7=1))
+    [bucket] = (path.name for path in Path(folder).glob("output_version=2/key_bucket=*"))
+    others = {file: file.read_bytes() for file in Path(folder).rglob("*.parquet") if file.parent.name != bucket}
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    for count in (2, 3):
+        table.upsert(teams(team7=count))
+        assert played(table.rows_for(teams(team7=0))) == {"team7": count}
+    assert len(others) == 15
+    assert {path.name for path in Path(folder).glob("output_version=[34]/key_bucket=*")} == {bucket}
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert sorted(played(table.read()).values()) == [0] * 299 + [3]
+
+
+def test_removed_keys_stay_away(spark, folder, teams):
+    table = online_table(spark, folder)
+    table.upsert(teams(a=1, b=1, c=1))
+    table.upsert(teams(a=2))
+    table.upsert(teams(c=2), removing=teams(a=0, z=0))
+    assert played(table.read()) == {"b": 1, "c": 2}
+    table.upsert(teams(), removing=teams(b=0, c=0))
+    assert played(table.read()) == {}
+
+
+def test_batch_jobs_see_a_streams_rows_once_after_a_crash_and_after_compaction(spark, folder, teams, monkeypatch):
+    history = f"{folder}/history"
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(Folder, "write_text", None)
+        append_batch(teams(a=1), history, batch_label("one", 0))
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, history)
+    for number, name in enumerate("abcde"):
+        append_batch(teams(**{name: 1}), history, batch_label("two" if name == "c" else "one", number))
+        if name in "bd":
+            compact_batches(spark, history)
+    assert [len(own) for own in finished_folders(spark, history)[:2]] == [2, 1]
+    compacted = store.compact(spark, history, f"{folder}/compact")
+    assert dict(compacted.select("team_name", "source_rows").collect()) == dict.fromkeys("abcde", 1)
+
+
 def test_a_failed_write_is_invisible_and_readers_keep_their_version(spark, folder, teams):
     table = online_table(spark, folder)
     table.upsert(teams(a=1), "first")
