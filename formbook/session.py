@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_MAX_THREADS = 16
+
 # Results never depend on these settings, nor on the session time zone; they only make jobs quicker.
 RECOMMENDED_SETTINGS = {
     # Split a popular team's share of a join even where that costs another shuffle.
@@ -35,6 +37,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once and return their results, or raise the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -6,6 +6,7 @@ The upsert comes last and marks the batch as done.
 """
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,10 @@ from formbook.operators.latest import last_row
 from formbook.operators.windows import running_max, with_windows
 from formbook.schemas import COUNTERS, MATCH_EVENTS, TEAM_STATS, schema_of
 from formbook.session import in_parallel
-from formbook.sources.folders import Folder
 from formbook.sources.keyed_table import online_table
 from formbook.sources.message_log import stream_log
 from formbook.sources.messages import dead_letters, decode_messages, valid_events
-from formbook.sources.tables import open_table, read_stream
+from formbook.sources.tables import read_stream
 from formbook.streaming.batches import LIVE_INTERVAL, append_batch, start_batches
 from formbook.streaming.dedup import first_seen, with_seen_counts
 
@@ -126,19 +126,22 @@ def receive_pushes(
 ) -> StreamingQuery:
     """Take pushed feature updates into both stores.
 
-    Online, the row that has counted the most matches wins, so repeated and late pushes do no harm.
+    Online, the row that has counted the most matches wins, so repeated and late pushes do no harm. A file
+    that does not fit the declared features fails its batch before either store is written.
     """
     table = online_table(spark, online)
 
-    def store(rows: DataFrame, label: str) -> None:
-        append_batch(rows, history, label)
+    def check(file: str) -> None:
+        TEAM_TOTALS.check(spark.read.parquet(unquote(file)).schema)
+
+    def store(batch: DataFrame, label: str) -> None:
+        # A stream reads an absent column as nulls, so only the files themselves can tell.
+        in_parallel(spark, *(partial(check, file) for file in batch.agg(F.collect_set("file_path")).first()[0]))
+        rows = append_batch(TEAM_TOTALS.scan(batch).select(*TEAM_STATS.names), history, label)
         contenders = rows.unionByName(table.rows_for(rows))
         table.upsert(last_row(contenders, TEAM, ["matches_played", "event_timestamp"]), label)
 
-    # A stream would read an absent column as nulls, so the files already delivered are checked first.
-    if Folder(spark, pushes).names("*.parquet"):
-        TEAM_TOTALS.check(open_table(spark, pushes).schema)
-    stream = TEAM_TOTALS.scan(read_stream(spark, pushes, TEAM_STATS)).select(*TEAM_STATS.names)
+    stream = read_stream(spark, pushes, TEAM_STATS).select("*", "_metadata.file_path")
     return start_batches(stream, store, checkpoint, every, table)
 
 
