@@ -1,21 +1,22 @@
 """Requests to predict a match: validation and model input. Faults become values, never failures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.features.lookup import join_both_teams, known_teams
 from formbook.functions.records import once, record
 from formbook.functions.text import parse_number
-from formbook.schemas import PINNACLE_ODDS
+from formbook.schemas import MATCH_FEATURES, PINNACLE_ODDS
 
-REQUEST_FIELDS = ("home_team", "away_team", *PINNACLE_ODDS)
 OK, INVALID, NOT_FOUND = "ok", "invalid", "not_found"
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
-    """Type the odds, and list each request's faulty fields in ``problems``."""
-    typed = {name: F.col(name) for name in REQUEST_FIELDS}
-    typed |= {odd: parse_number(F.col(odd).cast("string")) for odd in PINNACLE_ODDS}
+def check_requests(requests: DataFrame, needed_odds: Sequence[str] = PINNACLE_ODDS) -> DataFrame:
+    """Type the needed odds, and list each request's faulty fields in ``problems``."""
+    typed = {name: F.col(name) for name in ("home_team", "away_team")}
+    typed |= {odd: parse_number(F.col(odd).cast("string")) for odd in needed_odds}
     problems = [
         F.when(
             F.col("_typed")[name].isNull(),
@@ -25,9 +26,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
                 sent_value=F.col(name).cast("string"),
             ),
         )
-        for name in REQUEST_FIELDS
+        for name in typed
     ]
-    odds = {odd: F.col("_typed")[odd] for odd in PINNACLE_ODDS}
+    odds = {odd: F.col("_typed")[odd] for odd in needed_odds}
     parsed = requests.withColumn("_typed", once(record(**typed)))
     return parsed.withColumns({"problems": F.array_compact(F.array(*problems)), **odds}).drop("_typed")
 
@@ -42,9 +43,14 @@ def request_errors(checked: DataFrame) -> DataFrame:
     return checked.select("request_id", F.inline("problems"))
 
 
-def fixture_inputs(requests: DataFrame, online: DataFrame) -> DataFrame:
-    """Every request with its ``status``; those that are ``ok`` carry the match model's features."""
-    rows = check_requests(join_both_teams(requests, known_teams(online), "request_id"))
+def fixture_inputs(requests: DataFrame, online: DataFrame, features: Sequence[str] = MATCH_FEATURES) -> DataFrame:
+    """Every request with its ``status``; those that are ``ok`` carry a model's features.
+
+    Only what the model needs is looked at, so without odds among the features a request needs none.
+    """
+    stored = [name.removeprefix("home_") for name in features if name.startswith("home_")]
+    joined = join_both_teams(requests, known_teams(online, stored), "request_id")
+    rows = check_requests(joined, [odd for odd in PINNACLE_ODDS if odd in features])
     is_valid, missing = F.size("problems") == 0, F.col("missing_sides")
     status = F.when(~is_valid, INVALID).when(missing.isNotNull(), NOT_FOUND).otherwise(OK)
     return rows.withColumns({"status": status, "missing_sides": F.when(is_valid, missing)}).drop("problems")

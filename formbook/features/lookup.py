@@ -39,9 +39,9 @@ def historical_features(
     return found.withColumn("status", status.otherwise("present")).withColumns(served)
 
 
-def known_teams(online: DataFrame) -> DataFrame:
-    """The teams whose stored counters are all present. A partly filled row is as good as none."""
-    counters = [name for name in COUNTERS if name in online.columns]
+def known_teams(online: DataFrame, features: Sequence[str] = COUNTERS) -> DataFrame:
+    """The teams whose stored features are all present. A partly filled row is as good as none."""
+    counters = [name for name in features if name in online.columns]
     return online.dropna(subset=counters).select("team_name", *counters)
 
 

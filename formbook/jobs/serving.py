@@ -1,13 +1,15 @@
 """Answering requests in bulk from the online store and a saved model, and explaining the answers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.features.fixtures import answerable_fixtures, check_requests, request_errors, valid_requests
 from formbook.models.answers import answer_fixtures, answer_teams
-from formbook.models.ensemble import MATCH_MODEL, TEAM_MODEL, load_model
+from formbook.models.ensemble import MATCH_MODEL, NO_ODDS_MODEL, TEAM_MODEL, load_model
 from formbook.models.explanation import ATTRIBUTIONS, reasons, with_attributions
-from formbook.schemas import PROBABILITIES
+from formbook.schemas import PROBABILITIES, TEAM_FORM
 from formbook.session import in_parallel
 from formbook.sources.keyed_table import read_online
 from formbook.sources.tables import open_table, spread, write_table
@@ -26,11 +28,16 @@ def validate(spark: SparkSession, requests: str, output: str, quarantine: str) -
     return request_errors(rejected)
 
 
-def score_teams(spark: SparkSession, requests: str, online: str, model: str, output: str) -> DataFrame:
-    """Write each requested team's chance of being a high performer, flagging cold starts."""
+def score_teams(
+    spark: SparkSession, requests: str, online: str, model: str, output: str, model_name: str = TEAM_MODEL.name
+) -> DataFrame:
+    """Write each requested team's chance of being a high performer, flagging cold starts.
+
+    The model ``future_performance`` gives the chance of being one over the next five matches.
+    """
     features, _ = read_online(spark, online)
-    answers = answer_teams(open_table(spark, requests), features, load_model(spark, model, TEAM_MODEL))
-    return write_table(answers, output)
+    ensemble = load_model(spark, model, replace(TEAM_MODEL, name=model_name))
+    return write_table(answer_teams(open_table(spark, requests), features, ensemble), output)
 
 
 def score_fixtures(spark: SparkSession, requests: str, online: str, model: str, output: str) -> DataFrame:
@@ -40,6 +47,13 @@ def score_fixtures(spark: SparkSession, requests: str, online: str, model: str,
     return write_table(answers, output)
 
 
+def score_without_odds(spark: SparkSession, requests: str, online: str, model: str, output: str) -> DataFrame:
+    """Write a prediction for each pair of team names, from online totals and last-five form alone."""
+    features, _ = read_online(spark, online, TEAM_FORM)
+    answers = answer_fixtures(open_table(spark, requests), features, load_model(spark, model, NO_ODDS_MODEL))
+    return write_table(answers, output)
+
+
 def log_attributions(spark: SparkSession, requests: str, online: str, model: str, store: str) -> DataFrame:
     """Write the features, prediction and attributions of each answerable request to a prediction store."""
     features, _ = read_online(spark, online)

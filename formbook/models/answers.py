@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from formbook.features.fixtures import OK, fixture_inputs
 from formbook.features.lookup import online_features
 from formbook.models.ensemble import Ensemble
-from formbook.models.scoring import with_prediction, with_score
+from formbook.models.explanation import ATTRIBUTIONS, with_attributions
+from formbook.models.scoring import class_base_value, with_prediction, with_score
 from formbook.schemas import PROBABILITIES
 
 COLD_START_SCORE = 0.0
@@ -26,7 +27,19 @@ def answer_fixtures(
     requests: DataFrame, online: DataFrame, model: Ensemble, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Predict each fixture whose ``status`` is ``ok``. A counter without a column is an error."""
-    scored = with_prediction(fixture_inputs(requests, online), model)
-    is_ok = F.col("status") == OK
-    answer = [F.when(is_ok, F.col(name)).alias(name) for name in (*PROBABILITIES, "prediction")]
-    return scored.select("request_id", *keep, "status", "missing_sides", *answer)
+    scored = with_prediction(fixture_inputs(requests, online, model.signature.features), model)
+    return _answers(scored, keep, [*PROBABILITIES, "prediction"])
+
+
+def explained_answers(
+    requests: DataFrame, online: DataFrame, model: Ensemble, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The same answers with their ``features``, each result's attributions and the predicted one's ``base_value``."""
+    explained = with_attributions(fixture_inputs(requests, online, model.signature.features), model)
+    based = explained.withColumn("base_value", class_base_value(model, F.col("prediction")))
+    return _answers(based, keep, [*PROBABILITIES, "prediction", "features", *ATTRIBUTIONS, "base_value"])
+
+
+def _answers(scored: DataFrame, keep: Sequence[str], results: Sequence[str]) -> DataFrame:
+    given = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in results]
+    return scored.select("request_id", *keep, "status", "missing_sides", *given)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from formbook.features.views import SchemaMismatch
 from formbook.models.trees import Node
-from formbook.schemas import COUNTERS, MATCH_FEATURES, MODEL_TREES, RESULTS
+from formbook.schemas import COUNTERS, MATCH_FEATURES, MODEL_TREES, NO_ODDS_FEATURES, RESULTS
 from formbook.sources.tables import open_table, write_table
 
 # How margins become probabilities: jointly, or class by class and then scaled to sum to 1.
@@ -41,6 +42,7 @@ class Signature:
 
 TEAM_MODEL = Signature("team", COUNTERS, ("high",))
 MATCH_MODEL = Signature("match", MATCH_FEATURES, RESULTS, SOFTMAX)
+NO_ODDS_MODEL = Signature("no_odds", NO_ODDS_FEATURES, RESULTS, SOFTMAX)
 
 
 @dataclass(frozen=True)
@@ -96,14 +98,15 @@ class Ensemble:
         return [Node.from_rows(row["nodes"], self.signature.features) for row in self.rows]
 
 
-def save_model(spark: SparkSession, model: Ensemble, path: str) -> None:
-    """Write the tree table, with the feature order, class order, link and fingerprint in every row."""
+def save_model(spark: SparkSession, model: Ensemble, path: str, settings: Mapping | None = None) -> None:
+    """Write the tree table, with the signature, its fingerprint and the training ``settings`` in every row."""
     signature = model.signature
     described = {
         "features": F.lit(list(signature.features)),
         "classes": F.lit(list(signature.classes)),
         "link": F.lit(signature.link),
         "fingerprint": F.lit(signature.fingerprint),
+        "settings": F.lit(json.dumps(settings or {})),
     }
     write_table(model.to_table(spark).withColumns(described).coalesce(1), path)
 

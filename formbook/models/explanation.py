@@ -52,6 +52,11 @@ def with_attributions(rows: DataFrame, model: Ensemble) -> DataFrame:
     return scored.withColumns(arrays)
 
 
+def predicted_attributions() -> Column:
+    """Of a row's arrays of attributions, that for its ``prediction``."""
+    return by_result(F.col("prediction"), [F.col(name) for name in ATTRIBUTIONS])
+
+
 def by_strength(attributions: Column, signature: Signature) -> Column:
     """An array of ``feature`` and ``attribution``, strongest first, with ties in feature order."""
     names = F.lit(list(signature.features))
@@ -87,8 +92,7 @@ def waterfalls(rows: DataFrame, model: Ensemble, key: str) -> DataFrame:
 
 def reasons(explained: DataFrame, signature: Signature, wording: DataFrame, top: int) -> DataFrame:
     """The strongest features behind each prediction, with the ``tag_text`` for their direction, if any."""
-    own = by_result(F.col("prediction"), [F.col(name) for name in ATTRIBUTIONS])
-    strongest = F.posexplode(F.slice(by_strength(own, signature), 1, top)).alias("index", "step")
+    strongest = F.posexplode(F.slice(by_strength(predicted_attributions(), signature), 1, top)).alias("index", "step")
     direction = F.when(F.col("step.attribution") < 0, "down").otherwise("up")
     steps = explained.select("request_id", "prediction", strongest).select(
         "request_id",

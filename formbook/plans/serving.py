@@ -25,6 +25,12 @@ def score_fixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return serving.score_fixtures(spark, *_inputs(sf_dir, "fixture_requests"), work_folder(spark, "answers"))
 
 
+def score_fixtures_without_odds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each fixture request predicted from its two names alone, with the saved model on totals and form."""
+    sources = (table_path(sf_dir, name) for name in ("fixture_requests", "online_form_stats", "no_odds_trees"))
+    return serving.score_without_odds(spark, *sources, work_folder(spark, "answers"))
+
+
 def fixture_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features and per-class attributions of every scored request, from the prediction store."""
     store = work_folder(spark, "store")

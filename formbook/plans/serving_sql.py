@@ -1,16 +1,17 @@
 """Expected results of the scoring and inspection queries."""
 
 from formbook.plans.lookups_sql import FIXTURE_FEATURES, ONLINE_LOOKUP
-from formbook.plans.shared_sql import each
-from formbook.schemas import COUNTERS, MATCH_FEATURES
+from formbook.plans.shared_sql import each, key
+from formbook.schemas import COUNTERS, FORM_COUNTERS, MATCH_FEATURES, NO_ODDS_FEATURES
 
-_NODES = "(SELECT * EXCLUDE (nodes), unnest(nodes, recursive := true) FROM model_trees)"
+_NODES_OF = "(SELECT * EXCLUDE (nodes), unnest(nodes, recursive := true) FROM {})"
+_NODES = _NODES_OF.format("model_trees")
 
 
-def _margins(model: str, inputs: str, features: tuple[str, ...]) -> str:
+def _margins(model: str, inputs: str, features: tuple[str, ...], trees: str = "model_trees") -> str:
     """Walks every request down every tree. The inputs have no missing values."""
     return f"""(
-        WITH RECURSIVE nodes AS (FROM {_NODES} WHERE model_name = '{model}'), inputs AS {inputs},
+        WITH RECURSIVE nodes AS (FROM {_NODES_OF.format(trees)} WHERE model_name = '{model}'), inputs AS {inputs},
         walk AS (
             SELECT request_id, tree_id, node_no FROM inputs, nodes WHERE node_no = 0
             UNION ALL
@@ -22,6 +23,15 @@ def _margins(model: str, inputs: str, features: tuple[str, ...]) -> str:
         FROM walk JOIN nodes USING (tree_id, node_no) GROUP BY 1, 2)"""
 
 
+def _answers(margins: str) -> str:
+    return f"""(
+        SELECT request_id, max(p) FILTER (class_label = 'H') AS p_home,
+            max(p) FILTER (class_label = 'D') AS p_draw, max(p) FILTER (class_label = 'A') AS p_away,
+            first(class_label ORDER BY p DESC, class_label DESC) AS prediction
+        FROM (SELECT *, exp(margin) / sum(exp(margin)) OVER (PARTITION BY request_id) AS p FROM {margins})
+        GROUP BY 1)"""
+
+
 SCORE_TEAMS = f"""
     WITH requests AS ({ONLINE_LOOKUP})
     SELECT request_id, team_name, if(found, 1 / (1 + exp(-margin)), 0) AS score, NOT found AS cold_start
@@ -29,20 +39,30 @@ SCORE_TEAMS = f"""
 
 SCORE_FIXTURES = f"""
     WITH valid AS ({FIXTURE_FEATURES}),
-    chances AS (
-        SELECT *, exp(margin) / sum(exp(margin)) OVER (PARTITION BY request_id) AS p
-        FROM {_margins("match", "(FROM valid WHERE missing_sides IS NULL)", MATCH_FEATURES)}),
-    answers AS (
-        SELECT request_id, max(p) FILTER (class_label = 'H') AS p_home,
-            max(p) FILTER (class_label = 'D') AS p_draw, max(p) FILTER (class_label = 'A') AS p_away,
-            first(class_label ORDER BY p DESC, class_label DESC) AS prediction
-        FROM chances GROUP BY 1)
+    answers AS {_answers(_margins("match", "(FROM valid WHERE missing_sides IS NULL)", MATCH_FEATURES))}
     SELECT request_id,
         CASE WHEN valid.request_id IS NULL THEN 'invalid' WHEN missing_sides IS NULL THEN 'ok'
             ELSE 'not_found' END AS status,
         missing_sides, p_home, p_draw, p_away, prediction
     FROM fixture_requests LEFT JOIN valid USING (request_id) LEFT JOIN answers USING (request_id)"""
 
+SCORE_FIXTURES_WITHOUT_ODDS = f"""
+    WITH whole AS (FROM online_form_stats WHERE {each("@ IS NOT NULL", COUNTERS + FORM_COUNTERS, " AND ")}),
+    named AS (
+        SELECT request_id, {each("h.@ AS home_@, a.@ AS away_@", COUNTERS + FORM_COUNTERS)},
+            nullif(concat_ws(',', if(h.team_name IS NULL, 'home', NULL), if(a.team_name IS NULL, 'away', NULL)), '')
+                AS missing_sides
+        FROM fixture_requests LEFT JOIN whole h ON h.team_name = {key("home_team")}
+        LEFT JOIN whole a ON a.team_name = {key("away_team")}
+        WHERE home_team IS NOT NULL AND away_team IS NOT NULL),
+    found AS (FROM named WHERE missing_sides IS NULL),
+    answers AS {_answers(_margins("no_odds", "(FROM found)", NO_ODDS_FEATURES, "no_odds_trees"))}
+    SELECT request_id,
+        CASE WHEN named.request_id IS NULL THEN 'invalid' WHEN missing_sides IS NULL THEN 'ok'
+            ELSE 'not_found' END AS status,
+        missing_sides, p_home, p_draw, p_away, prediction
+    FROM fixture_requests LEFT JOIN named USING (request_id) LEFT JOIN answers USING (request_id)"""
+
 TREE_TABLE = f"""
     WITH RECURSIVE nodes AS {_NODES},
     family AS (

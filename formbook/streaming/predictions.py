@@ -1,19 +1,21 @@
 """Answering a stream of fixture requests, and grading a stream of predictions as results come in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formbook.functions.results import is_decided
 from formbook.functions.times import utc_date
-from formbook.models.answers import answer_fixtures
+from formbook.models.answers import answer_fixtures, explained_answers
 from formbook.models.ensemble import MATCH_MODEL, load_model
 from formbook.operators.joins import lookup_join
 from formbook.reports.feedback import gradable, graded
 from formbook.schemas import FIXTURE_REQUESTS, MATCH_EVENTS, PREDICTION_LOG, PROBABILITIES
 from formbook.sources.keyed_table import KeyedTable, read_online
 from formbook.sources.tables import read_stream
-from formbook.streaming.batches import LIVE_INTERVAL, append_batch, start_batches
+from formbook.streaming.batches import LIVE_INTERVAL, append_batch, cached, start_batches
 from formbook.streaming.dedup import first_seen, with_seen_counts
 
 
@@ -31,14 +33,24 @@ def serve_fixtures(
     A batch reads one complete version of the store, also while another job is updating it, and logs it
     as ``store_version``.
     """
-    ensemble = load_model(spark, model, MATCH_MODEL)
+    return _serve(spark, answer_fixtures, requests, online, model, answers, checkpoint, every)
 
-    def answer(batch: DataFrame, label: str) -> None:
-        features, version = read_online(spark, online)
-        answered = answer_fixtures(batch, features, ensemble, keep=["requested_at"])
-        append_batch(answered.withColumn("store_version", F.lit(version)), answers, label)
 
-    return start_batches(read_stream(spark, requests, FIXTURE_REQUESTS), answer, checkpoint, every)
+def serve_explained(
+    spark: SparkSession,
+    requests: str,
+    online: str,
+    model: str,
+    store: str,
+    checkpoint: str,
+    every: str | None = LIVE_INTERVAL,
+) -> StreamingQuery:
+    """Answer each fixture request once, and log its features and attributions in a prediction store.
+
+    An answer and its attributions are one row, so they appear together. Reasons can be tagged from the
+    store at any time.
+    """
+    return _serve(spark, explained_answers, requests, online, model, f"{store}/predictions", checkpoint, every)
 
 
 def answers_per_day(answers: DataFrame) -> DataFrame:
@@ -63,17 +75,17 @@ def pair_outcomes(
     Either may come first, by any length of time. Streaming state remembers each event's first result,
     and reports it in every batch that mentions the event. Predictions without one stay in ``waiting``.
     """
-    unpaired = KeyedTable(spark, waiting, PREDICTION_LOG, ["prediction_id"])
+    unpaired = KeyedTable(spark, waiting, PREDICTION_LOG, ["prediction_id"], bucket_by=["event_id"])
 
     def pair(batch: DataFrame, label: str) -> None:
         # A batch holds predictions and outcomes side by side; only the outcomes have a result.
         has_result = F.col("actual").isNotNull()
         known = batch.where(has_result).select("event_id", "actual")
-        new = first_seen(batch.where(~has_result).drop("actual"), "prediction_id")
-        due = new.unionByName(unpaired.read())
-        looked_up = lookup_join(due, known, ["event_id"], "prediction_id")
-        paired = append_batch(graded(looked_up.where(has_result)), feedback, label)
-        unpaired.replace(due.join(paired.select("prediction_id"), "prediction_id", "left_anti"), label)
+        with cached(first_seen(batch.where(~has_result).drop("actual"), "prediction_id")) as new:
+            woken = unpaired.rows_for(known)
+            looked_up = lookup_join(new.unionByName(woken), known, ["event_id"], "prediction_id")
+            paired = append_batch(graded(looked_up.where(has_result)), feedback, label)
+            unpaired.upsert(new.join(paired.select("prediction_id"), "prediction_id", "left_anti"), label, woken)
 
     served = gradable(read_stream(spark, predictions, PREDICTION_LOG))
     results = read_stream(spark, events, MATCH_EVENTS).where(is_decided())
@@ -86,3 +98,23 @@ def pair_outcomes(
     )
     stream = with_seen_counts(served, "prediction_id").unionByName(outcomes, allowMissingColumns=True)
     return start_batches(stream, pair, checkpoint, every, unpaired, state_partitions)
+
+
+def _serve(
+    spark: SparkSession,
+    respond: Callable[..., DataFrame],
+    requests: str,
+    online: str,
+    model: str,
+    answers: str,
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    ensemble = load_model(spark, model, MATCH_MODEL)
+
+    def answer(batch: DataFrame, label: str) -> None:
+        features, version = read_online(spark, online)
+        answered = respond(batch, features, ensemble, keep=["requested_at"])
+        append_batch(answered.withColumn("store_version", F.lit(version)), answers, label)
+
+    return start_batches(read_stream(spark, requests, FIXTURE_REQUESTS), answer, checkpoint, every)

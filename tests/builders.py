@@ -208,6 +208,18 @@ def write_awkward_tables(folder):
             ],
         ),
     }
+    for sent in sorted(tables["match_log"][0], key=lambda sent: sent["seq"])[-25::2]:
+        sent["sent_at"] = midnight(date(2025, 7, 1))
+    in_form = [
+        {**update(team), **{name: rarely([None], chance.randrange(6)) for name in schemas.FORM_COUNTERS}}
+        for team in sorted({*keys[:-1]})
+    ]
+    no_odds = [
+        {"tree_id": n, "model_name": "no_odds", "boost_round": n // 3 + 1, "class_label": "HDA"[n % 3]}
+        | {"nodes": random_tree(chance, schemas.NO_ODDS_FEATURES, 4)}
+        for n in range(12)
+    ]
+    tables |= {"online_form_stats": (in_form, schemas.TEAM_FORM), "no_odds_trees": (no_odds, schemas.MODEL_TREES)}
     for name, table in tables.items():
         write(f"{folder}/{name}.parquet", *table)
     return str(folder)
