@@ -1,18 +1,22 @@
 """Queries that replay stored tables through the streaming jobs, with a restart between deliveries."""
 
 from contextlib import ExitStack
+from datetime import date
 from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.jobs import ingest
+from formbook.models.explanation import predicted_attributions
 from formbook.plans.store import online_copy
+from formbook.schemas import FORM_COUNTERS, MATCH_FEATURES, PROBABILITIES, TEAM_FORM
 from formbook.sources.folders import work_folder
 from formbook.sources.keyed_table import online_table
-from formbook.sources.tables import read_table, spread, table_path
+from formbook.sources.match_files import write_folder
+from formbook.sources.tables import open_table, read_table, spread, table_path
 from formbook.streaming import form, predictions, totals
-from formbook.streaming.batches import read_batches
 from formbook.streaming.replay import deliver, deliveries, replay, state_partitions_for
 
 _BRISK = "200 milliseconds"
@@ -20,7 +24,7 @@ _BRISK = "200 milliseconds"
 
 def live_team_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history that the live feature job pushes while it consumes the message log."""
-    return read_batches(spark, _replay_log(spark, sf_dir)["history"])
+    return open_table(spark, _replay_log(spark, sf_dir)["history"])
 
 
 def live_snapshot_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,6 +32,16 @@ def live_snapshot_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return online_table(spark, _replay_log(spark, sf_dir)["online"]).read()
 
 
+def append_to_live_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The online table after the CSV files were published load by load, the live job resuming after each."""
+    paths, work = _locations(spark, "log", "history", "online", "rejects"), work_folder(spark, "loads")
+    for number, files in enumerate(_in_order(spark, sf_dir, "match_files", "file_id")):
+        write_folder(spread(files, "file_id"), f"{work}/files_{number}")
+        ingest.publish(spark, f"{work}/files_{number}", paths["log"], f"{work}/quarantine")
+        totals.live_totals(spark, **paths, every=None).awaitTermination()
+    return online_table(spark, paths["online"]).read()
+
+
 def stream_dedup_team_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live team totals that count each event id once."""
     paths = _locations(spark, "events", "online")
@@ -50,7 +64,18 @@ def stream_last_five_form(spark: SparkSession, sf_dir: str) -> DataFrame:
     paths = _locations(spark, "events", "history", "online")
     job = partial(form.live_form, spark, **paths, every=None)
     replay({paths["events"]: _in_order(spark, sf_dir, "match_events")}, job)
-    return online_table(spark, paths["online"], form.CURRENT_FORM).read().drop("recent_sides")
+    current = online_table(spark, paths["online"], form.CURRENT_FORM).read()
+    return current.select("team_name", "matches_played", *FORM_COUNTERS, "last_seq")
+
+
+def backfill_to_live_form(spark: SparkSession, sf_dir: str, go_live: date = date(2025, 7, 1)) -> DataFrame:
+    """Online totals and form, backfilled from the messages sent before a day and then kept up by the stream."""
+    paths, messages = _locations(spark, "log", "history", "online", "rejects"), read_table(spark, sf_dir, "match_log")
+    handover = form.handover_on(messages, go_live)
+    deliver({paths["log"]: messages.where(F.col("seq") < handover)})
+    job = partial(form.roll_out_form, spark, **paths, handover=handover, every=None)
+    replay({paths["log"]: deliveries(messages.where(F.col("seq") >= handover), F.col("seq"))}, job)
+    return online_table(spark, paths["online"], TEAM_FORM).read()
 
 
 def stream_push_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +93,19 @@ def stream_score_fixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
     online, model = table_path(sf_dir, "online_stats"), table_path(sf_dir, "model_trees")
     job = partial(predictions.serve_fixtures, spark, **paths, online=online, model=model, every=None)
     replay({paths["requests"]: _in_order(spark, sf_dir, "fixture_requests", "request_id")}, job)
-    return predictions.answers_per_day(read_batches(spark, paths["answers"]))
+    return predictions.answers_per_day(open_table(spark, paths["answers"]))
+
+
+def stream_explained_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each streamed answer from the prediction store, with every feature's part in the predicted result."""
+    paths = _locations(spark, "requests", "store")
+    online, model = table_path(sf_dir, "online_stats"), table_path(sf_dir, "model_trees")
+    job = partial(predictions.serve_explained, spark, **paths, online=online, model=model, every=None)
+    requests = _in_order(spark, sf_dir, "fixture_requests", "request_id")
+    replay({paths["requests"]: [spread(part, "request_id") for part in requests]}, job)
+    logged = open_table(spark, f"{paths['store']}/predictions").withColumn("shares", predicted_attributions())
+    shares = [F.col("shares")[number].alias(f"attr_{name}") for number, name in enumerate(MATCH_FEATURES)]
+    return logged.select("request_id", "status", *PROBABILITIES, "prediction", "base_value", *shares)
 
 
 def stream_outcome_feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,15 +117,15 @@ def stream_outcome_feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
     }
     stores = state_partitions_for(read_table(spark, sf_dir, "match_events"))
     replay(feeds, partial(predictions.pair_outcomes, spark, **paths, every=None, state_partitions=stores))
-    feedback = read_batches(spark, paths["feedback"])
+    feedback = open_table(spark, paths["feedback"])
     return feedback.select("prediction_id", "event_id", "model_version", "actual", "predicted", "log_loss")
 
 
 def live_scoring_during_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fixture requests answered while the live feature job is updating the store that they read.
 
-    Both jobs run at once, so which ``store_version`` an answer sees depends on timing. It is always a
-    complete one.
+    Each delivery of requests races one of messages, so whether its answers see the ``store_version`` before
+    or after that update depends on timing. It is always a complete one.
     """
     live = _locations(spark, "log", "history", "online", "rejects")
     serving = _locations(spark, "requests", "answers")
@@ -103,10 +140,11 @@ def live_scoring_during_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
         scorer = predictions.serve_fixtures(spark, **serving, every=_BRISK)
         running.callback(scorer.stop)
         for news, questions in zip_longest(messages, requests):
+            scorer.processAllAvailable()
             deliver({live["log"]: news, serving["requests"]: questions})
             updater.processAllAvailable()
         scorer.processAllAvailable()
-    return read_batches(spark, serving["answers"])
+    return open_table(spark, serving["answers"])
 
 
 def _replay_log(spark: SparkSession, sf_dir: str) -> dict[str, str]:

@@ -36,10 +36,22 @@ STREAM_LAST_FIVE_FORM = f"""
 
 FORM_BY_ARRIVAL = f"""
     SELECT team_name, seq, NOT is_home AS is_away, event_timestamp,
-        (row_number() OVER recent)::INT AS matches_played,
+        {each("(sum(@) OVER (PARTITION BY team_name ORDER BY seq, NOT is_home))::INT AS @")},
         {each("(sum(@) OVER recent)::INT AS form_@", COUNTERS[1:])}
     FROM {SIDES} WINDOW recent AS (PARTITION BY team_name ORDER BY seq, NOT is_home ROWS 4 PRECEDING)"""
 
+BACKFILL_TO_LIVE_FORM = f"""
+    WITH events AS (
+        SELECT *, coalesce(seq >= (SELECT min(seq) FROM match_log WHERE sent_at >= '2025-07-01'), false) AS is_live
+        FROM ({DECODE_MATCH_LOG}))
+    SELECT team_name, {each("sum(@)::INT AS @")}, {each("(sum(@) FILTER (age <= 5))::INT AS form_@", COUNTERS[1:])},
+        arg_min(event_timestamp, age) AS event_timestamp
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY team_name ORDER BY is_live DESC, if(is_live, NULL, match_date) DESC, seq DESC, is_home) AS age
+        FROM {sides("events")})
+    GROUP BY team_name"""
+
 STREAM_PUSH_UPSERT = f"""
     SELECT * FROM (FROM team_stats UNION ALL FROM online_stats) QUALIFY row_number() OVER (
         PARTITION BY team_name ORDER BY matches_played DESC NULLS LAST, {NEWEST_FIRST}) = 1"""

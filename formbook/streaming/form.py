@@ -1,33 +1,36 @@
-"""Keeping each team's last-five form current as matches arrive."""
+"""Keeping each team's totals and last-five form current in one online row.
+
+The row also holds the team's last five sides, which the next batch's window starts from.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from formbook.features.form import FORM_MATCHES, form_sums
-from formbook.features.sides import ARRIVAL_ORDER, PLAY, TEAM, team_sides
-from formbook.features.totals import add_stored_totals, as_integers
+from formbook.features.sides import ARRIVAL_ORDER, PLAY, PLAYED_ORDER, TEAM, team_sides
+from formbook.features.totals import add_stored_totals, as_integers, increments
+from formbook.functions.times import utc_date
 from formbook.operators.latest import last_row
 from formbook.operators.windows import running_sum, with_windows
-from formbook.schemas import FORM_COUNTERS, MATCH_EVENTS, schema_of
-from formbook.sources.keyed_table import online_table
-from formbook.sources.tables import read_stream
+from formbook.schemas import MATCH_EVENTS, TEAM_FORM, schema_of
+from formbook.sources.batch_folders import batch_label
+from formbook.sources.keyed_table import KeyedTable, online_table
+from formbook.sources.message_log import read_log, stream_log
+from formbook.sources.messages import dead_letters, decode_messages, valid_events
+from formbook.sources.tables import read_stream, stage
 from formbook.streaming.batches import LIVE_INTERVAL, append_batch, cached, start_batches
 
-_SIDE = schema_of(
-    seq=LongType(),
-    is_away=BooleanType(),
-    outcome=StringType(),
-    goals_for=IntegerType(),
-    goals_against=IntegerType(),
-)
-CURRENT_FORM = schema_of(
-    team_name=StringType(),
-    **dict.fromkeys(("matches_played", *FORM_COUNTERS), IntegerType()),
-    last_seq=LongType(),
-    recent_sides=ArrayType(_SIDE),
-)
+_SIDE = schema_of(outcome=StringType(), goals_for=IntegerType(), goals_against=IntegerType())
+CURRENT_FORM = StructType([*TEAM_FORM, *schema_of(last_seq=LongType(), recent_sides=ArrayType(_SIDE))])
+
+# Stored sides have the places -5 to -1, and all sides of a batch the place 0.
+_PLACE = "_place"
 
 
 def live_form(
@@ -38,37 +41,74 @@ def live_form(
     checkpoint: str,
     every: str | None = LIVE_INTERVAL,
 ) -> StreamingQuery:
-    """Keep each team's form over its last five arrivals, and append one history row per side.
-
-    The online row holds those five sides, which the next batch's window starts from.
-    """
+    """Keep each team's totals and its form over its last five arrivals, and append one history row per side."""
     table = online_table(spark, online, CURRENT_FORM)
 
     def push(batch: DataFrame, label: str) -> None:
-        sides = team_sides(batch).select(*TEAM, "event_timestamp", *_SIDE.names)
-        with cached(table.rows_for(sides)) as stored:
-            pushed = append_batch(_continue_form(sides, stored), history, label)
-            table.upsert(_current_form(_after_stored_sides(pushed, stored)), label)
+        _push(batch, ARRIVAL_ORDER, history, table, label)
 
     stream = read_stream(spark, events, MATCH_EVENTS).select("seq", *PLAY)
     return start_batches(stream, push, checkpoint, every, table)
 
 
-def _after_stored_sides(sides: DataFrame, stored: DataFrame) -> DataFrame:
-    return sides.unionByName(stored.select(*TEAM, F.inline("recent_sides")), allowMissingColumns=True)
+def roll_out_form(
+    spark: SparkSession,
+    log: str,
+    handover: int,
+    history: str,
+    online: str,
+    rejects: str,
+    checkpoint: str,
+    every: str | None = LIVE_INTERVAL,
+) -> StreamingQuery:
+    """Backfill totals and form from the log below the position ``handover``, then follow the log from there.
+
+    The backfill counts matches in the order in which they were played, and the stream as they arrive.
+    It runs once, into an empty online table; a restart goes straight on with the stream.
+    """
+    table = online_table(spark, online, CURRENT_FORM)
+
+    def push(order: Sequence[str], decoded: DataFrame, label: str) -> None:
+        append_batch(dead_letters(decoded), rejects, label)
+        _push(valid_events(decoded), order, history, table, label)
+
+    if not table.version():
+        past = stage(decode_messages(read_log(spark, log).where(F.col("seq") < handover)))
+        push(PLAYED_ORDER, past, batch_label("backfill", 0))
+    stream = decode_messages(stream_log(spark, log).where(F.col("seq") >= handover))
+    return start_batches(stream, partial(push, ARRIVAL_ORDER), checkpoint, every, table)
+
+
+def handover_on(messages: DataFrame, day: date) -> int:
+    """The position of the first message sent on or after a UTC day, or else the position after the last."""
+    from_that_day = F.when(utc_date("sent_at") >= F.lit(day.isoformat()).cast("date"), F.col("seq"))
+    return messages.agg(F.coalesce(F.min(from_that_day), F.max("seq") + 1, F.lit(0))).first()[0]
+
+
+def _push(events: DataFrame, order: Sequence[str], history: str, table: KeyedTable, label: str) -> None:
+    """Append the sides to the history, and load the online rows from what was written."""
+    sides = team_sides(events).withColumns({_PLACE: F.lit(0), "side": F.struct(*_SIDE.names)})
+    with cached(table.rows_for(sides)) as stored:
+        recent = F.posexplode(F.reverse("recent_sides")).alias("age", "side")
+        earlier = stored.select(*TEAM, recent).select(*TEAM, (-1 - F.col("age")).alias(_PLACE), "side")
+        pushed = append_batch(_continue(sides, order, earlier, stored), history, label)
+        known = pushed.withColumn(_PLACE, F.lit(0)).unionByName(earlier, allowMissingColumns=True)
+        table.upsert(_current_rows(known), label)
 
 
-def _continue_form(sides: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new sides with their form. Stored sides fill the first windows but are not counted again."""
-    arrivals = _after_stored_sides(sides.withColumn("_is_new", F.lit(True)), stored)
-    columns = {"matches_played": running_sum(F.col("_is_new").cast("int")), **form_sums()}
-    counted = with_windows(arrivals, TEAM, ARRIVAL_ORDER, columns).where("_is_new").drop("_is_new")
-    return add_stored_totals(as_integers(counted, list(columns)), stored, sides, ["matches_played"])
+def _continue(sides: DataFrame, order: Sequence[str], earlier: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new sides with their features. Earlier sides fill the first windows but are not counted again."""
+    is_new = F.col(_PLACE) == 0
+    arrivals = sides.unionByName(earlier.select("*", "side.*"), allowMissingColumns=True)
+    columns = {name: running_sum(F.when(is_new, step)) for name, step in increments().items()} | form_sums()
+    counted = as_integers(with_windows(arrivals, TEAM, [_PLACE, *order], columns).where(is_new), list(columns))
+    return add_stored_totals(counted, stored, sides).select(*TEAM_FORM.names, *ARRIVAL_ORDER, "side")
 
 
-def _current_form(sides: DataFrame) -> DataFrame:
+def _current_rows(sides: DataFrame) -> DataFrame:
     """Each team's last update, with its last five sides. Spark applies that limit before the shuffle."""
-    age = F.row_number().over(Window.partitionBy(*TEAM).orderBy(*map(F.desc, ARRIVAL_ORDER)))
+    order = [_PLACE, "matches_played"]
+    age = F.row_number().over(Window.partitionBy(*TEAM).orderBy(*map(F.desc, order)))
     recent = sides.withColumn("_age", age).where(F.col("_age") <= FORM_MATCHES)
-    kept = F.sort_array(F.collect_list(F.struct(*_SIDE.names)))
-    return last_row(recent, TEAM, ARRIVAL_ORDER, recent_sides=kept).withColumnRenamed("seq", "last_seq")
+    kept = F.sort_array(F.collect_list(F.struct(*order, "side")))["side"]
+    return last_row(recent, TEAM, order, recent_sides=kept).withColumnRenamed("seq", "last_seq")

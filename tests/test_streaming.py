@@ -7,19 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formbook import cli
-from formbook.features.views import SchemaMismatch
+from formbook.jobs import ingest, serving
 from formbook.plans import live_sql
-from formbook.plans.live import live_scoring_during_updates
+from formbook.plans.live import append_to_live_log, live_scoring_during_updates, stream_explained_answers
+from formbook.plans.serving import explain_predictions, reason_codes
 from formbook.plans.serving_sql import SCORE_FIXTURES
 from formbook.plans.store import online_copy
-from formbook.schemas import MESSAGE_LOG, TEAM_STATS
+from formbook.schemas import MATCH_FEATURES, MESSAGE_LOG, SIDES, TEAM_STATS
 from formbook.sources.keyed_table import KeyedTable, online_table
-from formbook.sources.tables import read_table, table_path
+from formbook.sources.message_log import read_log
+from formbook.sources.messages import decode_messages, valid_events
+from formbook.sources.tables import MAX_BYTES_SETTING, open_table, read_table, table_path, write_table
 from formbook.streaming import form, predictions, totals
-from formbook.streaming.batches import read_batches
 from formbook.streaming.replay import deliver, deliveries
+from tests.brute_force import as_key, expected_events
 from tests.builders import event, message, payload_of, stats, write
 from tests.compare import assert_same_rows, duckdb_over, rows_of, sql_rows
 
@@ -71,10 +75,10 @@ def fail(*_):
 def test_live_totals(spark, at, thirds, rough_run, check):
     places = at("log", "history", "online", "rejects")
     rough_run(totals.live_totals, places, {"log": thirds("match_log")})
-    history = read_batches(spark, places["history"])
+    history = open_table(spark, places["history"])
     check(history, live_sql.LIVE_TEAM_STATS)
     check(online_table(spark, places["online"]).read(), live_sql.LIVE_SNAPSHOT_RESTART)
-    assert history.count() // 2 + read_batches(spark, places["rejects"]).count() == 500
+    assert history.count() // 2 + open_table(spark, places["rejects"]).count() == 500
 
 
 def test_a_restart_reads_only_new_messages_and_counts_a_late_one(spark, at):
@@ -87,10 +91,54 @@ def test_a_restart_reads_only_new_messages_and_counts_a_late_one(spark, at):
     assert [progress.numInputRows for progress in restarted.recentProgress] == [1]
     pushed = [stats("alder_town", late, 1, 1, 0, 0, 3, 1), stats("alder_town", early, 2, 2, 0, 0, 6, 2)]
     hosts = "team_name = 'alder_town'"
-    assert_same_rows(rows_of(read_batches(spark, places["history"]).where(hosts)), pushed)
+    assert_same_rows(rows_of(open_table(spark, places["history"]).where(hosts)), pushed)
     assert_same_rows(rows_of(online_table(spark, places["online"]).read().where(hosts)), pushed[1:])
 
 
+def totals_history(events):
+    """The history that counting these events one by one gives."""
+    counted, history = {}, []
+    for match in events:
+        for own, other, outcomes in ((*SIDES, "HDA"), (*SIDES[::-1], "ADH")):
+            team, goals = as_key(match[f"{own}_team"]), (match[f"{side}_goals"] or 0 for side in (own, other))
+            steps = 1, *(match["result"] == result for result in outcomes), *goals
+            counted[team] = [total + step for total, step in zip(counted.get(team, [0] * 6), steps, strict=True)]
+            history.append(stats(team, match["match_date"], *counted[team]))
+    return history
+
+
+def test_publishing_in_loads_ends_with_the_counters_of_all_files(spark, data_dir):
+    last = {row["team_name"]: row for row in totals_history(expected_events(data_dir))}
+    found = append_to_live_log(spark, data_dir).withColumn("event_timestamp", F.lit(0))
+    assert_same_rows(rows_of(found), [{**row, "event_timestamp": 0} for row in last.values()])
+
+
+def test_a_growing_log_is_consumed_in_order_in_bounded_batches(spark, awkward_dir, at, folder, settings):
+    settings({MAX_BYTES_SETTING: "1"})
+    places, files = at("log", "history", "online", "rejects"), read_table(spark, awkward_dir, "match_files")
+
+    def load(file_id):
+        files.where(F.col("file_id") == file_id).write.mode("ignore").parquet(f"{folder}/{file_id}.parquet")
+        ingest.publish(spark, f"{folder}/{file_id}.parquet", places["log"], f"{folder}/quarantine")
+        job = totals.live_totals(spark, **places, every=None)
+        job.awaitTermination()
+        return [progress.numInputRows for progress in job.recentProgress if progress.numInputRows]
+
+    files = files.withColumn("csv_text", F.repeat(F.concat("csv_text", F.lit("\n")), 2))
+    first, second, repeated = map(load, (10, 9, 10))
+    assert len(first) > 1 and second and not repeated
+    logged = valid_events(decode_messages(read_log(spark, places["log"]))).orderBy("seq")
+    assert [row.seq for row in logged.collect()] == list(range(logged.count()))
+    assert_same_rows(rows_of(open_table(spark, places["history"])), totals_history(rows_of(logged)))
+
+
+def test_a_log_that_is_replaced_rather_than_appended_to_is_refused(spark, awkward_dir, at):
+    places = at("log", "history", "online", "rejects")
+    write_table(read_table(spark, awkward_dir, "match_log"), places["log"])
+    with pytest.raises(ValueError, match="only grows"):
+        totals.live_totals(spark, **places)
+
+
 def test_deduplicated_totals(spark, at, thirds, rough_run, check):
     places = at("events", "online")
     rough_run(totals.deduplicated_totals, places, {"events": thirds("match_events")})
@@ -101,7 +149,7 @@ def test_timely_totals(spark, at, thirds, rough_run, check):
     places = at("events", "online", "late")
     rough_run(totals.timely_totals, places, {"events": thirds("match_events")})
     check(online_table(spark, places["online"], totals.TIMELY_TOTALS).read(), live_sql.STREAM_LATE_POLICY)
-    diverted = read_batches(spark, places["late"]).groupBy("team_name").agg(F.count("*").alias("late_sides"))
+    diverted = open_table(spark, places["late"]).groupBy("team_name").agg(F.count("*").alias("late_sides"))
     check(diverted, f"SELECT team_name, late_sides FROM ({live_sql.STREAM_LATE_POLICY}) WHERE late_sides > 0")
 
 
@@ -110,7 +158,18 @@ def test_live_form(spark, at, thirds, rough_run, check):
     rough_run(form.live_form, places, {"events": thirds("match_events")})
     online = online_table(spark, places["online"], form.CURRENT_FORM)
     check(online.read(), live_sql.STREAM_LAST_FIVE_FORM)
-    check(read_batches(spark, places["history"]), live_sql.FORM_BY_ARRIVAL)
+    check(open_table(spark, places["history"]), live_sql.FORM_BY_ARRIVAL)
+
+
+def test_form_reaches_back_across_the_handover(spark, awkward_dir, at, rough_run, check):
+    places, messages = at("log", "history", "online", "rejects"), read_table(spark, awkward_dir, "match_log")
+    handover = form.handover_on(messages, date(2025, 7, 1))
+    first, *later = deliveries(messages.where(F.col("seq") >= handover), F.col("seq"), 3)
+    feeds = {"log": [first.union(messages.where(F.col("seq") < handover)), *later]}
+    rough_run(form.roll_out_form, places, feeds, handover=handover)
+    check(online_table(spark, places["online"], form.CURRENT_FORM).read(), live_sql.BACKFILL_TO_LIVE_FORM)
+    assert open_table(spark, places["history"]).count() // 2 + open_table(spark, places["rejects"]).count() == 500
+    assert form.handover_on(messages, date(2030, 1, 1)) == messages.agg(F.max("seq")).first()[0] + 1
 
 
 def test_pushes_in_any_order(spark, awkward_dir, at, thirds, rough_run, check):
@@ -118,17 +177,22 @@ def test_pushes_in_any_order(spark, awkward_dir, at, thirds, rough_run, check):
     shuffled = thirds("team_stats", "hash(wins, draws, event_timestamp)")
     rough_run(totals.receive_pushes, places, {"pushes": shuffled}, online=online)
     check(online_table(spark, online).read(), live_sql.STREAM_PUSH_UPSERT)
-    check(read_batches(spark, places["history"]), "FROM team_stats")
-
-
-def test_pushes_must_fit_the_declared_schema(spark, at, folder):
-    places, push = at("history", "online"), stats("alder_town", date(2024, 1, 1), 1)
-    with pytest.raises(SchemaMismatch, match="wins is missing"):
-        totals.receive_pushes(spark, write(f"{folder}/narrow", [{"team_name": "a"}]), **places)
-    nameless = write(f"{folder}/nameless", [push, {**push, "team_name": None}], TEAM_STATS)
-    with pytest.raises(StreamingQueryException, match="null team_name"):
-        totals.receive_pushes(spark, nameless, **places, every=None).awaitTermination()
-    assert online_table(spark, places["online"]).version() == 0
+    check(open_table(spark, places["history"]), "FROM team_stats")
+
+
+@pytest.mark.parametrize("fault", ["wins is missing", "null team_name"])
+def test_a_later_push_that_does_not_fit_fails_its_batch_and_changes_neither_store(spark, at, folder, fault):
+    places, push = at("history", "online"), stats("alder_town", date(2024, 1, 1), 1, 1)
+    start = partial(totals.receive_pushes, spark, write(f"{folder}/in box", [push], TEAM_STATS), **places, every=None)
+    start().awaitTermination()
+    narrow = StructType([field for field in TEAM_STATS if f"{field.name} is missing" != fault])
+    write(f"{folder}/in box", [{**push, "matches_played": 2}, {**push, "team_name": None}], narrow)
+    write(f"{folder}/in box", [{**push, "team_name": "birch_city"}], TEAM_STATS)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match=fault):
+            start().awaitTermination()
+    assert rows_of(online_table(spark, places["online"]).read()) == [push]
+    assert rows_of(open_table(spark, places["history"])) == [push]
 
 
 def test_each_request_is_answered_once(spark, awkward_dir, at, thirds, rough_run, check):
@@ -136,7 +200,27 @@ def test_each_request_is_answered_once(spark, awkward_dir, at, thirds, rough_run
     online, model = table_path(awkward_dir, "online_stats"), table_path(awkward_dir, "model_trees")
     feeds = {"requests": thirds("fixture_requests", "request_id")}
     rough_run(predictions.serve_fixtures, places, feeds, online=online, model=model)
-    check(read_batches(spark, places["answers"]), SCORE_FIXTURES)
+    check(open_table(spark, places["answers"]), SCORE_FIXTURES)
+
+
+def test_streamed_answers_carry_the_attributions_of_the_batch_job(spark, awkward_dir, check):
+    logged, steps = stream_explained_answers(spark, awkward_dir), explain_predictions(spark, awkward_dir).collect()
+    check(logged, f"SELECT * EXCLUDE (missing_sides) FROM ({SCORE_FIXTURES})")
+    shares = {(step.request_id, step.feature): step.attribution for step in steps}
+    margins = {step.request_id: step.running_margin for step in steps if step.place == len(MATCH_FEATURES)}
+    for row in logged.collect():
+        own = [row[f"attr_{name}"] for name in MATCH_FEATURES]
+        assert own == pytest.approx([shares.get((row.request_id, name)) for name in MATCH_FEATURES])
+        assert (row.base_value and row.base_value + sum(own)) == pytest.approx(margins.get(row.request_id))
+
+
+def test_reasons_can_be_tagged_from_a_streamed_prediction_store(spark, awkward_dir, at, thirds, rough_run):
+    places = at("requests", "store")
+    online, model = table_path(awkward_dir, "online_stats"), table_path(awkward_dir, "model_trees")
+    feeds = {"requests": thirds("fixture_requests", "request_id")}
+    rough_run(predictions.serve_explained, places, feeds, online=online, model=model)
+    tagged = serving.tag_reasons(spark, places["store"], table_path(awkward_dir, "reason_tags"), 2)
+    assert_same_rows(rows_of(tagged.drop("map_version")), rows_of(reason_codes(spark, awkward_dir)))
 
 
 def test_predictions_and_outcomes_pair_up_in_either_order(spark, at, thirds, rough_run, check):
@@ -145,7 +229,7 @@ def test_predictions_and_outcomes_pair_up_in_either_order(spark, at, thirds, rou
     with_repeats = [first, second.union(first), third.union(first)]
     feeds = {"predictions": with_repeats, "events": thirds("match_events")}
     rough_run(predictions.pair_outcomes, places, feeds)
-    check(read_batches(spark, places["feedback"]), live_sql.STREAM_OUTCOME_FEEDBACK)
+    check(open_table(spark, places["feedback"]), live_sql.STREAM_OUTCOME_FEEDBACK)
 
 
 def test_answers_given_during_updates_each_come_from_one_whole_version(spark, awkward_dir, monkeypatch):
@@ -160,6 +244,7 @@ def test_answers_given_during_updates_each_come_from_one_whole_version(spark, aw
     answers = live_scoring_during_updates(spark, awkward_dir)
     assert sorted(row.request_id for row in answers.collect()) == list(range(300))
     assert not spark.streams.active
+    assert len({row.store_version for row in answers.collect()}) >= 2
     for version, table in opened.items():
         given = answers.where(F.col("store_version") == version).drop("store_version", "requested_at")
         with duckdb_over(awkward_dir) as connection:
