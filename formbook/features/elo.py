@@ -5,21 +5,23 @@ one runs in order. A competition too long for one task is replayed in stretches
 ratings saved in between. Where one competition dwarfs the rest, Glicko ratings scale better.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formbook.features.sides import with_team_keys
 from formbook.functions.records import record
 from formbook.functions.results import by_result, is_decided
+from formbook.operators.joins import lookup_join
 from formbook.operators.latest import last_row
 from formbook.operators.ranges import KeyRanges
-from formbook.operators.windows import numbered
+from formbook.operators.windows import numbered, running_sum, with_windows
 from formbook.schemas import SIDES
+from formbook.session import shuffle_partitions
 from formbook.sources.folders import work_folder
 from formbook.sources.tables import stage
 
@@ -28,7 +30,6 @@ MATCHES_PER_TASK = 2_000_000
 
 _COMPETITION = ["country", "league"]
 _ORDER = ["match_date", "seq"]
-_MATCH = [*_COMPETITION, *_ORDER, "home_team", "away_team"]
 _RATED = ["home_rating", "away_rating", "expected_home", "rating_change"]
 
 
@@ -40,72 +41,95 @@ def rated_matches(events: DataFrame) -> DataFrame:
 
 def elo_ratings(events: DataFrame, k_factor: float = 20.0) -> DataFrame:
     """Each rated match with both ratings before it, the hosts' expected score and the points they gain."""
-    unrated = {f"{side}_rating": F.lit(START_RATING) for side in SIDES}
-    matches = rated_matches(events).select(*_MATCH, "score").withColumns(unrated)
-    longest = matches.groupBy(*_COMPETITION).count().agg(F.max("count")).first()[0] or 0
+    matches, tasks, longest = dealt_matches(rated_matches(events))
     if longest <= MATCHES_PER_TASK:
-        return _replay(matches, k_factor).select("seq", *_RATED)
-    return _replay_in_stretches(matches, k_factor, longest).select("seq", *_RATED)
+        return _replay(matches, tasks, k_factor)
+    return _replay_in_stretches(stage(matches), tasks, k_factor, longest)
 
 
-def _replay_in_stretches(matches: DataFrame, k_factor: float, longest: int) -> DataFrame:
+def dealt_matches(matches: DataFrame) -> tuple[DataFrame, int, int]:
+    """The matches with integer ids and a ``task``, the number of tasks, and the longest competition's length.
+
+    A team has one id in each competition. A large competition gets a task of its own, and the others
+    fill tasks in order of size.
+    """
+    entries = matches.select(*_COMPETITION, F.explode(F.array("home_team", "away_team")).alias("team"))
+    teams = stage(entries.groupBy(*entries.columns).count().withColumn("id", F.monotonically_increasing_id()))
+    length = (F.sum("count") / 2).cast("long")
+    competitions = teams.groupBy(*_COMPETITION).agg(F.min("id").alias("competition"), length.alias("length"))
+    total, longest = (value or 1 for value in competitions.agg(F.sum("length"), F.max("length")).first())
+
+    capacity = min(MATCHES_PER_TASK, math.ceil(total / shuffle_partitions(matches.sparkSession)))
+    load = F.least("length", F.lit(capacity))
+    by_size = competitions.withColumn("spare", capacity - load)
+    queued = with_windows(by_size, [], ["spare", "competition"], {"queued": running_sum(load)})
+    tasks = queued.select(*_COMPETITION, "competition", ((F.col("queued") - load) / capacity).cast("int").alias("task"))
+
+    coded = lookup_join(matches, tasks, _COMPETITION, "seq")
+    for side in SIDES:
+        ids = teams.select(*_COMPETITION, F.col("team").alias(f"{side}_team"), F.col("id").alias(side))
+        coded = lookup_join(coded, ids, [*_COMPETITION, f"{side}_team"], "seq", like=matches)
+    unrated = [F.lit(START_RATING).alias(f"{side}_rating") for side in SIDES]
+    return coded.select("task", "competition", *_ORDER, *SIDES, *unrated, "score"), math.ceil(total / capacity), longest
+
+
+def _replay_in_stretches(matches: DataFrame, tasks: int, k_factor: float, longest: int) -> DataFrame:
     spark = matches.sparkSession
-    ranked = numbered(matches, KeyRanges.sample(matches, _COMPETITION, _ORDER), "place", first=0)
+    ranked = numbered(matches, KeyRanges.sample(matches, ["competition"], _ORDER), "place", first=0)
     stretches = stage(ranked.withColumn("stretch", F.floor(F.col("place") / MATCHES_PER_TASK)), ["stretch"])
     folder, ratings = work_folder(spark, "elo"), None
     for stretch in range((longest - 1) // MATCHES_PER_TASK + 1):
         due = stretches.where(F.col("stretch") == stretch)
         if stretch > 0:
-            previous = spark.read.parquet(f"{folder}/stretch={stretch - 1}")
-            ongoing = due.select(*_COMPETITION).distinct()
-            ratings = stage(_ratings_after(previous, ratings).join(ongoing, _COMPETITION, "left_semi"))
+            played = stretches.where(F.col("stretch") == stretch - 1).select("competition", *_ORDER, *SIDES)
+            previous = played.join(spark.read.parquet(f"{folder}/stretch={stretch - 1}"), "seq")
+            ongoing = due.select("competition").distinct()
+            ratings = stage(_ratings_after(previous, ratings).join(ongoing, "competition", "left_semi"))
             due = _resume(due, ratings)
-        _replay(due, k_factor).write.parquet(f"{folder}/stretch={stretch}")
-    return spark.read.parquet(folder)
+        _replay(due, tasks, k_factor).write.parquet(f"{folder}/stretch={stretch}")
+    return spark.read.parquet(folder).drop("stretch")
 
 
 def _ratings_after(replayed: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Each team's rating after its last match so far."""
     change = F.col("rating_change")
-    hosts = record(team=F.col("home_team"), rating=F.col("home_rating") + change)
-    visitors = record(team=F.col("away_team"), rating=F.col("away_rating") - change)
-    updates = replayed.select(*_COMPETITION, *_ORDER, F.inline(F.array(hosts, visitors)))
+    hosts = record(team=F.col("home"), rating=F.col("home_rating") + change)
+    visitors = record(team=F.col("away"), rating=F.col("away_rating") - change)
+    updates = replayed.select("competition", *_ORDER, F.inline(F.array(hosts, visitors)))
     known = updates if earlier is None else updates.unionByName(earlier)
-    return last_row(known, [*_COMPETITION, "team"], _ORDER)
+    return last_row(known, ["team"], _ORDER)
 
 
 def _resume(matches: DataFrame, ratings: DataFrame) -> DataFrame:
     """Let the teams that have a saved rating enter the stretch with it."""
     for side in SIDES:
-        saved = ratings.select(*_COMPETITION, F.col("team").alias(f"{side}_team"), "rating")
         matches = (
-            matches.join(saved, [*_COMPETITION, f"{side}_team"], "left")
+            matches.join(ratings.select(F.col("team").alias(side), "rating"), side, "left")
             .withColumn(f"{side}_rating", F.coalesce("rating", f"{side}_rating"))
             .drop("rating")
         )
     return matches
 
 
-def _replay(matches: DataFrame, k_factor: float) -> DataFrame:
+def _replay(matches: DataFrame, tasks: int, k_factor: float) -> DataFrame:
     """Stream the sorted matches through, holding only the current competition's ratings."""
-    inputs = [*_COMPETITION, "home_team", "away_team", "home_rating", "away_rating", "score"]
+    inputs = ["competition", *SIDES, "home_rating", "away_rating", "score"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        competition, ratings = None, {}
+        current, ratings = None, {}
         for batch in batches:
             rated = []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
-            for country, league, home, away, home_start, away_start, score in zip(*columns, strict=True):
-                if (country, league) != competition:
-                    competition, ratings = (country, league), {}
+            columns = (batch[name].to_numpy().tolist() for name in inputs)
+            for competition, home, away, home_start, away_start, score in zip(*columns, strict=True):
+                if competition != current:
+                    current, ratings = competition, {}
                 hosts, visitors = ratings.get(home, home_start), ratings.get(away, away_start)
                 expected = 1 / (1 + 10 ** ((visitors - hosts) / 400))
                 change = k_factor * (score - expected)
                 ratings[home], ratings[away] = hosts + change, visitors - change
-                rated.append((hosts, visitors, expected, change))
-            yield pa.record_batch([*batch.select(_MATCH).columns, *np.array(rated).T], _MATCH + _RATED)
+                rated += hosts, visitors, expected, change
+            yield pa.record_batch([batch["seq"], *np.array(rated).reshape(-1, len(_RATED)).T], ["seq", *_RATED])
 
-    match_fields = matches.select(*_MATCH).schema.toNullable()
-    schema = StructType([*match_fields, *(StructField(name, DoubleType()) for name in _RATED)])
-    ordered = matches.repartition(*_COMPETITION).sortWithinPartitions(*_COMPETITION, *_ORDER)
-    return ordered.mapInArrow(rate, schema)
+    ordered = matches.repartitionById(tasks, "task").sortWithinPartitions("competition", *_ORDER)
+    schema = ", ".join(["seq long", *(f"{name} double" for name in _RATED)])
+    return ordered.select("seq", *inputs).mapInArrow(rate, schema)

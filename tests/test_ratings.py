@@ -5,6 +5,8 @@ import pytest
 
 from formbook.features import elo
 from formbook.plans.features import elo_ratings, glicko_ratings
+from formbook.schemas import MATCH_EVENTS
+from tests.builders import event, frame
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
 GAMES = """
@@ -66,6 +68,17 @@ def test_elo_is_the_same_when_long_competitions_are_replayed_in_stretches(spark,
     assert_same_rows(rows_of(elo_ratings(spark, awkward_dir)), plain_elo(sql_rows(awkward_dir, GAMES)))
 
 
+def test_no_large_competition_shares_its_task_and_no_text_reaches_it(spark):
+    leagues = [f"large {n % 5}" if n % 6 else f"small {n % 50}" for n in range(1_200)]
+    events = frame(spark, [event(seq, league=league) for seq, league in enumerate(leagues)], MATCH_EVENTS)
+    matches, tasks, _ = elo.dealt_matches(elo.rated_matches(events))
+    sharing = defaultdict(set)
+    for row in matches.collect():
+        sharing[row.task].add(leagues[row.seq])
+    assert max(sharing) < tasks and "string" not in dict(matches.dtypes).values()
+    assert all({f"large {n}"} in sharing.values() for n in range(5))
+
+
 def test_the_plain_glicko_update_reproduces_the_published_example():
     rated = glicko_update(1500, 200, [(1400, 30, 1), (1550, 100, 0), (1700, 300, 0)])
     assert rated == pytest.approx((1464, 151.4), abs=0.2)
