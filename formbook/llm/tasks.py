@@ -27,8 +27,9 @@ def readable(text: Column | str) -> Column:
 
 
 def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Divide a string or binary column into consecutive chunks."""
-    return slices(unpack(column)[0], max_bytes, CHUNK_ROWS)
+    """Divide a string or binary column into consecutive chunks, and afterwards give back what they used."""
+    yield from slices(unpack(column)[0], max_bytes, CHUNK_ROWS)
+    pa.default_memory_pool().release_unused()
 
 
 def chunk_function(

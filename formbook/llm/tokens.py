@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,10 +25,10 @@ from tokenizers import Tokenizer
 from formbook.llm.arrays import offsets_of, pack, unpack
 from formbook.llm.tasks import chunk_function, readable
 
-# Each worker remembers the ids of this many words of at most this many characters.
-CACHED_WORDS = 600_000
-CACHED_LENGTH = 32
+# How much each worker remembers of the words that it has met and their ids.
+CACHE_BYTES = 2**25
 
+_CACHE = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _CHUNK_BYTES = 2**22
 # The second last UTF-8 bytes of all white space beyond ASCII, such as U+00A0, U+2003 and U+3000.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -80,7 +82,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = id_type
-        self._cache: dict[str, bytes] = {}
+        self._cache = pa.record_batch([[], []], _CACHE)
         added = [f"a {token['content']} b" for token in json.loads(definition).get("added_tokens", [])]
         probes = [*_PROBES, *added]
         self.by_word = self._encode_words(pa.array(probes)).equals(self._encode_whole(probes))
@@ -88,7 +90,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         return self._encode_words(texts) if self.by_word else self._encode_whole(texts.to_pylist())
 
-    def _encode_whole(self, texts: list[str]) -> pa.BinaryArray:
+    def _encode_whole(self, texts: Iterable[str]) -> pa.BinaryArray:
         encoded = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 256))
         ids = [encoding.ids for encoding in chain.from_iterable(encoded)]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
@@ -98,22 +100,23 @@ class Encoder:
         offsets, data = unpack(texts)
         bounds = _word_bounds(offsets, data)
         words = pack(bounds, data).view(pa.string()).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_offsets, ids = unpack(distinct.take(words.indices))
+        id_offsets, ids = unpack(self._look_up(words.dictionary).take(words.indices))
         return pack(id_offsets[np.searchsorted(bounds, offsets)], ids)
 
-    def _look_up(self, words: list[str]) -> pa.BinaryArray:
-        found = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > CACHED_WORDS:
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of distinct words, of which only the new ones are encoded."""
+        asked_at = pc.index_in(self._cache["word"], words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._cache) + np.arange(len(new))
+        learned = pa.record_batch([new, self._encode_whole(new.to_numpy(zero_copy_only=False))], _CACHE)
+        self._cache = pa.concat_batches([self._cache, learned])
+        found = self._cache["ids"].take(places)
+        while self._cache.nbytes > CACHE_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), CACHED_WORDS // 2))
-        encoded = self._encode_whole([words[place] for place in missing]).to_numpy(zero_copy_only=False)
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = ids
-            if len(words[place]) <= CACHED_LENGTH:
-                self._cache[words[place]] = ids
-        return pa.array(found, pa.binary())
+            self._cache = self._cache[: len(self._cache) // 2]
+        return found
 
 
 @lru_cache(maxsize=1)
