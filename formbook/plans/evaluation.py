@@ -8,10 +8,11 @@ from formbook.jobs import lifecycle
 from formbook.models import metrics
 from formbook.models.ensemble import MATCH_MODEL, load_model
 from formbook.models.scoring import loss_by_round
-from formbook.operators.splits import time_split
+from formbook.operators.splits import SPLIT, time_split
 from formbook.plans.datasets import split_match_dataset
+from formbook.reports.betting import daily_profit, value_bets
 from formbook.reports.feedback import compare_versions, with_outcomes
-from formbook.schemas import PINNACLE_ODDS
+from formbook.schemas import PINNACLE_ODDS, PROBABILITIES
 from formbook.sources.folders import work_folder
 from formbook.sources.tables import read_table, read_tables, table_path
 
@@ -50,7 +51,7 @@ def class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prediction_feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each served model version's accuracy and log-loss by month, flagged where it drifted."""
     predictions, events = table_path(sf_dir, "prediction_log"), table_path(sf_dir, "match_events")
-    return lifecycle.track_predictions(spark, predictions, events, work_folder(spark, "feedback"))
+    return lifecycle.track_predictions(spark, predictions, events, work_folder(spark, "feedback")).drop("standard_error")
 
 
 def compare_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,6 +64,18 @@ def served_versus_odds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.beside_the_odds(_feedback(spark, sf_dir, "result", *PINNACLE_ODDS), "model_version")
 
 
+def betting_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Day by day, what each served model version would have won by betting where it saw value."""
+    return daily_profit(value_bets(*read_tables(spark, sf_dir, "prediction_log", "match_events")))
+
+
+def calibrate_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every graded prediction, corrected for its version's over- or underconfidence on earlier ones."""
+    predictions, events = table_path(sf_dir, "prediction_log"), table_path(sf_dir, "match_events")
+    corrected = lifecycle.calibrate(spark, predictions, events, work_folder(spark, "calibration"))
+    return corrected.select("prediction_id", "model_version", SPLIT, "actual", "exponent", *PROBABILITIES)
+
+
 def _split_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return time_split(read_table(spark, sf_dir, "match_events").where(is_decided()))
 

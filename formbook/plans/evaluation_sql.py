@@ -1,6 +1,7 @@
 """Expected results of the evaluation queries."""
 
 from formbook.plans.shared_sql import DECIDED, FEEDBACK, IMPLIED, SPLIT_MATCHES, each
+from formbook.schemas import PINNACLE_ODDS, PROBABILITIES
 
 _RESULTS = "(SELECT unnest(['H', 'D', 'A']) AS label)"
 _SCORES = ("precision_score", "recall_score", "f1_score")
@@ -84,3 +85,27 @@ SERVED_VERSUS_ODDS = f"""
         count(odds_loss) AS priced_count, avg(loss) FILTER (odds_loss IS NOT NULL) AS priced_log_loss,
         avg(odds_loss) AS odds_log_loss
     FROM {FEEDBACK} JOIN priced USING (event_id) GROUP BY 1"""
+
+BETTING_BACKTEST = f"""
+    WITH matches AS (FROM match_events WHERE {DECIDED} QUALIFY seq = min(seq) OVER (PARTITION BY event_id)),
+    latest AS (
+        FROM prediction_log JOIN matches USING (event_id)
+        WHERE {each("@ BETWEEN 0 AND 1", PROBABILITIES, " AND ")} AND predicted_at < match_date::TIMESTAMPTZ
+            AND {each("isfinite(@) AND @ > 1", PINNACLE_ODDS, " AND ")}
+        QUALIFY row_number() OVER (
+            PARTITION BY model_version, event_id ORDER BY predicted_at DESC, prediction_id DESC) = 1),
+    bets AS (
+        FROM (
+            SELECT *, unnest(['H', 'D', 'A']) AS pick, unnest([{each("@", PROBABILITIES)}]) AS chance,
+                unnest([{each("@", PINNACLE_ODDS)}]) AS odd
+            FROM latest)
+        WHERE chance * odd > 1
+        QUALIFY row_number() OVER (PARTITION BY model_version, event_id ORDER BY chance * odd DESC, pick DESC) = 1),
+    days AS (
+        SELECT model_version, match_date, count(*) AS bet_count, count(*) FILTER (pick = result) AS won_count,
+            sum(if(pick = result, odd - 1, -1)) AS gain,
+            sum(sum(if(pick = result, odd - 1, -1))) OVER (PARTITION BY model_version ORDER BY match_date) AS total
+        FROM bets GROUP BY 1, 2)
+    SELECT * EXCLUDE (gain, total), round(gain, 4) AS profit, round(total, 4) AS running_profit,
+        round(greatest(max(total) OVER (PARTITION BY model_version ORDER BY match_date), 0) - total, 4) AS drawdown
+    FROM days"""

@@ -4,18 +4,17 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.probabilities import log_loss, most_probable
-from formbook.functions.records import record
 from formbook.functions.results import by_result, is_decided
 from formbook.functions.times import utc_date
 from formbook.models.metrics import accuracy
 from formbook.operators.joins import lookup_join
 from formbook.operators.latest import first_row, last_row
-from formbook.operators.reshape import aggregate_to_rows
 from formbook.schemas import PROBABILITIES
+from formbook.sources.tables import stage
 
 # By how much a month's log-loss must exceed that of all earlier months to count as drift.
 DRIFT_MARGIN = 0.05
@@ -47,7 +46,7 @@ def with_outcomes(predictions: DataFrame, events: DataFrame, keep: Sequence[str]
 
 
 def monthly_performance(feedback: DataFrame, margin: float = DRIFT_MARGIN) -> DataFrame:
-    """Per model version and month: accuracy, log-loss, the log-loss before, and whether it ``drifted``."""
+    """Per model version and month: accuracy, log-loss and its error, the loss before, and whether it ``drifted``."""
     count, loss = F.col("prediction_count"), F.col("log_loss")
     months = Window.partitionBy("model_version").orderBy("month_start")
     earlier = months.rowsBetween(Window.unboundedPreceding, -1)
@@ -57,6 +56,7 @@ def monthly_performance(feedback: DataFrame, margin: float = DRIFT_MARGIN) -> Da
             F.count("*").alias("prediction_count"),
             accuracy().alias("accuracy"),
             F.avg(loss).alias("log_loss"),
+            (F.stddev_pop(loss) / F.sqrt(F.count("*"))).alias("standard_error"),
         )
         .withColumn("earlier_log_loss", F.sum(count * loss).over(earlier) / F.sum(count).over(earlier))
         .withColumn("drifted", F.coalesce(loss - F.col("earlier_log_loss") > margin, F.lit(False)))
@@ -64,30 +64,21 @@ def monthly_performance(feedback: DataFrame, margin: float = DRIFT_MARGIN) -> Da
 
 
 def compare_versions(predictions: DataFrame, events: DataFrame) -> DataFrame:
-    """Every two model versions on the events that both predicted, each by its latest prediction.
-
-    No row is made per pair: an event's row for one version gets the other versions' losses as columns.
-    """
-    versions = [version for (version,) in predictions.select("model_version").distinct().collect()] or [""]
-    order = ["predicted_at", "prediction_id"]
-    served = gradable(predictions).withColumnRenamed("model_version", "version_a")
-    latest = graded(last_row(served, ["event_id", "version_a"], order).join(outcomes(events), "event_id"))
-    own = F.col("log_loss")
-    losses = F.array(
-        *(F.max(F.when(F.col("version_a") == v, own)).over(Window.partitionBy("event_id")) for v in versions)
-    )
-
-    def against(number: int) -> Column:
-        rival = F.col("losses")[number]
-        return record(
-            version_b=versions[number],
-            shared_events=F.count(rival),
-            log_loss_a=F.avg(F.when(rival.isNotNull(), own)),
-            log_loss_b=F.avg(rival),
-            a_better=F.count_if(own < rival),
-            b_better=F.count_if(rival < own),
+    """Every two model versions on the events that both predicted, each by its latest prediction."""
+    served = gradable(predictions)
+    latest = last_row(served, ["event_id", "model_version"], ["predicted_at", "prediction_id"])
+    losses = stage(graded(latest.join(outcomes(events), "event_id")).select("event_id", "model_version", "log_loss"))
+    first, second = (losses.toDF("event_id", f"version_{side}", f"loss_{side}") for side in "ab")
+    loss_a, loss_b = F.col("loss_a"), F.col("loss_b")
+    return (
+        first.join(second, "event_id")
+        .where(F.col("version_a") < F.col("version_b"))
+        .groupBy("version_a", "version_b")
+        .agg(
+            F.count("*").alias("shared_events"),
+            F.avg(loss_a).alias("log_loss_a"),
+            F.avg(loss_b).alias("log_loss_b"),
+            F.count_if(loss_a < loss_b).alias("a_better"),
+            F.count_if(loss_b < loss_a).alias("b_better"),
         )
-
-    duels = [against(number) for number in range(len(versions))]
-    pairs = aggregate_to_rows(latest.withColumn("losses", losses), duels, ["version_a"])
-    return pairs.where((F.col("version_a") < F.col("version_b")) & (F.col("shared_events") > 0))
+    )
