@@ -28,6 +28,7 @@ from formbook.llm.prefix_sums import prefix_sums
 from formbook.llm.sparse_product import overlaps
 from formbook.llm.tasks import map_chunks, readable
 from formbook.operators.joins import lookup_join
+from formbook.session import shuffle_partitions
 from formbook.sources.tables import stage
 
 # A block holds at most this many rows, and this many entries plus one row's. A tile holds three blocks' worth.
@@ -98,8 +99,9 @@ class JaccardJoin:
     ) -> DataFrame:
         similarity = self.similarity
         rows = blocks.select("block", "id", "group", "size", "members", "columns")
-        gathered = rows.join(stage(_tile_plan(blocks, tiles)), "block").groupBy("home", "part")
-        return gathered.applyInArrow(lambda tile: summarize(_links(tile, similarity)), schema)
+        gathered = rows.join(stage(_tile_plan(blocks, tiles)), "block")
+        dealt = gathered.repartitionById(shuffle_partitions(blocks.sparkSession), "task")
+        return dealt.groupBy("task", "home").applyInArrow(lambda tile: summarize(_links(tile, similarity)), schema)
 
     def _documents(self, grouped: DataFrame) -> DataFrame:
         merged = grouped.where(F.col("group") < F.col("id")).select(F.col("id").alias("representative"), "group")
@@ -173,11 +175,11 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     """Cut each anchor's rows into blocks, and name the ``block`` of every row and the one ``before`` it."""
     entries = (F.octet_length("columns") / 8).cast("long")
     load = F.greatest(entries, F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
-    weighed = stage(rows.drop("block", "before").withColumns({"entries": entries, "load": load}))
+    weighed = stage(rows.drop("offset", "block", "before").withColumns({"entries": entries, "load": load}))
     placed = prefix_sums(weighed, ["anchor", "neighbour", "id"], {"offset": F.col("load")})
     number = F.floor(F.col("offset") / BLOCK_ENTRIES)
     named = {"block": F.xxhash64("anchor", number), "before": F.xxhash64("anchor", number - 1)}
-    return stage(placed.withColumns(named).drop("offset"))
+    return stage(placed.withColumns(named))
 
 
 def _neighbouring_blocks(blocks: DataFrame) -> DataFrame:
@@ -217,29 +219,33 @@ def _promising_blocks(blocks: DataFrame, apart_by: str, similarity: Similarity)
 
 
 def _tile_plan(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Which ``block`` goes to which tile, a ``part`` of the work of one ``home`` block, and whether it ``visits``.
+    """Which ``block`` goes to which tile, named by its ``home`` block and ``task``, and whether it ``visits``.
 
     The smaller block of a pair visits the larger, so a large block is not copied for each small partner.
+    Tasks follow the running load of homes and visitors: small tiles share one, and full ones do not.
     """
-    loads = stage(blocks.groupBy("block").agg(F.sum("load").alias("load"), F.count("*").alias("rows")))
+    sums = F.sum("load").alias("load"), F.count("*").alias("rows"), F.min("offset").alias("offset")
+    loads = stage(blocks.groupBy("block").agg(*sums))
 
     def described(name: str) -> DataFrame:
-        return loads.select(F.col("block").alias(name), F.struct("load", "rows", "block").alias(f"{name}_load"))
+        return loads.select("block", F.struct("load", "rows", "offset", "block")).toDF(name, f"{name}_load")
 
     home, visitor = F.greatest("one_load", "other_load"), F.least("one_load", "other_load")
     visits = (
         pairs.join(described("one"), "one")
         .join(described("other"), "other")
         .where((F.col("one") != F.col("other")) | (home["rows"] > 1))
-        .select(home["block"].alias("home"), visitor["block"].alias("block"), visitor["load"].alias("load"))
+        .select(home["block"], home["offset"], visitor["block"], visitor["load"])
+        .toDF("home", "offset", "block", "load")
     )
     queued = F.sum("load").over(Window.partitionBy("home").orderBy("block")) - F.col("load")
     roles = F.array(
         F.struct("block", F.lit(True).alias("visits")),
         F.struct(F.col("home").alias("block"), F.lit(False).alias("visits")),
     )
-    parts = visits.withColumn("part", F.floor(queued / BLOCK_ENTRIES)).select("home", "part", F.inline(roles))
-    return parts.groupBy("home", "part", "block").agg(F.bool_or("visits").alias("visits"))
+    task = (F.floor(F.col("offset") / BLOCK_ENTRIES) + F.floor(queued / BLOCK_ENTRIES)).cast("int")
+    tiles = visits.withColumn("task", task).select("home", "task", F.inline(roles))
+    return tiles.groupBy("home", "task", "block").agg(F.bool_or("visits").alias("visits"))
 
 
 def _links(tile: pa.Table, similarity: Similarity) -> _Links:
