@@ -62,7 +62,8 @@ def tune_probes(index: VectorIndex, k: int, target_recall: float = 0.98, max_que
     The truth comes from an exact search of all rows, for at most ``max_queries`` of them.
     """
     space = index.space
-    sample = stage(bounded_sample(index.rows.select("id", "vector"), ["id"], max_queries))
+    # Drawn by id alone, these would be the very vectors that the centres grew from, which need fewer probes.
+    sample = stage(bounded_sample(index.rows, ["list", "id"], max_queries).drop("list"))
     truth = _search(index, sample, k, len(space.centres), math.inf)
     asked = sample.select(F.col("id").alias("query_id"), "vector")
     located = index.rows.select("id", "list").join(F.broadcast(stage(truth)), "id")
@@ -146,19 +147,27 @@ class DimensionScan:
         self.blocks_read = 0
 
     def run(self, segments: pa.Table) -> pa.Table:
-        """The best ``k`` rows of these segments for every query."""
-        space = self._space
-        for number in np.argsort(segments["list"].to_numpy()):
-            segment = segments.slice(number, 1)
-            asking = np.flatnonzero(self._rotated @ space.centres[segment["list"][0].as_py()] >= self._cutoffs)
-            ids, vectors = unpack(segment["ids"], np.int64)[1], space.matrix(segment["vectors"])
-            blocks = unpack(segment["blocks"], np.float32)[1].reshape(-1, len(ids), space.block_width)
-            for start in range(0, len(ids), _STRIP):
-                strip = slice(start, start + _STRIP)
-                self._admit(*self._survivors(asking, blocks[:, strip]), ids[strip], vectors[strip])
+        """The best ``k`` rows of these segments for every query.
+
+        A query takes its nearest list first, so that its radius is already tight for the others.
+        """
+        segments = segments.sort_by("list")
+        nearness = self._space.centres[segments["list"].to_numpy()] @ self._rotated.T
+        is_nearest = nearness == nearness.max(axis=0, initial=-np.inf)
+        for turn in (is_nearest, ~is_nearest):
+            for number, asking in enumerate(turn & (nearness >= self._cutoffs)):
+                if asking.any():
+                    self._scan(segments.slice(number, 1), np.flatnonzero(asking))
         query, found, scores = self._best
         return pa.table({"query_id": self._ids[query], "id": found, "score": scores})
 
+    def _scan(self, segment: pa.Table, asking: np.ndarray) -> None:
+        ids, vectors = unpack(segment["ids"], np.int64)[1], self._space.matrix(segment["vectors"])
+        blocks = unpack(segment["blocks"], np.float32)[1].reshape(-1, len(ids), self._space.block_width)
+        for start in range(0, len(ids), _STRIP):
+            strip = slice(start, start + _STRIP)
+            self._admit(*self._survivors(asking, blocks[:, strip]), ids[strip], vectors[strip])
+
     def _survivors(self, asking: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a vector that pass the test after every block."""
         own, first = self._blocks[0, asking], blocks[0]
