@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.arrays import offsets_of, owners, ranges, runs
+from formbook.llm.frames import stage_numbered
 from formbook.llm.tasks import chunk_function, map_chunks, readable
 from formbook.llm.words import shingles, split_words, word_bytes, word_hashes
 from formbook.operators.joins import lookup_join
@@ -135,7 +136,7 @@ def find_contamination(
     screen = docs.sparkSession.sparkContext.broadcast(_Screen.of(windows, rule))
     scan = chunk_function(lambda texts: screen.value.scan(texts), _SCAN)(readable(text_column))
     read = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), scan.alias("scan"))
-    scanned = stage(read.select("id", "text_hash", "scan.*", F.monotonically_increasing_id().alias("row")))
+    scanned = stage_numbered(read.select("id", "text_hash", "scan.*"))
 
     passages = scanned.select("row", F.inline("passages"))
     matches = stage(_match(passages.select("passage").distinct(), windows, screen.value.widths, rule.window_words))

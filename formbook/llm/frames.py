@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.latest import last_row
+from formbook.sources.tables import stage
 
 _TICKETS = 2**53
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,6 +37,11 @@ def bounded_sample(rows: DataFrame, keys: Sequence[str], limit: int, row_count:
     return shortlisted.orderBy(ticket(*keys), *keys).limit(limit)
 
 
+def stage_numbered(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Stage the rows with a unique ``row`` number, which tells even equal rows apart and is fixed once written."""
+    return stage(rows.withColumn("row", F.monotonically_increasing_id()), compression=compression)
+
+
 def one_row_per_id(rows: DataFrame) -> DataFrame:
     """The rows that have an ``id``. Of several with the same one, the greatest is kept.
 

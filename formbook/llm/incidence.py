@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.arrays import owners, pack, runs, scramble, select, sort_rows, unpack
-from formbook.llm.tasks import by_block, map_chunks
+from formbook.llm.tasks import batch_function, by_block, map_chunks
 from formbook.llm.words import shingles, split_words, word_bytes, word_hashes
 from formbook.operators.joins import lookup_join
 from formbook.sources.tables import stage
@@ -140,13 +140,13 @@ def _shared_rows(texts: DataFrame, sizes: DataFrame, frequent: np.ndarray, simil
         shared = columns >> COUNT_SHIFT > 1
         return pa.table(_cells(scramble(ids[shared]) % blocks, ids[shared], columns[shared]))
 
-    @F.arrow_udf("int")
     def row_block(ids: pa.Array) -> pa.Array:
         return pa.array((scramble(ids.to_numpy()) % blocks).astype(np.int32))
 
     by_column = by_block(map_chunks(texts, "text", to_column_blocks, _CELLS), blocks)
     by_row = by_block(by_column.applyInArrow(to_row_blocks, _CELLS), blocks)
-    return by_row.cogroup(by_block(sizes.withColumn("block", row_block("id")), blocks)).applyInArrow(
+    sized_rows = by_block(sizes.withColumn("block", batch_function(row_block, "int")("id")), blocks)
+    return by_row.cogroup(sized_rows).applyInArrow(
         lambda cells, sized: _assemble(cells, sized, similarity), "id long, size long, columns binary"
     )
 

@@ -7,7 +7,7 @@ seeds (Krishnan and Raj 2006): a host is suspect for linking to a bad one, not f
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import lookup_join
@@ -52,7 +52,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
             break
 
     # Walks that reach a dead end restart too, which amounts to scaling the visits to a fixed total.
-    def score(walk: str):
+    def score(walk: str) -> Column:
         visited = F.sum(F.when(F.col("walk") == walk, F.col("mass")).otherwise(0.0))
         return (visited * seed_counts[walk] / (totals[walk] or 1.0)).alias(walk)
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from formbook.llm.arrays import offsets_of
 from formbook.llm.bin_packing import pack_bins
+from formbook.llm.frames import stage_numbered
 from formbook.llm.prefix_sums import prefix_sums
 from formbook.llm.tokens import Vocabulary, token_ids
-from formbook.sources.tables import stage
 
 # Bounds the histogram that is collected and the plan that is broadcast.
 MAX_CAPACITY = 2**16
@@ -43,13 +43,13 @@ def pack_documents(
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"capacity must lie between 1 and {MAX_CAPACITY}, not {capacity}")
     encoded = docs.select(F.col(id_column).alias("id"), token_ids(text_column, vocabulary, _ID_TYPE).alias("ids"))
-    pieces = stage(_cut(encoded, capacity))
+    pieces = stage_numbered(_cut(encoded, capacity))
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count
 
     plan = docs.sparkSession.createDataFrame(_plan(counts))
-    ranked = prefix_sums(pieces, ["length", "id", "piece", "ids_crc32"], {"rank": F.lit(1)})
+    ranked = prefix_sums(pieces, ["length", "id", "piece", "ids_crc32", "row"], {"rank": F.lit(1)})
     place, each = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
     return (
         ranked.join(F.broadcast(plan), "length")

@@ -17,8 +17,8 @@ def prefix_sums(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Col
 
     The order is cut into ranges of similar row counts. One total per range is collected, of which there
     are at most ``MAX_BLOCKS``, and each range then counts on from the totals before it. The result's
-    partitions are those ranges, in order and sorted within. The rows are read several times, so they
-    should be staged.
+    partitions are those ranges, in order and sorted within. The order should be unique, and since
+    the rows are read several times they should be staged.
     """
     ranges = KeyRanges.sample(rows, [], order)
     count = len(ranges.cuts) // BLOCKS_PER_PARTITION + 1

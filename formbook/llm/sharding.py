@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.llm.frames import stage_numbered
 from formbook.llm.prefix_sums import prefix_sums
 from formbook.operators.joins import lookup_join
 from formbook.sources.tables import stage, write_table
@@ -38,7 +39,7 @@ def assign_shards(
         raise ValueError(f"shards must lie between 1 and {MAX_SHARDS}, not {shards}")
     content = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     carried = {} if payload is None else {"payload": payload}
-    measured = stage(
+    stored = stage_numbered(
         docs.select(
             F.col(id_column).alias("id"),
             (F.octet_length(content).cast("long") + 1).alias("size"),
@@ -47,9 +48,11 @@ def assign_shards(
             *(column.alias(name) for name, column in carried.items()),
         )
     )
+    measured = stored.drop(*carried)
     total, largest = (value or 1 for value in measured.agg(F.sum("size"), F.max("size")).first())
     lined_up = _behind_first_copy(measured) if group_copies else measured.withColumn("first_id", F.col("id"))
-    placed = stage(prefix_sums(lined_up, ["first_id", "digest", "id"], {"offset": F.col("size"), "rank": F.lit(1)}))
+    order = ["first_id", "digest", "id", "row"]
+    placed = stage(prefix_sums(lined_up, order, {"offset": F.col("size"), "rank": F.lit(1)}))
 
     middle = F.col("offset") + F.col("size") / 2
     if group_copies:
@@ -58,6 +61,8 @@ def assign_shards(
         middle = F.coalesce("group_middle", middle)
     cut = placed.withColumn("shard", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int"))
     first_ranks = cut.groupBy("shard").agg(F.min("rank").alias("first_rank"))
+    if carried:
+        cut = cut.join(stored.select("row", *carried), "row")
     return cut.join(F.broadcast(first_ranks), "shard").select(
         F.col("id").alias(id_column),
         "size",
@@ -70,16 +75,17 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, **options) -> DataFrame:
-    """Write one folder per shard, in which each row holds its ``slot`` and the whole ``document``."""
+    """Write one folder per shard, with each ``slot`` and its whole ``document`` in order."""
     assigned = assign_shards(docs, shards, payload=F.struct("*"), **options)
-    return write_table(assigned.select("slot", F.col("payload").alias("document"), "shard"), path, ["shard"])
+    ordered = assigned.repartitionByRange("offset").sortWithinPartitions("shard", "slot")
+    return write_table(ordered.select("slot", F.col("payload").alias("document"), "shard"), path, ["shard"])
 
 
 def _behind_first_copy(measured: DataFrame) -> DataFrame:
     """Add ``first_id``, the least id among the rows of equal text."""
     groups = measured.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     repeated = stage(groups.where(F.col("copies") > 1).drop("copies"))
-    joined = lookup_join(measured, repeated, ["digest"], "id")
+    joined = lookup_join(measured, repeated, ["digest"], "row")
     return stage(joined.withColumn("first_id", F.coalesce("first_id", "id")))
 
 

@@ -32,16 +32,21 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     pa.default_memory_pool().release_unused()
 
 
+def batch_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """A column function that applies ``compute``, which needs type hints, to Arrow batches as they come."""
+    _expose_library(SparkSession.active())
+    return F.arrow_udf(compute, result_type)
+
+
 def chunk_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to the chunks of a string or binary column."""
-    _expose_library(SparkSession.active())
 
     def in_chunks(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(column[chunk]) for chunk in chunks(column, max_bytes)])
 
-    return F.arrow_udf(in_chunks, result_type)
+    return batch_function(in_chunks, result_type)
 
 
 def map_chunks(

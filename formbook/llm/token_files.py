@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from formbook.llm import rans
 from formbook.llm.arrays import offsets_of, pack, runs, unpack
+from formbook.llm.frames import stage_numbered
 from formbook.llm.prefix_sums import prefix_sums
 from formbook.llm.tasks import count_codes, map_chunks
 from formbook.llm.tokens import Vocabulary, token_ids
-from formbook.sources.tables import stage
 from formbook.sources.versions import add_version, current_folder
 
 # A block holds whole documents that start within this many tokens.
@@ -41,10 +41,10 @@ def write_token_files(
         F.col(id_column).cast("long").alias("id"), token_ids(text_column, vocabulary, id_type).alias("ids")
     )
     length = (F.octet_length("ids") / id_type.itemsize).cast("long")
-    tokenized = stage(encoded.withColumns({"length": length, "content": F.xxhash64("ids")}), compression="zstd")
+    tokenized = stage_numbered(encoded.withColumns({"length": length, "content": F.xxhash64("ids")}), "zstd")
     counts = count_codes(tokenized.select("ids"), lambda ids: unpack(ids, id_type)[1], vocabulary.size)
     table = spark.sparkContext.broadcast(rans.FrequencyTable.from_counts(counts))
-    ordered = prefix_sums(tokenized, ["id", "content"], {"start": F.col("length")})
+    ordered = prefix_sums(tokenized, ["id", "content", "row"], {"start": F.col("length")})
     blocks = map_chunks(ordered, "ids", lambda rows: _encode(rows, id_type, table.value), _BLOCKS, 2**23)
 
     def write(folder: str) -> None:

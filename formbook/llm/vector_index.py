@@ -19,7 +19,7 @@ from pyspark.sql.types import FloatType
 
 from formbook.llm.arrays import offsets_of, pack, runs, unpack
 from formbook.llm.frames import bounded_sample, constant, one_row_per_id
-from formbook.llm.tasks import chunk_function
+from formbook.llm.tasks import batch_function, chunk_function
 from formbook.sources.tables import stage
 
 SEGMENTS = "shelf int, part int, list int, ids binary, vectors binary, blocks binary"
@@ -93,13 +93,12 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
 def packed_vectors(vectors: DataFrame, dimensions: int, component_type: np.dtype) -> DataFrame:
     """The usable vectors that have this many dimensions, as bytes."""
 
-    @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
         values = column.flatten().to_numpy().astype(component_type)
         return pack(offsets_of(column.value_lengths().to_numpy()), values)
 
     fitting = vectors.where(F.size("vector") == dimensions)
-    return fitting.select("id", packed(F.col("vector").cast("array<double>")).alias("vector"))
+    return fitting.select("id", batch_function(packed, "binary")(F.col("vector").cast("array<double>")).alias("vector"))
 
 
 def build_index(

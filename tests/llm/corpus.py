@@ -1,8 +1,13 @@
 """Small corpora for the tests. All their words and faults are made up."""
 
 import random
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
+
+from formbook.llm.tokens import Vocabulary
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -46,3 +51,13 @@ def odd_rows():
     numbered = [(9_000 + number, text) for number, text in enumerate(texts)]
     repeated = [(-7, ordinary), (-7, ordinary), (-8, "one text"), (-8, "another")]
     return [*numbered, *repeated, (None, ordinary), (None, None)]
+
+
+def plain_ids(name, text, *end):
+    """What the tokenizers library makes of a whole text."""
+    return np.array([*_tokenizer(name).encode(text or "", add_special_tokens=False).ids, *end], "<u4")
+
+
+@cache
+def _tokenizer(name):
+    return Tokenizer.from_str(Vocabulary.load(name, 0).definition)

@@ -14,8 +14,7 @@ from formbook.llm.bin_packing import best_fit_decreasing, pack_bins, reduce_by_d
 from formbook.llm.packing import assemble_sequences, pack_documents
 from formbook.llm.tokens import Vocabulary
 from tests.compare import sql_rows
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
-from tests.llm.test_tokens import plain_ids
+from tests.llm.corpus import documents, odd_rows, plain_ids, with_clashing_columns
 
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 30

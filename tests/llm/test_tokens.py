@@ -14,13 +14,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
 
 from formbook.llm import queries, rans, tokens
 from formbook.llm.token_files import read_token_files, write_token_files
 from formbook.llm.tokens import Encoder, Vocabulary
 from tests.compare import sql_rows
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plain_ids, prose, with_clashing_columns
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 FRAGMENTS = [*"ab Z1.,'\n\t\r\x0b\x1c\x85\xa0é漢Σ", "  ", "'s", "'re", "the", "<|endoftext|>", "<|startoftext|>"]
@@ -28,29 +27,23 @@ FRAGMENTS += map(chr, (0x301, 0x1680, 0x180E, 0x2003, 0x2029, 0x205F, 0x3000, 0x
 
 
 @cache
-def encoders(name):
-    definition = Vocabulary.load(name, 0).definition
-    return Encoder(definition, np.dtype("<u4")), Tokenizer.from_str(definition)
-
-
-def plain_ids(name, text, *end):
-    return np.array([*encoders(name)[1].encode(text or "", add_special_tokens=False).ids, *end], "<u4")
+def encoder(name):
+    return Encoder(Vocabulary.load(name, 0).definition, np.dtype("<u4"))
 
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole(name, texts):
-    encoder, _ = encoders(name)
-    assert encoder.by_word
-    assert encoder.encode(pa.array(texts)).to_pylist() == [plain_ids(name, text).tobytes() for text in texts]
+    assert encoder(name).by_word
+    assert encoder(name).encode(pa.array(texts)).to_pylist() == [plain_ids(name, text).tobytes() for text in texts]
 
 
 def test_a_full_cache_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 500)
     for seed in range(4):
         text = " ".join(prose(random.Random(seed), 200))
-        assert encoders(FILES[0])[0].encode(pa.array([text])).to_pylist() == [plain_ids(FILES[0], text).tobytes()]
+        assert encoder(FILES[0]).encode(pa.array([text])).to_pylist() == [plain_ids(FILES[0], text).tobytes()]
 
 
 def test_a_tokenizer_that_words_would_change_gets_whole_texts():

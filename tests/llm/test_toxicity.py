@@ -5,10 +5,10 @@ from collections import Counter
 from itertools import product
 from zlib import crc32
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formbook.llm import deobfuscation, queries
@@ -71,8 +71,8 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert model.characters.restore(pa.array(texts)).to_pylist() == expected
 
 
-@settings(deadline=None)
-@given(st.text("io1t0 .$", max_size=6))
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.text("io1t0 .$", max_size=6))
 def test_the_search_finds_the_cheapest_path_through_the_lattice(model, text):
     points = lower_characters(pa.array([text]))[1]
     columns = [[(point, 0.0)] for point in points]
