@@ -1,6 +1,8 @@
 """Training jobs. Each saves a model with its reports, and returns rows scored by the saved copy."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from formbook.models.inspection import feature_importance
 from formbook.models.recipes import Recipe
 from formbook.models.scoring import with_prediction, with_score
 from formbook.models.training import train_and_save, write_reports
+from formbook.models.tuning import tune_and_save
 from formbook.operators.splits import SPLIT, TEST, TRAIN, random_split, time_split
 from formbook.schemas import COUNTERS, PINNACLE_ODDS
 from formbook.sources.match_files import read_records, valid_records
@@ -55,20 +58,35 @@ def train_match(
     recipe: Recipe = recipes.MATCH,
 ) -> DataFrame:
     """Train the result model on the earliest 80% of matches, from both teams' earlier totals and the odds."""
-    decided = _read_matches(spark, matches).where(is_decided())
-    rows = time_split(stage(datasets.match_dataset(decided, open_table(spark, history))))
-    scored = with_prediction(rows, train_and_save(rows, recipe, model, patience))
+    rows = _match_examples(spark, matches, history)
+    scored = stage(with_prediction(rows, train_and_save(rows, recipe, model, patience)))
     write_reports(spark, model, odds_baseline=metrics.beside_the_odds(scored))
     return scored
 
 
+def tune_match(
+    spark: SparkSession,
+    matches: str,
+    history: str,
+    model: str,
+    depths: Sequence[int] = (3, 4),
+    rates: Sequence[float] = (0.05, 0.1),
+    leaf_sizes: Sequence[int] = (),
+    recipe: Recipe = recipes.MATCH,
+) -> DataFrame:
+    """Try every combination of these settings for the result model on a validation period, and save the best."""
+    grid = product(depths, rates, leaf_sizes or [recipe.boosting.min_leaf_rows])
+    candidates = [recipe.with_settings(depth=depth, rate=rate, min_leaf_rows=leaf) for depth, rate, leaf in grid]
+    return tune_and_save(_match_examples(spark, matches, history), candidates, model)
+
+
 def train_no_odds(
     spark: SparkSession, matches: str, model: str, recipe: Recipe = recipes.NO_ODDS
 ) -> DataFrame:
     """Train a result model on totals and last-five form alone. The odds serve only as its yardstick."""
     events = _read_matches(spark, matches)
     rows = time_split(stage(datasets.no_odds_dataset(events.where(is_decided()), events, PINNACLE_ODDS)))
-    scored = with_prediction(rows, train_and_save(rows, recipe, model))
+    scored = stage(with_prediction(rows, train_and_save(rows, recipe, model)))
     write_reports(spark, model, odds_baseline=metrics.beside_the_odds(scored))
     return scored
 
@@ -77,9 +95,9 @@ def train_form(spark: SparkSession, files: str, model: str, recipe: Recipe = rec
     """Train a result model on implied probabilities and rolling form, straight from CSV files."""
     events = valid_records(stage(read_records(spark, files)))
     rows = time_split(stage(datasets.form_dataset(events)))
-    scored = with_prediction(rows, train_and_save(rows, recipe, model))
+    scored = stage(with_prediction(rows, train_and_save(rows, recipe, model)))
     holdout = scored.where(F.col(SPLIT) == TEST)
-    graded = stage(holdout.select(F.col("result").alias("actual"), F.col("prediction").alias("predicted")))
+    graded = holdout.select(F.col("result").alias("actual"), F.col("prediction").alias("predicted"))
     accuracy = graded.agg(metrics.accuracy()).scalar()
     write_reports(
         spark,
@@ -93,5 +111,10 @@ def train_form(spark: SparkSession, files: str, model: str, recipe: Recipe = rec
     return scored
 
 
+def _match_examples(spark: SparkSession, matches: str, history: str) -> DataFrame:
+    decided = _read_matches(spark, matches).where(is_decided())
+    return time_split(stage(datasets.match_dataset(decided, open_table(spark, history))))
+
+
 def _read_matches(spark: SparkSession, path: str) -> DataFrame:
     return with_match_date(open_table(spark, path))

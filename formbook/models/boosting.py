@@ -17,21 +17,19 @@ from formbook.functions.numbers import nan_to_null
 from formbook.functions.records import record
 from formbook.models.ensemble import LOGISTIC, Ensemble, Signature
 from formbook.models.scoring import class_number, feature_vector
-from formbook.session import in_parallel, shuffle_partitions
+from formbook.session import in_parallel
 from formbook.sources.folders import shared_folder, work_folder
 
-# Boosting passes over the rows once per tree level, so small tables are best served by few tasks.
-ROWS_PER_TASK = 40_000
-
 _HUGE = 1e300
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Training settings. Rows are sampled per tree and columns per split.
+    """Training settings, which are saved with the model. Together with the rows they decide it.
 
-    A leaf holds at least ``leaf_scale`` times the square root of the number of training rows, which
-    keeps the trees from learning the noise in match results.
+    Rows are sampled per tree and columns per split. A leaf holds at least ``min_leaf_rows``, which keeps
+    the trees from learning the noise in match results. The rows are dealt to ``partitions`` tasks for each
+    class. MLlib samples within each, so that number is a setting; raise it to suit a large table.
     """
 
     rounds: int
@@ -39,18 +37,19 @@ class Boosting:
     rate: float
     row_share: float = 1.0
     column_share: float = 1.0
-    leaf_scale: float = 4.0
+    min_leaf_rows: int = 1
+    partitions: int = 4
     seed: int = 42
 
-    def estimator(self, size: int) -> GBTClassifier:
-        """The MLlib estimator for one class and ``size`` training rows."""
+    def estimator(self) -> GBTClassifier:
+        """The MLlib estimator for one class."""
         return GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.depth,
             stepSize=self.rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
-            minInstancesPerNode=max(1, int(self.leaf_scale * math.sqrt(size))),
+            minInstancesPerNode=self.min_leaf_rows,
             checkpointInterval=20,
             seed=self.seed,
         )
@@ -59,16 +58,15 @@ class Boosting:
 def fit(train: DataFrame, signature: Signature, label: Column, settings: Boosting) -> Ensemble:
     """Learn the class named by ``label`` from the signature's features. The classes train side by side."""
     spark = train.sparkSession
-    size = train.count()
-    if not size:
+    if train.isEmpty():
         raise ValueError(f"there are no rows to train the model {signature.name!r} on")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    examples = _examples(train, signature, label, size)
+    examples = _examples(train, signature, label, settings.partitions)
 
     def fit_class(number: int) -> GBTClassificationModel:
         is_member = (F.col("class_no") == number).cast("double")
-        return settings.estimator(size).fit(examples.withColumn("label", is_member))
+        return settings.estimator().fit(examples.withColumn("label", is_member))
 
     boosters = in_parallel(spark, *(partial(fit_class, number) for number in range(len(signature.classes))))
     return from_mllib(spark, boosters, signature)
@@ -95,16 +93,15 @@ def from_mllib(spark: SparkSession, boosters: list[GBTClassificationModel], sign
     return model
 
 
-def _examples(train: DataFrame, signature: Signature, label: Column, size: int) -> DataFrame:
+def _examples(train: DataFrame, signature: Signature, label: Column, partitions: int) -> DataFrame:
     """Checkpointed feature vectors, laid out by a hash of each row so that seeded sampling is repeatable."""
-    tasks = min(math.ceil(size / ROWS_PER_TASK), shuffle_partitions(train.sparkSession))
     return (
         train.select(
             F.xxhash64(*train.columns).alias("ticket"),
             dense_inputs(train, signature).alias("inputs"),
             class_number(signature, label).alias("class_no"),
         )
-        .repartition(tasks, "ticket")
+        .repartition(partitions, "ticket")
         .sortWithinPartitions("ticket", "inputs", "class_no")
         .select(array_to_vector("inputs").alias("features"), "class_no")
         .checkpoint()

@@ -1,13 +1,13 @@
 """What each model learns from, what it predicts, and how it is trained."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.features.datasets import FORM_FEATURES, NO_ODDS_FEATURES
+from formbook.features.datasets import FORM_FEATURES
 from formbook.models.boosting import Boosting
-from formbook.models.ensemble import MATCH_MODEL, TEAM_MODEL, Signature
+from formbook.models.ensemble import MATCH_MODEL, NO_ODDS_MODEL, TEAM_MODEL, Signature
 from formbook.schemas import COUNTERS, RESULTS
 
 
@@ -24,15 +24,20 @@ class Recipe:
             return F.col("result")
         return F.when(F.col("label") == 1, self.signature.classes[0]).otherwise("")
 
+    def with_settings(self, **changes: int | float | None) -> "Recipe":
+        """The recipe with other boosting settings. Those given as ``None`` stay as they are."""
+        given = {name: value for name, value in changes.items() if value is not None}
+        return replace(self, boosting=replace(self.boosting, **given))
 
-# The team label follows from the features without noise, so small leaves do no harm there.
-TEAM = Recipe(TEAM_MODEL, Boosting(rounds=50, depth=3, rate=0.1, leaf_scale=0.5))
+
+# Each leaf size gave the least loss on a fifth of the train rows, set aside; test rows played no part.
+TEAM = Recipe(TEAM_MODEL, Boosting(rounds=50, depth=3, rate=0.1, min_leaf_rows=20))
 FUTURE_PERFORMANCE = Recipe(
-    Signature("future_performance", COUNTERS, ("high",)), Boosting(rounds=50, depth=3, rate=0.1)
+    Signature("future_performance", COUNTERS, ("high",)), Boosting(rounds=50, depth=3, rate=0.1, min_leaf_rows=400)
 )
-MATCH = Recipe(MATCH_MODEL, Boosting(rounds=100, depth=4, rate=0.1))
-NO_ODDS = Recipe(Signature("no_odds", NO_ODDS_FEATURES, RESULTS), MATCH.boosting)
+MATCH = Recipe(MATCH_MODEL, Boosting(rounds=100, depth=4, rate=0.1, min_leaf_rows=400))
+NO_ODDS = Recipe(NO_ODDS_MODEL, MATCH.boosting)
 FORM = Recipe(
     Signature("form", FORM_FEATURES, RESULTS),
-    Boosting(rounds=300, depth=4, rate=0.05, row_share=0.8, column_share=0.8),
+    Boosting(rounds=300, depth=4, rate=0.05, row_share=0.8, column_share=0.8, min_leaf_rows=400),
 )

@@ -1,5 +1,6 @@
 """The steps that all training jobs share: fit, measure, stop early, save, reload and report."""
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,7 +31,7 @@ def train_and_save(rows: DataFrame, recipe: Recipe, path: str, patience: int | N
     losses = loss_by_round(rows, fitted, label)
     if patience:
         fitted, losses = _stop_early(fitted, stage(losses), patience)
-    save_model(spark, fitted, path)
+    save_model(spark, fitted, path, asdict(recipe.boosting))
     reloaded = load_model(spark, path, recipe.signature)
     if reloaded != fitted:
         raise RuntimeError(f"the model read back from {path} differs from the one that was saved")

@@ -50,6 +50,23 @@ def train_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     return losses.select("boost_round", *sizes, "train_log_loss", "test_log_loss", "is_best")
 
 
+def tune_match_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two depths and two learning rates compared on a validation period, and the winner's test loss."""
+    events, history = table_path(sf_dir, "match_events"), table_path(sf_dir, "team_stats")
+    return training.tune_match(spark, events, history, work_folder(spark, "model")).select(
+        F.col("candidate").cast("int"),
+        F.col("depth").cast("int").alias("max_depth"),
+        F.col("rate").alias("learning_rate"),
+        "train_rows",
+        "validation_rows",
+        "test_rows",
+        "train_log_loss",
+        "validation_log_loss",
+        "is_best",
+        "test_log_loss",
+    )
+
+
 def train_no_odds_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test matches, predicted by a model that knows totals and last-five form but no odds."""
     scored = training.train_no_odds(spark, table_path(sf_dir, "match_events"), work_folder(spark, "model"))
@@ -75,7 +92,7 @@ def files_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drift_triggered_retraining(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Served predictions by version and month, with the model released in answer to each drift alarm."""
+    """Served predictions by version and month, with the model trained for each drift alarm and its fate."""
     sources = (table_path(sf_dir, name) for name in ("prediction_log", "match_events", "team_stats"))
     work = work_folder(spark, "retraining")
     return lifecycle.retrain_on_drift(spark, *sources, f"{work}/model", f"{work}/monitoring")

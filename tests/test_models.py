@@ -18,7 +18,7 @@ from formbook.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, rows_of
 
 TOY = Signature("toy", ("x", "y"), ("yes",))
-QUICK = Boosting(rounds=4, depth=3, rate=0.3, row_share=0.8, leaf_scale=0.1)
+QUICK = Boosting(rounds=4, depth=3, rate=0.3, row_share=0.8, min_leaf_rows=2)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def test_a_converted_booster_scores_exactly_like_mllib(spark, toy_rows):
         return rows.withColumn("features", array_to_vector(boosting.dense_inputs(rows, TOY)))
 
     examples = with_vectors(toy_rows).withColumn("label", (F.col("answer") == "yes").cast("double"))
-    booster = QUICK.estimator(400).fit(examples)
+    booster = QUICK.estimator().fit(examples)
     on_thresholds = toy_rows.withColumns({"x": F.col("x") + 1, "y": F.col("y") + 1})
     theirs = booster.transform(with_vectors(toy_rows.union(on_thresholds)))
     both = with_score(theirs, boosting.from_mllib(spark, [booster], TOY))
@@ -53,6 +53,16 @@ def test_fitting_is_repeatable_and_saving_is_lossless(spark, toy_rows, folder):
             load_model(spark, folder, other)
 
 
+def test_a_large_table_gives_the_same_model_in_any_session(spark, settings):
+    rows = spark.range(130_000).selectExpr("hash(id) / 2e9 AS x", "hash(id, 1) / 2e9 AS y", "hash(id, 2) / 4e9 AS z")
+    label, models = F.expr("if(x + y * y > z, 'yes', 'no')"), []
+    for partitions in (2, 8):
+        settings({"spark.sql.shuffle.partitions": str(partitions)})
+        fitted = boosting.fit(rows.repartition(partitions), TOY, label, QUICK)
+        models.append([node for tree in fitted.rows for node in tree["nodes"]])
+    assert_same_rows(*models)
+
+
 def test_fitting_needs_rows(toy_rows):
     with pytest.raises(ValueError, match="no rows"):
         boosting.fit(toy_rows.limit(0), TOY, F.col("answer"), QUICK)

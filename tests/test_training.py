@@ -134,3 +134,22 @@ def test_files_to_predictions(spark, sample_dir):
             assert sum(answer[4:]) == pytest.approx(1)
             favour.append((answer.p_home, 1 / odd))
     assert correlation(*zip(*favour, strict=True)) > 0.5
+
+
+def test_tuning(spark, sample_dir):
+    rows, (train, test) = sorted(training.tune_match_model(spark, sample_dir).collect()), split_results(sample_dir)
+    sizes = 4 * len(train) // 5, math.ceil(len(train) / 5), len(test)
+    grid = [(3, 0.05), (3, 0.1), (4, 0.05), (4, 0.1)]
+    assert [row[:6] for row in rows] == [(number, *own, *sizes) for number, own in enumerate(grid, start=1)]
+    best = min(rows, key=lambda row: row.validation_log_loss)
+    assert [row for row in rows if row.is_best] == [best]
+    assert 0 < best.test_log_loss < guessing_loss(train, test)
+
+
+def test_retraining_on_drift(spark, sample_dir):
+    months = training.drift_triggered_retraining(spark, sample_dir).collect()
+    assert 0 < sum(row.alarm for row in months) < sum(row.drifted for row in months)
+    assert all((row.promoted is not None) == row.alarm for row in months)
+    answer = next(row for row in months if row.alarm)
+    assert answer.class_share_log_loss == pytest.approx(guessing_loss(*split_results(sample_dir)))
+    assert answer.promoted and answer.release == 1 and answer.test_log_loss < answer.class_share_log_loss
