@@ -1,28 +1,43 @@
-"""Jobs that chain the others: the whole flow in one call, and retraining when predictions drift."""
+"""Jobs that chain the others: the whole flow in one call, and keeping served models honest."""
+
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType
 
 from formbook.jobs import ingest, serving, store, training
-from formbook.models import recipes
+from formbook.models import metrics, recipes
+from formbook.models.calibration import calibrated, fit_exponents
+from formbook.models.ensemble import load_model, save_model
 from formbook.models.recipes import Recipe
-from formbook.models.training import PATIENCE, read_report
-from formbook.operators.splits import SPLIT, TEST
-from formbook.reports.feedback import monthly_performance, with_outcomes
+from formbook.models.scoring import with_prediction
+from formbook.models.training import LOSS_REPORT, read_report, write_reports
+from formbook.operators.splits import SPLIT, TEST, TRAIN, time_split_per_key
+from formbook.reports.feedback import graded, monthly_performance, with_outcomes
 from formbook.schemas import schema_of
+from formbook.sources.folders import work_folder
 from formbook.sources.keyed_table import KeyedTable
 from formbook.sources.tables import open_table, stage, write_table
 from formbook.sources.versions import complete_versions
 
+# An alarm needs a month's excess loss to be this many standard errors of its mean.
+ALARM_STANDARD_ERRORS = 2.0
+# A new model must lower the log-loss by more than rounding could.
+LEAST_GAIN = 1e-6
+
 _MONTH = ["model_version", "month_start"]
-# Each drift alarm that has been dealt with, and how the model released for it did on held-out matches.
+# Each drift alarm that has been dealt with: how the model trained for it did on held-out matches beside
+# its rivals, and its release number if it was promoted.
 ANSWERED_ALARMS = schema_of(
     model_version=StringType(),
     month_start=DateType(),
+    promoted=BooleanType(),
     release=IntegerType(),
     test_rows=LongType(),
     test_log_loss=DoubleType(),
+    class_share_log_loss=DoubleType(),
+    incumbent_log_loss=DoubleType(),
     odds_log_loss=DoubleType(),
 )
 
@@ -46,8 +61,33 @@ def run_all(
 
 def track_predictions(spark: SparkSession, predictions: str, matches: str, feedback: str) -> DataFrame:
     """Write served predictions with their real outcomes, and report each version's quality by month."""
-    graded = with_outcomes(open_table(spark, predictions), open_table(spark, matches))
-    return monthly_performance(write_table(graded, feedback))
+    paired = with_outcomes(open_table(spark, predictions), open_table(spark, matches))
+    return monthly_performance(write_table(paired, feedback))
+
+
+def calibrate(spark: SparkSession, predictions: str, matches: str, calibration: str) -> DataFrame:
+    """Fit and save each served version's exponent on its earliest 80% of graded predictions.
+
+    The saved table also has the log-loss of the other 20% before and after. Returns all of them, calibrated.
+    """
+    paired = stage(with_outcomes(open_table(spark, predictions), open_table(spark, matches)))
+    rows = stage(time_split_per_key(paired, ["model_version"], ["predicted_at", "prediction_id"]))
+    exponents = stage(fit_exponents(rows.where(F.col(SPLIT) == TRAIN)))
+    corrected = graded(calibrated(rows.withColumnRenamed("log_loss", "served_log_loss"), exponents))
+    is_test = F.col(SPLIT) == TEST
+    report = corrected.groupBy("model_version", "exponent").agg(
+        F.count_if(~is_test).alias("train_rows"),
+        F.count_if(is_test).alias("test_rows"),
+        F.avg(F.when(is_test, F.col("served_log_loss"))).alias("test_log_loss_before"),
+        F.avg(F.when(is_test, F.col("log_loss"))).alias("test_log_loss_after"),
+    )
+    write_table(report, calibration)
+    return corrected
+
+
+def apply_calibration(spark: SparkSession, predictions: str, calibration: str, output: str) -> DataFrame:
+    """Write predictions with the probabilities that their version's saved calibration gives them."""
+    return write_table(calibrated(open_table(spark, predictions), open_table(spark, calibration)), output)
 
 
 def retrain_on_drift(
@@ -60,26 +100,47 @@ def retrain_on_drift(
     least_predictions: int = 20,
     recipe: Recipe = recipes.MATCH,
 ) -> DataFrame:
-    """Release a new version of the match model if predictions have drifted since the last release.
+    """Train a new match model if predictions have drifted since the last one, and release it if it is better.
 
-    A drifted month raises an ``alarm`` if it has at least ``least_predictions``. One release answers all
-    open alarms, and the ``monitoring`` folder remembers that, so the job can run on a schedule. Returns
-    the monthly report, with the release that answered each alarm.
+    A drifted month raises an ``alarm`` if it has at least ``least_predictions`` and chance does not explain
+    its loss. One model answers all open alarms, and the ``monitoring`` folder remembers that, so the job can
+    run on a schedule. The model is trained aside. It is ``promoted`` only if, on the latest fifth of the
+    matches, it beats both the class shares and the current release. Returns the monthly report with the
+    answer to each alarm.
     """
-    is_alarm = F.col("drifted") & (F.col("prediction_count") >= least_predictions)
     tracked = track_predictions(spark, predictions, matches, f"{monitoring}/feedback")
+    is_clear = F.col("log_loss") - F.col("earlier_log_loss") > ALARM_STANDARD_ERRORS * F.col("standard_error")
+    is_alarm = F.col("drifted") & (F.col("prediction_count") >= least_predictions) & is_clear
     months = stage(tracked.withColumn("alarm", is_alarm))
 
     answered = KeyedTable(spark, f"{monitoring}/alarms", ANSWERED_ALARMS, _MONTH)
     open_alarms = months.where("alarm").join(answered.read(), _MONTH, "left_anti")
     if not open_alarms.isEmpty():
-        training.train_match(spark, matches, history, model, PATIENCE, recipe)
-        tested = read_report(spark, model, "odds_baseline").where(F.col(SPLIT) == TEST).first()
-        release = {
-            "release": complete_versions(spark, model)[-1].number,
-            "test_rows": tested.prediction_count,
-            "test_log_loss": tested.log_loss,
-            "odds_log_loss": tested.odds_log_loss,
-        }
-        answered.upsert(open_alarms.withColumns({name: F.lit(value) for name, value in release.items()}))
+        answer = _challenge(spark, matches, history, model, recipe)
+        answered.upsert(open_alarms.withColumns({name: F.lit(value) for name, value in answer.items()}))
     return months.join(answered.read(), _MONTH, "left")
+
+
+def _challenge(spark: SparkSession, matches: str, history: str, model: str, recipe: Recipe) -> dict:
+    """Train a challenger, release it if it wins, and return the figures behind that decision."""
+    aside = work_folder(spark, "challenger")
+    scored = training.train_match(spark, matches, history, aside, recipe=recipe)
+    reports = {name: read_report(spark, aside, name) for name in (LOSS_REPORT, "odds_baseline")}
+    tested = reports["odds_baseline"].where(F.col(SPLIT) == TEST).first()
+    rivals = {"class_share_log_loss": metrics.class_share_log_loss(scored), "incumbent_log_loss": None}
+    if complete_versions(spark, model):
+        rescored = with_prediction(scored.where(F.col(SPLIT) == TEST), load_model(spark, model, recipe.signature))
+        rivals["incumbent_log_loss"] = metrics.mean_log_loss(rescored)
+
+    promoted = all(loss is None or tested.log_loss < loss - LEAST_GAIN for loss in rivals.values())
+    if promoted:
+        save_model(spark, load_model(spark, aside, recipe.signature), model, asdict(recipe.boosting))
+        write_reports(spark, model, **reports)
+    return {
+        "promoted": promoted,
+        "release": complete_versions(spark, model)[-1].number if promoted else None,
+        "test_rows": tested.prediction_count,
+        "test_log_loss": tested.log_loss,
+        "odds_log_loss": tested.odds_log_loss,
+        **rivals,
+    }

@@ -108,6 +108,18 @@ def beside_the_odds(scored: DataFrame, by: str = SPLIT) -> DataFrame:
     )
 
 
+def mean_log_loss(scored: DataFrame) -> float | None:
+    """The log-loss of predictions against their ``result``."""
+    return scored.agg(F.avg(_loss([F.col(name) for name in PROBABILITIES]))).first()[0]
+
+
+def class_share_log_loss(matches: DataFrame) -> float | None:
+    """The test log-loss of always predicting each result's share of the train rows."""
+    shares = [F.avg((F.col("result") == result).cast("double")) for result in RESULTS]
+    guess = matches.where(F.col(SPLIT) == TRAIN).agg(*shares).first()
+    return mean_log_loss(matches.where(F.col(SPLIT) == TEST).withColumns(dict(zip(PROBABILITIES, map(F.lit, guess)))))
+
+
 def _loss(probabilities: Sequence[Column]) -> Column:
     return log_loss(by_result(F.col("result"), probabilities))
 

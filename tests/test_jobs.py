@@ -1,7 +1,6 @@
 """What the batch jobs write, and that running one again does no harm."""
 
 import json
-from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,21 +9,20 @@ from formbook import cli
 from formbook.features.views import SchemaMismatch
 from formbook.jobs import ingest, lifecycle, serving, store, training
 from formbook.models import recipes
-from formbook.models.ensemble import MATCH_MODEL, load_model
 from formbook.models.training import LOSS_REPORT, read_report
 from formbook.plans import ingest_sql, store_sql
 from formbook.plans.store import online_copy
-from formbook.schemas import PREDICTION_LOG
+from formbook.schemas import MATCH_EVENTS, PREDICTION_LOG
 from formbook.sources.keyed_table import online_table
 from formbook.sources.tables import open_table, read_period, read_table, table_path
 from formbook.sources.versions import complete_versions, current_folder
-from tests.builders import midnight, write
+from tests.builders import event, midnight, write
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
 def brief(recipe):
     """The recipe cut to a few rounds, for tests of what a job writes rather than of what it learns."""
-    return replace(recipe, boosting=replace(recipe.boosting, rounds=3, leaf_scale=1))
+    return recipe.with_settings(rounds=3, min_leaf_rows=3)
 
 
 @pytest.fixture
@@ -110,6 +108,39 @@ def test_a_trained_team_model_can_serve(spark, source, folder):
     assert scores and all(0 < row.score < 1 for row in scores)
 
 
+def test_a_trained_future_performance_model_can_serve(spark, source, folder):
+    recipe, model = brief(recipes.FUTURE_PERFORMANCE), f"{folder}/model"
+    training.train_future_performance(spark, source("match_events"), model, date(2023, 1, 1), recipe)
+    inputs = source("team_requests"), source("online_stats"), model, f"{folder}/scores"
+    assert serving.score_teams(spark, *inputs, recipe.signature.name).where("score > 0").count() > 0
+
+
+def test_a_trained_no_odds_model_serves_requests_without_odds(spark, source, folder):
+    training.train_no_odds(spark, source("match_events"), f"{folder}/model", brief(recipes.NO_ODDS))
+    requests, online = open_table(spark, source("fixture_requests")), open_table(spark, source("online_form_stats"))
+    requests.select("request_id", "home_team", "away_team").write.parquet(f"{folder}/bare")
+    online.select(*reversed(online.columns)).write.parquet(f"{folder}/reversed")
+    inputs = [(source("fixture_requests"), source("online_form_stats")), (f"{folder}/bare", f"{folder}/reversed")]
+    others = f"{folder}/model", f"{folder}/answers"
+    full, bare = (rows_of(serving.score_without_odds(spark, *own, *others)) for own in inputs)
+    assert {row["status"] for row in full} == {"ok", "invalid", "not_found"}
+    assert_same_rows(bare, full)
+
+
+def test_tuning_saves_the_best_candidate_whatever_the_test_results(spark, source, folder):
+    def tune(name, late_result):
+        matches = [event(seq, result="HHHDA"[seq % 5] if seq < 80 else late_result) for seq in range(100)]
+        paths = write(f"{folder}/{name}", matches, MATCH_EVENTS), source("team_stats"), f"{folder}/model"
+        return rows_of(training.tune_match(spark, *paths, rates=(0.01, 0.3), recipe=brief(recipes.MATCH)))
+
+    first, second = tune("wins", "H"), tune("draws", "D")
+    best = min(first, key=lambda row: (row["validation_log_loss"], row["candidate"]))
+    assert [row for row in first if row["is_best"]] == [row for row in first if row["test_log_loss"]] == [best]
+    assert (best["train_rows"], best["validation_rows"], best["test_rows"]) == (64, 16, 20)
+    assert json.loads(open_table(spark, f"{folder}/model").first().settings).items() <= best.items()
+    assert_same_rows(*([{**row, "test_log_loss": 0} for row in rows] for rows in (first, second)))
+
+
 def test_the_form_model_is_saved_with_reports_that_agree(spark, source, folder):
     scored = training.train_form(spark, source("match_files"), folder, brief(recipes.FORM)).collect()
     hits = [row.result == row.prediction for row in scored if row.data_split == "test"]
@@ -125,29 +156,35 @@ def test_the_form_model_is_saved_with_reports_that_agree(spark, source, folder):
     assert sorted(row.boost_round for row in report(LOSS_REPORT)) == [1, 2, 3]
 
 
-def test_each_new_drift_brings_one_release(spark, source, awkward_dir, folder):
-    wins = "SELECT event_id FROM match_events GROUP BY 1 HAVING bool_and(result = 'H') ORDER BY 1"
-    home_win = sql_rows(awkward_dir, wins)[0]["event_id"]
-    model, months = f"{folder}/model", []
+def test_each_new_drift_brings_one_challenger_and_only_a_better_one_is_released(spark, source, folder):
+    odds = {"H": 1.5, "D": 3.0, "A": 6.0}
+    played = [event(n, result="HDA"[n % 3], odds_pinnacle_home=odds["HDA"[n % 3]]) for n in range(90)]
+    matches, model, months = write(f"{folder}/matches", played, MATCH_EVENTS), f"{folder}/model", []
 
-    def serve(month, p_home, count=20):
-        made = {"event_id": home_win, "model_version": "v1", "predicted_at": midnight(date(2024, month, 1))}
+    def serve(month, p_home, count=20, **changes):
+        made = {"event_id": "event-0", "model_version": "v1", "predicted_at": midnight(date(2024, month, 1))}
         chances = {"p_home": p_home, "p_draw": 0.0, "p_away": 1 - p_home}
         rows = [{"prediction_id": 100 * month + n, **made, **chances} for n in range(count)]
-        log = write(f"{folder}/log", rows, PREDICTION_LOG)
-        paths = log, source("match_events"), source("team_stats"), model, f"{folder}/monitoring"
-        months[:] = sorted(lifecycle.retrain_on_drift(spark, *paths, recipe=brief(recipes.MATCH)).collect())
-        return [row.release for row in months]
-
-    assert serve(1, 0.9) == [None]
-    assert serve(2, 0.5) == [None, 1]
-    assert serve(3, 0.1, count=2) == [None, 1, None]
-    assert serve(4, 0.1) == [None, 1, None, 2]
-    assert serve(5, 0.9) == [None, 1, None, 2, None]
-    best = read_report(spark, model, LOSS_REPORT).where("is_best").first()
-    assert len(complete_versions(spark, model)) == 2
-    assert load_model(spark, model, MATCH_MODEL).boost_rounds[-1] == best.boost_round
-    assert months[3].test_log_loss == pytest.approx(best.test_log_loss)
+        paths = write(f"{folder}/log", rows, PREDICTION_LOG), matches, source("team_stats"), model, f"{folder}/watch"
+        recipe = brief(recipes.MATCH).with_settings(**changes)
+        months[:] = sorted(lifecycle.retrain_on_drift(spark, *paths, recipe=recipe).collect())
+        return months[-1].promoted, len(complete_versions(spark, model))
+
+    assert serve(1, 0.9) == (None, 0)
+    assert serve(2, 0.7, min_leaf_rows=1_000) == (False, 0)
+    assert serve(3, 0.5) == (True, 1)
+    assert serve(4, 0.1, count=2) == (None, 1)
+    assert serve(5, 0.1, rounds=1) == (False, 1)
+    assert serve(6, 0.01, rounds=5) == (True, 2)
+    assert [row.release for row in months] == [None, None, 1, None, None, 2]
+    assert months[4].class_share_log_loss > months[4].test_log_loss > months[4].incumbent_log_loss
+    assert months[5].test_log_loss == pytest.approx(max(read_report(spark, model, LOSS_REPORT).collect()).test_log_loss)
+
+
+def test_lists_and_training_partitions_are_options():
+    paths = "--matches=a", "--history=b", "--model=c"
+    options = cli.build_parser().parse_args(["tune-match", *paths, "--rates", "0.2", "0.3", "--partitions=500"])
+    assert (options.depths, options.rates, options.recipe.boosting.partitions) == ((3, 4), [0.2, 0.3], 500)
 
 
 @pytest.mark.parametrize("arguments", [[], *([name] for name in cli.JOBS)], ids=" ".join)
