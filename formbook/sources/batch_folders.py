@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from formbook.sources.folders import Folder
-from formbook.sources.versions import MARKERS, Version, add_version, complete_versions
+from formbook.sources.versions import add_version, complete_versions
 
 BATCH = "batch="
 
@@ -40,11 +40,10 @@ def finished_folders(spark: SparkSession, table: str) -> BatchFolders:
     segments = [f"{table}/{_SEGMENTS}/{own.folder}" for own in complete_versions(spark, f"{table}/{_SEGMENTS}")]
     held = json.loads(Folder(spark, segments[-1]).read_text(_HELD)) if segments else {}
     found = BatchFolders(segments, [], dict(held))
-    for name in Folder(spark, table).names(f"{BATCH}*/{MARKERS}/*"):
-        batch, _, marker = name.split("/")
+    for batch in Folder(spark, table).names(f"{BATCH}*"):
         stream, _, number = batch.removeprefix(BATCH).rpartition("-")
-        if int(number) > held.get(stream, -1):
-            found.batches.append(f"{table}/{batch}/{Version.from_marker(marker).folder}")
+        if int(number) > held.get(stream, -1) and (finished := complete_versions(spark, f"{table}/{batch}")):
+            found.batches.append(f"{table}/{batch}/{finished[-1].folder}")
             found.last[stream] = int(number)
     return found
 
