@@ -4,14 +4,16 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formbook.jobs import ingest, lifecycle, serving, store, training
+from formbook.models.recipes import Recipe
 from formbook.models.training import read_report
 from formbook.session import build_session
+from formbook.sources.batch_folders import compact_batches
 from formbook.streaming import form, predictions, totals
 
 JOBS: dict[str, Callable] = {
@@ -23,6 +25,7 @@ JOBS: dict[str, Callable] = {
     "backfill": store.backfill,
     "backfill-form": store.backfill_form,
     "compact": store.compact,
+    "compact-batches": compact_batches,
     "import-online": store.import_online,
     "materialize": store.materialize,
     "update-totals": store.update_totals,
@@ -30,27 +33,33 @@ JOBS: dict[str, Callable] = {
     "train-team": training.train_team,
     "train-future-performance": training.train_future_performance,
     "train-match": training.train_match,
+    "tune-match": training.tune_match,
     "train-no-odds": training.train_no_odds,
     "train-form": training.train_form,
     "model-report": read_report,
     "validate": serving.validate,
     "score-teams": serving.score_teams,
     "score-fixtures": serving.score_fixtures,
+    "score-without-odds": serving.score_without_odds,
     "log-attributions": serving.log_attributions,
     "tag-reasons": serving.tag_reasons,
     "track-predictions": lifecycle.track_predictions,
+    "calibrate": lifecycle.calibrate,
+    "apply-calibration": lifecycle.apply_calibration,
     "retrain-on-drift": lifecycle.retrain_on_drift,
     "run-all": lifecycle.run_all,
     "live-totals": totals.live_totals,
     "deduplicated-totals": totals.deduplicated_totals,
     "timely-totals": totals.timely_totals,
     "live-form": form.live_form,
+    "roll-out-form": form.roll_out_form,
     "receive-pushes": totals.receive_pushes,
     "serve-fixtures": predictions.serve_fixtures,
+    "serve-explained": predictions.serve_explained,
     "pair-outcomes": predictions.pair_outcomes,
 }
 
-_CONVERTERS = {str: str, int: int, date: date.fromisoformat}
+_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -76,14 +85,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = get_args(parameter.annotation) or (parameter.annotation,)
+    if kind is Recipe:
+        command.add_argument(
+            "--partitions",
+            dest=parameter.name,
+            metavar="PARTITIONS",
+            type=lambda count: parameter.default.with_settings(partitions=int(count)),
+            default=parameter.default,
+            help=f"training tasks for each class; default: {parameter.default.boosting.partitions}",
+        )
     if kind not in _CONVERTERS:
         return
     flag = "--" + parameter.name.replace("_", "-")
-    convert = _CONVERTERS[kind]
+    reading = {"type": _CONVERTERS[kind], "nargs": "+" if get_origin(parameter.annotation) is Sequence else None}
     if parameter.default is parameter.empty:
-        command.add_argument(flag, type=convert, required=True)
+        command.add_argument(flag, **reading, required=True)
     else:
-        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, **reading, default=parameter.default, help="default: %(default)s")
     if parameter.name == "every":
         command.add_argument(
             "--once", dest="every", action="store_const", const=None, help="take what has arrived, then stop"
