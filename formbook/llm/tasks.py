@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from formbook.llm.arrays import slices, unpack
 from formbook.session import shuffle_partitions
 
+BATCH_BYTES = 2**23
 CHUNK_BYTES = 2**21
 CHUNK_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
 
 
@@ -34,7 +36,7 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def batch_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute``, which needs type hints, to Arrow batches as they come."""
-    _expose_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(compute, result_type)
 
 
@@ -57,7 +59,7 @@ def map_chunks(
     max_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Replace each chunk of rows, measured by one string or binary column, with any number of rows."""
-    _expose_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +71,7 @@ def map_chunks(
 
 def by_block(rows: DataFrame, blocks: int) -> GroupedData:
     """Group the rows by their ``block`` number, dealing the blocks out evenly to the tasks."""
-    _expose_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     tasks = min(blocks, shuffle_partitions(rows.sparkSession))
     return rows.repartitionById(tasks, "block").groupBy("block")
 
@@ -79,7 +81,7 @@ def count_codes(values: DataFrame, codes_of: Callable[[pa.Array], np.ndarray], s
 
     Every task sends on one count per code, and at most ``size`` totals are collected.
     """
-    _expose_library(values.sparkSession)
+    _prepare_workers(values.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
@@ -95,8 +97,13 @@ def count_codes(values: DataFrame, codes_of: Callable[[pa.Array], np.ndarray], s
     return totals
 
 
-def _expose_library(spark: SparkSession) -> None:
-    """Let the workers of a single-machine session import this library without its being installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session has chosen their size, and let local workers find the library.
+
+    Spark's default batch of texts is held several times over, outside the heap and in the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if context.master.partition("[")[0] == "local" and _LIBRARY_ROOT not in paths:
