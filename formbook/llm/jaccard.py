@@ -35,7 +35,9 @@ from formbook.sources.tables import stage
 BLOCK_ROWS = 128
 BLOCK_ENTRIES = 2**18
 
-_PREPARED = "id long, size long, members long, columns binary, prefix array<long>, anchor long, neighbour long"
+_PREPARED = """
+    id long, size long, members long, columns binary, prefix array<long>, anchor long, bridge long, neighbour long
+"""
 
 
 class _Links(NamedTuple):
@@ -58,9 +60,8 @@ class JaccardJoin:
 
     def groups(self) -> DataFrame:
         """Each document's ``n_shingles`` and ``component_id``, the least id that its links lead to."""
-        nearby = self._connect(self.blocks, _neighbouring_blocks(self.blocks))
-        regrouped = _in_blocks(nearby.withColumns({"anchor": F.col("group"), "neighbour": F.col("size")}))
-        return self._documents(self._connect(regrouped, _promising_blocks(regrouped, "group", self.similarity)))
+        divided = _divide_by_group(self._connect(self.blocks, _neighbouring_blocks(self.blocks)))
+        return self._documents(self._connect(divided, _promising_blocks(divided, "side", self.similarity)))
 
     def link_counts(self) -> DataFrame:
         """Like :meth:`groups`, with ``n_links``, the number of other documents that each one links with."""
@@ -150,7 +151,7 @@ def _prepare(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """Drop the columns that no other class holds, and describe each row that can still link.
 
     A link needs a common column in the ``prefix`` of both rows. Similar rows are likely to have the same
-    ``anchor``, the least hash of their remaining columns, and the same ``neighbour``, that of their prefix.
+    least hashes: ``anchor`` and ``bridge`` of their remaining columns, and ``neighbour`` of their prefix.
     """
     offsets, columns = unpack(rows["columns"], np.int64)
     own = np.minimum(rows["members"].to_numpy(), MAX_COUNT - 2)[owners(offsets)]
@@ -159,14 +160,15 @@ def _prepare(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     rows = rows.select(["id", "size", "members"]).append_column("columns", pack(offsets, columns)).filter(spare >= 0)
     starts, ends, spare = offsets[:-1][spare >= 0], offsets[1:][spare >= 0], spare[spare >= 0]
 
-    def least_hash(first: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        hashes = scramble(columns[ranges(first, lengths)]).view(np.int64)
+    def least_hash(first: np.ndarray, lengths: np.ndarray, salt: int = 0) -> pa.Array:
+        hashes = scramble(columns[ranges(first, lengths)] ^ salt).view(np.int64)
         return pa.array(np.minimum.reduceat(hashes, offsets_of(lengths)[:-1]))
 
     prefix = pa.ListArray.from_arrays(offsets_of(spare + 1), columns[ranges(starts, spare + 1)])
     return (
         rows.append_column("prefix", prefix)
         .append_column("anchor", least_hash(starts + spare, ends - starts - spare))
+        .append_column("bridge", least_hash(starts + spare, ends - starts - spare, salt=-1))
         .append_column("neighbour", least_hash(starts, spare + 1))
     )
 
@@ -175,7 +177,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     """Cut each anchor's rows into blocks, and name the ``block`` of every row and the one ``before`` it."""
     entries = (F.octet_length("columns") / 8).cast("long")
     load = F.greatest(entries, F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
-    weighed = stage(rows.drop("offset", "block", "before").withColumns({"entries": entries, "load": load}))
+    weighed = stage(rows.withColumns({"entries": entries, "load": load}))
     placed = prefix_sums(weighed, ["anchor", "neighbour", "id"], {"offset": F.col("load")})
     number = F.floor(F.col("offset") / BLOCK_ENTRIES)
     named = {"block": F.xxhash64("anchor", number), "before": F.xxhash64("anchor", number - 1)}
@@ -183,8 +185,24 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
 
 
 def _neighbouring_blocks(blocks: DataFrame) -> DataFrame:
-    """Each block with itself and with the one before it."""
-    return blocks.select(F.col("block").alias("one"), F.explode(F.array("block", "before")).alias("other")).distinct()
+    """Each block with itself and the one before it, and a tile between the anchors that share a bridge."""
+    chain = blocks.select(F.col("block").alias("one"), F.explode(F.array("block", "before")).alias("other"))
+    ends = blocks.groupBy("bridge", "anchor").agg(F.min("block").alias("one"))
+    hubs = stage(blocks.groupBy("bridge").agg(F.min("block").alias("other")))
+    bridges = lookup_join(ends, hubs, ["bridge"], "anchor", like=blocks).select("one", "other")
+    return _unordered(chain.unionByName(bridges))
+
+
+def _unordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other")).distinct()
+
+
+def _divide_by_group(blocks: DataFrame) -> DataFrame:
+    """Give each group that fills an eighth of a block a block of its own. Blocks of one group are one ``side``."""
+    rows, members = (F.count("*").over(Window.partitionBy(*keys)) for keys in (["block"], ["block", "group"]))
+    side = F.when(8 * members >= F.col("rows"), F.col("group")).otherwise(F.col("block"))
+    sided = blocks.withColumn("rows", rows).withColumn("side", side).drop("rows")
+    return stage(sided.withColumn("block", F.xxhash64("block", "side")))
 
 
 def _promising_blocks(blocks: DataFrame, apart_by: str, similarity: Similarity) -> DataFrame:
@@ -207,14 +225,13 @@ def _promising_blocks(blocks: DataFrame, apart_by: str, similarity: Similarity)
     others = bounds.drop("leads").toDF("column", "other_side", "other", "other_reach", "other_size")
     # Going by way of the sides keeps the blocks of one side from ever meeting each other.
     sides = stage(others.select("column", "other_side").distinct())
-    return (
+    return _unordered(
         bounds.where("leads")
         .join(sides, "column")
         .where(F.col("side") != F.col("other_side"))
         .join(others, ["column", "other_side"])
         .where(similarity.links(F.least("reach", "other_reach"), size, F.col("other_size")))
-        .select(F.least("block", "other").alias("one"), F.greatest("block", "other").alias("other"))
-        .distinct()
+        .select("block", "other")
     )
 
 
