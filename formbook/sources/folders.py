@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 class Folder:
     """A folder addressed by a path or URI, which need not exist yet."""
@@ -82,7 +86,19 @@ class Folder:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the cluster's shared space, kept until the application ends."""
-    return Folder(spark, shared_folder(spark)).temporary_child(purpose)
+    shared = Folder(spark, shared_folder(spark))
+    path = shared.temporary_child(purpose)
+    if cleanup := _CLEANUP.get():
+        cleanup.callback(shared.remove, path.rpartition("/")[2])
+    return path
+
+
+@contextmanager
+def short_lived_folders() -> Iterator[None]:
+    """Keep the work folders that are made within a block, and so its staged tables, only until it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:

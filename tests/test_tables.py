@@ -10,7 +10,7 @@ from formbook.jobs import store
 from formbook.schemas import TEAM_STATS
 from formbook.sources import keyed_table
 from formbook.sources.batch_folders import batch_label, compact_batches, finished_folders
-from formbook.sources.folders import Folder, shared_folder, work_folder
+from formbook.sources.folders import Folder, shared_folder, short_lived_folders, work_folder
 from formbook.sources.keyed_table import online_table, read_online
 from formbook.sources.tables import open_table, read_period, write_by_year, write_table
 from formbook.streaming.batches import append_batch
@@ -153,6 +153,15 @@ def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_only_the_folders_made_within_a_block_end_with_it(spark):
+    work_folder(spark, "lifetime-before")
+    with short_lived_folders():
+        work_folder(spark, "lifetime-within")
+    work_folder(spark, "lifetime-after")
+    left = Folder(spark, shared_folder(spark)).names("lifetime-*")
+    assert [name.split("-")[1] for name in left] == ["after", "before"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
