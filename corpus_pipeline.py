@@ -5,14 +5,17 @@ last return those documents, less the ones that they reject, with their columns
 An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.llm.decontamination import drop_contaminated
 from formbook.llm.jaccard import drop_near_duplicates
 from formbook.llm.language import keep_languages, train_language_model
-from formbook.llm.queries import packing_layout
+from formbook.llm.queries import pack_for_training
 from formbook.llm.toxicity import drop_toxic, train_toxicity_model
-from formbook.sources.tables import read_table, stage
+from formbook.session import build_session
+from formbook.sources.tables import read_table, stage, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +42,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048, and return one row per piece."""
-    return packing_layout(docs)
+    """Place every row's tokens in sequences of 2,048, and return each piece with its ids and its place."""
+    return pack_for_training(docs)
 
 
 STAGES = [
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where the packed pieces are written")
+    options = parser.parse_args()
+    write_table(run(build_session("corpus pipeline"), options.data), options.output)

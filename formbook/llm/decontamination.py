@@ -27,7 +27,8 @@ from formbook.llm.frames import stage_numbered
 from formbook.llm.tasks import chunk_function, map_chunks, readable
 from formbook.llm.words import shingles, split_words, word_bytes, word_hashes
 from formbook.operators.joins import lookup_join
-from formbook.sources.tables import stage
+from formbook.sources.folders import short_lived_folders, work_folder
+from formbook.sources.tables import stage, write_table
 
 SHINGLE_WORDS = 4
 
@@ -167,8 +168,10 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` does not call contaminated."""
-    report = find_contamination(docs, benchmark, rule, id_column=id_column, text_column=text_column)
-    found = stage(report.where("contaminated").select(id_column, "text_hash").distinct())
+    folder = work_folder(docs.sparkSession, "contaminated")
+    with short_lived_folders():
+        report = find_contamination(docs, benchmark, rule, id_column=id_column, text_column=text_column)
+        found = write_table(report.where("contaminated").select(id_column, "text_hash").distinct(), folder)
     same = docs[id_column].eqNullSafe(found[id_column]) & (F.xxhash64(docs[text_column]) == found["text_hash"])
     return docs.join(found, same, "left_anti")
 

@@ -29,7 +29,8 @@ from formbook.llm.sparse_product import overlaps
 from formbook.llm.tasks import map_chunks, readable
 from formbook.operators.joins import lookup_join
 from formbook.session import shuffle_partitions
-from formbook.sources.tables import stage
+from formbook.sources.folders import short_lived_folders, work_folder
+from formbook.sources.tables import stage, write_table
 
 # A block holds at most this many rows, and this many entries plus one row's. A tile holds three blocks' worth.
 BLOCK_ROWS = 128
@@ -138,8 +139,10 @@ def drop_near_duplicates(
 
     Rows without an id or without words stay. Of rows that share an id, one with the greatest text stays.
     """
-    groups = jaccard_join(docs, similarity, id_column=id_column, text_column=text_column).groups()
-    duplicates = stage(groups.where(F.col("component_id") != F.col(id_column)).select(id_column))
+    folder = work_folder(docs.sparkSession, "duplicates")
+    with short_lived_folders():
+        groups = jaccard_join(docs, similarity, id_column=id_column, text_column=text_column).groups()
+        duplicates = write_table(groups.where(F.col("component_id") != F.col(id_column)).select(id_column), folder)
     named = docs.where(F.col(id_column).isNotNull())
     if has_repeats(named, id_column):
         rows = named.select(id_column, readable(text_column), F.struct("*")).toDF("id", "text", "row")

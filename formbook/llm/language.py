@@ -19,6 +19,7 @@ from formbook.llm.frames import constant, ticket
 from formbook.llm.logistic import Ftrl, SparseRows, fit_temperature, softmax
 from formbook.llm.tasks import by_block, chunk_function, count_codes, map_chunks, readable
 from formbook.llm.words import is_letter, lower_characters
+from formbook.sources.folders import short_lived_folders
 from formbook.sources.tables import stage
 
 UNDETERMINED = "und"
@@ -102,6 +103,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names.take(choices), scores], ["language", "score"])
 
 
+@short_lived_folders()
 def train_language_model(
     docs: DataFrame,
     training: LanguageTraining = LanguageTraining(),

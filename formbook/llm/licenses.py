@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from formbook.llm.frames import bounded_sample, constant, constant_table, ticket
 from formbook.llm.license_templates import FAMILIES, LOOKALIKES, OTHER_NAMES, PHRASES, Family
+from formbook.sources.folders import short_lived_folders
 from formbook.sources.tables import stage
 
 UNKNOWN = "unknown"
@@ -77,6 +78,7 @@ class LicenseModel:
         }
 
 
+@short_lived_folders()
 def train_license_model(
     docs: DataFrame,
     families: Mapping[str, Family] = FAMILIES,

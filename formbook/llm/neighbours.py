@@ -21,6 +21,7 @@ from formbook.llm.arrays import offsets_of, places, runs, unpack
 from formbook.llm.frames import bounded_sample, constant
 from formbook.llm.tasks import chunk_function
 from formbook.llm.vector_index import Space, VectorIndex, packed_vectors, usable_vectors
+from formbook.sources.folders import short_lived_folders
 from formbook.sources.tables import stage
 
 # The width of the test's margin. A true neighbour is abandoned with a chance that falls as exp(-c * width**2).
@@ -56,6 +57,7 @@ def nearest_neighbours(
     return found.withColumnRenamed("id", id_column)
 
 
+@short_lived_folders()
 def tune_probes(index: VectorIndex, k: int, target_recall: float = 0.98, max_queries: int = 256) -> int:
     """The fewest lists that hold ``target_recall`` of the true neighbours of a sample of indexed vectors.
 

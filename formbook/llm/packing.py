@@ -34,8 +34,8 @@ def pack_documents(
     """Place every document, with its end id, in sequences of at most ``capacity`` tokens.
 
     A longer document is cut into pieces of exactly ``capacity`` tokens and a rest. Returns one row per
-    piece: the id, ``piece`` (from 0), ``start`` (its document's tokens before it), ``length``, ``ids``
-    (little-endian unsigned 32-bit integers), their ``ids_crc32``, ``sequence_id`` and ``offset``.
+    piece: the id, ``piece`` (from 0), ``start`` (its document's tokens before it), ``length``, ``ids_crc32``,
+    ``sequence_id``, ``offset`` and the ``ids`` themselves, as little-endian unsigned 32-bit integers.
 
     A null or empty text is its end id alone. Pieces of equal length are placed in id order, null first.
     Repeated rows and ids are all packed. An empty table gives no rows, and other columns are ignored.
@@ -59,10 +59,10 @@ def pack_documents(
             "piece",
             (F.col("piece").cast("long") * capacity).alias("start"),
             "length",
-            "ids",
             "ids_crc32",
             (F.col("first_sequence") + F.floor(place / each)).alias("sequence_id"),
             (F.col("first_offset") + place % each * F.col("length")).alias("offset"),
+            "ids",
         )
     )
 

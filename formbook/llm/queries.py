@@ -112,12 +112,12 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_layout(read_table(spark, sf_dir, "documents"))
+    return pack_for_training(read_table(spark, sf_dir, "documents")).drop("ids")
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The production packing of any documents, with each piece's checksum in place of its ids."""
-    return pack_documents(docs, Vocabulary.load("word_bpe_49k.json", end_id=0), SEQUENCE_TOKENS).drop("ids")
+def pack_for_training(docs: DataFrame) -> DataFrame:
+    """The production packing of any documents."""
+    return pack_documents(docs, Vocabulary.load("word_bpe_49k.json", end_id=0), SEQUENCE_TOKENS)
 
 
 def _fold(folds: int) -> Column:

@@ -21,6 +21,7 @@ from formbook.llm.frames import bounded_sample
 from formbook.llm.logistic import fit_binary, sigmoid
 from formbook.llm.tasks import chunk_function, map_chunks, readable
 from formbook.llm.words import shingles, split_words, word_bytes, word_hashes
+from formbook.sources.folders import short_lived_folders
 from formbook.sources.tables import stage
 
 THRESHOLD = 0.7
@@ -109,6 +110,7 @@ class ToxicityModel:
         return pa.array(np.where(judged, sigmoid((features * self.weights).sum(axis=1)), 0.0))
 
 
+@short_lived_folders()
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
