@@ -62,7 +62,6 @@ _KEEP, _FIRST_READING, _SECOND_READING, _DROP = range(4)
 # An unbroken stretch of doubt longer than this is searched in parts.
 _LONGEST_STRETCH = 256
 _COLUMNS_AT_ONCE = 2**16
-_CHUNK_BYTES = 2**20
 
 
 class _Lattice(NamedTuple):
@@ -98,7 +97,7 @@ class CharacterModel:
     def restored(self, text: Column | str) -> Column:
         """The whole text in lower case with its disguises undone. Null becomes empty."""
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return chunk_function(lambda texts: shared.value.restore(texts), "string", _CHUNK_BYTES)(readable(text))
+        return chunk_function(lambda texts: shared.value.restore(texts), "string")(readable(text))
 
     def restore(self, texts: pa.Array) -> pa.StringArray:
         """Like :meth:`restored`, for a chunk of texts inside a task."""

@@ -16,7 +16,7 @@ from formbook.llm.arrays import slices, unpack
 from formbook.session import shuffle_partitions
 
 BATCH_BYTES = 2**23
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 CHUNK_ROWS = 4096
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

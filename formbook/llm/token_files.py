@@ -68,7 +68,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         rans.FrequencyTable(np.bincount(stored["token"].to_numpy(), stored["frequency"].to_numpy()))
     )
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
-    return map_chunks(blocks, "frame", lambda rows: _decode(rows, table.value), _DOCUMENTS)
+    return map_chunks(blocks, "frame", lambda rows: _decode(rows, table.value), _DOCUMENTS, 2**21)
 
 
 def _encode(docs: pa.RecordBatch, id_type: np.dtype, table: rans.FrequencyTable) -> pa.RecordBatch:

@@ -7,11 +7,10 @@ encoding the text whole, which is what happens for a tokenizer that does not all
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -26,10 +25,10 @@ from formbook.llm.arrays import offsets_of, pack, unpack
 from formbook.llm.tasks import chunk_function, readable
 
 # How much each worker remembers of the words that it has met and their ids.
-CACHE_BYTES = 2**25
+CACHE_BYTES = 2**24
 
+_CHUNK_BYTES = 2**21
 _CACHE = pa.schema({"word": pa.string(), "ids": pa.binary()})
-_CHUNK_BYTES = 2**22
 # The second last UTF-8 bytes of all white space beyond ASCII, such as U+00A0, U+2003 and U+3000.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # A tokenizer is applied word by word only if that changes nothing about these texts.
@@ -65,27 +64,33 @@ def token_ids(text: Column | str, vocabulary: Vocabulary, id_type: np.dtype) ->
 
     A null text is encoded as an empty one.
     """
-    definition = SparkSession.active().sparkContext.broadcast(vocabulary.definition)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(definition.value, id_type).encode(texts)
-
-    end = np.array([vocabulary.end_id], id_type).tobytes()
-    return F.concat(chunk_function(encode, "binary", _CHUNK_BYTES)(readable(text)), F.lit(end))
+    # A worker keeps a broadcast value, and with it the encoder's memory, only while its tasks use it.
+    shared = SparkSession.active().sparkContext.broadcast(Encoder(vocabulary.definition, id_type))
+    encode = chunk_function(lambda texts: shared.value.encode(texts), "binary", _CHUNK_BYTES)
+    return F.concat(encode(readable(text)), F.lit(np.array([vocabulary.end_id], id_type).tobytes()))
 
 
 class Encoder:
     """Encodes columns of text, remembering the words that it has met."""
 
     def __init__(self, definition: str, id_type: np.dtype) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._id_type = id_type
+        self._definition, self._id_type = definition.encode(), id_type
         self._cache = pa.record_batch([[], []], _CACHE)
-        added = [f"a {token['content']} b" for token in json.loads(definition).get("added_tokens", [])]
-        probes = [*_PROBES, *added]
-        self.by_word = self._encode_words(pa.array(probes)).equals(self._encode_whole(probes))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def by_word(self) -> bool:
+        """Whether this tokenizer may be applied word by word."""
+        probes = [*_PROBES, *(f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values())]
+        return self._encode_words(pa.array(probes)).equals(self._encode_whole(probes))
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         return self._encode_words(texts) if self.by_word else self._encode_whole(texts.to_pylist())
@@ -119,13 +124,6 @@ class Encoder:
         return found
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, id_type: np.dtype) -> Encoder:
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition, id_type)
-
-
 def _word_bounds(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Cuts between texts, where white space begins, and between a small letter and a stop or comma."""
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2

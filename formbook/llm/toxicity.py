@@ -192,7 +192,7 @@ def _find_cues(examples: DataFrame, max_cues: int) -> Cues:
         summed = table.drop_null().group_by("stem", use_threads=False).aggregate([("toxic", "sum"), ("uses", "sum")])
         return pa.record_batch([column.combine_chunks() for column in summed.columns], ["stem", "toxic", "uses"])
 
-    counted = map_chunks(examples, "text", count, "stem string, toxic long, uses long", 2**23)
+    counted = map_chunks(examples, "text", count, "stem string, toxic long, uses long", 2**22)
     toxic, uses = F.col("toxic"), F.col("uses")
     totals = counted.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses"))
     frequent = stage(totals.where(toxic >= _MIN_TOXIC_USES))
