@@ -10,7 +10,7 @@ from formbook.features import datasets, form
 from formbook.features.sides import match_rows, team_sides, with_match_date
 from formbook.features.totals import running_totals
 from formbook.features.views import TEAM_FEATURES, TEAM_TOTALS, SchemaMismatch
-from formbook.schemas import COUNTERS, MATCH_EVENTS, MATCH_FEATURES, TEAM_STATS
+from formbook.schemas import COUNTERS, MATCH_EVENTS, MATCH_FEATURES, NO_ODDS_FEATURES, TEAM_STATS
 from formbook.sources.tables import read_table
 from tests.builders import event, frame, stats
 from tests.compare import assert_same_rows, rows_of
@@ -57,7 +57,7 @@ def test_changing_results_from_a_day_on_changes_no_features_up_to_that_day(spark
 
     def features(source):
         rows = datasets.no_odds_dataset(source.where(F.col("match_date") <= cut), source)
-        return rows_of(rows.select("seq", *datasets.NO_ODDS_FEATURES))
+        return rows_of(rows.select("seq", *NO_ODDS_FEATURES))
 
     assert_same_rows(features(rewritten), features(events))
 
