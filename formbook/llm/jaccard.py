@@ -5,8 +5,8 @@ one block with a few others, accumulates the overlap counts and discards the pai
 their sizes set. The same bounds, applied to each block's rarest columns, rule out nearly all tiles.
 
 To find groups, neighbouring blocks are multiplied first, and no tile is formed within a group that is
-connected already. A huge group of near copies then costs in proportion to its size. Only listing or
-counting the links themselves has to visit them all.
+connected already. Rows on the fringe of a huge group try a growing part of it until they find a link, so
+the group costs about in proportion to its size. Only listing or counting links has to visit them all.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from formbook.llm.arrays import offsets_of, owners, pack, ranges, scramble, select, unpack
 from formbook.llm.components import component_roots, local_roots
-from formbook.llm.frames import has_repeats, one_row_per_id, releasing_shuffles
+from formbook.llm.frames import has_repeats, one_row_per_id, releasing_shuffles, ticket
 from formbook.llm.incidence import COUNT_SHIFT, MAX_COUNT, Incidence, Similarity, build_incidence
 from formbook.llm.prefix_sums import prefix_sums
 from formbook.llm.sparse_product import overlaps
@@ -35,6 +35,8 @@ from formbook.sources.tables import stage, write_table
 # A block holds at most this many rows, and this many entries plus one row's. A tile holds three blocks' worth.
 BLOCK_ROWS = 128
 BLOCK_ENTRIES = 2**18
+# Outsiders first meet this many blocks of a large group, then as many times more, and in the end all of them.
+TRIAL_BLOCKS = 16
 
 _PREPARED = """
     id long, size long, members long, columns binary, prefix array<long>, anchor long, bridge long, neighbour long
@@ -61,8 +63,11 @@ class JaccardJoin:
 
     def groups(self) -> DataFrame:
         """Each document's ``n_shingles`` and ``component_id``, the least id that its links lead to."""
-        divided = _divide_by_group(self._connect(self.blocks, _neighbouring_blocks(self.blocks)))
-        return self._documents(self._connect(divided, _promising_blocks(divided, "side", self.similarity)))
+        rows, draws = _divide_by_group(self._connect(self.blocks, _neighbouring_blocks(self.blocks))), TRIAL_BLOCKS
+        while (trial := _with_large_sides_thinned(rows, draws)) is not None:
+            rows = _divide_by_group(self._connect(rows, _promising_blocks(trial, "side", self.similarity)))
+            draws *= TRIAL_BLOCKS
+        return self._documents(self._connect(rows, _promising_blocks(rows, "side", self.similarity)))
 
     def link_counts(self) -> DataFrame:
         """Like :meth:`groups`, with ``n_links``, the number of other documents that each one links with."""
@@ -208,6 +213,16 @@ def _divide_by_group(blocks: DataFrame) -> DataFrame:
     return stage(sided.withColumn("block", F.xxhash64("block", "side")))
 
 
+def _with_large_sides_thinned(blocks: DataFrame, draws: int) -> DataFrame | None:
+    """The rows, with only about ``draws`` blocks of each side that has far more, or ``None`` if none has."""
+    counts = blocks.groupBy("side").agg(F.count_distinct("block").alias("blocks"))
+    large = counts.where(F.col("blocks") > 4 * draws)
+    if large.isEmpty():
+        return None
+    counted = lookup_join(blocks, stage(large), ["side"], "block")
+    return counted.where(ticket("block") * F.coalesce("blocks", F.lit(0)) < draws)
+
+
 def _promising_blocks(blocks: DataFrame, apart_by: str, similarity: Similarity) -> DataFrame:
     """The pairs of blocks, differing in ``apart_by``, between which the bounds allow a link.
 

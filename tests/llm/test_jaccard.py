@@ -64,6 +64,7 @@ def test_groups_counts_and_pairs_equal_brute_force_in_tiny_blocks(spark, rows, m
     for name, value in {"ENTRIES_PER_BLOCK": 5_000, "SAMPLE_EVERY": 4, "FREQUENT_IN_SAMPLE": 3}.items():
         monkeypatch.setattr(incidence, name, value)
     monkeypatch.setattr(jaccard, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(jaccard, "TRIAL_BLOCKS", 3)
     expected, links = brute_force(rows, width, percent)
     joined = jaccard_join(with_clashing_columns(documents(spark, rows)), Similarity(width, percent / 100))
     assert sorted(joined.groups().collect()) == [row[:3] for row in expected]
@@ -95,6 +96,15 @@ def test_a_large_group_of_near_copies_is_connected_without_visiting_all_its_tile
     assert sum(planned) < 3 * 1_600 / 16
 
 
+def test_the_fringe_of_a_large_group_loses_no_link(spark, monkeypatch):
+    chance = random.Random(14)
+    base = prose(chance, 100)
+    rows = [(number, " ".join(edited(chance, base, chance.randint(1, 4)))) for number in range(500)]
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(jaccard, "TRIAL_BLOCKS", 4)
+    assert sorted(jaccard_join(documents(spark, rows)).groups().collect()) == [row[:3] for row in brute_force(rows)[0]]
+
+
 def test_an_empty_table_and_one_without_words(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
     blank = jaccard_join(documents(spark, [(1, None), (2, ""), (3, "")]))
