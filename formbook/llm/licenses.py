@@ -22,6 +22,7 @@ from formbook.sources.folders import short_lived_folders
 from formbook.sources.tables import stage
 
 UNKNOWN = "unknown"
+WINDOW_WORDS = 64
 
 # English function words, which count only in a bigram with another kind of word.
 STOP_WORDS = (
@@ -31,8 +32,11 @@ STOP_WORDS = (
 
 # A paragraph ends at a blank line, or where a line ends a sentence. Other line breaks only wrap it.
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))\s*"
+_LONG_PASSAGE = 18
 _VARIATIONS = 8
 _WORD_DROPOUT = 0.05
+# What is left of a notice without this share of its words is stray words, not a notice.
+_STRAY_DROPOUT = 0.9
 _HELD_BACK = 0.2
 _BUCKETS = 512
 _WEIGHTS = "array<map<string, array<double>>>"
@@ -94,11 +98,12 @@ def train_license_model(
     spark, classes = docs.sparkSession, [*families, UNKNOWN]
     templates = _template_grams(spark, families)
     notices = _notices(spark, families)
-    background = _background(docs.select(F.col(text_column).alias("text")), templates, max_paragraphs)
+    background = _background(docs.select(F.col(text_column).alias("text")), max_paragraphs)
+    stray_words = _variations(notices, _STRAY_DROPOUT).drop("family").withColumn("weight", F.lit(1.0))
     label = F.array_position(constant(classes, "array<string>"), F.col("family")) - 1
     examples = stage(
-        _variations(notices)
-        .unionByName(background)
+        _variations(notices, _WORD_DROPOUT)
+        .unionByName(_as_unknown(background.unionByName(stray_words), templates))
         .select(label.alias("label"), _features(F.col("words")).alias("grams"), "weight", "held_back")
     )
     examples = examples.coalesce(1).sortWithinPartitions("label", "grams", "weight")
@@ -126,15 +131,17 @@ def find_notices(
 ) -> DataFrame:
     """Classify every paragraph, and return those likelier to name a known licence than not.
 
-    A row has the id, the ``paragraph`` number from 0, its ``text``, the ``family``, its ``confidence``, the
-    ``template_match`` (the greatest share of one of the family's templates that the paragraph contains)
-    and whether that reaches ``min_match``, so that the notice is ``confirmed``. Ties go to the first family.
-    A null or empty text has no notices, repeated rows repeat theirs, and other columns are ignored.
+    A long paragraph is classified in overlapping windows. A row has the id, the ``paragraph`` and ``window``
+    numbers from 0, the ``words``, the ``family``, its ``confidence``, the ``template_match`` (the greatest share
+    of one of the family's templates among the words) and whether that reaches ``min_match``, so that the
+    notice is ``confirmed``. Ties go to the first family. A null or empty text has no notices, repeated rows
+    repeat theirs, and other columns are ignored.
     """
     paragraphs = _paragraphs(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     words = F.col("words")
     # Without a word of the vocabulary the feature vector is zero, and no template can match.
-    active = _evaluated(paragraphs, words=_words(F.col("text"))).where(F.exists(words, lambda w: w.isin(*model.words)))
+    has_features = F.exists(words, lambda word: word.isin(*model.words))
+    active = _windows(_evaluated(paragraphs, words=_words(F.col("text"))).where(has_features)).where(has_features)
     scored = _evaluated(active, margins=model.margins(_features(words)))
     predicted = _evaluated(scored, **model.prediction(F.col("margins")))
     own_templates = F.from_json(F.lit(model.templates), _TEMPLATES)[F.col("family")]
@@ -142,7 +149,8 @@ def find_notices(
     return _evaluated(likely, template_match=_best_match(F.col("grams"), own_templates)).select(
         F.col("id").alias(id_column),
         "paragraph",
-        "text",
+        "window",
+        "words",
         "family",
         "confidence",
         "template_match",
@@ -153,18 +161,20 @@ def find_notices(
 def document_licenses(
     docs: DataFrame, model: LicenseModel, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per id with its confirmed ``families``, and its most confident notice.
+    """One row per id with its confirmed ``families``, and as ``license`` the one with most confidence in all.
 
-    That notice gives ``license``, ``confidence``, ``template_match`` and ``paragraph``; of equal ones the
+    Its most confident notice gives ``confidence``, ``template_match`` and ``paragraph``; of equal ones the
     last. Without one, as for a null or empty text, the license is ``unknown`` and the rest null. Rows that
     share an id, or lack one, count as one document. An empty table gives no rows.
     """
     notices = find_notices(docs, model, id_column=id_column, text_column=text_column).where("confirmed")
-    found = notices.select(id_column, F.struct("confidence", "paragraph", "family", "template_match").alias("notice"))
+    strongest = F.max(F.struct("confidence", "paragraph", "family", "template_match")).alias("notice")
+    found = notices.groupBy(id_column, "family").agg(F.sum("confidence").alias("support"), strongest)
+    leading = F.max(F.struct("support", "notice"))["notice"].alias("notice")
     merged = (
         found.unionByName(docs.select(id_column), allowMissingColumns=True)
         .groupBy(id_column)
-        .agg(F.max("notice").alias("notice"), F.sort_array(F.collect_set("notice.family")).alias("families"))
+        .agg(leading, F.sort_array(F.collect_set("family")).alias("families"))
     )
     license_name = F.coalesce("notice.family", F.lit(UNKNOWN)).alias("license")
     evidence = ["notice.confidence", "notice.template_match", "notice.paragraph"]
@@ -181,6 +191,14 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select(*others, F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "text"))
 
 
+def _windows(paragraphs: DataFrame) -> DataFrame:
+    """The words of each paragraph in windows that overlap by half, so that any template fits into one."""
+    stride = WINDOW_WORDS // 2
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - stride, F.lit(1)), F.lit(stride))
+    windows = F.transform(starts, lambda start: F.slice("words", start, WINDOW_WORDS))
+    return paragraphs.select("id", "paragraph", F.posexplode(windows).alias("window", "words"))
+
+
 def _words(text: Column) -> Column:
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -241,30 +259,37 @@ def _notices(spark: SparkSession, families: Mapping[str, Family]) -> DataFrame:
     for family, own in {**families, UNKNOWN: Family(OTHER_NAMES, LOOKALIKES)}.items():
         rows += [(family, phrase.format(name), 1.0) for name in own.names for phrase in PHRASES]
         rows += [(family, passage, float(len(PHRASES))) for passage in own.passages]
+        # A long passage is often quoted only in part.
+        long = [words for words in map(str.split, own.passages) if len(words) >= _LONG_PASSAGE]
+        rows += [(family, " ".join(words[: len(words) // 2]), 1.0) for words in long]
     records = [{"family": family, "text": text, "weight": weight} for family, text, weight in rows]
     table = constant_table(spark, records, "family: string, text: string, weight: double")
     return _evaluated(table, words=_words(F.col("text")))
 
 
-def _variations(notices: DataFrame) -> DataFrame:
-    """Each notice as it is, and several times with words left out at random."""
+def _variations(notices: DataFrame, dropout: float) -> DataFrame:
+    """Each notice as it is, and several times with this share of its words left out at random."""
     variation = F.col("variation")
     copies = notices.withColumn("variation", F.explode(F.sequence(F.lit(0), F.lit(_VARIATIONS - 1))))
-    thinned = F.filter("words", lambda _, at: (variation == 0) | (ticket("text", variation, at) >= _WORD_DROPOUT))
+    thinned = F.filter("words", lambda _, at: (variation == 0) | (ticket("text", variation, at) >= dropout))
     held_back = (variation > 0) & (ticket("text", variation) < _HELD_BACK)
     varied = _evaluated(copies, kept=thinned, held_back=held_back)
     return varied.select("family", F.col("kept").alias("words"), "weight", "held_back")
 
 
-def _background(texts: DataFrame, templates: str, limit: int) -> DataFrame:
-    """Paragraphs of the corpus that resemble no template, as examples of the unknown class."""
+def _background(texts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` paragraphs of the corpus."""
     drawn = texts.where(ticket("text") * texts.count() < limit)
-    paragraphs = stage(_paragraphs(drawn).select("text").distinct())
-    worded = _evaluated(bounded_sample(paragraphs, ["text"], limit), words=_words(F.col("text")))
+    paragraphs = bounded_sample(stage(_paragraphs(drawn).select("text").distinct()), ["text"], limit)
+    held_back = ticket("text", F.lit("held back")) < _HELD_BACK
+    return _evaluated(paragraphs, words=_words(F.col("text")), weight=F.lit(1.0), held_back=held_back).drop("text")
+
+
+def _as_unknown(examples: DataFrame, templates: str) -> DataFrame:
+    """The examples that resemble no template, as those of the unknown class."""
     every_template = F.flatten(F.map_values(F.from_json(F.lit(templates), _TEMPLATES)))
-    unlike = _evaluated(worded, grams=_grams(F.col("words"))).where(_best_match(F.col("grams"), every_template) < 0.6)
-    held_back = (ticket("text", F.lit("held back")) < _HELD_BACK).alias("held_back")
-    return unlike.select(F.lit(UNKNOWN).alias("family"), "words", F.lit(1.0).alias("weight"), held_back)
+    unlike = _evaluated(examples, grams=_grams(F.col("words"))).where(_best_match(F.col("grams"), every_template) < 0.5)
+    return unlike.drop("grams").withColumn("family", F.lit(UNKNOWN))
 
 
 def _calibrate(model: LicenseModel, held_back: DataFrame) -> LicenseModel:

@@ -42,7 +42,7 @@ def test_the_query_finds_the_licence_lines_of_the_corpus_without_python_or_shuff
     }
     scan = queries.license_scan(spark, sample_dir)
     plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas|RDD", plan) and plan.count("Exchange") == 1
+    assert not re.search("Python|Arrow|Pandas|RDD", plan) and not re.search("Exchange .*\n(?!.*partial_)", plan)
     assert {row.doc_id: row.families for row in scan.collect()} == expected
 
 
@@ -64,6 +64,12 @@ def test_every_paragraph_of_a_long_text_is_read(spark, model):
     assert [(row.paragraph, row.family) for row in notices] == [(20_000, "MIT"), (20_002, "Public-Domain")]
 
 
+def test_a_long_paragraph_shows_each_notice_and_none_made_of_scattered_words(spark, model):
+    parts = ["Photo: CC BY-NC 4.0", "made by nd", "Released under the MIT License", "GNU General", "Public License"]
+    text = (" filler" * 5_000 + " ").join(parts)
+    assert document_licenses(documents(spark, [(1, text)]), model).first().families == ["CC-BY-NC", "MIT"]
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     rows = [*odd_rows(), (5, "All rights reserved."), (5, "All rights reserved.")]
     found = document_licenses(with_clashing_columns(documents(spark, rows)), model).collect()
