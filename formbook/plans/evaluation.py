@@ -51,7 +51,8 @@ def class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prediction_feedback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each served model version's accuracy and log-loss by month, flagged where it drifted."""
     predictions, events = table_path(sf_dir, "prediction_log"), table_path(sf_dir, "match_events")
-    return lifecycle.track_predictions(spark, predictions, events, work_folder(spark, "feedback")).drop("standard_error")
+    months = lifecycle.track_predictions(spark, predictions, events, work_folder(spark, "feedback"))
+    return months.drop("standard_error")
 
 
 def compare_model_versions(spark: SparkSession, sf_dir: str) -> DataFrame:

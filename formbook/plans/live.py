@@ -15,7 +15,7 @@ from formbook.schemas import FORM_COUNTERS, MATCH_FEATURES, PROBABILITIES, TEAM_
 from formbook.sources.folders import work_folder
 from formbook.sources.keyed_table import online_table
 from formbook.sources.match_files import write_folder
-from formbook.sources.tables import open_table, read_table, spread, table_path
+from formbook.sources.tables import open_table, read_table, table_path
 from formbook.streaming import form, predictions, totals
 from formbook.streaming.replay import deliver, deliveries, replay, state_partitions_for
 
@@ -36,7 +36,7 @@ def append_to_live_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The online table after the CSV files were published load by load, the live job resuming after each."""
     paths, work = _locations(spark, "log", "history", "online", "rejects"), work_folder(spark, "loads")
     for number, files in enumerate(_in_order(spark, sf_dir, "match_files", "file_id")):
-        write_folder(spread(files, "file_id"), f"{work}/files_{number}")
+        write_folder(files, f"{work}/files_{number}")
         ingest.publish(spark, f"{work}/files_{number}", paths["log"], f"{work}/quarantine")
         totals.live_totals(spark, **paths, every=None).awaitTermination()
     return online_table(spark, paths["online"]).read()
@@ -74,7 +74,7 @@ def backfill_to_live_form(spark: SparkSession, sf_dir: str, go_live: date = date
     handover = form.handover_on(messages, go_live)
     deliver({paths["log"]: messages.where(F.col("seq") < handover)})
     job = partial(form.roll_out_form, spark, **paths, handover=handover, every=None)
-    replay({paths["log"]: deliveries(messages.where(F.col("seq") >= handover), F.col("seq"))}, job)
+    replay({paths["log"]: _in_ranges(messages.where(F.col("seq") >= handover))}, job)
     return online_table(spark, paths["online"], TEAM_FORM).read()
 
 
@@ -101,8 +101,7 @@ def stream_explained_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     paths = _locations(spark, "requests", "store")
     online, model = table_path(sf_dir, "online_stats"), table_path(sf_dir, "model_trees")
     job = partial(predictions.serve_explained, spark, **paths, online=online, model=model, every=None)
-    requests = _in_order(spark, sf_dir, "fixture_requests", "request_id")
-    replay({paths["requests"]: [spread(part, "request_id") for part in requests]}, job)
+    replay({paths["requests"]: _in_order(spark, sf_dir, "fixture_requests", "request_id")}, job)
     logged = open_table(spark, f"{paths['store']}/predictions").withColumn("shares", predicted_attributions())
     shares = [F.col("shares")[number].alias(f"attr_{name}") for number, name in enumerate(MATCH_FEATURES)]
     return logged.select("request_id", "status", *PROBABILITIES, "prediction", "base_value", *shares)
@@ -130,7 +129,7 @@ def live_scoring_during_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     live = _locations(spark, "log", "history", "online", "rejects")
     serving = _locations(spark, "requests", "answers")
     serving.update(online=live["online"], model=table_path(sf_dir, "model_trees"))
-    opening, *messages = _log_deliveries(spark, sf_dir, parts=3)
+    opening, *messages = _in_order(spark, sf_dir, "match_log", parts=3)
     first, *requests = _in_order(spark, sf_dir, "fixture_requests", "request_id", parts=3)
     deliver({live["log"]: opening, serving["requests"]: first})
     with ExitStack() as running:
@@ -150,7 +149,7 @@ def live_scoring_during_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _replay_log(spark: SparkSession, sf_dir: str) -> dict[str, str]:
     paths = _locations(spark, "log", "history", "online", "rejects")
     job = partial(totals.live_totals, spark, **paths, every=None)
-    replay({paths["log"]: _log_deliveries(spark, sf_dir)}, job)
+    replay({paths["log"]: _in_order(spark, sf_dir, "match_log")}, job)
     return paths
 
 
@@ -159,11 +158,13 @@ def _locations(spark: SparkSession, *names: str) -> dict[str, str]:
     return {name: f"{work}/{name}" for name in (*names, "checkpoint")}
 
 
-def _log_deliveries(spark: SparkSession, sf_dir: str, parts: int = 2) -> list[DataFrame]:
-    return [spread(part, "seq") for part in _in_order(spark, sf_dir, "match_log", parts=parts)]
-
-
 def _in_order(
     spark: SparkSession, sf_dir: str, table: str, position: str = "seq", parts: int = 2
 ) -> list[DataFrame]:
-    return deliveries(read_table(spark, sf_dir, table), F.col(position), parts)
+    return _in_ranges(read_table(spark, sf_dir, table), position, parts)
+
+
+def _in_ranges(rows: DataFrame, position: str = "seq", parts: int = 2) -> list[DataFrame]:
+    """Deliveries whose files are ranges of positions, so that batches of any size keep the order."""
+    files = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    return [part.repartitionByRange(files, position) for part in deliveries(rows, F.col(position), parts)]

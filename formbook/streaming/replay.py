@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formbook.session import shuffle_partitions
+from formbook.sources.loads import append_load
 
 # Keeps each batch, and so the work that a failure repeats, within bounds however large the table is.
 ROWS_PER_DELIVERY = 1_000_000_000
@@ -32,10 +33,10 @@ def state_partitions_for(rows: DataFrame) -> int:
 
 
 def deliver(parts: Mapping[str, DataFrame | None]) -> None:
-    """Add rows to the folders that streams are watching."""
+    """Add rows to the folders that streams are watching, each delivery at once and its partitions in order."""
     for inbox, rows in parts.items():
         if rows is not None:
-            rows.write.mode("append").parquet(inbox)
+            append_load(rows, inbox)
 
 
 def replay(feeds: Mapping[str, list[DataFrame]], start: Callable[[], StreamingQuery]) -> None:

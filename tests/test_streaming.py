@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from formbook import cli
 from formbook.jobs import ingest, serving
-from formbook.plans import live_sql
-from formbook.plans.live import append_to_live_log, live_scoring_during_updates, stream_explained_answers
+from formbook.plans import live, live_sql
 from formbook.plans.serving import explain_predictions, reason_codes
 from formbook.plans.serving_sql import SCORE_FIXTURES
 from formbook.plans.store import online_copy
@@ -109,7 +108,7 @@ def totals_history(events):
 
 def test_publishing_in_loads_ends_with_the_counters_of_all_files(spark, data_dir):
     last = {row["team_name"]: row for row in totals_history(expected_events(data_dir))}
-    found = append_to_live_log(spark, data_dir).withColumn("event_timestamp", F.lit(0))
+    found = live.append_to_live_log(spark, data_dir).withColumn("event_timestamp", F.lit(0))
     assert_same_rows(rows_of(found), [{**row, "event_timestamp": 0} for row in last.values()])
 
 
@@ -132,6 +131,13 @@ def test_a_growing_log_is_consumed_in_order_in_bounded_batches(spark, awkward_di
     assert_same_rows(rows_of(open_table(spark, places["history"])), totals_history(rows_of(logged)))
 
 
+def test_a_replay_in_bounded_batches_gives_the_same_history(spark, awkward_dir, settings, check):
+    settings({MAX_BYTES_SETTING: "20000"})
+    history = live.live_team_stats(spark, awkward_dir)
+    assert len({Path(file).parent for file in history.inputFiles()}) > 2
+    check(history, live_sql.LIVE_TEAM_STATS)
+
+
 def test_a_log_that_is_replaced_rather_than_appended_to_is_refused(spark, awkward_dir, at):
     places = at("log", "history", "online", "rejects")
     write_table(read_table(spark, awkward_dir, "match_log"), places["log"])
@@ -204,7 +210,7 @@ def test_each_request_is_answered_once(spark, awkward_dir, at, thirds, rough_run
 
 
 def test_streamed_answers_carry_the_attributions_of_the_batch_job(spark, awkward_dir, check):
-    logged, steps = stream_explained_answers(spark, awkward_dir), explain_predictions(spark, awkward_dir).collect()
+    logged, steps = live.stream_explained_answers(spark, awkward_dir), explain_predictions(spark, awkward_dir).collect()
     check(logged, f"SELECT * EXCLUDE (missing_sides) FROM ({SCORE_FIXTURES})")
     shares = {(step.request_id, step.feature): step.attribution for step in steps}
     margins = {step.request_id: step.running_margin for step in steps if step.place == len(MATCH_FEATURES)}
@@ -241,7 +247,7 @@ def test_answers_given_during_updates_each_come_from_one_whole_version(spark, aw
         return rows, version
 
     monkeypatch.setattr(predictions, "read_online", remember)
-    answers = live_scoring_during_updates(spark, awkward_dir)
+    answers = live.live_scoring_during_updates(spark, awkward_dir)
     assert sorted(row.request_id for row in answers.collect()) == list(range(300))
     assert not spark.streams.active
     assert len({row.store_version for row in answers.collect()}) >= 2
