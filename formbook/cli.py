@@ -28,6 +28,7 @@ JOBS: dict[str, Callable] = {
     "compact-batches": compact_batches,
     "import-online": store.import_online,
     "materialize": store.materialize,
+    "materialize-form": store.materialize_form,
     "update-totals": store.update_totals,
     "export-pushes": store.export_pushes,
     "train-team": training.train_team,

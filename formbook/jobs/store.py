@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from formbook.features.form import totals_and_form
 from formbook.features.sides import TEAM, match_rows, team_sides, with_match_date
-from formbook.features.totals import catch_up, newest_rows, running_totals
-from formbook.features.views import TEAM_TOTALS
+from formbook.features.totals import catch_up, running_totals
+from formbook.features.views import TEAM_FEATURES, TEAM_TOTALS
 from formbook.operators.latest import last_row
-from formbook.schemas import FORM_COUNTERS, TEAM_STATS
+from formbook.schemas import FORM_COUNTERS, TEAM_FORM, TEAM_STATS
 from formbook.session import in_parallel
-from formbook.sources.keyed_table import online_table
+from formbook.sources.keyed_table import KeyedTable, online_table
 from formbook.sources.message_log import read_log
 from formbook.sources.messages import dead_letters, decode_messages, valid_events
 from formbook.sources.pushes import push_payload
@@ -59,13 +59,15 @@ def materialize(
 
     The period excludes its ``end``. A stored row that has counted more matches is kept.
     """
-    table = online_table(spark, online)
-    candidates = newest_rows(TEAM_TOTALS.scan(read_period(spark, history, start, end)))
-    # As one-field structs, counts compare with null lowest.
-    stored = table.read().select(*TEAM, F.struct("matches_played").alias("_stored"))
-    is_due = F.col("_stored").isNull() | (F.col("_stored") <= F.struct("matches_played"))
-    table.upsert(candidates.join(stored, list(TEAM), "left").where(is_due))
-    return table.read()
+    return _load_newest(TEAM_TOTALS.scan(read_period(spark, history, start, end)), online_table(spark, online))
+
+
+def materialize_form(
+    spark: SparkSession, history: str, online: str, start: date | None = FIRST_DAY, end: date | None = None
+) -> DataFrame:
+    """Load each team's newest totals and last-five form into one online row, by the same rule."""
+    rows = TEAM_FEATURES.scan(read_period(spark, history, start, end))
+    return _load_newest(rows, online_table(spark, online, TEAM_FORM))
 
 
 def update_totals(spark: SparkSession, matches: str, online: str) -> DataFrame:
@@ -84,3 +86,11 @@ def export_pushes(spark: SparkSession, history: str, output: str) -> DataFrame:
     pushes = TEAM_TOTALS.scan(open_table(spark, history)).withColumn("payload", push_payload())
     add_version(spark, output, pushes.select("payload").write.text)
     return pushes.select(*TEAM, "event_timestamp", "payload")
+
+
+def _load_newest(history: DataFrame, table: KeyedTable) -> DataFrame:
+    # As one-field structs, counts compare with null lowest.
+    stored = table.read().select(*TEAM, F.struct("matches_played").alias("_stored"))
+    is_due = F.col("_stored").isNull() | (F.col("_stored") <= F.struct("matches_played"))
+    table.upsert(last_row(history, TEAM, ["event_timestamp"]).join(stored, list(TEAM), "left").where(is_due))
+    return table.read()

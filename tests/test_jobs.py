@@ -10,9 +10,9 @@ from formbook.features.views import SchemaMismatch
 from formbook.jobs import ingest, lifecycle, serving, store, training
 from formbook.models import recipes
 from formbook.models.training import LOSS_REPORT, read_report
-from formbook.plans import ingest_sql, store_sql
+from formbook.plans import features_sql, ingest_sql, store_sql
 from formbook.plans.store import online_copy
-from formbook.schemas import MATCH_EVENTS, PREDICTION_LOG
+from formbook.schemas import COUNTERS, MATCH_EVENTS, PREDICTION_LOG
 from formbook.sources.keyed_table import online_table
 from formbook.sources.tables import open_table, read_period, read_table, table_path
 from formbook.sources.versions import complete_versions, current_folder
@@ -49,6 +49,18 @@ def test_a_second_materialization_changes_nothing(spark, source, awkward_dir):
         store.materialize(spark, source("team_requests"), online)
 
 
+def test_totals_and_form_are_materialized_into_one_row(spark, source, awkward_dir, folder):
+    store.backfill_form(spark, source("match_events"), f"{folder}/history")
+    online = store.materialize_form(spark, f"{folder}/history", f"{folder}/online", start=None)
+    form = online.drop(*COUNTERS[1:])
+    newest = f"""
+        SELECT {", ".join(form.columns)} FROM ({features_sql.LAST_FIVE_FORM})
+        QUALIFY matches_played = max(matches_played) OVER (PARTITION BY team_name)"""
+    totals = store.materialize(spark, f"{folder}/history", f"{folder}/totals", start=None)
+    assert_same_rows(rows_of(online.select(*totals.columns)), rows_of(totals))
+    assert_matches_sql(form, awkward_dir, newest)
+
+
 def test_a_second_update_of_the_totals_adds_nothing(spark, source, awkward_dir):
     online = online_copy(spark, awkward_dir)
     first, second = (rows_of(store.update_totals(spark, source("match_events"), online)) for _ in range(2))
