@@ -24,13 +24,10 @@ def train_and_save(rows: DataFrame, recipe: Recipe, path: str, patience: int | N
     """Fit on the train rows, save the model with its loss report, and return it as read back.
 
     With ``patience``, the model is saved as of its best round, and rounds count only until that many in
-    a row have not lowered the test loss. MLlib cannot pause a booster, so the later ones are cut off.
+    a row have not lowered the test loss.
     """
-    spark, label = rows.sparkSession, recipe.label()
-    fitted = fit(rows.where(F.col(SPLIT) == TRAIN), recipe.signature, label, recipe.boosting)
-    losses = loss_by_round(rows, fitted, label)
-    if patience:
-        fitted, losses = _stop_early(fitted, stage(losses), patience)
+    spark = rows.sparkSession
+    fitted, losses = _stop_early(rows, recipe, patience) if patience else _fit_and_measure(rows, recipe)
     save_model(spark, fitted, path, asdict(recipe.boosting))
     reloaded = load_model(spark, path, recipe.signature)
     if reloaded != fitted:
@@ -61,8 +58,19 @@ def best_round(losses: list[Row], patience: int) -> int:
     return best.boost_round
 
 
-def _stop_early(model: Ensemble, losses: DataFrame, patience: int) -> tuple[Ensemble, DataFrame]:
-    best = best_round(sorted(losses.collect()), patience)
+def _fit_and_measure(rows: DataFrame, recipe: Recipe) -> tuple[Ensemble, DataFrame]:
+    model = fit(rows.where(F.col(SPLIT) == TRAIN), recipe.signature, recipe.label(), recipe.boosting)
+    return model, loss_by_round(rows, model, recipe.label())
+
+
+def _stop_early(rows: DataFrame, recipe: Recipe, patience: int) -> tuple[Ensemble, DataFrame]:
+    """MLlib cannot resume a booster, so half the rounds are tried first and all only if those end too soon."""
+    for rounds in ((recipe.boosting.rounds + 1) // 2, recipe.boosting.rounds):
+        model, measured = _fit_and_measure(rows, recipe.with_settings(rounds=rounds))
+        losses = stage(measured)
+        best = best_round(sorted(losses.collect()), patience)
+        if best + patience <= rounds:
+            break
     seen = losses.where(F.col("boost_round") <= best + patience)
     return model.up_to(best), seen.withColumn("is_best", F.col("boost_round") == best)
 

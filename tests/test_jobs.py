@@ -9,6 +9,7 @@ from formbook import cli
 from formbook.features.views import SchemaMismatch
 from formbook.jobs import ingest, lifecycle, serving, store, training
 from formbook.models import recipes
+from formbook.models.boosting import fit
 from formbook.models.training import LOSS_REPORT, read_report
 from formbook.plans import features_sql, ingest_sql, store_sql
 from formbook.plans.store import online_copy
@@ -139,6 +140,19 @@ def test_a_trained_no_odds_model_serves_requests_without_odds(spark, source, fol
     assert_same_rows(bare, full)
 
 
+@pytest.mark.parametrize(("late_result", "fitted"), [("H", [3, 6]), ("A", [3])])
+def test_early_stopping_fits_all_rounds_only_if_half_of_them_end_too_soon(
+    spark, source, folder, monkeypatch, late_result, fitted
+):
+    asked = []
+    monkeypatch.setattr("formbook.models.training.fit", lambda *given: asked.append(given[-1].rounds) or fit(*given))
+    matches = [event(seq, result="H" if seq < 80 else late_result) for seq in range(100)]
+    paths = write(f"{folder}/matches", matches, MATCH_EVENTS), source("team_stats"), f"{folder}/model"
+    training.train_match(spark, *paths, patience=2, recipe=recipes.MATCH.with_settings(rounds=6))
+    assert asked == fitted
+    assert read_report(spark, f"{folder}/model", LOSS_REPORT).count() == fitted[-1]
+
+
 def test_tuning_saves_the_best_candidate_whatever_the_test_results(spark, source, folder):
     def tune(name, late_result):
         matches = [event(seq, result="HHHDA"[seq % 5] if seq < 80 else late_result) for seq in range(100)]
