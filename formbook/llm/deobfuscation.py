@@ -11,17 +11,19 @@ characters are searched, and those of a whole chunk of texts advance together.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from formbook.llm.arrays import places, runs, slices
 from formbook.llm.tasks import chunk_function, count_codes, readable
-from formbook.llm.words import is_letter, lower_characters
+from formbook.llm.words import is_letter, lower_characters, strips
 
 # The letters that each symbol commonly stands for in leetspeak.
 LEETSPEAK = {
@@ -62,6 +64,8 @@ _KEEP, _FIRST_READING, _SECOND_READING, _DROP = range(4)
 # An unbroken stretch of doubt longer than this is searched in parts.
 _LONGEST_STRETCH = 256
 _COLUMNS_AT_ONCE = 2**16
+# No arc drops a line break, or a space that follows two letters.
+_CERTAIN_GAP = re.compile(rb"\n|(?<=[A-Za-z]{2}) ")
 
 
 class _Lattice(NamedTuple):
@@ -101,6 +105,9 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> pa.StringArray:
         """Like :meth:`restored`, for a chunk of texts inside a task."""
+        return pc.binary_join_element_wise(*map(self._restore_strip, strips(texts, _CERTAIN_GAP)), "")
+
+    def _restore_strip(self, texts: pa.Array) -> pa.StringArray:
         offsets, points = lower_characters(texts)
         lattice = _lattice(points)
         contexts = _contexts(_symbols(points))[lattice.positions]

@@ -7,6 +7,7 @@ states are averaged (McDonald et al. 2010). A temperature fitted on held-back ro
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from formbook.llm.arrays import owners, pack, row_sums, runs, unpack
 from formbook.llm.frames import constant, ticket
 from formbook.llm.logistic import Ftrl, SparseRows, fit_temperature, softmax
 from formbook.llm.tasks import by_block, chunk_function, count_codes, map_chunks, readable
-from formbook.llm.words import is_letter, lower_characters
+from formbook.llm.words import framed, is_letter, lower_points, strips
 from formbook.sources.folders import short_lived_folders
 from formbook.sources.tables import stage
 
@@ -161,24 +162,48 @@ def _gram_counts(texts: pa.Array) -> SparseRows:
 
     Every run of ASCII digits, punctuation and white space counts as one space.
     """
-    offsets, points = lower_characters(texts)
-    letters, rows = is_letter(points), owners(offsets, np.uint32)
-    blank = ~letters & (points < 128)
-    kept = np.repeat(np.logical_or.reduceat(letters, offsets[:-1]), np.diff(offsets))
-    kept[1:] &= ~(blank[1:] & blank[:-1] & (rows[1:] == rows[:-1]))
-    points, rows = np.where(blank, ord(" "), points)[kept], rows[kept]
-
-    row_keys = rows.astype(np.min_scalar_type((len(texts) << _SLOT_BITS) - 1)) << _SLOT_BITS
-    hashes, keys = np.zeros(len(points) + 1, np.uint32), []
+    key_type = np.min_scalar_type((len(texts) << _SLOT_BITS) - 1)
+    lettered, keys, counts = np.zeros(len(texts), bool), np.empty(0, np.int64), np.empty(0, np.int64)
+    for rows, points, carried in _character_strips(texts):
+        starts = runs(rows)[:-1]
+        lettered[rows[starts]] |= np.logical_or.reduceat(is_letter(points), starts)
+        keys, counts = _tally(keys, counts, _gram_keys(rows.astype(key_type), points, carried))
+    kept = lettered[keys >> _SLOT_BITS]
+    row_offsets = np.searchsorted(keys[kept], np.arange(len(texts) + 1) << _SLOT_BITS)
+    return SparseRows(row_offsets, keys[kept] & (2**_SLOT_BITS - 1), counts[kept])
+
+
+def _character_strips(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The row and code point of each character that counts, and how many are carried over from the last strip."""
+    rows = points = np.empty(0, np.uint32)
+    for offsets, new_points in map(lower_points, strips(framed(texts))):
+        rows = np.concatenate([rows[1 - LONGEST_GRAM :], owners(offsets, np.uint32)])
+        points = np.concatenate([points[1 - LONGEST_GRAM :], new_points])
+        carried, blank = len(points) - len(new_points), ~is_letter(points) & (points < 128)
+        kept = np.append(True, ~(blank[1:] & blank[:-1] & (rows[1:] == rows[:-1])))
+        rows, points = rows[kept], np.where(blank, ord(" "), points)[kept]
+        yield rows, points, carried
+
+
+def _gram_keys(rows: np.ndarray, points: np.ndarray, carried: int) -> np.ndarray:
+    """The row and slot, as one number, of every n-gram that ends after the carried characters."""
+    row_keys, hashes, keys = rows << _SLOT_BITS, np.zeros(len(points) + 1, np.uint32), []
     for last in range(LONGEST_GRAM):
         hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + points[last:]) * np.uint32(0x9E3779B1)
-        within_text = rows[last:] == rows[: len(hashes)]
-        keys.append((row_keys[last:] | hashes >> (32 - _SLOT_BITS))[within_text])
-    ordered = np.sort(np.concatenate(keys))
-    bounds = runs(ordered)
-    distinct = ordered[bounds[:-1]].astype(np.int64)
-    row_offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << _SLOT_BITS)
-    return SparseRows(row_offsets, distinct & (2**_SLOT_BITS - 1), np.diff(bounds))
+        counted = rows[last:] == rows[: len(hashes)]
+        counted[: max(carried - last, 0)] = False
+        keys.append((row_keys[last:] | hashes >> (32 - _SLOT_BITS))[counted])
+    return np.concatenate(keys)
+
+
+def _tally(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and their counts, after these further occurrences."""
+    more.sort()
+    bounds = runs(more)
+    keys, counts = np.concatenate([keys, more[bounds[:-1]]], dtype=np.int64), np.append(counts, np.diff(bounds))
+    order = np.argsort(keys, kind="stable")
+    starts = runs(keys[order])[:-1]
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int) -> DataFrame:

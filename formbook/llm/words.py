@@ -1,6 +1,9 @@
 """Characters, words and word shingles of whole Arrow columns of text."""
 
+import re
+from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +12,41 @@ import xxhash
 
 from formbook.llm.arrays import offsets_of, pack, ranges, scramble, unpack
 
+# Texts that are longer than this together are worked through in strips, which bounds the arrays made from them.
+STRIP_BYTES = 5 * 2**18
+
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_CHARACTER_START = re.compile(rb"[^\x80-\xBF]")
+
+
+def strips(texts: pa.Array, boundary: re.Pattern[bytes] = _CHARACTER_START) -> Iterator[pa.StringArray]:
+    """Cut the texts, laid end to end, at the first ``boundary`` after every ``STRIP_BYTES``.
+
+    Each strip has a row for every text, with the part of it that lies in the strip.
+    """
+    offsets, data = unpack(texts)
+    cuts = [0]
+    while found := boundary.search(data.data, cuts[-1] + STRIP_BYTES):
+        cuts.append(found.start())
+    for start, stop in pairwise([*cuts, len(data)]):
+        yield pack(offsets.clip(start, stop), data).view(pa.string())
+
+
+def framed(texts: pa.Array) -> pa.StringArray:
+    """Each text between two line breaks."""
+    return pc.binary_join_element_wise("\n", texts.cast(pa.string()), "\n", "")
+
+
+def lower_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and code points of the texts in lower case."""
+    lowered = pc.utf8_lower(texts)
+    joined = unpack(lowered)[1].tobytes().decode()
+    return offsets_of(pc.utf8_length(lowered).to_numpy()), np.frombuffer(joined.encode("utf-32-le"), "<u4")
 
 
 def lower_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and code points of the texts in lower case, each between two line breaks."""
-    lowered = pc.utf8_lower(texts.cast(pa.string()))
-    framed = pc.binary_join_element_wise("\n", lowered, "\n", "")
-    joined = unpack(framed)[1].tobytes().decode()
-    return offsets_of(pc.utf8_length(framed).to_numpy()), np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    """The same, with each text between two line breaks."""
+    return lower_points(framed(texts))
 
 
 def is_letter(points: np.ndarray) -> np.ndarray:

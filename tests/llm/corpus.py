@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their words and faults are made up."""
 
 import random
+import tracemalloc
 from functools import cache
 
 import numpy as np
@@ -53,6 +54,17 @@ def odd_rows():
     return [*numbered, *repeated, (None, ordinary), (None, None)]
 
 
+def array_bytes_per_byte(compute, text):
+    """The most memory that NumPy and Python hold while working on one text, for each of its bytes."""
+    texts = pa.array([text])
+    tracemalloc.start()
+    try:
+        compute(texts)
+        return tracemalloc.get_traced_memory()[1] / texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def plain_ids(name, text, *end):
     """What the tokenizers library makes of a whole text."""
     return np.array([*_tokenizer(name).encode(text or "", add_special_tokens=False).ids, *end], "<u4")

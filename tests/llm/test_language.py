@@ -1,17 +1,23 @@
 import random
+import re
+from collections import Counter
 from dataclasses import replace
 from statistics import mean
+from unittest.mock import patch
 from zlib import crc32
 
+import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from formbook.llm import language, queries
 from formbook.llm.language import LanguageTraining, keep_languages, train_language_model
 from formbook.llm.logistic import Ftrl, fit_temperature, softmax
 from tests.compare import sql_rows
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, array_bytes_per_byte, documents, odd_rows, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +63,22 @@ def test_the_whole_text_counts_and_its_neighbours_do_not(spark, model):
     assert among[0] == among[3] == alone[0]
 
 
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.lists(st.text("aBé漢€ .1\n", max_size=12), min_size=1, max_size=4), st.integers(1, 9))
+def test_every_gram_is_counted_once_wherever_the_strips_are_cut(texts, strip_bytes):
+    whole = language._gram_counts(pa.array(texts))
+    with patch("formbook.llm.words.STRIP_BYTES", strip_bytes):
+        assert all(map(np.array_equal, language._gram_counts(pa.array(texts)), whole))
+    for text, counts in zip(texts, np.split(whole.values, whole.offsets[1:-1]), strict=True):
+        plain = re.sub(r"[ .1\n]+", " ", f" {text.lower()} ") if any(map(str.isalpha, text)) else ""
+        grams = Counter(plain[at : at + size] for size in (1, 2, 3) for at in range(len(plain) - size + 1))
+        assert counts.sum() == grams.total() and len(counts) <= len(grams)
+
+
+def test_a_very_long_text_takes_little_more_memory_than_a_strip():
+    assert array_bytes_per_byte(language._gram_counts, "the other thing, " * 600_000) < 10
+
+
 def test_training_does_not_depend_on_the_layout(labelled, model, settings):
     settings({"spark.sql.shuffle.partitions": "3"})
     again = train_language_model(labelled.repartition(5))
