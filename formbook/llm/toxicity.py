@@ -29,7 +29,10 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 POOLED_CUES = 3
 
 _MIN_TOXIC_USES = 3
-_STANDARD_ERRORS = 3.0
+_FEATURES = 3 + POOLED_CUES
+# How many standard errors are taken off a cue's toxic share. Caution keeps chance words out of the pool,
+# while the bold estimate tells a word that clean texts never use from one that they seldom do.
+_CAUTIOUS, _BOLD = 3.0, 1.0
 _RIDGE = 0.1
 _LETTER_BYTES = word_bytes(range(ord("a")), range(ord("z") + 1, 128))
 
@@ -55,7 +58,7 @@ class Cues:
     toxic_share: float
 
     def features(self, restored: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
-        """A row per text: 1, the logarithm of its length, and the strengths of its strongest words.
+        """A row per text: 1, its log length, its greatest cautious strengths and its greatest bold one.
 
         With ``labels`` the texts are examples that the counts include, and each is judged without its own.
         """
@@ -68,19 +71,20 @@ class Cues:
         if labels is not None:
             _, pair, own = np.unique(text * len(self.stems) + cue, return_inverse=True, return_counts=True)
             toxic, clean = toxic - own[pair] * labels[text], clean - own[pair] * (1 - labels[text])
-        strengths = np.zeros(len(telling))
-        np.maximum.at(strengths, use, self._strength(toxic, clean))
+        strengths, boldest = np.zeros(len(telling)), np.zeros(len(restored))
+        np.maximum.at(strengths, use, self._strength(toxic, clean, _CAUTIOUS))
+        np.maximum.at(boldest, text, self._strength(toxic, clean, _BOLD))
 
         order = np.lexsort((-strengths, texts[telling]))
         text, place = texts[telling][order], places(texts[telling][order])
         pooled, top = np.zeros((len(restored), POOLED_CUES)), place < POOLED_CUES
         pooled[text[top], place[top]] = strengths[order][top]
         lengths = np.bincount(texts, minlength=len(restored))
-        return np.column_stack([np.ones(len(restored)), np.log1p(lengths), pooled])
+        return np.column_stack([np.ones(len(restored)), np.log1p(lengths), pooled, boldest])
 
-    def _strength(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    def _strength(self, toxic: np.ndarray, clean: np.ndarray, z: float) -> np.ndarray:
         """By how much a cue raises the log-odds at least, by Wilson's lower bound on its toxic share."""
-        uses, z = np.maximum(toxic + clean, 1), _STANDARD_ERRORS
+        uses = np.maximum(toxic + clean, 1)
         least = (toxic + z * z / 2 - z * np.sqrt(toxic * clean / uses + z * z / 4)) / (uses + z * z)
         share = np.maximum(least, self.toxic_share)
         return np.log(share / (1 - share) * (1 - self.toxic_share) / self.toxic_share)
@@ -140,9 +144,9 @@ def train_toxicity_model(
     described = described.sort_by([("label", "ascending"), ("family", "ascending")])
     known = described["label"].to_numpy()
     if len(set(known)) < 2:
-        return ToxicityModel(characters, cues, np.zeros(2 + POOLED_CUES))
+        return ToxicityModel(characters, cues, np.zeros(_FEATURES))
     features = np.stack(described["features"].to_numpy())
-    ridge = np.array([_RIDGE / 100] + [_RIDGE] * (1 + POOLED_CUES))
+    ridge = np.array([_RIDGE / 100] + [_RIDGE] * (_FEATURES - 1))
     return ToxicityModel(characters, cues, fit_binary(features, known, rates.max() / rates[known], ridge))
 
 

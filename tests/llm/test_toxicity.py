@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from unittest.mock import patch
 from zlib import crc32
 
 import hypothesis
@@ -15,7 +16,7 @@ from formbook.llm import deobfuscation, queries
 from formbook.llm.toxicity import THRESHOLD, ToxicityTraining, drop_toxic, train_toxicity_model
 from formbook.llm.words import lower_characters
 from tests.compare import sql_rows
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import array_bytes_per_byte, documents, odd_rows, prose, with_clashing_columns
 
 INSULTS = ("idiot", "loser", "stupid", "trash", "moron")
 DISGUISES = {
@@ -86,6 +87,17 @@ def test_the_search_finds_the_cheapest_path_through_the_lattice(model, text):
     assert best[model.characters.restore(pa.array([text]))[0].as_py()] == pytest.approx(min(best.values()), abs=1e-3)
 
 
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.lists(st.text("ioT1é0  .\n", max_size=20), min_size=1, max_size=3), st.integers(1, 9))
+def test_strips_do_not_change_what_is_restored(model, texts, strip_bytes):
+    with patch("formbook.llm.words.STRIP_BYTES", strip_bytes):
+        assert model.characters.restore(pa.array(texts)) == model.characters._restore_strip(pa.array(texts))
+
+
+def test_a_very_long_text_takes_little_more_memory_than_a_strip(model):
+    assert array_bytes_per_byte(model.characters.restore, "the other thing, " * 600_000) < 6
+
+
 def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark, model):
     clean = " ".join(prose(random.Random(9), 3_000))
     found = scores(spark, model, [clean, f"{clean} idiot loser", f"{clean} 1d10t l o s e r", f"iiidiot L0SER {clean}"])
@@ -108,6 +120,14 @@ def test_a_bounded_sample_gives_the_same_model_in_any_layout(corpus, settings):
     assert first.cues.stems.equals(second.cues.stems) and np.array_equal(first.weights, second.weights)
 
 
+def test_a_handful_of_toxic_examples_is_enough(spark):
+    chance = random.Random(10)
+    texts = [" ".join(prose(chance, 60) + chance.sample(INSULTS[:3], 0 if number % 6 else 2)) for number in range(96)]
+    marks = spark.createDataFrame([(number, int(number % 6 == 0)) for number in range(36)], "doc_id long, toxic int")
+    found = scores(spark, train_toxicity_model(documents(spark, enumerate(texts)), marks), texts[36:])
+    assert [score >= THRESHOLD for score in found] == [number % 6 == 0 for number in range(60)]
+
+
 def test_without_both_labels_nothing_is_toxic(spark, corpus):
     docs, labels = corpus
     for tables in ((docs.limit(0), labels.limit(0)), (docs, labels.where("toxic = 1"))):
