@@ -2,20 +2,28 @@
 
 Trust flows along links from trusted seeds (Gyöngyi et al. 2004). Distrust flows against them from blocked
 seeds (Krishnan and Raj 2006): a host is suspect for linking to a bad one, not for being linked from it.
+
+The links are partitioned and sorted once, with the hubs salted. A step shuffles only the mass that moves.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import lookup_join
+from formbook.operators.ranges import KeyRanges
+from formbook.session import shuffle_partitions
 from formbook.sources.tables import stage
 
 TRUST, DISTRUST = "trust", "distrust"
 
 _WALKER = ["walk", "host"]
+_SALTED = [*_WALKER, "salt"]
 
 
 @dataclass(frozen=True)
@@ -30,6 +38,20 @@ class Propagation:
     max_steps: int = 30
 
 
+@dataclass(frozen=True)
+class _Graph:
+    """The transitions, partitioned by walk, host and salt, and into how many ``ways`` a host is salted."""
+
+    transitions: DataFrame
+    ways: Column
+
+    def step(self, frontier: DataFrame, damping: float) -> DataFrame:
+        """The mass that arrives at each host from the frontier."""
+        salted = frontier.withColumn("salt", F.explode(F.sequence(F.lit(0), self.ways - 1)))
+        arriving = F.sum(F.col("mass") * F.col("share") * damping).alias("mass")
+        return self.transitions.join(salted, _SALTED).groupBy("walk", F.col("next").alias("host")).agg(arriving)
+
+
 def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that either walk reaches.
 
@@ -37,19 +59,16 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     the host's PageRank times the walk's number of seeds, so that its scale does not depend on how many
     there are. Repeated links and seeds count once. Nulls and links of a host to itself are ignored.
     """
-    steps = _transitions(links)
     frontier = stage(seeds.select(*_WALKER).dropna().distinct().withColumn("mass", F.lit(1.0)))
     visits, seed_counts = [frontier], _mass_by_walk(frontier)
     totals = dict(seed_counts)
-    for _ in range(propagation.max_steps):
-        moved = lookup_join(steps, frontier, _WALKER, "next").where(F.col("mass").isNotNull())
-        arriving = F.sum(F.col("mass") * F.col("share") * propagation.damping).alias("mass")
-        frontier = stage(moved.groupBy("walk", F.col("next").alias("host")).agg(arriving))
-        visits.append(frontier)
-        under_way = _mass_by_walk(frontier)
-        totals = {walk: total + under_way[walk] for walk, total in totals.items()}
-        if all(under_way[walk] <= propagation.tolerance * seed_counts[walk] for walk in totals):
-            break
+    with _partitioned(_transitions(links)) as graph:
+        for _ in range(propagation.max_steps):
+            visits.append(stage(graph.step(visits[-1], propagation.damping)))
+            under_way = _mass_by_walk(visits[-1])
+            totals = {walk: total + under_way[walk] for walk, total in totals.items()}
+            if all(under_way[walk] <= propagation.tolerance * seed_counts[walk] for walk in totals):
+                break
 
     # Walks that reach a dead end restart too, which amounts to scaling the visits to a fixed total.
     def score(walk: str) -> Column:
@@ -71,6 +90,21 @@ def _transitions(links: DataFrame) -> DataFrame:
     return stage(lookup_join(edges, shares, _WALKER, "next"))
 
 
+@contextmanager
+def _partitioned(transitions: DataFrame) -> Iterator[_Graph]:
+    """Keep staged transitions on the executors' disks, where Spark rebuilds any part that is lost."""
+    ways = KeyRanges.sample(transitions, _WALKER, []).blocks_of_key()
+    salted = transitions.withColumn("salt", F.pmod(F.hash("next"), ways))
+    dealt = salted.repartition(shuffle_partitions(transitions.sparkSession), *_SALTED)
+    kept = dealt.sortWithinPartitions(*_SALTED).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Only a filled cache tells later plans how it is partitioned.
+        kept.count()
+        yield _Graph(kept, ways)
+    finally:
+        kept.unpersist()
+
+
 def _mass_by_walk(frontier: DataFrame) -> dict[str, float]:
     sums = [F.sum(F.when(F.col("walk") == walk, F.col("mass"))).alias(walk) for walk in (TRUST, DISTRUST)]
     return {walk: mass or 0.0 for walk, mass in frontier.agg(*sums).first().asDict().items()}

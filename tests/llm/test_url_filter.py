@@ -6,8 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from formbook.llm import queries
+from formbook.llm import link_graph, queries
 from formbook.llm.link_graph import Propagation, host_scores
 from formbook.llm.url_filter import ALLOW, BLOCK, SUSPECT_WORDS, Rule, UrlPolicy, judge_urls
 from tests.compare import sql_rows
@@ -66,6 +67,19 @@ def test_scores_equal_the_solution_of_the_pagerank_equations(spark):
     assert found == pytest.approx(expected, abs=1e-3)
 
 
+def test_a_step_shuffles_no_links_and_a_hub_is_shared_among_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = spark.range(20_000).selectExpr("'hub' AS source", "string(id) AS target")
+    frontier = spark.createDataFrame([("trust", "hub", 1.0)], ["walk", "host", "mass"])
+    with link_graph._partitioned(link_graph._transitions(links)) as graph:
+        tasks = graph.transitions.where("host = 'hub'").groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in tasks.collect()) < 10_000
+        arrived = graph.step(frontier, 0.5)
+        assert [row.mass for row in arrived.collect()] == pytest.approx([0.5 / 20_000] * 20_000)
+        plan = arrived._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
 def test_linking_to_a_blocked_host_is_blocked_unless_trust_outweighs_it(spark):
     links = {"library": ["paper"], "paper": ["casino"], "casino": ["victim"], "victim": [], "stranger": []}
     links |= {"farm": ["casino"], "feeder": ["farm"], "mill": ["CASINO"]}
