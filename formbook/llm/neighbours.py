@@ -5,7 +5,8 @@ time. After every block a hypothesis test asks whether the partial distance alre
 be further than the query's k-th best so far, and abandons it if so (Gao and Long 2023). Those that last
 are scored exactly, on the original vectors in double precision.
 
-A task takes one bounded part of the index and one bounded block of the queries that probe it.
+A task takes one bounded part of the index and one bounded block of the queries that probe it. A vector
+is compared once however many rows hold it, and its copies join the answer afterwards.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from formbook.llm.arrays import offsets_of, places, runs, unpack
 from formbook.llm.frames import bounded_sample, constant
 from formbook.llm.tasks import chunk_function
 from formbook.llm.vector_index import Space, VectorIndex, packed_vectors, usable_vectors
+from formbook.operators.joins import lookup_join
 from formbook.sources.folders import short_lived_folders
 from formbook.sources.tables import stage
 
@@ -105,11 +107,24 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, probes: int, signifi
     asking = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     probed = index.segments.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
+    # One vector more than asked for is kept, since the query's own row may be among them.
     def scan(segments: pa.Table, block: pa.Table) -> pa.Table:
-        return DimensionScan(shared.value, block, k, significance).run(segments)
+        return DimensionScan(shared.value, block, k + 1, significance).run(segments)
 
     tiles = probed.groupBy("shelf", "part", "block").cogroup(asking.groupBy("shelf", "part", "block"))
-    found = tiles.applyInArrow(scan, "query_id long, id long, score double")
+    nearest = stage(_best(tiles.applyInArrow(scan, "query_id long, id long, score double"), k + 1))
+    return _best(_with_copies(nearest, index.copies, k).where(F.col("id") != F.col("query_id")), k)
+
+
+def _with_copies(found: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    """Each row found and its first ``k`` copies. Later ones lose their tie to at least ``k`` candidates."""
+    placed = copies.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("copy")))
+    first = stage(placed.where(F.col("place") <= k).groupBy("id").agg(F.collect_list("copy").alias("copies")))
+    ids = F.coalesce(F.array_append("copies", F.col("id")), F.array("id"))
+    return lookup_join(found, first, ["id"], "query_id").select("query_id", F.explode(ids).alias("id"), "score")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
@@ -119,7 +134,7 @@ def _route(
 ) -> pa.StructArray:
     """How near a centre must be for each query to probe its list, and the shelves of those lists.
 
-    A query probes further lists until they hold more than ``k`` rows.
+    A query probes further lists until they hold more than ``k`` vectors.
     """
     nearness = space.rotated(space.matrix(packed)) @ space.centres.T
     order = np.argsort(-nearness, axis=1)
@@ -187,8 +202,6 @@ class DimensionScan:
 
     def _admit(self, query: np.ndarray, vector: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Score the survivors exactly, keep each query's best and tighten its radius."""
-        other = self._ids[query] != ids[vector]
-        query, vector = query[other], vector[other]
         if not len(query):
             return
         groups = np.array_split(np.arange(len(query)), len(query) * self._space.dimensions // _VALUES_AT_ONCE + 1)

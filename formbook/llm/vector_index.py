@@ -2,7 +2,7 @@
 
 After a random rotation, any few dimensions are a fair sample of a distance (Gao and Long 2023). Each list
 keeps the same few dimensions of all its vectors together (Kuffo et al. 2025), so a scan that abandons a
-vector early never touches the rest of it.
+vector early never touches the rest of it. Equal vectors are stored once, under the least of their ids.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.types import FloatType
 from formbook.llm.arrays import offsets_of, pack, runs, unpack
 from formbook.llm.frames import bounded_sample, constant, one_row_per_id
 from formbook.llm.tasks import batch_function, chunk_function
+from formbook.operators.joins import lookup_join
 from formbook.sources.tables import stage
 
 SEGMENTS = "shelf int, part int, list int, ids binary, vectors binary, blocks binary"
@@ -71,7 +72,10 @@ class Space:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` has every vector with its ``list``, and ``segments`` the same by shelf, part and list."""
+    """``rows`` has every vector with its ``list``, and ``segments`` the distinct ones by shelf, part and list.
+
+    ``copies`` has the id of each other row as ``copy``, beside the ``id`` that its vector is stored under.
+    """
 
     space: Space
     list_sizes: np.ndarray
@@ -79,6 +83,7 @@ class VectorIndex:
     parts_of_shelf: np.ndarray
     rows: DataFrame
     segments: DataFrame
+    copies: DataFrame
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -130,16 +135,26 @@ def build_index(
         return pa.array((own.rotated(own.matrix(packed)) @ own.centres.T).argmax(axis=1).astype(np.int32))
 
     rows = stage(indexed.withColumn("list", chunk_function(nearest_list, "int")("vector")))
+    copies = _copies(rows)
+    distinct = rows.join(copies.select(F.col("copy").alias("id")), "id", "left_anti")
     sizes = np.zeros(len(space.centres), np.int64)
-    for number, size in rows.groupBy("list").count().collect():
+    for number, size in distinct.groupBy("list").count().collect():
         sizes[number] = size
     shelf_of_list, parts_of_shelf = _shelves(sizes, max(1, settings.part_values // dimensions))
 
     shelf = constant(shelf_of_list.tolist(), "array<int>")[F.col("list")]
     part = F.pmod(F.hash("id"), constant(parts_of_shelf.tolist(), "array<int>")[shelf])
-    parts = rows.withColumns({"shelf": shelf, "part": part}).groupBy("shelf", "part")
+    parts = distinct.withColumns({"shelf": shelf, "part": part}).groupBy("shelf", "part")
     segments = stage(parts.applyInArrow(lambda some: _segments(some, shared.value), SEGMENTS))
-    return VectorIndex(space, sizes, shelf_of_list, parts_of_shelf, rows, segments)
+    return VectorIndex(space, sizes, shelf_of_list, parts_of_shelf, rows, segments, copies)
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    digests = stage(rows.select(F.col("id").alias("copy"), F.unhex(F.md5("vector")).alias("digest")))
+    groups = digests.groupBy("digest").agg(F.min("copy").alias("id"), F.count("*").alias("members"))
+    repeated = stage(groups.where(F.col("members") > 1).drop("members"))
+    named = lookup_join(digests, repeated, ["digest"], "copy")
+    return stage(named.where(F.col("copy") != F.col("id")).select("id", "copy"))
 
 
 def _fit_space(

@@ -31,7 +31,7 @@ def brute_force(vectors, asked):
 def clustered():
     chance = np.random.default_rng(11)
     points = chance.normal(size=(25, 100))[np.arange(2_000) % 25] + 0.4 * chance.normal(size=(2_000, 100))
-    points[::3] = points[0]
+    points[::3] = points[0] * 2.0 ** (np.arange(667)[:, None] % 160 - 80)
     return dict(enumerate(points.astype(np.float32)))
 
 
@@ -52,10 +52,10 @@ def test_the_tuned_probes_reach_their_recall_on_other_queries_without_any_cluste
     assert recall(nearest_neighbours(index, asked, 5), exact) >= 0.965
 
 
-def test_copies_are_spread_over_parts_and_ties_go_to_the_smaller_id(spark, clustered, monkeypatch):
+def test_vectors_of_one_direction_are_spread_over_parts_and_ties_go_to_the_smaller_id(spark, clustered, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 16)
     rows = table(spark, clustered.items())
-    index, asked = build_index(rows, IndexSettings(part_values=100 * 150)), rows.where("vec_id % 37 = 0")
+    index, asked = build_index(rows, IndexSettings(part_values=100 * 40)), rows.where("vec_id % 37 = 0")
     exact = nearest_neighbours(index, asked, 5, len(index.space.centres), math.inf)
     truth = brute_force(clustered, range(0, 2_000, 37))
     assert index.parts_of_shelf.max() >= 4
@@ -65,6 +65,19 @@ def test_copies_are_spread_over_parts_and_ties_go_to_the_smaller_id(spark, clust
     assert recall(nearest_neighbours(index, asked, 5, probes), exact) >= 0.9
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_equal_vectors_are_compared_once_and_still_answer_in_id_order(spark, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    chance = np.random.default_rng(14)
+    originals = chance.normal(size=(150, 8)).astype(np.float32)
+    vectors = {number: originals[chance.integers(150) if number % 3 else 0] for number in range(900)}
+    rows = table(spark, vectors.items())
+    index = build_index(rows)
+    assert index.list_sizes.sum() == 900 - index.copies.count() == len({own.tobytes() for own in vectors.values()})
+    found = sorted(nearest_neighbours(index, rows, 5, len(index.space.centres), math.inf).collect())
+    assert [row.vec_id for row in found] == [n for own in brute_force(vectors, vectors).values() for n in list(own)[:5]]
+
+
 def test_hypothesis_tests_save_half_the_work_that_exact_bounds_leave(spark):
     chance = np.random.default_rng(12)
     points = chance.normal(size=(25, 256))[np.arange(2_000) % 25] + chance.normal(size=(2_000, 256))
