@@ -42,6 +42,7 @@ JOBS: dict[str, Callable] = {
     "score-teams": serving.score_teams,
     "score-fixtures": serving.score_fixtures,
     "score-without-odds": serving.score_without_odds,
+    "forecast": serving.forecast,
     "log-attributions": serving.log_attributions,
     "tag-reasons": serving.tag_reasons,
     "track-predictions": lifecycle.track_predictions,

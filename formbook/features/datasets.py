@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.features.form import FORM_MATCHES, MEASURES, ROLLING_MEANS, rolling_form, totals_and_form
+from formbook.features.form import FORM_MATCHES, MEASURES, ROLLING_MEANS, form_ahead_of, rolling_form, totals_and_form
 from formbook.features.lookup import historical_features
 from formbook.features.sides import PLAYED_ORDER, TEAM, pair_sides, team_sides
 from formbook.features.totals import active_teams, as_integers, increments, running_counters
@@ -63,14 +63,13 @@ def no_odds_dataset(matches: DataFrame, events: DataFrame, keep: Sequence[str] =
 
 def form_dataset(events: DataFrame) -> DataFrame:
     """The form model's features with ``match_date`` and ``result``, for the matches that have them all."""
-    priced = events.select("seq", "match_date", "result", *implied_features())
-    matches = priced.join(pair_sides(rolling_form(events), ROLLING_MEANS), "seq")
-    differences = {
-        difference: F.col(f"home_{mean}") - F.col(f"away_{mean}")
-        for difference, mean in zip(FORM_DIFFERENCES, ROLLING_MEANS, strict=True)
-    }
-    complete = matches.withColumns(differences).dropna(subset=list(FORM_FEATURES))
-    return complete.select("seq", "match_date", *FORM_FEATURES, "result")
+    return _form_features(events, rolling_form(events), ["result"]).dropna(subset=list(FORM_FEATURES))
+
+
+def undecided_form_features(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The same features for every match that has no result of H, D or A yet, null where they are unknown."""
+    fixtures = events.where(~is_decided().eqNullSafe(True))
+    return _form_features(fixtures, form_ahead_of(fixtures, events), keep)
 
 
 def team_dataset(history: DataFrame) -> DataFrame:
@@ -94,5 +93,15 @@ def future_performance_dataset(events: DataFrame, matches: int = FORM_MATCHES) -
     return labelled.withColumn("label", _is_high(F.col("future_wins") / matches))
 
 
+def _form_features(matches: DataFrame, form: DataFrame, keep: Sequence[str]) -> DataFrame:
+    priced = matches.select("seq", "match_date", *keep, *implied_features())
+    differences = {
+        difference: F.col(f"home_{mean}") - F.col(f"away_{mean}")
+        for difference, mean in zip(FORM_DIFFERENCES, ROLLING_MEANS, strict=True)
+    }
+    joined = priced.join(pair_sides(form, ROLLING_MEANS), "seq")
+    return joined.withColumns(differences).select("seq", "match_date", *FORM_FEATURES, *keep)
+
+
 def _is_high(win_rate: Column) -> Column:
     return F.when(win_rate >= HIGH_WIN_RATE, 1).otherwise(0)

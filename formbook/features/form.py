@@ -11,6 +11,7 @@ from formbook.functions.results import is_decided
 from formbook.operators.asof import as_of_join
 from formbook.operators.windows import Sliding, with_windows
 from formbook.schemas import COUNTERS, FORM_COUNTERS
+from formbook.sources.tables import stage
 
 FORM_MATCHES = 5
 
@@ -25,6 +26,21 @@ def rolling_form(events: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
     return with_windows(sides, TEAM, PLAYED_ORDER, _means_before("roll", matches))
 
 
+def form_ahead_of(fixtures: DataFrame, events: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
+    """Each side of the undecided fixtures, with the means that :func:`rolling_form` will give it once decided."""
+    moment = F.struct("match_date", "seq").alias("moment")
+    means = {f"roll_{short}": Sliding(F.avg(name), 1 - matches, 0) for short, name in MEASURES.items()}
+    history = with_windows(team_sides(events.where(is_decided())), TEAM, PLAYED_ORDER, means)
+    return as_of_join(
+        team_sides(fixtures).select("seq", "is_home", *TEAM, moment),
+        stage(history.select(*TEAM, moment, "is_away", *means)),
+        keys=TEAM,
+        time="moment",
+        values=["is_away", *means],
+        request_id=["is_home"],
+    )
+
+
 def venue_form(events: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
     """Each decided match, with the host's previous form at home and the visitor's away."""
     columns = {"form_matches": Sliding(F.count("*"), -matches, -1), **_means_before("form", matches)}

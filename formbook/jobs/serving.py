@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.features.fixtures import answerable_fixtures, check_requests, request_errors, valid_requests
-from formbook.models.answers import answer_fixtures, answer_teams
+from formbook.models.answers import answer_fixtures, answer_teams, forecasts
 from formbook.models.ensemble import MATCH_MODEL, NO_ODDS_MODEL, TEAM_MODEL, load_model
 from formbook.models.explanation import ATTRIBUTIONS, reasons, with_attributions
+from formbook.models.recipes import FORM
 from formbook.schemas import PROBABILITIES, TEAM_FORM
 from formbook.session import in_parallel
 from formbook.sources.keyed_table import read_online
-from formbook.sources.tables import open_table, spread, write_table
+from formbook.sources.match_files import read_records, valid_records
+from formbook.sources.tables import open_table, spread, stage, write_table
 
 
 def validate(spark: SparkSession, requests: str, output: str, quarantine: str) -> DataFrame:
@@ -54,6 +56,13 @@ def score_without_odds(spark: SparkSession, requests: str, online: str, model: s
     return write_table(answers, output)
 
 
+def forecast(spark: SparkSession, files: str, model: str, output: str) -> DataFrame:
+    """Write the form model's prediction for every match of the CSV files that has no result yet."""
+    events = valid_records(stage(read_records(spark, files)))
+    described_by = ["event_id", "home_team", "away_team"]
+    return write_table(forecasts(events, load_model(spark, model, FORM.signature), described_by), output)
+
+
 def log_attributions(spark: SparkSession, requests: str, online: str, model: str, store: str) -> DataFrame:
     """Write the features, prediction and attributions of each answerable request to a prediction store."""
     features, _ = read_online(spark, online)

@@ -1,10 +1,11 @@
-"""The two kinds of request and their answers. Every request gets exactly one row."""
+"""The kinds of request and their answers. Every request gets exactly one row."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.features.datasets import undecided_form_features
 from formbook.features.fixtures import OK, fixture_inputs
 from formbook.features.lookup import online_features
 from formbook.models.ensemble import Ensemble
@@ -13,6 +14,7 @@ from formbook.models.scoring import class_base_value, with_prediction, with_scor
 from formbook.schemas import PROBABILITIES
 
 COLD_START_SCORE = 0.0
+INCOMPLETE = "incomplete"
 
 
 def answer_teams(requests: DataFrame, online: DataFrame, model: Ensemble) -> DataFrame:
@@ -40,6 +42,20 @@ def explained_answers(
     return _answers(based, keep, [*PROBABILITIES, "prediction", "features", *ATTRIBUTIONS, "base_value"])
 
 
+def forecasts(events: DataFrame, model: Ensemble, keep: Sequence[str] = ()) -> DataFrame:
+    """Predict each undecided match from its odds and form.
+
+    The form model has only learned from complete rows, so a match that lacks a feature is ``incomplete``.
+    """
+    is_complete = F.forall(F.array(*model.signature.features), lambda value: value.isNotNull())
+    scored = with_prediction(undecided_form_features(events, keep), model)
+    judged = scored.withColumn("status", F.when(is_complete, OK).otherwise(INCOMPLETE))
+    return judged.select("seq", "match_date", *keep, "status", *_if_ok([*PROBABILITIES, "prediction"]))
+
+
 def _answers(scored: DataFrame, keep: Sequence[str], results: Sequence[str]) -> DataFrame:
-    given = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in results]
-    return scored.select("request_id", *keep, "status", "missing_sides", *given)
+    return scored.select("request_id", *keep, "status", "missing_sides", *_if_ok(results))
+
+
+def _if_ok(results: Sequence[str]) -> list[Column]:
+    return [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in results]

@@ -39,6 +39,11 @@ def form_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_table(rows, work_folder(spark, "form_features"))
 
 
+def undecided_match_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The form model's inputs for every match that still awaits its result."""
+    return datasets.undecided_form_features(read_table(spark, sf_dir, "match_events"))
+
+
 def future_performance_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Team rows labelled by their next five matches rather than by a formula of their own features."""
     return datasets.future_performance_dataset(read_table(spark, sf_dir, "match_events")).select(

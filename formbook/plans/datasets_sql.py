@@ -43,6 +43,17 @@ FORM_FEATURE_TABLE = f"""
         FROM match_events JOIN form h USING (seq) JOIN form a USING (seq) WHERE h.is_home AND NOT a.is_home)
     WHERE COLUMNS(*) IS NOT NULL"""
 
+UNDECIDED_MATCH_FEATURES = f"""
+    WITH form AS (
+        SELECT own.seq, own.is_home, recent.* FROM (FROM {SIDES} WHERE ({DECIDED}) IS NOT TRUE) own, LATERAL (
+            SELECT avg(points) AS roll_pts, avg(scored) AS roll_gf, avg(conceded) AS roll_ga FROM (
+                FROM (FROM {SIDES} WHERE {DECIDED}) past
+                WHERE past.team_name = own.team_name AND (past.match_date, past.seq) < (own.match_date, own.seq)
+                ORDER BY past.match_date DESC, past.seq DESC, past.is_home LIMIT 5)) recent)
+    SELECT seq, match_date, {IMPLIED}, {each("h.roll_@ AS home_roll_@", _MEASURES)},
+        {each("a.roll_@ AS away_roll_@", _MEASURES)}, {each("h.roll_@ - a.roll_@ AS form_@_diff", _MEASURES)}
+    FROM match_events JOIN form h USING (seq) JOIN form a USING (seq) WHERE h.is_home AND NOT a.is_home"""
+
 FUTURE_PERFORMANCE_LABELS = f"""
     SELECT * EXCLUDE (label_date), (future_wins >= 2)::INT AS label, label_date FROM (
         SELECT seq, is_home, team_name, (count(*) OVER played)::INT AS matches_played,

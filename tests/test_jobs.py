@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from operator import itemgetter
 
 import pytest
 
@@ -13,10 +14,11 @@ from formbook.models.boosting import fit
 from formbook.models.training import LOSS_REPORT, read_report
 from formbook.plans import features_sql, ingest_sql, store_sql
 from formbook.plans.store import online_copy
-from formbook.schemas import COUNTERS, MATCH_EVENTS, PREDICTION_LOG
+from formbook.schemas import COUNTERS, MATCH_EVENTS, PREDICTION_LOG, PROBABILITIES, RESULTS
 from formbook.sources.keyed_table import online_table
 from formbook.sources.tables import open_table, read_period, read_table, table_path
 from formbook.sources.versions import complete_versions, current_folder
+from tests.brute_force import expected_events
 from tests.builders import event, midnight, write
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -140,6 +142,18 @@ def test_a_trained_no_odds_model_serves_requests_without_odds(spark, source, fol
     assert_same_rows(bare, full)
 
 
+def test_a_trained_form_model_forecasts_every_undecided_match(spark, sample_dir, folder):
+    files, model = table_path(sample_dir, "match_files"), f"{folder}/model"
+    training.train_form(spark, files, model, brief(recipes.FORM))
+    answers = serving.forecast(spark, files, model, f"{folder}/answers").collect()
+    fixture = itemgetter("match_date", "home_team", "away_team")
+    undecided = [match for match in expected_events(sample_dir) if match["result"] not in RESULTS]
+    assert sorted(map(fixture, answers)) == sorted(map(fixture, undecided))
+    assert {(row.status, row.prediction is None) for row in answers} == {("ok", False), ("incomplete", True)}
+    totals = [sum(row[name] for name in PROBABILITIES) for row in answers if row.status == "ok"]
+    assert totals == pytest.approx([1] * len(totals))
+
+
 @pytest.mark.parametrize(("late_result", "fitted"), [("H", [3, 6]), ("A", [3])])
 def test_early_stopping_fits_all_rounds_only_if_half_of_them_end_too_soon(
     spark, source, folder, monkeypatch, late_result, fitted
