@@ -30,12 +30,20 @@ _SALTED = [*_WALKER, "salt"]
 class Propagation:
     """A walk follows a link with the chance ``damping``, and otherwise starts again at one of its seeds.
 
-    It is followed until less than ``tolerance`` of it is still under way, or for ``max_steps``.
+    It is followed until no score can be off by more than ``tolerance``, which should lie far below any
+    threshold on the scores. The steps that takes grow at most with the logarithm of the number of seeds.
     """
 
     damping: float = 0.85
-    tolerance: float = 0.01
-    max_steps: int = 30
+    tolerance: float = 2e-4
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("a walk needs a damping from 0 to below 1 and a positive tolerance to end")
+
+    def has_settled(self, under_way: float) -> bool:
+        """Whether all later visits of this much mass are within the tolerance, even if one host gets them all."""
+        return under_way * self.damping / (1 - self.damping) <= self.tolerance
 
 
 @dataclass(frozen=True)
@@ -61,14 +69,12 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     """
     frontier = stage(seeds.select(*_WALKER).dropna().distinct().withColumn("mass", F.lit(1.0)))
     visits, seed_counts = [frontier], _mass_by_walk(frontier)
-    totals = dict(seed_counts)
+    totals = under_way = seed_counts
     with _partitioned(_transitions(links)) as graph:
-        for _ in range(propagation.max_steps):
+        while not all(map(propagation.has_settled, under_way.values())):
             visits.append(stage(graph.step(visits[-1], propagation.damping)))
             under_way = _mass_by_walk(visits[-1])
             totals = {walk: total + under_way[walk] for walk, total in totals.items()}
-            if all(under_way[walk] <= propagation.tolerance * seed_counts[walk] for walk in totals):
-                break
 
     # Walks that reach a dead end restart too, which amounts to scaling the visits to a fixed total.
     def score(walk: str) -> Column:

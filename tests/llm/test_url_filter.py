@@ -91,3 +91,39 @@ def test_linking_to_a_blocked_host_is_blocked_unless_trust_outweighs_it(spark):
     found = judge_urls(spark.createDataFrame(rows, PAGES), seeds=seeds).collect()
     blocked = {row.host.removesuffix(".test") for row in found if row.verdict == BLOCK}
     assert blocked == {"casino", "farm", "feeder", "mill"}
+
+
+def judged_hosts(spark, links):
+    rows = [
+        (number, f"https://{host}/", "".join(f'<a href="//{to}/">a</a>' for to in targets))
+        for number, (host, targets) in enumerate(links.items())
+    ]
+    found = judge_urls(spark.createDataFrame(rows, PAGES), UrlPolicy(queries.URL_RULES))
+    return {row.host: row for row in found.collect()}
+
+
+def test_unlinked_blocked_seeds_do_not_end_the_walk_of_another(spark):
+    links = {"feeder.test": ["farm.test"], "farm.test": ["casino.test"], "casino.test": []}
+    feeder = judged_hosts(spark, links | {f"idle{number}.net": [] for number in range(1_000)})["feeder.test"]
+    assert feeder.verdict == BLOCK
+    assert feeder.distrust == pytest.approx(0.85**2 * 1_001 / (1_001 + 0.85 + 0.85**2))
+
+
+def test_distrust_that_spreads_thinly_and_gathers_again_is_followed(spark):
+    farms = {f"farm{number}.test": ["casino.test"] for number in range(30_000)}
+    feeder = judged_hosts(spark, farms | {"feeder.test": list(farms), "casino.test": []})["feeder.test"]
+    assert feeder.distrust == pytest.approx(0.85**2 / (1 + 0.85 + 0.85**2))
+
+
+def test_the_distrust_of_many_seeds_reaches_the_end_of_a_long_chain(spark):
+    seeds = {f"site{number}.net": [] for number in range(1_000)}
+    chain = {"hop1.test": list(seeds)} | {f"hop{number + 1}.test": [f"hop{number}.test"] for number in range(1, 32)}
+    last = judged_hosts(spark, seeds | chain)["hop32.test"]
+    assert last.verdict == BLOCK
+    assert last.distrust == pytest.approx(1_000 * 0.85**32 / sum(0.85**step for step in range(33)))
+
+
+@pytest.mark.parametrize("endless", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_a_walk_that_might_never_end_is_refused(endless):
+    with pytest.raises(ValueError, match="damping"):
+        Propagation(**endless)
