@@ -119,11 +119,13 @@ def train_language_model(
     labelled = docs.select(readable(text_column).alias("text"), F.col(label_column).alias("language")).where(
         F.col("language").isNotNull() & has_letter("text")
     )
-    counts = dict(sorted(labelled.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect()))
+    tallied = labelled.groupBy("language").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    sizes = sorted(tallied.limit(MAX_LANGUAGES + 1).collect())
+    counts = {name: distinct for name, _, distinct in sizes}
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} different values")
     max_features = min(training.max_features, MAX_WEIGHTS // max(len(counts), 1))
-    features = TfIdf.fit(labelled.select("text"), sum(counts.values()), max_features)
+    features = TfIdf.fit(labelled.select("text"), sum(rows for _, rows, _ in sizes), max_features)
     if not counts:
         return LanguageModel((), features, np.zeros((0, 0), np.float32), 1.0)
 
@@ -207,7 +209,10 @@ def _tally(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.n
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int) -> DataFrame:
-    """Distinct texts with their ``label`` number and their ``rank``, from 1, in their language's draw."""
+    """Distinct texts with their ``label`` number and their ``rank``, from 1, in their language's draw.
+
+    ``counts`` has each language's number of distinct texts, since copies share one ticket.
+    """
     quota = max(1, max_examples // len(counts))
     label = F.array_position(constant(list(counts), "array<string>"), F.col("language")).cast("int") - 1
     available = constant(list(counts.values()), "array<long>")[label]

@@ -85,6 +85,17 @@ def test_training_does_not_depend_on_the_layout(labelled, model, settings):
     assert np.array_equal(again.weights, model.weights) and again.temperature == model.temperature
 
 
+def test_copies_do_not_use_up_the_share_of_their_language(spark):
+    chance = random.Random(5)
+    texts = [(" ".join(prose(chance, 20, name)), name) for name in SYLLABLES for _ in range(200)]
+    docs = documents(spark, [(number, *own) for number, own in enumerate(texts + texts[:1] * 5_000)])
+    with patch.object(language, "_with_features", wraps=language._with_features) as featurize:
+        train_language_model(docs, LanguageTraining(max_examples=150))
+    sample = featurize.call_args.args[0].collect()
+    assert Counter(row.label for row in sample) == {0: 50, 1: 50, 2: 50}
+    assert len({row.text for row in sample}) == 150
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(labelled, model):
     sparse = train_language_model(labelled, replace(LanguageTraining(), learner=Ftrl(l1=0.1)))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) * 0.8
