@@ -81,6 +81,26 @@ class LicenseModel:
             "unknown": unknown,
         }
 
+    def margin_of(self, family: Column, margins: Column) -> Column:
+        """One family's entry among the margins."""
+        return F.element_at(margins, F.array_position(constant(self.families, "array<string>"), family).cast("int"))
+
+    def fits(self, grams: Column, margins: Column, min_match: float) -> Column:
+        """The templates, of any family, that reach ``min_match``.
+
+        Each has its ``family`` and that family's ``margin``, the n-grams ``found`` and whether it is ``whole``.
+        """
+
+        def of_family(family: Column, templates: Column) -> Column:
+            def fit(own: Column) -> Column:
+                margin, found = self.margin_of(family, margins), F.array_intersect(grams, own)
+                fields = {"family": family, "margin": margin, "found": found, "whole": F.size(found) == F.size(own)}
+                return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+            return F.transform(F.filter(templates, lambda own: _match(grams, own) >= min_match), fit)
+
+        return F.flatten(F.map_values(F.transform_values(F.from_json(F.lit(self.templates), _TEMPLATES), of_family)))
+
 
 @short_lived_folders()
 def train_license_model(
@@ -131,11 +151,14 @@ def find_notices(
 ) -> DataFrame:
     """Classify every paragraph, and return those likelier to name a known licence than not.
 
-    A long paragraph is classified in overlapping windows. A row has the id, the ``paragraph`` and ``window``
-    numbers from 0, the ``words``, the ``family``, its ``confidence``, the ``template_match`` (the greatest share
-    of one of the family's templates among the words) and whether that reaches ``min_match``, so that the
-    notice is ``confirmed``. Ties go to the first family. A null or empty text has no notices, repeated rows
-    repeat theirs, and other columns are ignored.
+    A long paragraph is classified in overlapping windows. A window is compared with the templates of every
+    family, and has a row for its likeliest family, of equal ones the first, and for each other confirmed one.
+
+    A row has the id, the ``paragraph`` and ``window`` numbers from 0, the ``words``, the ``family``, its
+    ``confidence`` (its part of the chance that the window's families share), the ``template_match`` (the greatest
+    share of one of the family's templates among the words) and whether the notice is ``confirmed``: a template
+    reaches ``min_match``, and not merely through the words of another family's notice. A null or empty text has
+    no notices, repeated rows repeat theirs, and other columns are ignored.
     """
     paragraphs = _paragraphs(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     words = F.col("words")
@@ -144,17 +167,21 @@ def find_notices(
     active = _windows(_evaluated(paragraphs, words=_words(F.col("text"))).where(has_features)).where(has_features)
     scored = _evaluated(active, margins=model.margins(_features(words)))
     predicted = _evaluated(scored, **model.prediction(F.col("margins")))
-    own_templates = F.from_json(F.lit(model.templates), _TEMPLATES)[F.col("family")]
     likely = _evaluated(predicted.where(F.col("unknown") < 0.5), grams=_grams(words))
-    return _evaluated(likely, template_match=_best_match(F.col("grams"), own_templates)).select(
+    family, likeliest, grams, margins = map(F.col, ("family", "likeliest", "grams", "margins"))
+    compared = _evaluated(likely.withColumnRenamed("family", "likeliest"), fits=model.fits(grams, margins, min_match))
+    judged = _evaluated(compared, named=_named_families(F.col("fits")))
+    relative_chance = F.exp(model.margin_of(family, margins) - model.margin_of(likeliest, margins))
+    own_templates = F.from_json(F.lit(model.templates), _TEMPLATES)[family]
+    return judged.withColumn("family", F.explode(F.array_union(F.array(likeliest), "named"))).select(
         F.col("id").alias(id_column),
         "paragraph",
         "window",
         "words",
         "family",
-        "confidence",
-        "template_match",
-        (F.col("template_match") >= min_match).alias("confirmed"),
+        (F.col("confidence") * relative_chance).alias("confidence"),
+        _best_match(grams, own_templates).alias("template_match"),
+        F.array_contains("named", family).alias("confirmed"),
     )
 
 
@@ -225,8 +252,32 @@ def _features(words: Column) -> Column:
     return F.array_distinct(F.concat(F.filter(words, telling), pairs))
 
 
+def _match(grams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(grams, template)) / F.size(template)
+
+
 def _best_match(grams: Column, templates: Column) -> Column:
-    return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(grams, own)) / F.size(own)))
+    return F.array_max(F.transform(templates, lambda own: _match(grams, own)))
+
+
+def _named_families(fits: Column) -> Column:
+    """The families with a fitting template that no other family's notice explains.
+
+    Related names differ by a word, so "GNU Lesser General Public License" holds most of a GPL template. A partial
+    fit therefore yields to a whole or likelier one on mostly the same words. Words that commonly surround a
+    name, such as "All rights reserved", yield to any likelier fit.
+    """
+    phrasing = _grams(_words(F.lit(" ".join(PHRASES))))
+
+    def explains(other: Column, fit: Column) -> Column:
+        likelier = other["margin"] > fit["margin"]
+        common = F.size(F.array_intersect(fit["found"], other["found"]))
+        same_words = 2 * common > F.least(F.size(fit["found"]), F.size(other["found"]))
+        resembles = ~fit["whole"] & (other["whole"] | likelier) & same_words
+        surrounds = likelier & (F.size(F.array_except(fit["found"], phrasing)) == 0)
+        return (other["family"] != fit["family"]) & (resembles | surrounds)
+
+    return F.array_distinct(F.filter(fits, lambda fit: ~F.exists(fits, lambda other: explains(other, fit)))["family"])
 
 
 def _log_sum_exp(values: Column) -> Column:

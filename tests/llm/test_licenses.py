@@ -58,6 +58,41 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
     assert document_licenses(docs, model).first().license == "unknown"
 
 
+def families_of(spark, model, texts):
+    found = sorted(document_licenses(documents(spark, enumerate(texts)), model).collect())
+    return {text: row.families for text, row in zip(texts, found, strict=True)}
+
+
+def test_every_notice_of_a_short_paragraph_is_listed(spark, model):
+    expected = {
+        "Use it under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+        "Choose the Mozilla Public License, the GNU General Public License or the GNU Lesser General Public License.":
+            ["GPL", "LGPL", "MPL"],
+        "Text under CC BY 4.0, photos under CC BY-SA 4.0, code under the ISC License.": ["CC-BY", "CC-BY-SA", "ISC"],
+        "Licensed under the Apache License, Version 2.0. For the parser, permission is hereby granted, free of "
+        "charge, to anybody obtaining a copy of this software and associated documentation files.": ["Apache", "MIT"],
+    }
+    assert families_of(spark, model, expected) == expected
+
+
+def test_another_family_is_tried_when_the_likeliest_fails_its_templates(spark, model):
+    text = "Redistribution and use in source and binary forms, with or without modification, are permitted. Icons: CC0"
+    notices = find_notices(documents(spark, [(1, text)]), model).orderBy("confidence", ascending=False).collect()
+    assert [(row.family, row.confirmed) for row in notices] == [("BSD", False), ("Public-Domain", True)]
+    assert notices[1].template_match == 1
+
+
+def test_one_notice_does_not_also_list_the_families_that_resemble_it(spark, model):
+    expected = {text: [family] * (family != "unknown") for text, family in NOTICES.items()}
+    expected |= {
+        "Maps: CC BY-NC-SA 4.0": ["CC-BY-NC"],
+        "Ours is a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA"],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License, version 3, as published by the Free Software Foundation.": ["AGPL"],
+    }
+    assert families_of(spark, model, expected) == expected
+
+
 def test_every_paragraph_of_a_long_text_is_read(spark, model):
     text = "Some words.\n" * 20_000 + "Released under the MIT License.\r\n\r\nMore words\n\nIcons: CC0"
     notices = sorted(find_notices(documents(spark, [(1, text)]), model).collect())
