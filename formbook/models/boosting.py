@@ -1,4 +1,4 @@
-"""Fitting boosted trees with MLlib.
+"""Fitting boosted trees with MLlib, or by its rules on binned blocks if the table is large.
 
 MLlib boosts two classes only and accepts no missing values. Each class therefore gets its own booster
 against the rest, and a missing value is handed over as a number below all real ones.
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from formbook.functions.numbers import nan_to_null
 from formbook.functions.records import record
+from formbook.models.binned import HUGE, fit_binned
 from formbook.models.ensemble import LOGISTIC, Ensemble, Signature
 from formbook.models.scoring import class_number, feature_vector
 from formbook.session import in_parallel
 from formbook.sources.folders import shared_folder, work_folder
 
-_HUGE = 1e300
+# The most rows that MLlib's fixed number of tasks is given.
+MLLIB_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,9 @@ class Boosting:
     """Training settings, which are saved with the model. Together with the rows they decide it.
 
     Rows are sampled per tree and columns per split. A leaf holds at least ``min_leaf_rows``, which keeps
-    the trees from learning the noise in match results. The rows are dealt to ``partitions`` tasks for each
-    class. MLlib samples within each, so that number is a setting; raise it to suit a large table.
+    the trees from learning the noise in match results. Up to ``MLLIB_ROWS`` rows are dealt to ``partitions``
+    tasks for each class. MLlib samples within each, so that number is a setting. A larger table gets as many
+    more tasks as it needs, and their number does not affect its model.
     """
 
     rounds: int
@@ -57,11 +60,14 @@ class Boosting:
 
 def fit(train: DataFrame, signature: Signature, label: Column, settings: Boosting) -> Ensemble:
     """Learn the class named by ``label`` from the signature's features. The classes train side by side."""
-    spark = train.sparkSession
-    if train.isEmpty():
+    spark, count = train.sparkSession, train.count()
+    if not count:
         raise ValueError(f"there are no rows to train the model {signature.name!r} on")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    if count > MLLIB_ROWS:
+        ticketed = _ticketed(train, feature_vector(train, signature), class_number(signature, label))
+        return fit_binned(ticketed, count, Ensemble(signature, ()), settings)
     examples = _examples(train, signature, label, settings.partitions)
 
     def fit_class(number: int) -> GBTClassificationModel:
@@ -76,7 +82,7 @@ def dense_inputs(rows: DataFrame, signature: Signature) -> Column:
     """The feature array without the nulls, NaNs and infinities that MLlib refuses."""
 
     def fill(value: Column) -> Column:
-        return F.least(F.greatest(nan_to_null(value), F.lit(-_HUGE)), F.lit(_HUGE))
+        return F.least(F.greatest(nan_to_null(value), F.lit(-HUGE)), F.lit(HUGE))
 
     return F.transform(feature_vector(rows, signature), fill)
 
@@ -93,14 +99,14 @@ def from_mllib(spark: SparkSession, boosters: list[GBTClassificationModel], sign
     return model
 
 
+def _ticketed(train: DataFrame, inputs: Column, class_no: Column) -> DataFrame:
+    return train.select(F.xxhash64(*train.columns).alias("ticket"), inputs.alias("inputs"), class_no.alias("class_no"))
+
+
 def _examples(train: DataFrame, signature: Signature, label: Column, partitions: int) -> DataFrame:
     """Checkpointed feature vectors, laid out by a hash of each row so that seeded sampling is repeatable."""
     return (
-        train.select(
-            F.xxhash64(*train.columns).alias("ticket"),
-            dense_inputs(train, signature).alias("inputs"),
-            class_number(signature, label).alias("class_no"),
-        )
+        _ticketed(train, dense_inputs(train, signature), class_number(signature, label))
         .repartition(partitions, "ticket")
         .sortWithinPartitions("ticket", "inputs", "class_no")
         .select(array_to_vector("inputs").alias("features"), "class_no")

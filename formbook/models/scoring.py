@@ -93,8 +93,9 @@ def class_number(signature: Signature, label: Column) -> Column:
     return (F.array_position(F.lit(list(signature.classes)), label) - 1).cast("int")
 
 
-def loss_by_round(rows: DataFrame, model: Ensemble, label: Column) -> DataFrame:
-    """The log-loss of the train and the test rows after each ``boost_round``, in one pass."""
+def loss_by_round(rows: DataFrame, model: Ensemble, label: Column, last_only: bool = False) -> DataFrame:
+    """The log-loss of the train and the test rows after each ``boost_round``, or the last only, in one pass."""
+    reported = model.boost_rounds[-1:] if last_only else model.boost_rounds
     steps = [(boost_round, model.forests(boost_round)) for boost_round in model.boost_rounds]
     width, classes = len(model.signature.features), len(model.signature.classes)
     jointly = model.signature.link == SOFTMAX
@@ -106,6 +107,8 @@ def loss_by_round(rows: DataFrame, model: Ensemble, label: Column) -> DataFrame:
             margins, sums = np.zeros((classes, len(actual))), []
             for boost_round, forests in steps:
                 margins += [margin(forest, inputs) for forest in forests]
+                if boost_round < reported[0]:
+                    continue
                 losses = log_losses(probabilities(margins, jointly), actual, LEAST_PROBABILITY)
                 for split, part in ((TRAIN, losses[~is_test]), (TEST, losses[is_test])):
                     sums.append((boost_round, split, part.sum(), part.size))
@@ -120,7 +123,7 @@ def loss_by_round(rows: DataFrame, model: Ensemble, label: Column) -> DataFrame:
         class_number(model.signature, label).alias("actual"),
         (F.col(SPLIT) == TEST).alias("is_test"),
     ).mapInArrow(partial_sums, f"boost_round long, {SPLIT} string, loss double, size long")
-    every_round = label_table(rows.sparkSession, "boost_round", model.boost_rounds)
+    every_round = label_table(rows.sparkSession, "boost_round", reported)
     return (
         sums.unionByName(every_round, allowMissingColumns=True)
         .groupBy(F.col("boost_round").cast("int").alias("boost_round"))

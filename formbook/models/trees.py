@@ -52,10 +52,19 @@ class Node(NamedTuple):
         values = inputs[self.feature]
         return ~(values >= self.threshold) if self.missing_goes_yes else values < self.threshold
 
-    def leaf_values(self, inputs: np.ndarray) -> np.ndarray | float:
+    def leaf_values(self, inputs: np.ndarray, dtype: type | np.dtype = float) -> np.ndarray | float:
+        """Per row, the value of its leaf. Splits choose among small leaf numbers, far quicker than among doubles."""
+        values = []
+        numbers = self._leaf_numbers(inputs, values)
+        return np.array(values, dtype).take(numbers, mode="clip")
+
+    def _leaf_numbers(self, inputs: np.ndarray, values: list[float]) -> np.ndarray:
+        """Per row, the place of its leaf in ``values``, to which the leaves are added, the yes side first."""
         if self.feature is None:
-            return self.value
-        return np.where(self.goes_yes(inputs), self.yes.leaf_values(inputs), self.no.leaf_values(inputs))
+            values.append(self.value)
+            return np.min_scalar_type(len(values)).type(len(values) - 1)
+        yes, no = self.yes._leaf_numbers(inputs, values), self.no._leaf_numbers(inputs, values)
+        return no - self.goes_yes(inputs).view(np.uint8) * (no - yes)
 
 
 def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

@@ -57,4 +57,4 @@ def trial(rows: DataFrame, recipe: Recipe) -> tuple[Ensemble, Row]:
 
 
 def _final_losses(rows: DataFrame, model: Ensemble, recipe: Recipe) -> Row:
-    return max(loss_by_round(rows, model, recipe.label()).collect())
+    return loss_by_round(rows, model, recipe.label(), last_only=True).collect()[0]
