@@ -64,3 +64,11 @@ def test_the_last_loss_alone_equals_the_end_of_the_curve(spark, passes):
     given = rows, fit(rows), F.col("result")
     [last] = loss_by_round(*given, last_only=True).collect()
     assert tuple(last) == pytest.approx(tuple(max(loss_by_round(*given).collect())), rel=1e-12)
+
+
+def test_tasks_grow_with_the_rows_and_leave_the_model_alone(spark, passes, monkeypatch):
+    rows, binary = toy_rows(spark, 3_400), replace(TOY, classes=("H",))
+    expected = boosting.fit(rows, binary, F.col("result"), QUICK)
+    monkeypatch.setattr(binned, "ROWS_PER_TASK", 200)
+    assert boosting.fit(rows.repartition(19), binary, F.col("result"), QUICK) == expected
+    assert passes[-1] >= 17
