@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from formbook.models import binned, boosting
 from formbook.models.boosting import Boosting
 from formbook.models.ensemble import Signature
 from formbook.models.scoring import loss_by_round
+from formbook.models.trees import Node
 
 TOY = Signature("toy", ("x", "y", "z"), ("H", "D", "A"))
 QUICK = Boosting(rounds=2, depth=3, rate=0.3, min_leaf_rows=60)
@@ -72,3 +74,17 @@ def test_tasks_grow_with_the_rows_and_leave_the_model_alone(spark, passes, monke
     monkeypatch.setattr(binned, "ROWS_PER_TASK", 200)
     assert boosting.fit(rows.repartition(19), binary, F.col("result"), QUICK) == expected
     assert passes[-1] >= 17
+
+
+def test_one_pass_serves_a_tree_level_of_every_class(spark, passes):
+    model = fit(toy_rows(spark, 2_000))
+    assert len(passes) == QUICK.rounds * QUICK.depth
+    assert [tree["nodes"][0]["cover"] for tree in model.rows] == [2_000] * QUICK.rounds * len(TOY.classes)
+
+
+def test_a_tree_with_more_leaves_than_a_byte_numbers_is_scored_rightly():
+    def halve(low, high):
+        middle = (low + high) // 2
+        return Node(1, low) if middle == low else Node(1, 0, 0, middle, False, halve(low, middle), halve(middle, high))
+
+    assert halve(0, 700).leaf_values(np.arange(700.0)[None]).tolist() == list(range(700))
