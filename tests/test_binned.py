@@ -6,14 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.models import binned, boosting
+from formbook.jobs import lifecycle
+from formbook.models import binned, boosting, recipes
 from formbook.models.boosting import Boosting
 from formbook.models.ensemble import Signature
 from formbook.models.scoring import loss_by_round
 from formbook.models.trees import Node
+from formbook.sources.tables import table_path
 
 TOY = Signature("toy", ("x", "y", "z"), ("H", "D", "A"))
 QUICK = Boosting(rounds=2, depth=3, rate=0.3, min_leaf_rows=60)
+BRIEF_MATCH = recipes.MATCH.with_settings(rounds=2, depth=2, min_leaf_rows=5)
 
 
 def toy_rows(spark, count):
@@ -88,3 +91,10 @@ def test_a_tree_with_more_leaves_than_a_byte_numbers_is_scored_rightly():
         return Node(1, low) if middle == low else Node(1, 0, 0, middle, False, halve(low, middle), halve(middle, high))
 
     assert halve(0, 700).leaf_values(np.arange(700.0)[None]).tolist() == list(range(700))
+
+
+def test_a_challenger_is_trained_in_tasks_of_bounded_size(spark, awkward_dir, folder, passes, monkeypatch):
+    monkeypatch.setattr(binned, "ROWS_PER_TASK", 100)
+    sources = table_path(awkward_dir, "match_events"), table_path(awkward_dir, "team_stats")
+    answer = lifecycle._challenge(spark, *sources, folder, BRIEF_MATCH)
+    assert answer["test_log_loss"] > 0 and 100 * min(passes) >= 4 * (answer["test_rows"] - 1)
