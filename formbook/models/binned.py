@@ -63,9 +63,10 @@ def fit_binned(examples: DataFrame, count: int, start: Ensemble, settings: Boost
     try:
         for done in range(len(start.boost_rounds), settings.rounds):
             stale = blocks
-            if done and done % _ROUNDS_PER_REFRESH == 0:
+            if len(trees) - applied >= _ROUNDS_PER_REFRESH * len(signature.classes):
                 newer = _on_bins(trees[applied:], signature, edges)
-                blocks, applied = _refreshed(blocks, newer, done % _ROUNDS_PER_CHECKPOINT == 0), len(trees)
+                cut_lineage = done % _ROUNDS_PER_CHECKPOINT < _ROUNDS_PER_REFRESH
+                blocks, applied = _refreshed(blocks, newer, cut_lineage), len(trees)
             chance = np.random.default_rng([settings.seed % 2**64, done])
             newer, lottery = _on_bins(trees[applied:], signature, edges), int(chance.integers(2**32)) | 1
             roots = [_Branch(number) for number in range(len(signature.classes))]

@@ -58,16 +58,21 @@ class Boosting:
         )
 
 
-def fit(train: DataFrame, signature: Signature, label: Column, settings: Boosting) -> Ensemble:
-    """Learn the class named by ``label`` from the signature's features. The classes train side by side."""
-    spark, count = train.sparkSession, train.count()
+def fit(train: DataFrame, start: Signature | Ensemble, label: Column, settings: Boosting) -> Ensemble:
+    """Learn the class named by ``label`` from a signature's features. The classes train side by side.
+
+    ``start`` is that signature, or a model fitted on the same rows and settings for fewer rounds. A large
+    table goes on from its trees; MLlib cannot, and fits them again.
+    """
+    begun = start if isinstance(start, Ensemble) else Ensemble(start, ())
+    spark, signature, count = train.sparkSession, begun.signature, train.count()
     if not count:
         raise ValueError(f"there are no rows to train the model {signature.name!r} on")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     if count > MLLIB_ROWS:
         ticketed = _ticketed(train, feature_vector(train, signature), class_number(signature, label))
-        return fit_binned(ticketed, count, Ensemble(signature, ()), settings)
+        return fit_binned(ticketed, count, begun, settings)
     examples = _examples(train, signature, label, settings.partitions)
 
     def fit_class(number: int) -> GBTClassificationModel:

@@ -58,15 +58,16 @@ def best_round(losses: list[Row], patience: int) -> int:
     return best.boost_round
 
 
-def _fit_and_measure(rows: DataFrame, recipe: Recipe) -> tuple[Ensemble, DataFrame]:
-    model = fit(rows.where(F.col(SPLIT) == TRAIN), recipe.signature, recipe.label(), recipe.boosting)
+def _fit_and_measure(rows: DataFrame, recipe: Recipe, begun: Ensemble | None = None) -> tuple[Ensemble, DataFrame]:
+    model = fit(rows.where(F.col(SPLIT) == TRAIN), begun or recipe.signature, recipe.label(), recipe.boosting)
     return model, loss_by_round(rows, model, recipe.label())
 
 
 def _stop_early(rows: DataFrame, recipe: Recipe, patience: int) -> tuple[Ensemble, DataFrame]:
-    """MLlib cannot resume a booster, so half the rounds are tried first and all only if those end too soon."""
+    """Half the rounds are fitted first, and the model is taken on to all of them only if those end too soon."""
+    model = None
     for rounds in ((recipe.boosting.rounds + 1) // 2, recipe.boosting.rounds):
-        model, measured = _fit_and_measure(rows, recipe.with_settings(rounds=rounds))
+        model, measured = _fit_and_measure(rows, recipe.with_settings(rounds=rounds), model)
         losses = stage(measured)
         best = best_round(sorted(losses.collect()), patience)
         if best + patience <= rounds:

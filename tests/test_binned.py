@@ -11,6 +11,7 @@ from formbook.models import binned, boosting, recipes
 from formbook.models.boosting import Boosting
 from formbook.models.ensemble import Signature
 from formbook.models.scoring import loss_by_round
+from formbook.models.training import train_and_save
 from formbook.models.trees import Node
 from formbook.sources.tables import table_path
 
@@ -98,3 +99,11 @@ def test_a_challenger_is_trained_in_tasks_of_bounded_size(spark, awkward_dir, fo
     sources = table_path(awkward_dir, "match_events"), table_path(awkward_dir, "team_stats")
     answer = lifecycle._challenge(spark, *sources, folder, BRIEF_MATCH)
     assert answer["test_log_loss"] > 0 and 100 * min(passes) >= 4 * (answer["test_rows"] - 1)
+
+
+def test_early_stopping_goes_on_from_the_first_half_of_the_rounds(spark, folder, passes):
+    rows = toy_rows(spark, 3_000).withColumn("data_split", F.expr("if(id < 2000, 'train', 'test')"))
+    settings = replace(QUICK, rounds=6, depth=1, row_share=0.8)
+    saved = train_and_save(rows, recipes.Recipe(TOY, settings), folder, patience=4)
+    assert len(passes) == settings.rounds and saved.boost_rounds[-1] > 3
+    assert saved == fit(rows.where("data_split = 'train'"), settings).up_to(saved.boost_rounds[-1])
