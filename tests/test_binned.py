@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.jobs import lifecycle
+from formbook.jobs import lifecycle, training
 from formbook.models import binned, boosting, recipes
 from formbook.models.boosting import Boosting
-from formbook.models.ensemble import Signature
+from formbook.models.ensemble import Signature, load_model
 from formbook.models.scoring import loss_by_round
 from formbook.models.training import train_and_save
 from formbook.models.trees import Node
@@ -107,3 +107,11 @@ def test_early_stopping_goes_on_from_the_first_half_of_the_rounds(spark, folder,
     saved = train_and_save(rows, recipes.Recipe(TOY, settings), folder, patience=4)
     assert len(passes) == settings.rounds and saved.boost_rounds[-1] > 3
     assert saved == fit(rows.where("data_split = 'train'"), settings).up_to(saved.boost_rounds[-1])
+
+
+def test_the_match_model_learns_every_train_row_in_bounded_tasks(spark, awkward_dir, folder, passes, monkeypatch):
+    monkeypatch.setattr(binned, "ROWS_PER_TASK", 100)
+    sources = table_path(awkward_dir, "match_events"), table_path(awkward_dir, "team_stats")
+    count = training.train_match(spark, *sources, folder, recipe=BRIEF_MATCH).where("data_split = 'train'").count()
+    assert {tree["nodes"][0]["cover"] for tree in load_model(spark, folder, BRIEF_MATCH.signature).rows} == {count}
+    assert 100 * min(passes) >= count
