@@ -14,16 +14,24 @@ _SALT = "_salt"
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    like: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Left-join rows to a table that has at most one row per key.
 
     Spark broadcasts a table that is within the session's threshold. Otherwise a sample finds the keys
     with too many rows for one task. Their rows are salted by the column ``spread_by``, and only their
     entries are copied. If ``rows`` is costly to compute, ``like`` gives cheaper rows with the same keys.
+    Every broadcast is collected first, so a join that is repeated over growing tables turns ``broadcast`` off.
     """
     sampled = rows if like is None else like
-    ranges = KeyRanges(keys, []) if _fits_broadcast(table) else KeyRanges.sample(sampled, keys, [])
+    ranges = KeyRanges(keys, []) if broadcast and _fits_broadcast(table) else KeyRanges.sample(sampled, keys, [])
+    if not broadcast:
+        table = table.hint("merge")
     if not ranges.cuts:
         return rows.join(table, list(keys), "left")
     ways = ranges.blocks_of_key()

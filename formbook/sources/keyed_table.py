@@ -40,12 +40,19 @@ class KeyedTable:
 
     Rows lie in buckets by a hash of ``bucket_by``, by default all keys. An upsert writes just the changed
     rows, which readers lay over their bucket's last snapshot. Neither it nor a lookup opens other buckets.
+    Without ``broadcast``, keys are always shuffled and never collected, which suits batches with many of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], bucket_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        broadcast: bool = True,
     ) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark, self.path, self.schema, self.broadcast = spark, path, schema, broadcast
         self.keys, self.bucket_by = list(keys), list(bucket_by or keys)
         self._written_here: dict[Version, float] = {}
 
@@ -66,7 +73,7 @@ class KeyedTable:
         """The stored rows whose ``bucket_by`` values occur in ``wanted``."""
         layout = self._layout()
         stored = self._read(layout, self._buckets_of(wanted, layout))
-        return stored.join(wanted.select(*self.bucket_by).distinct(), self.bucket_by, "left_semi")
+        return stored.join(self._hinted(wanted.select(*self.bucket_by).distinct()), self.bucket_by, "left_semi")
 
     def replace(self, rows: DataFrame, batch: str = "job") -> None:
         """Make ``rows`` the whole table."""
@@ -82,11 +89,14 @@ class KeyedTable:
             rewritten |= crowded & self._buckets_of(rows, layout)
             stored = self._read(layout, rewritten)
             if removing is not None:
-                stored = stored.join(removing.select(*self.keys), self.keys, "left_anti")
+                stored = stored.join(self._hinted(removing.select(*self.keys)), self.keys, "left_anti")
             rows = self._overlay(stored, rows)
         kept = {bucket: layers for bucket, layers in layout.layers.items() if bucket not in rewritten}
         self._commit(rows, layout._replace(layers=kept), batch)
 
+    def _hinted(self, keys: DataFrame) -> DataFrame:
+        return keys if self.broadcast else keys.hint("merge")
+
     def _bucket(self, layout: _Layout) -> Column:
         typed = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
         return F.pmod(F.xxhash64(*typed), F.lit(layout.buckets))
@@ -108,7 +118,7 @@ class KeyedTable:
         return self._overlay(snapshots, newest.drop(_LAYER))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = rows.join(changes.select(*self.keys), self.keys, "left_anti")
+        kept = rows.join(self._hinted(changes.select(*self.keys)), self.keys, "left_anti")
         return changes.unionByName(kept)
 
     def _versions(self) -> list[Version]:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from formbook.sources.batch_folders import BATCH, batch_label
+from formbook.sources.folders import short_lived_folders
 from formbook.sources.keyed_table import KeyedTable
-from formbook.sources.tables import empty_table, open_table, write_table
+from formbook.sources.tables import empty_table, open_table, stage, write_table
 from formbook.sources.versions import complete_versions
 
 LIVE_INTERVAL = "10 seconds"
@@ -35,6 +36,7 @@ def start_batches(
     Batches start at the interval ``every``; without one, the query takes what has arrived and stops.
     An error in ``handle`` fails the batch, which the next start repeats. A handler whose last step is a
     labelled write to the table ``committed_by`` is not called again for a batch that got that far.
+    The rows, and whatever the handler stages, last only until it returns.
 
     Streaming state is divided for good on the first start, into ``state_partitions`` or else into the
     session's number of shuffle partitions.
@@ -45,9 +47,11 @@ def start_batches(
         label = batch_label(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         # Spark turns adaptive execution off for stateful queries. Rejoining the caller's session
         # restores it, and with it the splitting of skewed joins.
-        with cached(empty_table(spark, batch.schema).union(batch)) as rows:
-            # State is committed only when a batch is read in full, which a replay must do as well.
-            rows.count()
+        rejoined = empty_table(spark, batch.schema).union(batch)
+        with short_lived_folders():
+            # State is committed only when a batch is read in full, which a replay must do as well. Unlike
+            # a cache, staging drops the stream's plan, whose metrics every later task would send back.
+            rows = stage(rejoined)
             if committed_by is None or not committed_by.has_batch(label):
                 handle(rows, label)
 

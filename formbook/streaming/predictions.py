@@ -14,8 +14,8 @@ from formbook.operators.joins import lookup_join
 from formbook.reports.feedback import gradable, graded
 from formbook.schemas import FIXTURE_REQUESTS, MATCH_EVENTS, PREDICTION_LOG, PROBABILITIES
 from formbook.sources.keyed_table import KeyedTable, read_online
-from formbook.sources.tables import read_stream
-from formbook.streaming.batches import LIVE_INTERVAL, append_batch, cached, start_batches
+from formbook.sources.tables import read_stream, stage
+from formbook.streaming.batches import LIVE_INTERVAL, append_batch, start_batches
 from formbook.streaming.dedup import first_seen, with_seen_counts
 
 
@@ -75,17 +75,18 @@ def pair_outcomes(
     Either may come first, by any length of time. Streaming state remembers each event's first result,
     and reports it in every batch that mentions the event. Predictions without one stay in ``waiting``.
     """
-    unpaired = KeyedTable(spark, waiting, PREDICTION_LOG, ["prediction_id"], bucket_by=["event_id"])
+    unpaired = KeyedTable(spark, waiting, PREDICTION_LOG, ["prediction_id"], bucket_by=["event_id"], broadcast=False)
 
     def pair(batch: DataFrame, label: str) -> None:
         # A batch holds predictions and outcomes side by side; only the outcomes have a result.
         has_result = F.col("actual").isNotNull()
         known = batch.where(has_result).select("event_id", "actual")
-        with cached(first_seen(batch.where(~has_result).drop("actual"), "prediction_id")) as new:
-            woken = unpaired.rows_for(known)
-            looked_up = lookup_join(new.unionByName(woken), known, ["event_id"], "prediction_id")
-            paired = append_batch(graded(looked_up.where(has_result)), feedback, label)
-            unpaired.upsert(new.join(paired.select("prediction_id"), "prediction_id", "left_anti"), label, woken)
+        new = first_seen(batch.where(~has_result).drop("actual"), "prediction_id")
+        woken = unpaired.rows_for(known).withColumn("woken", F.lit(True))
+        due = stage(new.unionByName(woken, allowMissingColumns=True))
+        looked_up = stage(lookup_join(due.drop("woken"), known, ["event_id"], "prediction_id", broadcast=False))
+        append_batch(graded(looked_up.where(has_result)), feedback, label)
+        unpaired.upsert(looked_up.where(~has_result), label, removing=due.where("woken"))
 
     served = gradable(read_stream(spark, predictions, PREDICTION_LOG))
     results = read_stream(spark, events, MATCH_EVENTS).where(is_decided())
