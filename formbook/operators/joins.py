@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.ranges import KeyRanges
+from formbook.sources.tables import estimated_bytes
 
 _SALT = "_salt"
 
@@ -43,4 +44,4 @@ def lookup_join(
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size for the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit

@@ -1,15 +1,18 @@
 """Folders on any file system that Spark can reach, and working space that all executors share."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject, JVMView
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_HIDDEN = re.compile("(^|/)[_.]")
 _CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -27,22 +30,27 @@ class Folder:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder lies in the operating system's own file tree."""
+        return self._files.getUri().getScheme() == "file"
+
     def names(self, pattern: str = "*") -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it."""
-        found = self._files.globStatus(self._path_type(self._path, pattern)) or []
+        found = self._files.globStatus(self._path_type(self._path, pattern))
+        paths = _texts(self._jvm, getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
         depth = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def has(self, pattern: str) -> bool:
         """Whether any path below this folder matches a glob pattern."""
         return bool(self._files.globStatus(self._path_type(self._path, pattern)))
 
-    def hidden_files(self) -> list[str]:
+    def hidden_files(self, ignored: re.Pattern) -> list[str]:
         """The files that Spark's readers pass over, because a part of their path starts with ``_`` or ``.``."""
-        found, depth = set(), 1
-        while self.has("/".join("*" * depth)):
-            for hidden in range(depth):
-                found.update(self.names("/".join("[_.]*" if part == hidden else "*" for part in range(depth))))
+        found, depth = [], 1
+        while names := self.names("/".join("*" * depth)):
+            found += [name for name in names if _HIDDEN.search(name) and not ignored.search(name)]
             depth += 1
         return sorted(name for name in found if self._files.getFileStatus(self._path_type(self._path, name)).isFile())
 
@@ -84,6 +92,11 @@ class Folder:
         return child.toString()
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """What ``rows.inputFiles()`` gives, without its calls to the JVM for every file."""
+    return _texts(rows.sparkSession._jvm, rows._jdf.inputFiles())
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the cluster's shared space, kept until the application ends."""
     shared = Folder(spark, shared_folder(spark))
@@ -114,3 +127,10 @@ def shared_folder(spark: SparkSession) -> str:
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="formbook-"))
     return context.getCheckpointDir()
+
+
+def _texts(jvm: JVMView, paths: JavaObject | None) -> list[str]:
+    """A Java array of paths, fetched in one call."""
+    if not paths:
+        return []
+    return getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")

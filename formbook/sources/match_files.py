@@ -5,17 +5,21 @@ the files are read as lines and split with string functions.
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.records import once
 from formbook.functions.text import parse_day_first_date, parse_integer, parse_number, trimmed_or_null
 from formbook.schemas import ALL_ODDS, MATCH_EVENTS
-from formbook.sources.folders import Folder, work_folder
-from formbook.sources.tables import spread, stage
+from formbook.sources.folders import Folder, input_files, work_folder
+from formbook.sources.tables import estimated_bytes, spread, stage
 
 # The header under which the download site lists each event column.
 HEADERS = {
@@ -45,6 +49,7 @@ INCOMPLETE, BAD_DATE = "incomplete", "bad_date"
 AUDIT_COLUMNS = ("file_id", "file_name", "missing_columns", "record_no", "match_date", "reason", "line")
 
 _FOLDER_GROUPS = 64
+_BYTES_PER_TASK = 64 * 2**20
 _INTEGERS = ("season", "home_goals", "away_goals")
 _SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
 # What Hadoop's writers leave beside their output.
@@ -67,7 +72,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Either way it stays the same when other files are added. Files of any size are read in splits.
     """
     lines, names = _read_lines(spark, folder)
-    if hidden := [name for name in Folder(spark, folder).hidden_files() if not _BOOKKEEPING.search(name)]:
+    if hidden := Folder(spark, folder).hidden_files(_BOOKKEEPING):
         more_lines, more_names = _read_hidden_lines(spark, folder, hidden)
         lines, names = lines.union(more_lines), names.union(more_names)
     # The generated id orders the lines within a split; staging fixes it for all later reads.
@@ -81,9 +86,28 @@ def write_folder(files: DataFrame, folder: str) -> None:
     """Unpack a table of ``file_id`` and ``csv_text`` into a new folder, one file per row.
 
     The files are dealt into groups, so that Spark lists them with one task per group instead of per file.
+    In a mounted folder the tasks write them directly, since Hadoop may start several processes for each.
     """
     group = F.pmod(F.hash("file_id"), F.lit(_FOLDER_GROUPS)).alias("group")
-    files.select(group, "file_id", "csv_text").write.partitionBy("group", "file_id").text(folder)
+    grouped, target = files.select(group, "file_id", "csv_text"), Folder(files.sparkSession, folder)
+    if not target.is_mounted:
+        grouped.write.partitionBy("group", "file_id").text(folder)
+        return
+    root = Path(target.absolute_path)
+    drafts = root / "_temporary"
+
+    def write(rows: Iterator[Row]) -> None:
+        for name, copies in groupby(rows, lambda row: f"group={row.group}/file_id={row.file_id}"):
+            draft = drafts / uuid.uuid4().hex
+            with draft.open("wb") as file:
+                file.writelines((row.csv_text or b"") + b"\n" for row in copies)
+            (root / name).mkdir(parents=True, exist_ok=True)
+            draft.replace(root / name / "matches.csv")
+
+    root.mkdir(parents=True)
+    drafts.mkdir()
+    encoded = grouped.withColumn("csv_text", F.col("csv_text").cast("binary"))
+    encoded.repartition("file_id").sortWithinPartitions("file_id").foreachPartition(write)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -140,9 +164,11 @@ def _read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
     text = spark.read.text(folder, recursiveFileLookup=True)
     split = F.col("_metadata.file_block_start").alias("split")
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(text), pa.string())}))
     lines = text.select(name_of("_metadata.file_path"), split, F.make_valid_utf8("value").alias("line"))
-    return lines, listed.select(name_of("uri"))
+    # Spark counts every file as megabytes, and would start a task for each few dozen small ones.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, estimated_bytes(text) // _BYTES_PER_TASK)
+    return lines.coalesce(tasks), listed.select(name_of("uri"))
 
 
 def _read_hidden_lines(spark: SparkSession, folder: str, names: list[str]) -> list[DataFrame]:

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from py4j.protocol import MEMORY_COMMAND_NAME
 
 from formbook.jobs import ingest
 from formbook.plans.ingest import match_file_audit, publish_match_files, typed_events
@@ -117,3 +118,35 @@ def test_every_file_is_accounted_for_at_any_split_size(spark, tmp_path, settings
     ingest.publish(spark, files, log, quarantine)
     kinds = [type(record) for text in texts.values() for record in csv_records(text)[1]]
     assert [open_table(spark, path).count() for path in (log, quarantine)] == [kinds.count(dict), kinds.count(str)]
+
+
+def test_reading_a_folder_makes_no_call_to_the_jvm_per_file(spark, folder, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **named: calls.append(text) or send(text, **named))
+
+    def calls_for(count):
+        files = spark.range(count).selectExpr("id AS file_id", f"'{HEADER}\\n{line()}' AS csv_text")
+        match_files.write_folder(files, f"{folder}/{count}")
+        calls.clear()
+        records = match_files.read_folder(spark, f"{folder}/{count}")
+        made = sum(not text.startswith(MEMORY_COMMAND_NAME) for text in calls)
+        assert sorted(records.select("file_id", "record_no").collect()) == [(number, 1) for number in range(count)]
+        return made
+
+    few = calls_for(2)
+    assert calls_for(300) < few + 100
+
+
+def test_unpacking_gives_the_same_records_on_any_file_system(spark, folder, monkeypatch):
+    text = f"{HEADER}\r\n{line(home='São')}"
+    rows = [(1, text), (-2, text), (-2, text), (3, ""), (4, None)]
+    files = spark.createDataFrame(rows, "file_id long, csv_text string").coalesce(1)
+
+    def unpacked(name):
+        match_files.write_folder(files, f"{folder}/{name}")
+        return rows_of(match_files.read_folder(spark, f"{folder}/{name}").drop("file_name"))
+
+    direct = unpacked("direct")
+    monkeypatch.setattr(match_files.Folder, "is_mounted", False)
+    assert_same_rows(direct, unpacked("through_hadoop"))
