@@ -115,3 +115,12 @@ def test_the_match_model_learns_every_train_row_in_bounded_tasks(spark, awkward_
     count = training.train_match(spark, *sources, folder, recipe=BRIEF_MATCH).where("data_split = 'train'").count()
     assert {tree["nodes"][0]["cover"] for tree in load_model(spark, folder, BRIEF_MATCH.signature).rows} == {count}
     assert 100 * min(passes) >= count
+
+
+def test_rows_are_drawn_anew_for_each_tree_and_columns_for_each_split(spark, passes):
+    rows, settings = toy_rows(spark, 5_000), replace(QUICK, rounds=4, depth=1, row_share=0.8, column_share=0.3)
+    model = fit(rows, settings)
+    roots = [tree["nodes"][0] for tree in model.only("A").rows]
+    assert [root["cover"] for root in roots] == pytest.approx([4_000] * 4, rel=0.03)
+    assert len({root["cover"] for root in roots}) > 1 and len({root["feature"] for root in roots}) > 1
+    assert model == fit(rows.repartition(3), settings) != fit(rows, replace(settings, seed=7))
