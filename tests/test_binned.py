@@ -124,3 +124,10 @@ def test_rows_are_drawn_anew_for_each_tree_and_columns_for_each_split(spark, pas
     assert [root["cover"] for root in roots] == pytest.approx([4_000] * 4, rel=0.03)
     assert len({root["cover"] for root in roots}) > 1 and len({root["feature"] for root in roots}) > 1
     assert model == fit(rows.repartition(3), settings) != fit(rows, replace(settings, seed=7))
+
+
+def test_the_whole_flow_answers_from_a_model_fitted_on_blocks(spark, awkward_dir, folder, passes):
+    sources = table_path(awkward_dir, "match_files"), table_path(awkward_dir, "fixture_requests")
+    answers = lifecycle.run_all(spark, *sources, folder, BRIEF_MATCH).where("status = 'ok'").collect()
+    assert 0 < len(passes) <= BRIEF_MATCH.boosting.rounds * BRIEF_MATCH.boosting.depth
+    assert answers and all(row.p_home + row.p_draw + row.p_away == pytest.approx(1) for row in answers)
