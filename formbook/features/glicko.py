@@ -6,7 +6,7 @@ The formulas are those of Glickman, "Parameter estimation in large dynamic paire
 
 import math
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,8 +76,10 @@ def _yearly_update(yearly_doubt: float) -> Callable[[DataFrame, DataFrame], Data
 
     def rate_year(pairings: DataFrame, latest: DataFrame) -> DataFrame:
         known = latest.select("team_name", last)
-        rated = lookup_join(pairings, known.toDF("team_name", "own"), ["team_name"], "opponent")
-        rated = lookup_join(rated, known.toDF("opponent", "other"), ["opponent"], "team_name", like=pairings)
+        # Broadcasting would collect all teams' ratings twice for every year.
+        join = partial(lookup_join, like=pairings, broadcast=False)
+        rated = join(pairings, known.toDF("opponent", "other"), ["opponent"], "team_name")
+        rated = join(rated, known.toDF("team_name", "own"), ["team_name"], "opponent")
         return rated.groupBy("team_name").agg(*results)
 
     return rate_year

@@ -2,8 +2,12 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from formbook.features.glicko import glicko_ratings
 from formbook.plans import live
+from formbook.schemas import MATCH_EVENTS
+from tests.builders import event, frame
 
 
 @pytest.fixture
@@ -23,3 +27,10 @@ def test_pairing_reads_each_batch_once_and_broadcasts_nothing(spark, awkward_dir
     assert live.stream_outcome_feedback(spark, awkward_dir).count() > 0
     assert sum("ExistingRDD" in plan for plan in written_plans) == 2
     assert not any("Broadcast" in plan or "InMemoryTableScan" in plan for plan in written_plans)
+
+
+def test_glicko_does_not_broadcast_the_ratings(spark, written_plans):
+    events = frame(spark, [event(seq) for seq in range(6)], MATCH_EVENTS)
+    assert glicko_ratings(events.withColumn("match_date", F.expr("make_date(2020 + seq % 3, 5, 1)"))).count() == 6
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans)
