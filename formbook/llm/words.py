@@ -25,9 +25,13 @@ def strips(texts: pa.Array, boundary: re.Pattern[bytes] = _CHARACTER_START) -> I
     Each strip has a row for every text, with the part of it that lies in the strip.
     """
     offsets, data = unpack(texts)
-    cuts = [0]
-    while found := boundary.search(data.data, cuts[-1] + STRIP_BYTES):
-        cuts.append(found.start())
+    cuts, earliest = [0], STRIP_BYTES
+    while found := boundary.search(data.data, earliest):
+        # A boundary that looks behind itself must not take the end of the previous text for its own.
+        opening = offsets[np.searchsorted(offsets, found.start(), "right") - 1]
+        if boundary.match(data.data[opening:], found.start() - opening):
+            cuts.append(found.start())
+        earliest = max(cuts[-1] + STRIP_BYTES, found.start() + 1)
     for start, stop in pairwise([*cuts, len(data)]):
         yield pack(offsets.clip(start, stop), data).view(pa.string())
 

@@ -89,6 +89,7 @@ def test_the_search_finds_the_cheapest_path_through_the_lattice(model, text):
 
 @hypothesis.settings(deadline=None)
 @hypothesis.given(st.lists(st.text("ioT1é0  .\n", max_size=20), min_size=1, max_size=3), st.integers(1, 9))
+@hypothesis.example(["T", "T T"], 1)
 def test_strips_do_not_change_what_is_restored(model, texts, strip_bytes):
     with patch("formbook.llm.words.STRIP_BYTES", strip_bytes):
         assert model.characters.restore(pa.array(texts)) == model.characters._restore_strip(pa.array(texts))
