@@ -13,10 +13,12 @@ from formbook.models.trees import Node, to_matrix
 BINS = 32
 PIECES = "bins binary, classes binary, tickets binary"
 # Residuals are counted in whole units, so their sums are exact however the rows are divided among tasks.
-UNITS = 2**20
+UNITS = 2**23
 
-# A block's units stay below _ONE_ROW, so one double holds both their sum and the number of rows exactly.
-_PIECE_ROWS, _PIECES_PER_BLOCK, _ONE_ROW = 10_000, 6, 2**37
+_PIECE_ROWS, _PIECES_PER_BLOCK = 10_000, 6
+# The units of so many rows stay below _ONE_ROW, so one double holds both their sum and the row count exactly.
+_SUMMED_ROWS = 20_000
+_ONE_ROW = (_SUMMED_ROWS + 1) * 2 * UNITS
 
 # The bins, class numbers and lottery tickets of some rows, and their margins by class.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]
@@ -67,7 +69,9 @@ def histograms(
         own, is_member, margin, numbers = arrays
         residuals = is_member - (1 + np.tanh(_added(margin, forests[class_no], own) / 2)) / 2
         weights = np.rint(residuals * UNITS) + np.float64(UNITS + _ONE_ROW)
-        counts, units = np.divmod(_sums(own, numbers - 1, len(paths), weights).astype(np.int64), _ONE_ROW)
+        parts = [slice(start, start + _SUMMED_ROWS) for start in range(0, max(len(weights), 1), _SUMMED_ROWS)]
+        sums = np.array([_sums(own[:, part], numbers[part] - 1, len(paths), weights[part]) for part in parts], np.int64)
+        counts, units = np.sum(np.divmod(sums, _ONE_ROW), axis=1)
         yield class_no, np.stack([counts, units - counts * UNITS], axis=1)
 
 
