@@ -36,6 +36,8 @@ EDGE_SAMPLE_ROWS = 10_000
 _ROUNDS_PER_REFRESH = 4
 _ROUNDS_PER_CHECKPOINT = 100
 _TASKS_PER_REDUCER = 64
+# The other levels compress, and every pass would unpack the blocks again.
+_CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass
@@ -59,7 +61,7 @@ def fit_binned(examples: DataFrame, count: int, start: Ensemble, settings: Boost
     signature, trees = start.signature, list(start.rows)
     edges = bin_edges(examples, count, len(signature.features))
     blocks, applied = binned_blocks(examples, count, edges, signature, settings.partitions), 0
-    stale = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    stale = blocks.persist(_CACHED)
     try:
         for done in range(len(start.boost_rounds), settings.rounds):
             stale = blocks
@@ -132,7 +134,7 @@ def _on_bins(trees: Sequence[dict], signature: Signature, edges: Sequence[np.nda
 
 def _refreshed(blocks: RDD, forests: list[list[Node]], cut_lineage: bool) -> RDD:
     """The blocks with these trees in their margins, to be cached by the next pass."""
-    fresh = blocks.map(partial(advanced, forests)).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = blocks.map(partial(advanced, forests)).persist(_CACHED)
     if cut_lineage:
         fresh.checkpoint()
     return fresh

@@ -16,6 +16,8 @@ PIECES = "bins binary, classes binary, tickets binary"
 UNITS = 2**23
 
 _PIECE_ROWS, _PIECES_PER_BLOCK = 10_000, 6
+# A cached block is one array on the heap, which rounds larger arrays up by as much as their own size.
+_BLOCK_BYTES = 2_000_000
 # The units of so many rows stay below _ONE_ROW, so one double holds both their sum and the row count exactly.
 _SUMMED_ROWS = 20_000
 _ONE_ROW = (_SUMMED_ROWS + 1) * 2 * UNITS
@@ -39,7 +41,8 @@ def to_pieces(edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]) ->
 
 def to_blocks(width: int, class_count: int, pieces: Iterable[tuple[bytes, bytes, bytes]]) -> Iterator[Block]:
     """Join pieces into blocks whose margins are all 0."""
-    for some in batched(pieces, _PIECES_PER_BLOCK):
+    fitting = _BLOCK_BYTES // (_PIECE_ROWS * (width + 2 + 4 + 4 * class_count))
+    for some in batched(pieces, max(min(fitting, _PIECES_PER_BLOCK), 1)):
         packed, classes, tickets = zip(*some, strict=True)
         bins = np.hstack([np.frombuffer(piece, np.uint8).reshape(width, -1) for piece in packed])
         margins = [np.zeros(bins.shape[1], np.float32)] * class_count

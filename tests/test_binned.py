@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.jobs import lifecycle, training
-from formbook.models import binned, boosting, recipes
+from formbook.models import binned, boosting, histograms, recipes
 from formbook.models.boosting import Boosting
 from formbook.models.ensemble import Signature, load_model
 from formbook.models.scoring import loss_by_round
@@ -131,3 +131,29 @@ def test_the_whole_flow_answers_from_a_model_fitted_on_blocks(spark, awkward_dir
     answers = lifecycle.run_all(spark, *sources, folder, BRIEF_MATCH).where("status = 'ok'").collect()
     assert 0 < len(passes) <= BRIEF_MATCH.boosting.rounds * BRIEF_MATCH.boosting.depth
     assert answers and all(row.p_home + row.p_draw + row.p_away == pytest.approx(1) for row in answers)
+
+
+@pytest.fixture
+def cached(monkeypatch):
+    """Makes every table count as large, and lists the storage level and the blocks that each pass reads."""
+    seen, measure = [], binned._measure
+
+    def watch(blocks, *given):
+        measure(blocks, *given)
+        seen.append((blocks.getStorageLevel(), blocks.collect()))
+
+    monkeypatch.setattr(boosting, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(binned, "_measure", watch)
+    return seen
+
+
+def test_no_pass_has_to_unpack_the_cached_blocks(spark, cached):
+    fit(toy_rows(spark, 500), replace(QUICK, rounds=5, depth=1))
+    assert [level.deserialized and level.useDisk for level, _ in cached] == [True] * 5
+
+
+def test_wide_rows_make_shorter_blocks():
+    piece = bytes(22 * 10_000), bytes(2 * 10_000), bytes(4 * 10_000)
+    blocks = list(histograms.to_blocks(22, 3, [piece] * 13))
+    assert sum(len(classes) for _, classes, _, _ in blocks) == 130_000
+    assert max(sum(array.nbytes for array in (*rest, *margins)) for *rest, margins in blocks) <= 2_000_000
