@@ -60,7 +60,8 @@ def fit_binned(examples: DataFrame, count: int, start: Ensemble, settings: Boost
     """
     signature, trees = start.signature, list(start.rows)
     edges = bin_edges(examples, count, len(signature.features))
-    blocks, applied = binned_blocks(examples, count, edges, signature, settings.partitions), 0
+    needed = examples if settings.row_share < 1 else examples.drop("ticket")
+    blocks, applied = binned_blocks(needed, count, edges, signature, settings.partitions), 0
     stale = blocks.persist(_CACHED)
     try:
         for done in range(len(start.boost_rounds), settings.rounds):

@@ -22,7 +22,7 @@ _BLOCK_BYTES = 2_000_000
 _SUMMED_ROWS = 20_000
 _ONE_ROW = (_SUMMED_ROWS + 1) * 2 * UNITS
 
-# The bins, class numbers and lottery tickets of some rows, and their margins by class.
+# The bins, class numbers and lottery tickets of some rows, and their margins by class. Without a draw, no tickets.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]
 # The way to a node: per split its feature, the last bin of its yes side, and whether that side is taken.
 Path = tuple[tuple[int, int, bool], ...]
@@ -35,7 +35,8 @@ def to_pieces(edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]) ->
             rows = batch.slice(start, _PIECE_ROWS)
             inputs = np.fmax(to_matrix(rows["inputs"], len(edges)), -np.inf)
             bins = np.array([*map(np.searchsorted, edges, inputs)], np.uint8)
-            arrays = bins, rows["class_no"].to_numpy().astype("i2"), (rows["ticket"].to_numpy() >> 32).astype("u4")
+            tickets = rows["ticket"].to_numpy() >> 32 if "ticket" in rows.column_names else np.empty(0)
+            arrays = bins, rows["class_no"].to_numpy().astype("i2"), tickets.astype("u4")
             yield pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "classes", "tickets"])
 
 
@@ -46,7 +47,8 @@ def to_blocks(width: int, class_count: int, pieces: Iterable[tuple[bytes, bytes,
         packed, classes, tickets = zip(*some, strict=True)
         bins = np.hstack([np.frombuffer(piece, np.uint8).reshape(width, -1) for piece in packed])
         margins = [np.zeros(bins.shape[1], np.float32)] * class_count
-        yield bins, np.frombuffer(b"".join(classes), "i2"), np.frombuffer(b"".join(tickets), "u4"), margins
+        numbers = np.frombuffer(b"".join(classes), "i2").astype(np.min_scalar_type(-class_count))
+        yield bins, numbers, np.frombuffer(b"".join(tickets), "u4"), margins
 
 
 def advanced(forests: Sequence[Sequence[Node]], block: Block) -> Block:
@@ -63,7 +65,7 @@ def histograms(
     ``forests`` are the trees that the block's margins lack. Each odd ``lottery`` draws another share of the rows.
     """
     bins, classes, tickets, margins = block
-    drawn = tickets * np.uint32(lottery) <= np.uint32(share * (2**32 - 1))
+    drawn = tickets * np.uint32(lottery) <= np.uint32(share * (2**32 - 1)) if share < 1 else np.ones(len(classes), bool)
     for class_no, paths in nodes.items():
         arrays = bins, classes == class_no, margins[class_no], _node_numbers(bins, drawn, paths)
         if not arrays[-1].all():

@@ -157,3 +157,11 @@ def test_wide_rows_make_shorter_blocks():
     blocks = list(histograms.to_blocks(22, 3, [piece] * 13))
     assert sum(len(classes) for _, classes, _, _ in blocks) == 130_000
     assert max(sum(array.nbytes for array in (*rest, *margins)) for *rest, margins in blocks) <= 2_000_000
+
+
+@pytest.mark.parametrize(("row_share", "row_bytes"), [(1.0, 8), (0.8, 12)])
+def test_a_task_reads_tickets_only_if_rows_are_drawn(spark, cached, row_share, row_bytes):
+    settings = replace(QUICK, rounds=1, depth=1, row_share=row_share)
+    boosting.fit(toy_rows(spark, 500), replace(TOY, classes=("H",)), F.col("result"), settings)
+    [(_, blocks)] = cached
+    assert sum(array.nbytes for *rest, margins in blocks for array in (*rest, *margins)) == 500 * row_bytes
