@@ -104,14 +104,15 @@ def loss_by_round(rows: DataFrame, model: Ensemble, label: Column, last_only: bo
         for batch in batches:
             inputs, actual = to_matrix(batch["features"], width), batch["actual"].to_numpy()
             is_test = batch["is_test"].to_numpy(zero_copy_only=False)
+            parts = {TRAIN: np.flatnonzero(~is_test), TEST: np.flatnonzero(is_test)}
             margins, sums = np.zeros((classes, len(actual))), []
             for boost_round, forests in steps:
                 margins += [margin(forest, inputs) for forest in forests]
                 if boost_round < reported[0]:
                     continue
-                losses = log_losses(probabilities(margins, jointly), actual, LEAST_PROBABILITY)
-                for split, part in ((TRAIN, losses[~is_test]), (TEST, losses[is_test])):
-                    sums.append((boost_round, split, part.sum(), part.size))
+                losses = log_losses(margins, jointly, actual, LEAST_PROBABILITY)
+                for split, part in parts.items():
+                    sums.append((boost_round, split, losses.take(part).sum(), part.size))
             yield pa.record_batch(list(zip(*sums, strict=True)), ["boost_round", SPLIT, "loss", "size"])
 
     def mean_loss(split: str) -> Column:

@@ -14,6 +14,9 @@ from pyspark import cloudpickle
 # At most 128 MB of tables per class. A hundred trees of depth 4 take less than 1 MB.
 MAX_TABLE_CELLS = 2**24
 
+# A greater power of e would overflow a double.
+_LARGEST_POWER = 700.0
+
 
 class Node(NamedTuple):
     """A leaf, or a split on the feature at index ``feature`` whose value is the mean of its leaves."""
@@ -100,10 +103,19 @@ def probabilities(margins: np.ndarray, jointly: bool) -> np.ndarray:
     return weights / weights.sum(axis=0)
 
 
-def log_losses(chances: np.ndarray, actual: np.ndarray, floor: float) -> np.ndarray:
-    """Per row, the loss for the class that occurred. A binary model's negative class has the number -1."""
-    given = np.where(actual < 0, 1 - chances[0], chances[actual, np.arange(len(actual))])
-    return -np.log(np.maximum(given, floor))
+def log_losses(margins: np.ndarray, jointly: bool, actual: np.ndarray, floor: float) -> np.ndarray:
+    """Per row, the loss for the class that occurred. A binary model's negative class has the number -1.
+
+    The chances are those of :func:`probabilities`, from one exponential per class, since this runs for every round.
+    """
+    if len(margins) == 1:
+        given = np.exp(margins[0]) if jointly else 1 / (1 + _bounded_exp(-margins[0]))
+    else:
+        top = margins.max(axis=0) if jointly else np.minimum(margins.max(axis=0), 0)
+        weights = np.exp(margins - top) if jointly else 1 / (np.exp(top) + _bounded_exp(top - margins))
+        places = np.maximum(actual, 0, dtype=np.intp) * len(actual) + np.arange(len(actual))
+        given = weights.take(places) / weights.sum(axis=0)
+    return -np.log(np.maximum(np.where(actual < 0, 1 - given, given), floor))
 
 
 def shapley_tables(forest: Sequence[Node]) -> list[dict[int, np.ndarray]]:
@@ -149,6 +161,10 @@ def attributions(
     return result
 
 
+def _bounded_exp(powers: np.ndarray) -> np.ndarray:
+    return np.exp(np.minimum(powers, _LARGEST_POWER))
+
+
 def _table_cells(node: Node, path: frozenset[int]) -> int:
     if node.feature is None:
         return len(path) * 2 ** len(path)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.jobs import lifecycle, training
-from formbook.models import binned, boosting, histograms, recipes
+from formbook.models import binned, boosting, histograms, recipes, trees
 from formbook.models.boosting import Boosting
 from formbook.models.ensemble import Signature, load_model
 from formbook.models.scoring import loss_by_round
@@ -165,3 +165,16 @@ def test_a_task_reads_tickets_only_if_rows_are_drawn(spark, cached, row_share, r
     boosting.fit(toy_rows(spark, 500), replace(TOY, classes=("H",)), F.col("result"), settings)
     [(_, blocks)] = cached
     assert sum(array.nbytes for *rest, margins in blocks for array in (*rest, *margins)) == 500 * row_bytes
+
+
+@pytest.mark.parametrize(("classes", "jointly"), [(1, False), (3, False), (3, True)])
+@pytest.mark.parametrize("centre", [0, -900, 900])
+def test_losses_from_margins_are_those_of_the_served_probabilities(classes, jointly, centre):
+    chance = np.random.default_rng(0)
+    margins, actual = chance.normal(centre, 2, (classes, 200)), chance.integers(-1, classes, 200, dtype="i4")
+    margins[0, :20] -= 2_000
+    served = trees.probabilities(margins, jointly)
+    given = [served[no, row] if no >= 0 else 1 - served[0, row] for row, no in enumerate(actual)]
+    with np.errstate(over="raise", invalid="raise", divide="raise"):
+        losses = trees.log_losses(margins, jointly, actual, 1e-15)
+    assert losses == pytest.approx(-np.log(np.maximum(given, 1e-15)), abs=1e-10)
