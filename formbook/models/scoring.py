@@ -37,7 +37,8 @@ def feature_vector(rows: DataFrame, signature: Signature, absent: float | None =
     if lacking and absent is None:
         raise SchemaMismatch(f"the model {signature.name!r} needs the columns {lacking}")
     inputs = [F.lit(absent) if name in lacking else F.col(name) for name in signature.features]
-    return F.array(*inputs).cast("array<double>")
+    # Casting the finished array instead would box every value, which slows down every scan.
+    return F.array(*(value.cast("double") for value in inputs))
 
 
 def class_probabilities(model: Ensemble, features: Column) -> Column:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from formbook.features.datasets import match_dataset
+from formbook.models.ensemble import Signature
+from formbook.models.scoring import feature_vector
 from formbook.plans import datasets, evaluation, features, lookups, reports, serving, store
 from formbook.sources.tables import read_tables
 
@@ -77,3 +79,11 @@ def test_the_online_store_is_not_broadcast_beyond_the_threshold(plan, settings):
 def test_a_waterfall_applies_the_model_once_and_explains_one_class(plan):
     steps = " ".join(line for line in plan(serving.explain_predictions).splitlines() if "EvalPython" in line)
     assert (steps.count("predict("), steps.count("explain(")) == (1, 1)
+
+
+def test_model_inputs_become_doubles_before_they_are_gathered(spark):
+    rows = spark.range(2).selectExpr("cast(id AS int) AS x", "nullif(id, 0) * 7 AS y")
+    vectors = rows.select(feature_vector(rows, Signature("toy", ("y", "x"), ("H",))).alias("inputs"))
+    assert "as array<double>" not in plan_of(vectors)
+    assert vectors.dtypes == [("inputs", "array<double>")]
+    assert [row.inputs for row in vectors.collect()] == [[None, 0.0], [7.0, 1.0]]
