@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -66,18 +66,22 @@ def histograms(
     """
     bins, classes, tickets, margins = block
     drawn = tickets * np.uint32(lottery) <= np.uint32(share * (2**32 - 1)) if share < 1 else np.ones(len(classes), bool)
-    for class_no, paths in nodes.items():
-        arrays = bins, classes == class_no, margins[class_no], _node_numbers(bins, drawn, paths)
-        if not arrays[-1].all():
-            rows = np.flatnonzero(arrays[-1] > 0)
+    # Classes that ask for the same nodes, as all do at the root, share one choice of rows and cells.
+    for paths, group in groupby(nodes, nodes.get):
+        alike, numbers = list(group), _node_numbers(bins, drawn, paths)
+        arrays = bins, classes, numbers, *(margins[class_no] for class_no in alike)
+        if not numbers.all():
+            rows = np.flatnonzero(numbers > 0)
             arrays = [array.take(rows, axis=-1, mode="clip") for array in arrays]
-        own, is_member, margin, numbers = arrays
-        residuals = is_member - (1 + np.tanh(_added(margin, forests[class_no], own) / 2)) / 2
-        weights = np.rint(residuals * UNITS) + np.float64(UNITS + _ONE_ROW)
-        parts = [slice(start, start + _SUMMED_ROWS) for start in range(0, max(len(weights), 1), _SUMMED_ROWS)]
-        sums = np.array([_sums(own[:, part], numbers[part] - 1, len(paths), weights[part]) for part in parts], np.int64)
-        counts, units = np.sum(np.divmod(sums, _ONE_ROW), axis=1)
-        yield class_no, np.stack([counts, units - counts * UNITS], axis=1)
+        own, actual, numbers, *cached = arrays
+        weights = np.empty((len(alike), len(actual)))
+        for class_no, margin, out in zip(alike, cached, weights, strict=True):
+            residuals = (actual == class_no) - (1 + np.tanh(_added(margin, forests[class_no], own) / 2)) / 2
+            np.add(np.rint(residuals * UNITS), np.float64(UNITS + _ONE_ROW), out=out)
+        parts = [slice(start, start + _SUMMED_ROWS) for start in range(0, max(len(actual), 1), _SUMMED_ROWS)]
+        sums = [_sums(own[:, part], numbers[part] - 1, len(paths), weights[:, part]) for part in parts]
+        counts, units = np.sum(np.divmod(np.array(sums, np.int64), _ONE_ROW), axis=1)
+        yield from zip(alike, np.stack([counts, units - counts * UNITS], axis=2), strict=True)
 
 
 def _node_numbers(bins: np.ndarray, drawn: np.ndarray, paths: Sequence[Path]) -> np.ndarray:
@@ -92,13 +96,14 @@ def _node_numbers(bins: np.ndarray, drawn: np.ndarray, paths: Sequence[Path]) ->
 
 
 def _sums(bins: np.ndarray, numbers: np.ndarray, nodes: int, weights: np.ndarray) -> np.ndarray:
-    """The weights summed by node, feature and bin. Counting two features at once halves the walks over the rows."""
-    sums, starts = np.empty((nodes, len(bins), BINS)), numbers * BINS
+    """Each class's weights summed by node, feature and bin. Counting two features at once halves the walks."""
+    sums, starts = np.empty((len(weights), nodes, len(bins), BINS)), numbers * BINS
     for first in range(0, len(bins), 2):
         second = min(first + 1, len(bins) - 1)
-        cells = (starts + bins[first]) * BINS + bins[second]
-        joint = np.bincount(cells, weights, nodes * BINS**2).reshape(nodes, BINS, BINS)
-        sums[:, first], sums[:, second] = joint.sum(axis=2), joint.sum(axis=1)
+        cells = ((starts + bins[first]) * BINS + bins[second]).astype(np.intp)
+        for own, totals in zip(weights, sums, strict=True):
+            joint = np.bincount(cells, own, nodes * BINS**2).reshape(nodes, BINS, BINS)
+            totals[:, first], totals[:, second] = joint.sum(axis=2), joint.sum(axis=1)
     return sums
 
 

@@ -178,3 +178,16 @@ def test_losses_from_margins_are_those_of_the_served_probabilities(classes, join
     with np.errstate(over="raise", invalid="raise", divide="raise"):
         losses = trees.log_losses(margins, jointly, actual, 1e-15)
     assert losses == pytest.approx(-np.log(np.maximum(given, 1e-15)), abs=1e-10)
+
+
+def test_classes_that_ask_for_the_same_nodes_share_one_choice_of_rows(monkeypatch):
+    chance, count = np.random.default_rng(0), 45_000
+    bins, classes = chance.integers(32, size=(3, count), dtype="u1"), chance.integers(3, size=count, dtype="i1")
+    block = bins, classes, chance.integers(2**32, size=count, dtype="u4"), list(chance.random((3, count), "f4"))
+    given = [[Node(1, 0.5)], [], [Node(1, -0.25)]], 12_345, 0.8, block
+    alone = {no: dict(histograms.histograms({no: [()]}, *given))[no].tolist() for no in range(3)}
+    choices, choose = [], histograms._node_numbers
+    monkeypatch.setattr(histograms, "_node_numbers", lambda *asked: choices.append(asked) or choose(*asked))
+    together = histograms.histograms({no: [()] for no in range(3)}, *given)
+    assert {no: sums.tolist() for no, sums in together} == alone
+    assert len(choices) == 1
